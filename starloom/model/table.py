@@ -18,7 +18,7 @@ TIME = "timestamp_ntz"
 class Computed(Enum):
     """Defaults that are only known when rows are written."""
 
-    RUN_CLOCK = "run clock"
+    RUN_CLOCK = "localtimestamp()"
 
 
 @dataclass(frozen=True)
@@ -32,16 +32,17 @@ class Field:
     max_length: int | None = None
     parent: str | None = None
 
+    @property
+    def default_sql(self) -> str:
+        if isinstance(self.default, Computed):
+            return self.default.value
+        return "NULL" if self.default is None else repr(self.default)
+
     @property
     def declaration(self) -> str:
-        parts = [self.name, self.type]
-        if self.required:
-            parts.append("NOT NULL")
-        if self.default is Computed.RUN_CLOCK:
-            parts.append("DEFAULT localtimestamp()")
-        elif self.default is not None:
-            parts.append(f"DEFAULT {self.default!r}")
-        return " ".join(parts)
+        required = " NOT NULL" if self.required else ""
+        default = "" if self.default is None else f" DEFAULT {self.default_sql}"
+        return f"{self.name} {self.type}{required}{default}"
 
 
 def text(name: str, max_length: int | None = None, **options) -> Field:

@@ -5,8 +5,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.rules import all_of
-
 # One column name, several, or a mapping from the left side's names to the right side's.
 JoinKeys = str | Sequence[str] | Mapping[str, str]
 
@@ -30,12 +28,16 @@ def lookup(
     """
     pairs = _key_pairs(on)
     probes = {right: f"_probe_{right}" for right in pairs.values()}
-    conditions = [] if where is None else [where]
-    for left, right in pairs.items():
-        mine, theirs = F.greatest(left, left), F.greatest(probes[right], probes[right])
-        conditions.append(mine.eqNullSafe(theirs) if nulls_match else mine == theirs)
-    joined = rows.join(table.withColumnsRenamed(probes), all_of(conditions), how)
-    return joined.drop(*probes.values())
+    equals = "<=>" if nulls_match else "="
+    condition = F.expr(
+        " AND ".join(
+            f"greatest({left}, {left}) {equals} greatest({probes[right]}, {probes[right]})"
+            for left, right in pairs.items()
+        )
+    )
+    if where is not None:
+        condition &= where
+    return rows.join(table.withColumnsRenamed(probes), condition, how).drop(*probes.values())
 
 
 def found_in(
@@ -103,11 +105,7 @@ def lookup_as_of(
     later_blocks = placed.where((position > 0) & (position % VERSIONS_PER_BLOCK == 0)).select(
         *entity, "_block", "_from", F.col("_block_until").alias("_until")
     )
-    valid = (
-        F.col(day).isNotNull()
-        & (F.col("_from").isNull() | (F.col("_from") <= F.col(day)))
-        & (F.col("_until").isNull() | (F.col(day) < F.col("_until")))
-    )
+    valid = F.expr(f"{day} >= coalesce(_from, {day}) AND (_until IS NULL OR {day} < _until)")
     located = (
         lookup(rows, later_blocks, pairs, where=valid)
         .drop("_from", "_until")

@@ -1,6 +1,7 @@
 """Gapless surrogate keys, assigned in parallel."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,18 @@ from starloom.sources.scratch import Scratch
 
 # monotonically_increasing_id counts the rows of a partition in this many low bits.
 _ROW_BITS = 33
+_RANGE = f"int(shiftright(_place, {_ROW_BITS}))"
+_ROW_IN_RANGE = f"(_place & {(1 << _ROW_BITS) - 1})"
+
+
+@dataclass(frozen=True)
+class Keyed:
+    """Saved rows with their keys, how many were and were not numbered, and any other measures."""
+
+    rows: DataFrame
+    numbered: int
+    skipped: int
+    measured: dict
 
 
 def assign_keys(
@@ -19,35 +32,43 @@ def assign_keys(
     scratch: Scratch,
     after: int = 0,
     where: Column | None = None,
-) -> DataFrame:
+    measure: Mapping[str, Column] | None = None,
+) -> Keyed:
     """Number rows `after + 1`, `after + 2`, ... in ascending order of `order_by`.
 
-    Only rows that meet `where` are numbered; the others keep the key they have, or get null.
-
     Rows are sorted into ranges, each task counts its own, and adding the sizes of the earlier
     ranges gives the overall position, wherever the range bounds fell. The sorted rows are saved
     first, so the result can be read many times and its keys survive the loss of an executor.
+
+    Args:
+        where: which rows to number. The others keep the key that they have, or get null.
+        measure: aggregates over all rows to compute in the same pass.
     """
-    order = ["_skipped", *order_by]
+    wanted = F.lit(True) if where is None else where.eqNullSafe(True)
+    # Skipped rows sort first. Leading with the flag itself would defeat Spark's prefix sort.
+    order = ["_leading", "_wanted", *order_by]
     placed, measured = scratch.save_measured(
-        rows.withColumn("_skipped", F.lit(False) if where is None else ~where.eqNullSafe(True))
+        rows.withColumn("_wanted", wanted)
+        .withColumn("_leading", F.expr(f"if(_wanted, {order_by[0]}, NULL)"))
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .withColumn("_place", F.monotonically_increasing_id()),
-        last_place=F.max("_place"),
+        .selectExpr("* EXCEPT (_leading)", "monotonically_increasing_id() AS _place"),
+        numbered=F.expr("count_if(_wanted)"),
+        skipped=F.expr("count_if(NOT _wanted)"),
+        last_range=F.expr(f"coalesce(max({_RANGE}), 0)"),
+        **(measure or {}),
     )
-    last_range = (measured["last_place"] or 0) >> _ROW_BITS
-    in_range = F.col("_place").bitwiseAND((1 << _ROW_BITS) - 1)
-    numbered = _first_key_of_range(placed, last_range, after + 1) + in_range
-    present = F.col(key) if key in rows.columns else F.lit(None)
-    keys = F.when(F.col("_skipped"), present).otherwise(numbered)
-    return placed.withColumn(key, keys).drop("_skipped", "_place")
-
-
-def _first_key_of_range(placed: DataFrame, last_range: int, first_key: int) -> Column:
-    """The key at which a row's range starts. Fetches one count per shuffle partition."""
-    range_number = F.shiftright("_place", _ROW_BITS).cast("int")
-    counts = placed.where(~F.col("_skipped")).groupBy(range_number).count()
-    sizes = dict(counts.collect()) if last_range else {}
-    starts = accumulate((sizes.get(number, 0) for number in range(last_range)), initial=first_key)
-    return F.expr(f"array({', '.join(f'{start}L' for start in starts)})")[range_number]
+    first_key = after + 1 - measured["skipped"]
+    starts = accumulate(_range_sizes(placed, measured["last_range"]), initial=first_key)
+    new_key = f"array({', '.join(f'{start}L' for start in starts)})[{_RANGE}] + {_ROW_IN_RANGE}"
+    old_key = key if key in rows.columns else "NULL"
+    keyed = placed.withColumn(key, F.expr(f"if(_wanted, {new_key}, {old_key})"))
+    return Keyed(keyed.drop("_wanted", "_place"), measured["numbered"], measured["skipped"], measured)
+
+
+def _range_sizes(placed: DataFrame, ranges: int) -> list[int]:
+    """The row counts of the first few ranges: at most one number per shuffle partition."""
+    if not ranges:
+        return []
+    sizes = dict(placed.groupBy(F.expr(_RANGE)).count().collect())
+    return [sizes.get(number, 0) for number in range(ranges)]

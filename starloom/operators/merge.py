@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import JoinKeys, lookup, missing_from
+from starloom.operators.joins import JoinKeys, lookup
 
 
 def upsert(
@@ -13,11 +13,11 @@ def upsert(
 ) -> DataFrame:
     """`stored` with each change replacing the row of its key, or added. Null keys match.
 
-    A change that meets `delete` only removes the stored row.
+    `changes` must have one row per key. One that meets `delete` only removes the stored row.
     """
-    untouched = missing_from(stored, changes, key, nulls_match=True)
+    untouched = lookup(stored, changes, key, "left_anti", nulls_match=True)
     kept = changes if delete is None else changes.where(~delete)
-    return untouched.unionByName(kept.select(stored.columns))
+    return untouched.unionByName(kept.selectExpr(*stored.columns))
 
 
 def update_from(

@@ -1,6 +1,10 @@
-"""Loading the calendar and the type-2 dimensions."""
+"""Loading the calendar and the type-2 dimensions.
 
-from collections.abc import Sequence
+The dimension loads each take several dimensions, work on them side by side, commit them together,
+and return the number of versions that they opened.
+"""
+
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
 
@@ -11,20 +15,13 @@ from starloom.errors import LoadOrderError
 from starloom.functions.dates import Period
 from starloom.model.derived import quarantine_of
 from starloom.model.source import SOURCE_TABLES
-from starloom.model.star import CURRENT, DIM_DATE, DIM_EMPLOYEE
+from starloom.model.star import CURRENT, DIM_DATE, EMPLOYEE
 from starloom.model.table import Dimension
 from starloom.operators.calendar import calendar_days, mark_holidays
 from starloom.operators.history import link_to_employees, version_changes
-from starloom.operators.joins import missing_from
-from starloom.operators.keys import assign_keys
-from starloom.operators.members import (
-    SCREENED,
-    judged_rows,
-    latest_state,
-    observed_rows,
-    of_origin,
-    stored_members,
-)
+from starloom.operators.joins import lookup
+from starloom.operators.keys import Keyed, assign_keys
+from starloom.operators.members import SCREENED, judged_rows, latest_state, observed_rows, of_origin
 from starloom.operators.merge import upsert
 from starloom.plans.integrity import verify_references
 from starloom.plans.run import LoadRun
@@ -32,14 +29,17 @@ from starloom.plans.writes import quarantine
 from starloom.session import run_together
 from starloom.sources.extracts import Extracts
 from starloom.sources.scratch import Scratch
-from starloom.sources.warehouse import Warehouse
+from starloom.sources.warehouse import Transaction, Warehouse
+
+# The greatest value of each of these is committed with a dimension, to spare the next load a scan.
+_MARKED = ("effective_date", "extract_date")
 
 
 def load_calendar(warehouse: Warehouse, period: Period) -> int:
     """Add the days of a period that the calendar does not have yet."""
     with warehouse.transaction() as transaction:
         days = calendar_days(transaction.spark, period)
-        new_days = missing_from(days, transaction.read(DIM_DATE), "date_key")
+        new_days = lookup(days, transaction.read(DIM_DATE), "date_key", "left_anti")
         return transaction.append(DIM_DATE, new_days)
 
 
@@ -49,109 +49,139 @@ def load_holidays(warehouse: Warehouse, holidays: DataFrame) -> None:
         transaction.overwrite(DIM_DATE, mark_holidays(transaction.read(DIM_DATE), holidays))
 
 
-def merge_dimension(warehouse: Warehouse, dimension: Dimension, observed: DataFrame) -> int:
-    """Merge rows, with their load day as `effective_date`, into a stored dimension.
-
-    Versions that were closed earlier are neither read nor rewritten. Returns the number of
-    versions opened or corrected, and raises LoadOrderError for a load day before the latest
-    stored one.
-    """
-    table, key = dimension.table, dimension.key
-    observed = observed.withColumn("origin", F.lit(dimension.origin))
-    with warehouse.transaction() as transaction, Scratch(transaction.spark) as scratch:
-        transaction.create(table)
-        latest = _greatest(transaction, dimension, "effective_date")
-        if latest and not observed.where(F.col("effective_date") < F.lit(latest)).isEmpty():
-            raise LoadOrderError(f"{table.name} already has versions from {latest}")
-
-        current = transaction.read(table, CURRENT)
-        changes = assign_keys(
-            version_changes(of_origin(current, dimension), observed, dimension),
-            key,
-            [dimension.id, "version"],
-            scratch,
-            after=transaction.last_key(table),
-            where=F.col(key).isNull(),
+def load_dimensions(
+    warehouse: Warehouse, extracts: Extracts, dimensions: Sequence[Dimension], run: LoadRun
+) -> int:
+    """What a load does before its facts: extend the calendar and merge the day's snapshots."""
+    with warehouse.transaction() as transaction:
+        opened, _ = run_together(
+            transaction.spark,
+            partial(load_snapshots, transaction, extracts, dimensions, run.day),
+            partial(load_calendar, transaction, run.calendar),
         )
-        changed = changes.where("observed").count()
-        if not changed:
-            return 0
-        untouched = missing_from(current, changes, key)
-        if dimension.link:
-            employees = transaction.read(DIM_EMPLOYEE)
-            if table == DIM_EMPLOYEE:
-                employees = upsert(employees, changes, [key])
-            changes = link_to_employees(changes, employees, dimension.link)
-        merged = untouched.unionByName(changes.drop("observed"))
-        transaction.overwrite(table, merged, CURRENT, arranged=True)
-        if dimension.link:
-            verify_references(transaction, table)
-        return changed
-
-
-def load_snapshot(warehouse: Warehouse, extracts: Extracts, dimension: Dimension, day: date) -> int:
+    return opened
+
+
+def load_snapshots(
+    warehouse: Warehouse, extracts: Extracts, dimensions: Sequence[Dimension], day: date
+) -> int:
     """Merge each entity's latest row, as a nightly load on `day` finds it."""
-    snapshot = latest_state(extracts, dimension).withColumn("effective_date", F.lit(day))
-    return _merge_and_quarantine(warehouse, extracts, dimension, snapshot)
+    snapshots = {dimension: latest_state(extracts, dimension) for dimension in dimensions}
+    return _merge_and_quarantine(warehouse, extracts, snapshots, F.lit(day))
 
 
 def load_extracts(
-    warehouse: Warehouse, extracts: Extracts, dimension: Dimension, load_day: Column | None = None
+    warehouse: Warehouse,
+    extracts: Extracts,
+    dimensions: Sequence[Dimension],
+    load_day: Column | None = None,
 ) -> int:
     """Merge any number of extracts in one pass, as if they were loaded one by one, oldest first.
 
     `load_day` derives a row's load day from its `extract_date`, which is the default.
     """
+    rows = {dimension: observed_rows(extracts, dimension) for dimension in dimensions}
     load_day = F.col("extract_date") if load_day is None else load_day
-    observed = observed_rows(extracts, dimension).withColumn("effective_date", load_day)
-    return _merge_and_quarantine(warehouse, extracts, dimension, observed)
+    return _merge_and_quarantine(warehouse, extracts, rows, load_day)
 
 
 def catch_up(
-    warehouse: Warehouse, extracts: Extracts, dimension: Dimension, load_day: Column | None = None
+    warehouse: Warehouse,
+    extracts: Extracts,
+    dimensions: Sequence[Dimension],
+    load_day: Column | None = None,
 ) -> int:
-    """`load_extracts` for the extracts from the last one that changed the dimension onward."""
-    since = _greatest(warehouse, dimension, "extract_date")
-    if since:
-        unmerged = extracts[dimension.source].where(F.col("extract_date") >= F.lit(since))
-        extracts = extracts.with_frames(**{dimension.source: unmerged})
-    return load_extracts(warehouse, extracts, dimension, load_day)
+    """`load_extracts` for only the extracts from the last one that changed a dimension onward."""
+    unmerged = {
+        dimension.source: extracts[dimension.source].where(f"extract_date >= DATE '{since}'")
+        for dimension in dimensions
+        if (since := warehouse.mark(_mark(dimension, "extract_date")))
+    }
+    return load_extracts(warehouse, extracts.with_frames(**unmerged), dimensions, load_day)
 
 
-def load_dimensions(
-    warehouse: Warehouse, extracts: Extracts, run: LoadRun, *chains: Sequence[Dimension]
-) -> None:
-    """Load the calendar and snapshots of dimensions, and commit them together.
+def merge_dimensions(
+    warehouse: Warehouse, observed: Mapping[Dimension, DataFrame], load_day: Column
+) -> int:
+    """Merge rows of ids, attributes and `extract_date` into dimensions of different tables.
 
-    The chains run side by side, and the dimensions of one chain in the given order.
+    Versions that were closed earlier are never rewritten. Raises LoadOrderError for a load day
+    before the latest stored one.
     """
-    with warehouse.transaction() as transaction:
-
-        def load_chain(chain: Sequence[Dimension]) -> None:
-            for dimension in chain:
-                load = partial(load_snapshot, transaction, extracts, dimension, run.day)
-                run.step(dimension.table.name, extracts[dimension.source], load)
-
-        run_together(
-            transaction.spark,
-            partial(load_calendar, transaction, run.calendar),
-            *(partial(load_chain, chain) for chain in chains),
-        )
+    if len({dimension.table for dimension in observed}) < len(observed):
+        raise ValueError("dimensions that share a table must be merged one after the other")
+    with warehouse.transaction() as transaction, Scratch(transaction.spark) as scratch:
+        transaction.create(*(dimension.table for dimension in observed))
+        find = partial(_keyed_changes, transaction, scratch, load_day)
+        found = run_together(transaction.spark, *(partial(find, *pair) for pair in observed.items()))
+        changes = {
+            dimension: keyed
+            for dimension, keyed in zip(observed, found, strict=True)
+            if keyed.numbered or keyed.skipped
+        }
+
+        employees = transaction.read(EMPLOYEE.table)
+        if EMPLOYEE in changes:
+            employees = upsert(employees, changes[EMPLOYEE].rows, [EMPLOYEE.key])
+        store = partial(_store_changes, transaction, employees)
+        run_together(transaction.spark, *(partial(store, *pair) for pair in changes.items()))
+        linked = [dimension.table for dimension in changes if dimension.link]
+        run_together(transaction.spark, *(partial(verify_references, transaction, t) for t in linked))
+        return sum(keyed.numbered for keyed in found)
+
+
+def _keyed_changes(
+    warehouse: Warehouse, scratch: Scratch, load_day: Column, dimension: Dimension, rows: DataFrame
+) -> Keyed:
+    observed = rows.withColumns({"effective_date": load_day, "origin": F.lit(dimension.origin)})
+    latest = warehouse.mark(_mark(dimension, "effective_date"))
+    if latest and not observed.where(f"effective_date < DATE '{latest}'").isEmpty():
+        raise LoadOrderError(f"{dimension.table.name} already has versions from {latest}")
+    current = of_origin(warehouse.read(dimension.table, CURRENT), dimension)
+    return assign_keys(
+        version_changes(current, observed, dimension),
+        dimension.key,
+        [dimension.id, "version"],
+        scratch,
+        after=warehouse.last_key(dimension.table),
+        where=F.isnull(dimension.key),
+        measure={column: F.expr(f"string(max({column}))") for column in _MARKED},
+    )
+
+
+def _store_changes(
+    transaction: Transaction, employees: DataFrame, dimension: Dimension, changes: Keyed
+) -> None:
+    """Replace the current versions and append the newly closed ones."""
+    table, rows = dimension.table, changes.rows
+    untouched = lookup(transaction.read(table, CURRENT), rows, dimension.key, "left_anti")
+    if dimension.link:
+        rows = link_to_employees(rows, employees, dimension.link)
+    merged = untouched.unionByName(rows.drop("observed"))
+    transaction.overwrite(table, merged, CURRENT, arranged=True)
+    for column in _MARKED:
+        transaction.set_mark(_mark(dimension, column), changes.measured[column])
 
 
 def _merge_and_quarantine(
-    warehouse: Warehouse, extracts: Extracts, dimension: Dimension, observed: DataFrame
+    warehouse: Warehouse,
+    extracts: Extracts,
+    observed: Mapping[Dimension, DataFrame],
+    load_day: Column,
 ) -> int:
     with warehouse.transaction() as transaction:
-        jobs = [partial(merge_dimension, transaction, dimension, observed)]
-        if dimension in SCREENED:
+
+        def set_aside(dimension: Dimension) -> int:
             rejected = judged_rows(extracts, dimension).where("NOT accepted")
-            table = quarantine_of(SOURCE_TABLES[dimension.source])
-            jobs.append(partial(quarantine, transaction, table, rejected))
-        return run_together(transaction.spark, *jobs)[0]
+            return quarantine(transaction, quarantine_of(SOURCE_TABLES[dimension.source]), rejected)
+
+        opened, *_ = run_together(
+            transaction.spark,
+            partial(merge_dimensions, transaction, observed, load_day),
+            *(partial(set_aside, dimension) for dimension in observed if dimension in SCREENED),
+        )
+    return opened
 
 
-def _greatest(warehouse: Warehouse, dimension: Dimension, column: str) -> date | None:
-    if not warehouse.has_rows(dimension.table):
-        return None
-    return stored_members(warehouse)(dimension).agg(F.max(column)).first()[0]
+def _mark(dimension: Dimension, column: str) -> str:
+    return f"{dimension.table.name}.{dimension.source}.{column}"

@@ -17,6 +17,8 @@ from starloom.reports.views import publish_views
 from starloom.sources.extracts import Extracts
 from starloom.sources.warehouse import Warehouse
 
+TILL_DIMENSIONS = (PRODUCT, CUSTOMER, STORE)
+
 
 def run_direct_load(
     extracts: Extracts,
@@ -41,10 +43,11 @@ def run_direct_load(
         if rebuild:
             transaction.truncate(*STAR_TABLES.values(), FACT_SALES.archive, FACT_INVENTORY.archive)
             transaction.truncate(REJECTED_SALES, REJECTED_INVENTORY)
-        load_dimensions(transaction, extracts, run, [PRODUCT], [CUSTOMER], [STORE])
-        run.step("fact_sales", scans, partial(load_till_sales, transaction, scans, run))
+        load = partial(load_dimensions, transaction, extracts, TILL_DIMENSIONS, run)
+        run.step("dimensions", load, *(extracts[each.source] for each in TILL_DIMENSIONS))
+        run.step("fact_sales", partial(load_till_sales, transaction, scans, run), scans)
         if stock_levels is not None:
             load = partial(load_inventory, transaction, stock_levels, run)
-            run.step("fact_inventory", stock_levels, load)
+            run.step("fact_inventory", load, stock_levels)
     publish_views(StoredStar(warehouse), "vw_daily_sales", "vw_inventory_status")
     return run

@@ -20,8 +20,7 @@ from starloom.session import run_together
 from starloom.sources.extracts import Extracts
 from starloom.sources.warehouse import Warehouse
 
-# Stores point to the versions of their managers, so they follow the employees.
-RETAIL_DIMENSIONS = ([PRODUCT], [CUSTOMER], [EMPLOYEE, STORE])
+ORDER_DIMENSIONS = (PRODUCT, CUSTOMER, EMPLOYEE, STORE)
 
 
 def run_full_load(
@@ -45,15 +44,16 @@ def run_full_load(
     with warehouse.transaction() as transaction:
         run = LoadRun.start(transaction, run_day, **settings)
         transaction.create(*STAR_TABLES.values())
-        load_dimensions(transaction, extracts, run, *RETAIL_DIMENSIONS)
-        verify_dimension_keys(transaction, (PRODUCT, CUSTOMER, EMPLOYEE, STORE))
+        load = partial(load_dimensions, transaction, extracts, ORDER_DIMENSIONS, run)
+        run.step("dimensions", load, *(extracts[each.source] for each in ORDER_DIMENSIONS))
+        verify_dimension_keys(transaction, ORDER_DIMENSIONS)
 
     orders, details = extracts["store_orders"], extracts["order_details"]
     for day in sorted(commit_before):
         earlier = orders.where(F.col("order_date") < F.lit(day))
         lines = found_in(details, earlier, "order_id")
         load = partial(load_order_sales, warehouse, earlier, lines, run, verify=True)
-        run.step(f"fact_sales before {day}", lines, load)
+        run.step(f"fact_sales before {day}", load, lines)
 
     movements = extracts["inventory_transactions"]
     with warehouse.transaction() as transaction:
@@ -61,8 +61,8 @@ def run_full_load(
         stock = partial(load_inventory, transaction, daily_totals(movements), run, verify=True)
         run_together(
             transaction.spark,
-            partial(run.step, "fact_sales", details, sales),
-            partial(run.step, "fact_inventory", movements, stock),
+            partial(run.step, "fact_sales", sales, details),
+            partial(run.step, "fact_inventory", stock, movements),
         )
 
     publish_views(StoredStar(warehouse), "vw_sales_analysis")
@@ -82,7 +82,7 @@ def run_order_load(
     """
     with warehouse.transaction() as transaction:
         run = LoadRun.start(transaction, run_day, **settings)
-        load_dimensions(transaction, extracts, run, *RETAIL_DIMENSIONS)
+        load_dimensions(transaction, extracts, ORDER_DIMENSIONS, run)
         orders, details = extracts["store_orders"], extracts["order_details"]
         load_order_sales(transaction, orders, details, run, guard)
     return run

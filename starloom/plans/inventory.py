@@ -7,7 +7,7 @@ from starloom.model.derived import REJECTED_INVENTORY
 from starloom.model.star import FACT_INVENTORY, STOCK_GRAIN, STOCK_QUANTITIES
 from starloom.model.table import Table
 from starloom.operators.joins import found_in, lookup
-from starloom.operators.keys import assign_keys
+from starloom.operators.keys import Keyed, assign_keys
 from starloom.operators.members import stored_members
 from starloom.operators.merge import accumulate
 from starloom.operators.stock import daily_totals, resolve_stock
@@ -25,17 +25,18 @@ _TIERS = (FACT_INVENTORY, FACT_INVENTORY.archive)
 def load_inventory(
     warehouse: Warehouse, totals: DataFrame, run: LoadRun, verify: bool = False
 ) -> int:
-    """Store complete daily totals, returning how many facts were inserted or replaced.
+    """Store complete daily totals, returning how many facts were inserted.
 
     A stored day whose quantities are unchanged keeps its keys and its value at the old price, and
     months without a change are not rewritten. A rejected total leaves the fact as it is.
     """
     with warehouse.transaction() as transaction, Scratch(transaction.spark) as scratch:
         changes = _changes(transaction, totals, _stored_totals(transaction), run, scratch)
+        accepted = changes.rows.where("accepted")
         if verify:
-            verify_references(transaction, FACT_INVENTORY, changes.where("accepted"))
-        _apply(transaction, changes, changes.where("accepted"))
-        return changes.where("accepted").count()
+            verify_references(transaction, FACT_INVENTORY, accepted)
+        _apply(transaction, changes.rows, accepted)
+        return changes.numbered
 
 
 def add_movements(warehouse: Warehouse, movements: DataFrame, run: LoadRun) -> None:
@@ -51,7 +52,7 @@ def add_movements(warehouse: Warehouse, movements: DataFrame, run: LoadRun) -> N
             found_in(_stored_totals(transaction, months), increments, STOCK_GRAIN, nulls_match=True)
         )
         totals = accumulate(stored.select(increments.columns), increments, STOCK_GRAIN)
-        changes = _changes(transaction, totals, stored, run, scratch)
+        changes = _changes(transaction, totals, stored, run, scratch).rows
         _apply(transaction, changes, changes)
 
 
@@ -71,7 +72,7 @@ def _stored_totals(warehouse: Warehouse, months: set[Partition] | None = None) -
 
 def _changes(
     warehouse: Warehouse, totals: DataFrame, stored: DataFrame, run: LoadRun, scratch: Scratch
-) -> DataFrame:
+) -> Keyed:
     """The resolved totals that are not stored like this yet, keyed and saved."""
     content = F.struct(*STOCK_QUANTITIES, "reasons")
     identity = (*STOCK_GRAIN, "accepted")

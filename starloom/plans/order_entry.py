@@ -46,7 +46,7 @@ def enter_orders(
             scratch,
             after=_greatest_order_id(transaction, existing),
             where=F.col("accepted"),
-        )
+        ).rows
         new_orders = conform(orders.where("accepted"), ENTERED_ORDERS, clock)
         lines = scratch.save(_judge_items(items, new_orders))
         run_together(

@@ -63,14 +63,15 @@ class LoadRun:
                 transaction.set_mark("run_day", day.isoformat())
         return cls(number, day, **settings)
 
-    def step(self, name: str, reads: DataFrame, work: Callable[[], int]) -> int:
-        """Do and time one step. `work` returns the rows written; `reads` is its main input."""
+    def step(self, name: str, work: Callable[[], int], *reads: DataFrame) -> int:
+        """Do and time one step. `work` returns the rows written; `reads` are its main inputs."""
         started = time.perf_counter()
         written = work()
         seconds = time.perf_counter() - started
         log.info("run %d: %s wrote %d rows in %.1f s", self.number, name, written, seconds)
         if self.on_step:
-            self.on_step(Step(self.number, self.day, name, reads.count(), written, seconds))
+            read = sum(rows.count() for rows in reads)
+            self.on_step(Step(self.number, self.day, name, read, written, seconds))
         return written
 
 

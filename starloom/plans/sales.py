@@ -96,13 +96,13 @@ def _store(
     wanted = {*FACT_SALES.columns, *REJECTED_SALES.columns, *order, "accepted"}
     with Scratch(transaction.spark) as scratch:
         keyed = assign_keys(
-            sales.select([column for column in sales.columns if column in wanted]),
+            sales.drop(*set(sales.columns) - wanted),
             "sales_key",
             ["year_month", *order],
             scratch,
             after=transaction.last_key(FACT_SALES),
             where=F.col("accepted"),
-        ).withColumn("load_run", F.lit(run.number))
+        ).rows.withColumn("load_run", F.lit(run.number))
         accepted = keyed.where("accepted")
         rejected = keyed.where("NOT accepted").withColumn("gross_amount", gross_amount())
         if verify:

@@ -10,7 +10,7 @@ from starloom.functions.dates import EARLIEST_MARK
 from starloom.model.derived import STG_ORDER_ITEMS, STG_ORDERS
 from starloom.model.star import FACT_SALES, PRODUCT, WEB_CUSTOMER
 from starloom.operators.joins import lookup
-from starloom.plans.dimensions import load_dimensions, load_snapshot
+from starloom.plans.dimensions import load_dimensions, load_snapshots
 from starloom.plans.run import LoadRun
 from starloom.plans.sales import load_web_sales, stored_sales
 from starloom.session import run_together
@@ -29,14 +29,15 @@ def run_staged_load(extracts: Extracts, warehouse: Warehouse, run_day: date, **s
     """
     with warehouse.transaction() as transaction:
         run = LoadRun.start(transaction, run_day, **settings)
+        customers = partial(load_snapshots, transaction, extracts, [WEB_CUSTOMER], run.day)
         run_together(
             transaction.spark,
             partial(stage_orders, transaction, extracts, web_sales_mark(transaction), run),
-            partial(load_dimensions, transaction, extracts, run, [WEB_CUSTOMER]),
-            partial(load_snapshot, transaction, extracts, PRODUCT, run.day),
+            partial(run.step, "dim_customer", customers, extracts["web_customers"]),
+            partial(load_dimensions, transaction, extracts, [PRODUCT], run),
         )
         orders, items = transaction.read(STG_ORDERS), transaction.read(STG_ORDER_ITEMS)
-        run.step("fact_sales", items, partial(load_web_sales, transaction, orders, items, run))
+        run.step("fact_sales", partial(load_web_sales, transaction, orders, items, run), items)
         transaction.truncate(STG_ORDERS, STG_ORDER_ITEMS)
     return run
 
@@ -50,9 +51,9 @@ def stage_orders(warehouse: Warehouse, extracts: Extracts, mark: date, run: Load
     with warehouse.transaction() as transaction:
         transaction.truncate(STG_ORDERS, STG_ORDER_ITEMS)
         recent = orders.where(F.col("order_date") >= F.lit(mark))
-        run.step(STG_ORDERS.name, orders, partial(transaction.append, STG_ORDERS, recent))
+        run.step(STG_ORDERS.name, partial(transaction.append, STG_ORDERS, recent), orders)
         staged = lookup(items, transaction.read(STG_ORDERS), "order_id", "left_semi")
-        run.step(STG_ORDER_ITEMS.name, items, partial(transaction.append, STG_ORDER_ITEMS, staged))
+        run.step(STG_ORDER_ITEMS.name, partial(transaction.append, STG_ORDER_ITEMS, staged), items)
 
 
 def high_water_mark(facts: DataFrame) -> date:

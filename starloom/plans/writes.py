@@ -32,7 +32,7 @@ def append_keyed(warehouse: Warehouse, table: Table, rows: DataFrame) -> int:
     with warehouse.transaction() as transaction, Scratch(transaction.spark) as scratch:
         after = transaction.last_key(table)
         keyed = assign_keys(rows, table.generated_key, table.key, scratch, after)
-        return transaction.append(table, keyed)
+        return transaction.append(table, keyed.rows)
 
 
 def upsert_table(

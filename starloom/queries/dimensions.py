@@ -13,7 +13,7 @@ from starloom.operators.history import pending_changes, version_changes
 from starloom.operators.joins import lookup, lookup_as_of
 from starloom.operators.members import latest_state, observed_rows
 from starloom.operators.sales import distinct_lines
-from starloom.plans.dimensions import catch_up, load_snapshot
+from starloom.plans.dimensions import catch_up, load_snapshots
 from starloom.queries.schedule import FIRST_RUN_DAY, LAST_RUN_DAY, two_runs
 from starloom.sources.extracts import Extracts
 from starloom.sources.rows import no_rows
@@ -124,15 +124,14 @@ def _history(
     """Store the history up to the first run, then merge all later extracts into it."""
     warehouse = Warehouse.temporary(spark)
     for extracts, _ in two_runs(Extracts(spark, source_dir)):
-        for dimension in dimensions:
-            catch_up(warehouse, extracts, dimension, load_day)
+        catch_up(warehouse, extracts, dimensions, load_day)
     return warehouse
 
 
 def _after_two_snapshots(spark: SparkSession, source_dir: str, dimension: Dimension) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     for extracts, day in two_runs(Extracts(spark, source_dir)):
-        load_snapshot(warehouse, extracts, dimension, day)
+        load_snapshots(warehouse, extracts, [dimension], day)
     return _versions(warehouse, dimension)
 
 

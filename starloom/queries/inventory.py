@@ -79,6 +79,6 @@ def sales_stock_drill_across(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _load(extracts: Extracts, warehouse: Warehouse, day: date) -> LoadRun:
     run = LoadRun.start(warehouse, day)
-    load_dimensions(warehouse, extracts, run, [PRODUCT], [STORE])
+    load_dimensions(warehouse, extracts, [PRODUCT, STORE], run)
     load_inventory(warehouse, daily_totals(extracts["inventory_transactions"]), run)
     return run

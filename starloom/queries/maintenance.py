@@ -71,7 +71,7 @@ def fact_partitioned_layout(spark: SparkSession, source_dir: str) -> DataFrame:
 def fact_late_key_repair(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fill in the keys of till sales whose customer arrived later, and count the outcomes."""
     extracts, warehouse = Extracts(spark, source_dir), Warehouse.temporary(spark)
-    load_extracts(warehouse, extracts, CUSTOMER)
+    load_extracts(warehouse, extracts, [CUSTOMER])
     append_with_known_keys(warehouse, FACT_TILL_KEYED, extracts["till_sales"], CUSTOMER)
     repair_keys(warehouse, FACT_TILL_KEYED, CUSTOMER)
     outcome = (

@@ -70,8 +70,7 @@ def etl_all_or_nothing(spark: SparkSession, source_dir: str) -> DataFrame:
     run_direct_load(extracts.up_to(FIRST_RUN_DAY), warehouse, FIRST_RUN_DAY, rebuild=True)
     first = seen_after("first")
     with suppress(PlannedStop):
-        # The dimensions load side by side, and all of them finish before the failure surfaces.
-        stop = stop_after(DIM_STORE.name)
+        stop = stop_after("dimensions")
         run_direct_load(extracts, warehouse, LAST_RUN_DAY, rebuild=True, on_step=stop)
     failed = seen_after("failed")
     run_direct_load(extracts, warehouse, LAST_RUN_DAY, rebuild=True)

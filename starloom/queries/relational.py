@@ -114,7 +114,7 @@ def join_star(spark: SparkSession, source_dir: str) -> DataFrame:
 def join_current_version(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each store order with the number of its customer's current version, if there is one."""
     extracts, warehouse = Extracts(spark, source_dir), Warehouse.temporary(spark)
-    load_extracts(warehouse, extracts, CUSTOMER)
+    load_extracts(warehouse, extracts, [CUSTOMER])
     orders = attach(extracts["store_orders"], stored_members(warehouse), CUSTOMER)
     return orders.select("order_id", "customer_id", "customer.version", "customer.effective_date")
 

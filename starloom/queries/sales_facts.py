@@ -66,7 +66,7 @@ def fact_sales_staged(spark: SparkSession, source_dir: str) -> DataFrame:
     """The sales facts of all web orders, at a flat margin and without store or employee."""
     extracts, warehouse = Extracts(spark, source_dir), Warehouse.temporary(spark)
     run = LoadRun.start(warehouse, LAST_RUN_DAY)
-    load_dimensions(warehouse, extracts, run, [PRODUCT], [WEB_CUSTOMER])
+    load_dimensions(warehouse, extracts, [PRODUCT, WEB_CUSTOMER], run)
     load_web_sales(warehouse, extracts["web_orders"], extracts["web_order_items"], run)
     return warehouse.read(FACT_SALES).select(
         *("order_id", "product_id", "customer_id", "date_key", "product_key", "customer_key"),

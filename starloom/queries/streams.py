@@ -14,7 +14,7 @@ from starloom.model.star import (
     STORE,
 )
 from starloom.plans.dimensions import load_dimensions
-from starloom.plans.full_load import RETAIL_DIMENSIONS
+from starloom.plans.full_load import ORDER_DIMENSIONS
 from starloom.plans.run import LoadRun
 from starloom.queries.schedule import LAST_RUN_DAY
 from starloom.sources.extracts import Extracts
@@ -31,7 +31,7 @@ def fact_sales_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """The sales fact loaded from a stream of order lines, late ones included."""
     extracts, feed = Extracts(spark, source_dir), _temporary_feed(spark)
     run = LoadRun.start(feed.warehouse, LAST_RUN_DAY)
-    load_dimensions(feed.warehouse, extracts, run, *RETAIL_DIMENSIONS)
+    load_dimensions(feed.warehouse, extracts, ORDER_DIMENSIONS, run)
     start = partial(stream_order_sales, extracts=extracts, run=run)
     replay(extracts, ["order_details"], feed, start)
     return feed.warehouse.read(FACT_SALES).select(
@@ -44,7 +44,7 @@ def fact_inventory_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """The daily inventory fact kept current from a stream of stock movements."""
     extracts, feed = Extracts(spark, source_dir), _temporary_feed(spark)
     run = LoadRun.start(feed.warehouse, LAST_RUN_DAY)
-    load_dimensions(feed.warehouse, extracts, run, [PRODUCT], [STORE])
+    load_dimensions(feed.warehouse, extracts, [PRODUCT, STORE], run)
     replay(extracts, ["inventory_transactions"], feed, partial(stream_inventory, run=run))
     facts = feed.warehouse.read(FACT_INVENTORY)
     return facts.select(*STOCK_GRAIN, *STOCK_QUANTITIES, "stock_value")

@@ -84,7 +84,7 @@ def identity_groups(retail_rows: DataFrame, web_rows: DataFrame, scratch: Scratc
         web_rows.select(F.lit(WEB_CUSTOMER.origin).alias("origin"), "customer_id", "email"),
         allowMissingColumns=True,
     )
-    accounts = assign_keys(contacts.select(*ACCOUNT).distinct(), "node", ACCOUNT, scratch)
+    accounts = assign_keys(contacts.select(*ACCOUNT).distinct(), "node", ACCOUNT, scratch).rows
     components = connected_components(_links(contacts, accounts), scratch)
     members = scratch.save(
         lookup(accounts, components, "node").select(

@@ -15,12 +15,18 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A load generates several hundred classes. Keep them, and resolve their names without asking
+    # for per-session artifacts over the network.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column costs more than planning a small job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def session_builder(local_cores: int | None = None) -> SparkSession.Builder:
+def session_builder(
+    local_cores: int | None = None, local_memory: str = "8g"
+) -> SparkSession.Builder:
     """A builder with the recommended settings. Results do not depend on any of them.
 
     Leave `local_cores` out under spark-submit, which names the master itself.
@@ -32,6 +38,8 @@ def session_builder(local_cores: int | None = None) -> SparkSession.Builder:
         builder.master(f"local[{local_cores}]")
         .config("spark.sql.shuffle.partitions", local_cores)
         .config("spark.ui.showConsoleProgress", False)
+        .config("spark.driver.memory", local_memory)
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
         # A local disk lists a few hundred month folders faster than a listing job starts.
         .config("spark.sql.sources.parallelPartitionDiscovery.threshold", 1024)
     )

@@ -8,7 +8,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import year_month
 from starloom.model.table import Computed, Field, Table
 
 
@@ -22,17 +21,17 @@ def conform(
     """
     supplied = set(rows.columns)
 
-    def value(field: Field) -> Column:
+    def value(field: Field) -> str:
         if field.name in supplied:
-            return F.col(field.name)
+            return field.name
         if field.name == table.partition and table.dated_by:
-            return year_month(table.dated_by)
+            return f"year({table.dated_by}) * 100 + month({table.dated_by})"
         if field.default is Computed.RUN_CLOCK:
-            return F.lit((clock or datetime.now()).isoformat())
-        return F.lit(field.default)
+            return f"'{clock or datetime.now()}'"
+        return field.default_sql
 
-    declared = [value(field).cast(field.type).alias(field.name) for field in table.fields]
-    return rows.select(*declared, *also)
+    declared = (f"CAST({value(field)} AS {field.type}) AS {field.name}" for field in table.fields)
+    return rows.selectExpr(*declared, *also)
 
 
 def no_rows(spark: SparkSession, table: Table) -> DataFrame:

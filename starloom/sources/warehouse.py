@@ -141,8 +141,12 @@ class Transaction(Warehouse):
             self.commit.tables[table.name] = self._stored(table)
 
     def truncate(self, *tables: Table) -> None:
+        """Empty tables, and forget the marks that are named `<table>.<anything>`."""
         for table in tables:
             self.commit.tables[table.name] = replace(self._stored(table), folders=[])
+            for mark in list(self.commit.marks):
+                if mark.startswith(f"{table.name}."):
+                    del self.commit.marks[mark]
 
     def set_mark(self, name: str, value: int | str) -> None:
         self.commit.marks[name] = value

@@ -46,6 +46,6 @@ def stream_dimension(feed: Feed, extracts: Extracts, dimension: Dimension) -> St
     """
 
     def load(transaction: Transaction, rows: DataFrame) -> None:
-        load_extracts(transaction, extracts.with_frames(**{dimension.source: rows}), dimension)
+        load_extracts(transaction, extracts.with_frames(**{dimension.source: rows}), [dimension])
 
     return feed.start(dimension.source, feed.read(dimension.source), load)
