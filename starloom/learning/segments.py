@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import day_of
+from starloom.functions.rules import any_of
 from starloom.sources.scratch import Scratch
 
 
@@ -29,14 +30,15 @@ def segment_customers(
             F.sum("sales_amount").alias("total_spent"),
         )
     )
-    if customers.isEmpty():
-        return customers.withColumn("segment", F.lit(0))
     measures = {
         "recency": F.col("recency_days"),
         "frequency": F.log1p("receipts"),
         "spending": F.log1p(F.greatest("total_spent", F.lit(0))),
     }
     points = customers.withColumns(measures)
+    # k-means cannot start from fewer than two different points.
+    if not points.agg(any_of(F.min(name) < F.max(name) for name in measures)).first()[0]:
+        return customers.withColumn("segment", F.lit(0))
     stages = [
         VectorAssembler(inputCols=list(measures), outputCol="point"),
         StandardScaler(inputCol="point", outputCol="features", withMean=True),

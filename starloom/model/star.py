@@ -34,12 +34,12 @@ DIM_DATE = Table(
 )
 
 
-def _versioned(role: str, *attributes: Field) -> Table:
+def versioned_table(role: str, *attributes: Field, id_type: str = ID) -> Table:
     """A type-2 table. Closed versions have their own partition, which loads only append to."""
     key = f"{role}_key"
     fields = (
         Field(key, ID, required=True),
-        Field(f"{role}_id", ID, required=True),
+        Field(f"{role}_id", id_type, required=True),
         Field("version", "int", required=True),
         *attributes,
         Field("effective_date", "date", required=True),
@@ -51,7 +51,7 @@ def _versioned(role: str, *attributes: Field) -> Table:
     return Table(f"dim_{role}", fields, key=(key,), generated_key=key, partition="is_current")
 
 
-DIM_PRODUCT = _versioned(
+DIM_PRODUCT = versioned_table(
     "product",
     text("product_name", 100, required=True),
     text("category_name", 50, required=True),
@@ -60,7 +60,7 @@ DIM_PRODUCT = _versioned(
     Field("unit_price", MONEY, required=True),
 )
 
-DIM_CUSTOMER = _versioned(
+DIM_CUSTOMER = versioned_table(
     "customer",
     text("origin", required=True),
     *PERSON_NAME,
@@ -70,7 +70,7 @@ DIM_CUSTOMER = _versioned(
     *LOCATION,
 )
 
-DIM_EMPLOYEE = _versioned(
+DIM_EMPLOYEE = versioned_table(
     "employee",
     *PERSON_NAME,
     text("title", 50),
@@ -80,7 +80,7 @@ DIM_EMPLOYEE = _versioned(
     Field("supervisor_version", "int"),
 )
 
-DIM_STORE = _versioned(
+DIM_STORE = versioned_table(
     "store",
     text("store_name", 100, required=True),
     text("manager", 100),

@@ -76,13 +76,17 @@ def run_order_load(
     guard: Guard = Guard.NEW_ORDERS,
     **settings,
 ) -> LoadRun:
-    """Load only the dimensions and the order sales, in one commit.
-
-    With `Guard.LATE_LINES` this backfills the lines that the regular load never returns to.
-    """
+    """Load only the dimensions and the order sales, in one commit."""
     with warehouse.transaction() as transaction:
         run = LoadRun.start(transaction, run_day, **settings)
         load_dimensions(transaction, extracts, ORDER_DIMENSIONS, run)
         orders, details = extracts["store_orders"], extracts["order_details"]
         load_order_sales(transaction, orders, details, run, guard)
     return run
+
+
+def run_late_lines_load(
+    extracts: Extracts, warehouse: Warehouse, run_day: date, **settings
+) -> LoadRun:
+    """Backfill lines of loaded orders that came late, or whose product did. The full load skips them."""
+    return run_order_load(extracts, warehouse, run_day, Guard.LATE_LINES, **settings)

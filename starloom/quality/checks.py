@@ -250,7 +250,10 @@ def history(versions: DataFrame, entity: str) -> Check:
     return Check(f"history_by_{entity}", findings.where(F.isnotnull("violation")), violating)
 
 
-SOURCE_CHECKS = (not_null, primary_key, unique, foreign_keys, supervisors, type_bounds)
+SOURCE_CHECKS = {
+    check.__name__: check
+    for check in (not_null, primary_key, unique, foreign_keys, supervisors, type_bounds)
+}
 
 
 def _over_tables(

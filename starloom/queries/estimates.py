@@ -9,6 +9,7 @@ from starloom.learning.demand import daily_demand, forecast_demand
 from starloom.learning.late_shipment import late_shipment_scores
 from starloom.learning.repeat_purchase import repeat_purchase_scores
 from starloom.learning.segments import segment_customers
+from starloom.maintenance.statistics import ESTIMATED_STATISTICS, estimated_statistics
 from starloom.plans.writes import replace_table
 from starloom.reports import estimates
 from starloom.sources.extracts import Extracts
@@ -20,6 +21,21 @@ from starloom.sources.warehouse import Warehouse
 TRAINING_YEARS = Period.years(2020, 2024)
 HELD_OUT_YEAR = Period.years(2025, 2025)
 
+KEY_COLUMNS = {
+    "order_details": ["product_id"],
+    "store_orders": ["customer_id", "employee_id", "store_id"],
+    "till_sales": ["product_id", "customer_id", "store_id"],
+}
+
+
+def table_statistics_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Column statistics of the largest source tables, with estimated distinct counts."""
+    extracts, warehouse = Extracts(spark, source_dir), Warehouse.temporary(spark)
+    tables = ("order_details", "store_orders", "inventory_transactions")
+    profiles = {name: estimated_statistics(extracts[name]) for name in tables}
+    replace_table(warehouse, ESTIMATED_STATISTICS, per_table(profiles))
+    return warehouse.read(ESTIMATED_STATISTICS)
+
 
 def sales_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """The distribution of till sales amounts per store and overall."""
@@ -29,12 +45,9 @@ def sales_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 def frequent_keys_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     """The most common ids in the facts' key columns: best sellers and catch-all accounts."""
     extracts = Extracts(spark, source_dir)
-    keys = {
-        "order_details": ["product_id"],
-        "store_orders": ["customer_id", "employee_id", "store_id"],
-        "till_sales": ["product_id", "customer_id", "store_id"],
-    }
-    return per_table({name: estimates.frequent_keys(extracts[name], keys[name]) for name in keys})
+    return per_table(
+        {name: estimates.frequent_keys(extracts[name], keys) for name, keys in KEY_COLUMNS.items()}
+    )
 
 
 def distinct_customers_approx(spark: SparkSession, source_dir: str) -> DataFrame:

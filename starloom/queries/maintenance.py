@@ -35,15 +35,6 @@ def table_statistics(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse.read(statistics.statistics_of(FACT_TILL))
 
 
-def table_statistics_approx(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Column statistics of the largest source tables, with estimated distinct counts."""
-    extracts, warehouse = Extracts(spark, source_dir), Warehouse.temporary(spark)
-    tables = ("order_details", "store_orders", "inventory_transactions")
-    profiles = {name: statistics.estimated_statistics(extracts[name]) for name in tables}
-    replace_table(warehouse, statistics.ESTIMATED_STATISTICS, per_table(profiles))
-    return warehouse.read(statistics.ESTIMATED_STATISTICS)
-
-
 def table_size_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows, files and bytes of each month of the stored till sales and stock movements."""
     extracts, warehouse = Extracts(spark, source_dir), Warehouse.temporary(spark)

@@ -10,10 +10,10 @@ from starloom.model.star import FACT_SALES, PRODUCT, WEB_CUSTOMER
 from starloom.operators.joins import lines_or_bare_header
 from starloom.operators.sales import distinct_lines
 from starloom.plans.dimensions import load_dimensions
-from starloom.plans.full_load import run_order_load
+from starloom.plans.full_load import run_late_lines_load, run_order_load
 from starloom.plans.marts import refresh_yearly_sales
 from starloom.plans.run import LoadRun
-from starloom.plans.sales import Guard, load_web_sales
+from starloom.plans.sales import load_web_sales
 from starloom.plans.staged_load import high_water_mark, stage_orders
 from starloom.plans.writes import append_keyed
 from starloom.queries.schedule import FIRST_RUN_DAY, LAST_RUN_DAY, two_runs
@@ -52,7 +52,7 @@ def fact_sales_late_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """The facts that a backfill adds to loaded orders, whose line or product came late."""
     extracts, warehouse = Extracts(spark, source_dir), Warehouse.temporary(spark)
     run_order_load(extracts.up_to(FIRST_RUN_DAY), warehouse, FIRST_RUN_DAY)
-    backfill = run_order_load(extracts, warehouse, LAST_RUN_DAY, Guard.LATE_LINES)
+    backfill = run_late_lines_load(extracts, warehouse, LAST_RUN_DAY)
     cause = F.when(F.col("extract_date") > F.lit(FIRST_RUN_DAY), "late_line")
     return (
         warehouse.read(FACT_SALES)
