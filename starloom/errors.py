@@ -10,4 +10,4 @@ class LoadOrderError(ValueError):
 
 
 class ConcurrentCommitError(RuntimeError):
-    """Another writer committed first. Nothing was changed, and the job can be run again."""
+    """Another writer changed the same table first. Nothing was committed: run the job again."""

@@ -8,6 +8,7 @@ from starloom.operators.joins import found_in, lookup_as_of
 from starloom.operators.members import of_origin
 from starloom.operators.merge import update_from
 from starloom.plans.writes import partitions_of
+from starloom.sources.scratch import Scratch
 from starloom.sources.warehouse import Warehouse
 
 
@@ -15,11 +16,13 @@ def append_with_known_keys(
     warehouse: Warehouse, fact: Table, rows: DataFrame, dimension: Dimension
 ) -> int:
     """Append every row, keyed by the version that was valid when it arrived, if there was one."""
-    with warehouse.transaction() as transaction:
+    with warehouse.transaction() as transaction, Scratch(transaction.spark) as scratch:
         versions = _versions(transaction, dimension).select(
             dimension.id, dimension.key, "effective_date"
         )
-        keyed = lookup_as_of(rows, versions, dimension.id, "extract_date", backdate_first=False)
+        keyed = lookup_as_of(
+            rows, versions, dimension.id, "extract_date", scratch, backdate_first=False
+        )
         return transaction.append(fact, keyed)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructField, TimestampNTZType
 from starloom.functions.dates import time_text
 from starloom.model.table import Field, Table, text
 from starloom.operators.joins import lookup
-from starloom.reports.estimates import HLL_PRECISION
+from starloom.operators.sketches import distinct_sketch, in_few_tasks
 from starloom.sources.warehouse import Warehouse
 
 _COUNTS = (text("column_name"), Field("row_count", "bigint"), Field("null_count", "bigint"))
@@ -52,11 +52,9 @@ def estimated_statistics(rows: DataFrame) -> DataFrame:
     """Per column: rows, nulls and an estimate of the distinct values, in one pass."""
 
     def estimate(field: StructField) -> list[Column]:
-        digest = F.when(F.isnotnull(field.name), F.xxhash64(field.name))
-        sketch = F.hll_sketch_agg(digest, HLL_PRECISION)
-        return [F.hll_sketch_estimate(sketch).alias("distinct_estimate")]
+        return [F.hll_sketch_estimate(distinct_sketch(field.name)).alias("distinct_estimate")]
 
-    return _per_column(rows, estimate)
+    return _per_column(in_few_tasks(rows), estimate)
 
 
 def _per_column(rows: DataFrame, more: Callable[[StructField], Sequence[Column]]) -> DataFrame:

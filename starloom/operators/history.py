@@ -4,12 +4,12 @@ Windows here are per entity. An entity has at most one row per extract day, so t
 their size however large the tables grow.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import END_OF_TIME
 from starloom.model.table import Dimension, EmployeeLink
-from starloom.operators.joins import lookup_as_of
+from starloom.operators.joins import lookup
 from starloom.sources.rows import conform
 
 
@@ -74,27 +74,15 @@ def link_to_employees(changes: DataFrame, employees: DataFrame, link: EmployeeLi
     Versions that are merely closed keep their pointer, so an employee's later changes never
     cascade through everyone who reports to them.
     """
-    versions = employees.select(
-        "employee_id", "effective_date", F.struct("employee_key", "version").alias("_employee")
-    )
-    found = lookup_as_of(
-        changes.withColumnRenamed("effective_date", "_opened"),
-        versions,
-        {link.employee_id: "employee_id"},
-        "_opened",
-        backdate_first=False,
-    )
-
-    def if_observed(value: str, otherwise: str) -> Column:
-        return F.when(F.col("observed"), F.col(value)).otherwise(F.col(otherwise))
-
-    return found.withColumns(
-        {
-            "effective_date": F.col("_opened"),
-            link.key: if_observed("_employee.employee_key", link.key),
-            link.version: if_observed("_employee.version", link.version),
-        }
-    ).select(changes.columns)
+    version = F.struct("employee_key", "version", "effective_date", "expiry_date")
+    versions = employees.select("employee_id", version.alias("linked"))
+    valid = F.expr("effective_date BETWEEN linked.effective_date AND linked.expiry_date")
+    pointers = {
+        link.key: F.expr(f"if(observed, linked.employee_key, {link.key})"),
+        link.version: F.expr(f"if(observed, linked.version, {link.version})"),
+    }
+    found = lookup(changes, versions, {link.employee_id: "employee_id"}, where=valid)
+    return found.withColumns(pointers).drop("linked")
 
 
 def pending_changes(current: DataFrame, incoming: DataFrame, dimension: Dimension) -> DataFrame:

@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.sources.scratch import Scratch
+
 # One column name, several, or a mapping from the left side's names to the right side's.
 JoinKeys = str | Sequence[str] | Mapping[str, str]
 
@@ -75,44 +77,43 @@ def within_range_of(rows: DataFrame, batch: DataFrame, column: str) -> DataFrame
 
 
 def lookup_as_of(
-    rows: DataFrame, versions: DataFrame, on: JoinKeys, day: str, backdate_first: bool = True
+    rows: DataFrame,
+    versions: DataFrame,
+    entity: str,
+    day: str,
+    scratch: Scratch,
+    backdate_first: bool = True,
 ) -> DataFrame:
     """Add the columns of the version that was valid on each row's `day`; nulls if none was.
 
     A version holds from its `effective_date` until the entity's next one starts. With
     `backdate_first`, the first one also covers all earlier days.
 
-    A plain range join compares each sale of a best seller with each of its many versions. Here a
-    row first finds its block of consecutive versions and then its version in that block.
+    A plain range join compares each sale of a best seller with each of its many versions. So where
+    histories are long, a row first finds its block of consecutive versions in a small index.
     """
-    pairs = _key_pairs(on)
-    entity = list(pairs.values())
-    in_order = Window.partitionBy(*entity).orderBy("effective_date")
-    position = F.col("_position")
+    in_order = Window.partitionBy(entity).orderBy("effective_date")
+    position = F.row_number().over(in_order) - 1
     has_start = position > 0 if backdate_first else F.lit(True)
     placed = versions.withColumns(
         {
-            "_position": F.row_number().over(in_order) - 1,
-            "_until": F.lead("effective_date").over(in_order),
-            "_block_until": F.lead("effective_date", VERSIONS_PER_BLOCK).over(in_order),
-        }
-    ).withColumns(
-        {
-            "_from": F.when(has_start, F.col("effective_date")),
             "_block": F.floor(position / VERSIONS_PER_BLOCK),
+            "_from": F.when(has_start, F.col("effective_date")),
+            "_until": F.lead("effective_date").over(in_order),
         }
     )
-    later_blocks = placed.where((position > 0) & (position % VERSIONS_PER_BLOCK == 0)).select(
-        *entity, "_block", "_from", F.col("_block_until").alias("_until")
+    later_blocks = placed.where("_block > 0").groupBy(entity, "_block")
+    index, measured = scratch.save_measured(
+        later_blocks.agg(F.min("_from").alias("_from"), F.max_by("_until", "_from").alias("_until")),
+        blocks=F.count("*"),
     )
+
     valid = F.expr(f"{day} >= coalesce(_from, {day}) AND (_until IS NULL OR {day} < _until)")
-    located = (
-        lookup(rows, later_blocks, pairs, where=valid)
-        .drop("_from", "_until")
-        .fillna(0, subset="_block")
-    )
-    blocks = placed.drop("_position", "_block_until")
-    found = lookup(located, blocks, {**pairs, "_block": "_block"}, where=valid)
+    if measured["blocks"]:
+        located = lookup(rows, index, entity, where=valid).drop("_from", "_until")
+        found = lookup(located.fillna(0, "_block"), placed, [entity, "_block"], where=valid)
+    else:
+        found = lookup(rows, placed, entity, where=valid)
     return found.drop("_block", "_from", "_until")
 
 

@@ -46,24 +46,21 @@ def load_order_sales(
 ) -> int:
     """Append order lines. With `verify`, their keys and references are checked beforehand."""
     with warehouse.transaction() as transaction:
-        if transaction.has_rows(FACT_SALES, FACT_SALES.archive):
-            loaded = within_range_of(stored_sales(transaction, "order"), details, "order_id")
-            if guard is Guard.LATE_LINES:
-                details = found_in(details, loaded, "order_id")
-            grain = "order_id" if guard is Guard.NEW_ORDERS else ORDER_DETAILS.key
-            details = missing_from(details, loaded, grain)
-        members = stored_members(transaction)
-        sales = resolve_orders(orders, details, members, run.calendar, run.rates)
+        loaded = _loaded_near(transaction, "order", details, "order_id")
+        lines = details.distinct()
+        if guard is Guard.LATE_LINES:
+            lines = found_in(lines, loaded, "order_id")
+        grain = "order_id" if guard is Guard.NEW_ORDERS else ORDER_DETAILS.key
+        lines = missing_from(lines, loaded, grain)
+        sales = resolve_orders(orders, lines, stored_members(transaction), run.calendar, run.rates)
         return _store(transaction, sales, run, ORDER_DETAILS.key, verify)
 
 
 def load_web_sales(warehouse: Warehouse, orders: DataFrame, items: DataFrame, run: LoadRun) -> int:
     """Append the items of web orders that have no fact yet, without store and employee keys."""
     with warehouse.transaction() as transaction:
-        items = with_file_position(items)
-        if transaction.has_rows(FACT_SALES, FACT_SALES.archive):
-            loaded = within_range_of(stored_sales(transaction, "web"), orders, "order_id")
-            items = missing_from(items, loaded, "order_id")
+        loaded = _loaded_near(transaction, "web", items, "order_id")
+        items = missing_from(with_file_position(items), loaded, "order_id")
         sales = resolve_web(orders, items, stored_members(transaction), run.calendar, run.rates)
         return _store(transaction, sales, run, ("order_id", "product_id", "file_position"))
 
@@ -71,7 +68,7 @@ def load_web_sales(warehouse: Warehouse, orders: DataFrame, items: DataFrame, ru
 def load_till_sales(warehouse: Warehouse, scans: DataFrame, run: LoadRun) -> int:
     """Append the rows of receipts that have no fact yet, with the amounts that the till posted."""
     with warehouse.transaction() as transaction:
-        loaded = stored_sales(transaction, "till")
+        loaded = _loaded_near(transaction, "till", scans, "transaction_id")
         scans = missing_from(with_file_position(scans), loaded, "transaction_id")
         sales = resolve_till(scans, stored_members(transaction), run.calendar)
         return _store(transaction, sales, run, ("transaction_time", "file_position"))
@@ -82,6 +79,14 @@ def stored_sales(warehouse: Warehouse, channel: str) -> DataFrame:
     return warehouse.read_with_archive(FACT_SALES).where(F.col("channel") == channel)
 
 
+def _loaded_near(warehouse: Warehouse, channel: str, offered: DataFrame, column: str) -> DataFrame:
+    """The stored facts that could match the offered rows on a column."""
+    loaded = stored_sales(warehouse, channel)
+    if warehouse.has_rows(FACT_SALES, FACT_SALES.archive):
+        return within_range_of(loaded, offered, column)
+    return loaded
+
+
 def _store(
     transaction: Transaction,
     sales: DataFrame,

@@ -63,8 +63,9 @@ def orders_behind_mark(orders: DataFrame) -> DataFrame:
         .agg(F.max("order_date").alias("newest"))
         .select("extract_date", mark.alias("mark"))
     )
+    # Two dates per calendar day are small enough to broadcast at any scale.
     return (
-        lookup(orders, marks, "extract_date", "inner")
+        lookup(orders, F.broadcast(marks), "extract_date", "inner")
         .where("order_date < mark")
         .withColumn("days_behind", F.datediff("mark", "order_date"))
         .select("order_id", "order_date", "extract_date", "mark", "days_behind", "total_amount")

@@ -17,6 +17,7 @@ from starloom.plans.dimensions import catch_up, load_snapshots
 from starloom.queries.schedule import FIRST_RUN_DAY, LAST_RUN_DAY, two_runs
 from starloom.sources.extracts import Extracts
 from starloom.sources.rows import no_rows
+from starloom.sources.scratch import Scratch
 from starloom.sources.warehouse import Warehouse
 
 
@@ -112,7 +113,7 @@ def join_as_of_version(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     days = extracts["store_orders"].select("order_id", day_of("order_date").alias("order_day"))
     lines = lookup(distinct_lines(extracts["order_details"]), days, "order_id", "inner")
-    return lookup_as_of(lines, versions, "product_id", "order_day")
+    return lookup_as_of(lines, versions, "product_id", "order_day", Scratch(spark))
 
 
 def _history(

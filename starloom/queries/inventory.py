@@ -16,6 +16,7 @@ from starloom.plans.writes import replace_table
 from starloom.queries.schedule import LAST_RUN_DAY, two_runs
 from starloom.reports import stock
 from starloom.sources.extracts import Extracts
+from starloom.sources.scratch import Scratch
 from starloom.sources.warehouse import Warehouse
 
 
@@ -56,7 +57,8 @@ def inventory_on_order(spark: SparkSession, source_dir: str) -> DataFrame:
 def inventory_month_end(spark: SparkSession, source_dir: str) -> DataFrame:
     """A stored snapshot of stock at each month's end, valued at the price of the time."""
     extracts, warehouse = Extracts(spark, source_dir), Warehouse.temporary(spark)
-    snapshot = stock.month_end_stock(extracts["inventory_transactions"], extracts["products"])
+    movements, products = extracts["inventory_transactions"], extracts["products"]
+    snapshot = stock.month_end_stock(movements, products, Scratch(spark))
     replace_table(warehouse, MONTH_END_STOCK, snapshot)
     return warehouse.read(MONTH_END_STOCK).drop(MONTH_END_STOCK.partition)
 

@@ -67,7 +67,8 @@ def store_weekly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 def category_sales_restated(spark: SparkSession, source_dir: str) -> DataFrame:
     """Till sales under the category that a product had when sold and under today's."""
     extracts = Extracts(spark, source_dir)
-    return sales.restated_category_sales(extracts["till_sales"], observed_rows(extracts, PRODUCT))
+    product_rows = observed_rows(extracts, PRODUCT)
+    return sales.restated_category_sales(extracts["till_sales"], product_rows, Scratch(spark))
 
 
 def top_products_by_category(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,12 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.model.table import ID, Field, Table
-
-# 2**14 registers give distinct counts a standard error of 0.8%, in at most 16 kB.
-HLL_PRECISION = 14
+from starloom.operators.sketches import distinct_sketch, in_few_tasks
 
 # A quantile's rank is off by at most 1 / QUANTILE_ACCURACY of the rows.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 4000
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 
 BUYER_SKETCHES = Table(
@@ -32,7 +30,8 @@ def amount_quantiles(sales: DataFrame, percentiles: Sequence[int] = PERCENTILES)
     """Sales amounts at some percentiles, per store and over all stores."""
     fractions = [percentile / 100 for percentile in percentiles]
     return (
-        sales.rollup("store_id")
+        in_few_tasks(sales)
+        .rollup("store_id")
         .agg(
             F.grouping("store_id").cast("boolean").alias("all_stores"),
             F.count("*").alias("row_count"),
@@ -53,7 +52,8 @@ def frequent_keys(rows: DataFrame, columns: Sequence[str], min_share: float = 0.
     threshold = 0.75 * min_share
     top = f"approx_top_k(id, {ceil(2 / min_share)}, {ceil(40 / min_share)})"
     return (
-        rows.unpivot([], list(columns), "column_name", "id")
+        in_few_tasks(rows)
+        .unpivot([], list(columns), "column_name", "id")
         .where(F.isnotnull("id"))
         .groupBy("column_name")
         .agg(F.count("*").alias("non_null_rows"), F.expr(top).alias("top"))
@@ -66,7 +66,8 @@ def frequent_keys(rows: DataFrame, columns: Sequence[str], min_share: float = 0.
 def buyer_sketches(purchases: DataFrame) -> DataFrame:
     """One summary of the buyers per store and month of `transaction_time`."""
     return (
-        purchases.where(F.isnotnull("customer_id") & F.isnotnull("store_id"))
+        in_few_tasks(purchases)
+        .where(F.isnotnull("customer_id") & F.isnotnull("store_id"))
         .groupBy(
             "store_id",
             F.year("transaction_time").alias("year"),
@@ -74,7 +75,7 @@ def buyer_sketches(purchases: DataFrame) -> DataFrame:
         )
         .agg(
             F.count("*").alias("purchase_rows"),
-            F.hll_sketch_agg("customer_id", HLL_PRECISION).alias("buyers"),
+            distinct_sketch("customer_id").alias("buyers"),
         )
     )
 

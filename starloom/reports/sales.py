@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import day_of, is_weekend, iso_year
 from starloom.functions.money import share
-from starloom.model.table import MONEY
+from starloom.model.table import MONEY, MONEY_TOTAL
 from starloom.operators.joins import lookup, lookup_as_of
 from starloom.operators.sales import sales_totals
+from starloom.sources.scratch import Scratch
 
 
 def compare_channels(sales: DataFrame, products: DataFrame) -> DataFrame:
@@ -59,7 +60,9 @@ def top_products(sales: DataFrame, products: DataFrame, places: int = 10) -> Dat
     )
 
 
-def restated_category_sales(sales: DataFrame, product_rows: DataFrame) -> DataFrame:
+def restated_category_sales(
+    sales: DataFrame, product_rows: DataFrame, scratch: Scratch
+) -> DataFrame:
     """Yearly sales under the category that a product had on the day of sale and the one it has now.
 
     `product_rows` holds all extracts of the products.
@@ -71,10 +74,15 @@ def restated_category_sales(sales: DataFrame, product_rows: DataFrame) -> DataFr
         F.col("category_name").alias("category_then"),
         F.first("category_name").over(newest_first).alias("category_now"),
     )
-    dated = sales.select("product_id", day_of("transaction_time").alias("day"), "sales_amount")
+    days = sales.groupBy("product_id", day_of("transaction_time").alias("day")).agg(
+        F.count("*").alias("lines"), F.sum("sales_amount").alias("sales")
+    )
     return (
-        lookup_as_of(dated, categories, "product_id", "day")
+        lookup_as_of(days, categories, "product_id", "day", scratch)
         .where(F.isnotnull("category_now"))
         .groupBy(F.year("day").alias("year"), "category_then", "category_now")
-        .agg(F.count("*").alias("line_count"), F.sum("sales_amount").alias("total_sales"))
+        .agg(
+            F.sum("lines").alias("line_count"),
+            F.sum("sales").cast(MONEY_TOTAL).alias("total_sales"),
+        )
     )

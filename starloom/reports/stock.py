@@ -16,10 +16,11 @@ from starloom.operators.stock import (
     shelf_history,
     signed_quantity,
 )
+from starloom.sources.scratch import Scratch
 
 
 def month_end_stock(
-    movements: DataFrame, product_rows: DataFrame, period: Period = ORDER_CALENDAR
+    movements: DataFrame, product_rows: DataFrame, scratch: Scratch, period: Period = ORDER_CALENDAR
 ) -> DataFrame:
     """Each product's level in each store at every month's end, valued at the price of that time.
 
@@ -42,7 +43,7 @@ def month_end_stock(
         "product_id", "extract_date AS effective_date", "unit_price AS list_price"
     )
     value = (F.col("quantity_on_hand") * F.col("list_price")).cast(GROSS_TOTAL)
-    priced = lookup_as_of(levels, prices, "product_id", "month_end")
+    priced = lookup_as_of(levels, prices, "product_id", "month_end", scratch)
     return priced.drop("effective_date").withColumn("stock_value", value)
 
 

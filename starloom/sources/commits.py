@@ -38,11 +38,29 @@ class Commit:
     def successor(self) -> Commit:
         return Commit(self.number + 1, dict(self.tables), dict(self.marks))
 
-    def same_content(self, other: Commit) -> bool:
-        return self.tables == other.tables and self.marks == other.marks
-
-    def publish(self, log: Folder) -> None:
-        try:
-            log.publish_text(f"{self.number:012d}.json", json.dumps(asdict(self), indent=1))
-        except FileExistsError as error:
-            raise ConcurrentCommitError(f"commit {self.number} exists in {log.path}") from error
+    def publish(self, log: Folder, base: Commit) -> None:
+        """Make the changes from `base` to this commit the latest state, if there are any.
+
+        If other writers got in between, the changes go on top of theirs, provided that they left
+        the same tables and marks alone.
+        """
+        commit = self
+        while (commit.tables, commit.marks) != (base.tables, base.marks):
+            try:
+                log.publish_text(f"{commit.number:012d}.json", json.dumps(asdict(commit), indent=1))
+                return
+            except FileExistsError:
+                theirs = Commit.latest(log)
+                tables = _combine(base.tables, commit.tables, theirs.tables)
+                marks = _combine(base.marks, commit.marks, theirs.marks)
+                base, commit = theirs, Commit(theirs.number + 1, tables, marks)
+
+
+def _combine(base: dict, mine: dict, theirs: dict) -> dict:
+    """Their entries with my changes applied."""
+    changed = {name for name in base | mine if base.get(name) != mine.get(name)}
+    clashes = [name for name in changed if theirs.get(name) not in (base.get(name), mine.get(name))]
+    if clashes:
+        raise ConcurrentCommitError(f"another writer changed {', '.join(sorted(clashes))}")
+    combined = theirs | {name: mine.get(name) for name in changed}
+    return {name: entry for name, entry in combined.items() if entry is not None}

@@ -64,8 +64,7 @@ class Warehouse:
         except Exception:
             transaction.discard_writes(keeping=base)
             raise
-        if not transaction.commit.same_content(base):
-            transaction.commit.publish(self._log)
+        transaction.commit.publish(self._log, base)
         transaction.discard_writes(keeping=transaction.commit)
 
     def read(self, table: Table, partitions: Collection[Partition] | None = None) -> DataFrame:

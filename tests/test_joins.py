@@ -55,7 +55,7 @@ def test_the_span_of_a_batch_reaches_the_scan(spark, scratch):
 
 
 @pytest.mark.parametrize("backdate_first", [True, False])
-def test_as_of_lookup_equals_a_search_through_all_versions(spark, backdate_first):
+def test_as_of_lookup_equals_a_search_through_all_versions(spark, scratch, backdate_first):
     chance, block = random.Random(5), joins.VERSIONS_PER_BLOCK
     days = [date(2023, 1, 1) + timedelta(offset) for offset in range(300)]
     counts = (1, 2, block - 1, block, block + 1, 2 * block, 5 * block + 3)
@@ -73,6 +73,7 @@ def test_as_of_lookup_equals_a_search_through_all_versions(spark, backdate_first
         frame(spark, "id int, effective_date date", [(e, d) for e in starts for d in starts[e]]),
         "id",
         "day",
+        scratch,
         backdate_first,
     ).collect()
     assert len(found) == len(probes)

@@ -73,6 +73,15 @@ def test_the_second_of_two_writers_of_a_table_is_refused(spark, warehouse):
     assert warehouse.read(NOTES).count() == 2
 
 
+def test_writers_of_different_tables_both_commit(spark, warehouse):
+    with warehouse.transaction() as slow:
+        slow.append(VISITS, visits(spark, (1, None)))
+        slow.set_mark("progress", 1)
+        replace_table(warehouse, NOTES, spark.range(2))
+    assert (warehouse.read(NOTES).count(), warehouse.read(VISITS).count()) == (2, 1)
+    assert (warehouse.commit.number, warehouse.mark("progress")) == (2, 1)
+
+
 def test_writing_no_rows_makes_no_commit(spark, warehouse):
     replace_table(warehouse, NOTES, spark.range(2))
     with warehouse.transaction() as transaction:
