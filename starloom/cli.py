@@ -126,7 +126,8 @@ def build_parser() -> argparse.ArgumentParser:
     streaming.add_argument("--inbox", required=True, help="folder with a subfolder per table")
     streaming.add_argument("--interval", help="keep running, and look for files this often")
     add(check, source, warehouse).add_argument("--only", **checks, default=list(SOURCE_CHECKS))
-    add(maintain, warehouse, output).add_argument("--cutoff", type=date.fromisoformat, required=True)
+    upkeep = add(maintain, warehouse, output)
+    upkeep.add_argument("--cutoff", type=date.fromisoformat, required=True, help="first live day")
     add(sizes, warehouse, output)
     add(unused, warehouse)
     add(sql, warehouse, output).add_argument("statement")

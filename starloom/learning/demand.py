@@ -49,7 +49,8 @@ def forecast_demand(demand: DataFrame, history: Period, scratch: Scratch) -> Dat
         (F.sum(in_last_year) / Period.years(last_year, last_year).days).alias("baseline_quantity"),
     )
 
-    days = stores.withColumn("full_date", F.explode(F.sequence(F.lit(ahead.first), F.lit(ahead.last))))
+    year_ahead = F.sequence(F.lit(ahead.first), F.lit(ahead.last))
+    days = stores.withColumn("full_date", F.explode(year_ahead))
     forecast = F.col("level")
     for season, value in {"month": F.month, "day_of_week": day_of_week}.items():
         ratio = F.try_divide(F.sum("typical"), F.sum("year_average")).alias(f"{season}_factor")

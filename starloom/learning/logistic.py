@@ -18,11 +18,11 @@ def fit_probability(examples: DataFrame, features: Sequence[str], outcome: str)
     label = F.col(outcome).cast("double").alias("label")
     with Scratch(examples.sparkSession) as scratch:
         training, seen = scratch.save_measured(
-            examples.select(*features, label), rows=F.count("*"), hits=F.count_if(F.expr("label = 1"))
+            examples.select(*features, label), rows=F.count("*"), hits=F.expr("count_if(label = 1)")
         )
         if seen["hits"] in (0, seen["rows"]):
             return F.lit((seen["hits"] + 1) / (seen["rows"] + 2))
-        vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(training)
-        model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(vectors)
+        assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+        model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(assembler.transform(training))
     terms = (float(w) * F.col(name) for w, name in zip(model.coefficients, features, strict=True))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

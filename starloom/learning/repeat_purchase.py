@@ -22,7 +22,11 @@ def repeat_purchase_scores(orders: DataFrame, year: int) -> DataFrame:
     """
     probability = fit_probability(_customers_at(orders, year - 1), FEATURES, "ordered_again")
     return _customers_at(orders, year).select(
-        "customer_id", "past_orders", "recency_days", "ordered_again", probability.alias("probability")
+        "customer_id",
+        "past_orders",
+        "recency_days",
+        "ordered_again",
+        probability.alias("probability"),
     )
 
 

@@ -1,10 +1,11 @@
-"""Facts whose dimension member reaches the warehouse only after they do."""
+"""Correcting the dimension keys of facts that came before their member, or long after their day."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.dates import day_of
 from starloom.model.table import Dimension, Table
-from starloom.operators.joins import found_in, lookup_as_of
+from starloom.operators.joins import found_in, lookup, lookup_as_of
 from starloom.operators.members import of_origin
 from starloom.operators.merge import update_from
 from starloom.plans.writes import partitions_of
@@ -48,5 +49,24 @@ def repair_keys(warehouse: Warehouse, fact: Table, dimension: Dimension) -> None
         transaction.overwrite(fact, stored.where(~lacks_key).unionByName(repaired), months)
 
 
+def restate_keys(warehouse: Warehouse, fact: Table, dimension: Dimension) -> None:
+    """Point each keyed fact to its member's version of the fact's own day, not of its load day.
+
+    This gives a backfill of old sales the labels that they had at the time. Only months in which a
+    key changes are rewritten.
+    """
+    key = dimension.key
+    with warehouse.transaction() as transaction, Scratch(transaction.spark) as scratch:
+        versions = _versions(transaction, dimension).withColumnRenamed(dimension.id, "member")
+        # Going through the present key leaves facts of another origin, and without a key, alone.
+        facts = lookup(transaction.read(fact), versions.select(key, "member"), key)
+        dated = facts.withColumn("day", day_of(fact.dated_by))
+        history = versions.select("member", "effective_date", F.col(key).alias("key_then"))
+        found = scratch.save(lookup_as_of(dated, history, "member", "day", scratch))
+        months = partitions_of(found.where(F.col("key_then") != F.col(key)), fact)
+        restated = found.where(F.col(fact.partition).isin(months))
+        transaction.overwrite(fact, restated.withColumn(key, F.coalesce("key_then", key)), months)
+
+
 def _versions(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
     return of_origin(warehouse.read(dimension.table), dimension)

@@ -51,7 +51,7 @@ def run_maintenance(
 
 
 def validate_sales(sales: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """Per tier and year, the rows with a null key, an unknown key, or amounts that do not add up."""
+    """Per tier and year, the rows with a null or unknown key, or amounts that do not add up."""
     year = F.year("transaction_time").alias("year")
     unbalanced = F.col("sales_amount") + F.col("discount_amount") != gross_amount()
     flagged = flag_orphans(sales, parents)

@@ -67,6 +67,7 @@ LOAD_AUDIT = Table(
         Field("rows_written", "bigint", required=True),
         Field("rows_dropped", "bigint", required=True),
         Field("seconds", "double", required=True),
+        Field("run_failed", "boolean", required=True),
     ),
 )
 

@@ -104,7 +104,7 @@ def lookup_as_of(
     )
     later_blocks = placed.where("_block > 0").groupBy(entity, "_block")
     index, measured = scratch.save_measured(
-        later_blocks.agg(F.min("_from").alias("_from"), F.max_by("_until", "_from").alias("_until")),
+        later_blocks.agg(F.expr("min(_from) AS _from"), F.expr("max_by(_until, _from) AS _until")),
         blocks=F.count("*"),
     )
 

@@ -63,7 +63,8 @@ def assign_keys(
     new_key = f"array({', '.join(f'{start}L' for start in starts)})[{_RANGE}] + {_ROW_IN_RANGE}"
     old_key = key if key in rows.columns else "NULL"
     keyed = placed.withColumn(key, F.expr(f"if(_wanted, {new_key}, {old_key})"))
-    return Keyed(keyed.drop("_wanted", "_place"), measured["numbered"], measured["skipped"], measured)
+    counts = measured["numbered"], measured["skipped"]
+    return Keyed(keyed.drop("_wanted", "_place"), *counts, measured)
 
 
 def _range_sizes(placed: DataFrame, ranges: int) -> list[int]:

@@ -26,7 +26,7 @@ from starloom.operators.merge import upsert
 from starloom.plans.integrity import verify_references
 from starloom.plans.run import LoadRun
 from starloom.plans.writes import quarantine
-from starloom.session import run_together
+from starloom.session import run_each, run_together
 from starloom.sources.extracts import Extracts
 from starloom.sources.scratch import Scratch
 from starloom.sources.warehouse import Transaction, Warehouse
@@ -113,7 +113,7 @@ def merge_dimensions(
     with warehouse.transaction() as transaction, Scratch(transaction.spark) as scratch:
         transaction.create(*(dimension.table for dimension in observed))
         find = partial(_keyed_changes, transaction, scratch, load_day)
-        found = run_together(transaction.spark, *(partial(find, *pair) for pair in observed.items()))
+        found = run_each(transaction.spark, find, observed.keys(), observed.values())
         changes = {
             dimension: keyed
             for dimension, keyed in zip(observed, found, strict=True)
@@ -124,9 +124,9 @@ def merge_dimensions(
         if EMPLOYEE in changes:
             employees = upsert(employees, changes[EMPLOYEE].rows, [EMPLOYEE.key])
         store = partial(_store_changes, transaction, employees)
-        run_together(transaction.spark, *(partial(store, *pair) for pair in changes.items()))
+        run_each(transaction.spark, store, changes.keys(), changes.values())
         linked = [dimension.table for dimension in changes if dimension.link]
-        run_together(transaction.spark, *(partial(verify_references, transaction, t) for t in linked))
+        run_each(transaction.spark, partial(verify_references, transaction), linked)
         return sum(keyed.numbered for keyed in found)
 
 

@@ -88,5 +88,5 @@ def run_order_load(
 def run_late_lines_load(
     extracts: Extracts, warehouse: Warehouse, run_day: date, **settings
 ) -> LoadRun:
-    """Backfill lines of loaded orders that came late, or whose product did. The full load skips them."""
+    """Backfill what the full load skips: lines of loaded orders that could not load with them."""
     return run_order_load(extracts, warehouse, run_day, Guard.LATE_LINES, **settings)

@@ -1,23 +1,26 @@
 """Upserting the daily inventory fact by day, product and store."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.dates import year_month
 from starloom.model.derived import REJECTED_INVENTORY
 from starloom.model.star import FACT_INVENTORY, STOCK_GRAIN, STOCK_QUANTITIES
 from starloom.model.table import Table
-from starloom.operators.joins import found_in, lookup
+from starloom.operators.joins import lookup
 from starloom.operators.keys import Keyed, assign_keys
 from starloom.operators.members import stored_members
 from starloom.operators.merge import accumulate
-from starloom.operators.stock import daily_totals, resolve_stock
+from starloom.operators.stock import daily_totals, on_order, resolve_stock
 from starloom.plans.integrity import verify_references
 from starloom.plans.run import LoadRun
-from starloom.plans.writes import partitions_of, upsert_table
+from starloom.plans.writes import upsert_table
 from starloom.session import run_together
 from starloom.sources.rows import conform, union_all
 from starloom.sources.scratch import Scratch
-from starloom.sources.warehouse import Partition, Transaction, Warehouse
+from starloom.sources.warehouse import Transaction, Warehouse
 
 _TIERS = (FACT_INVENTORY, FACT_INVENTORY.archive)
 
@@ -46,17 +49,34 @@ def add_movements(warehouse: Warehouse, movements: DataFrame, run: LoadRun) -> N
     quarantine when its verdict changes. The outcome is thus the same however movements are batched.
     """
     with warehouse.transaction() as transaction, Scratch(transaction.spark) as scratch:
-        increments = daily_totals(movements)
-        months = partitions_of(conform(increments, FACT_INVENTORY), FACT_INVENTORY)
+        increments, touched = scratch.save_measured(
+            daily_totals(movements), months=F.collect_set(year_month("full_date"))
+        )
+        candidates = _stored_totals(transaction, touched["months"])
         stored = scratch.save(
-            found_in(_stored_totals(transaction, months), increments, STOCK_GRAIN, nulls_match=True)
+            lookup(candidates, increments, STOCK_GRAIN, "left_semi", nulls_match=True)
         )
         totals = accumulate(stored.select(increments.columns), increments, STOCK_GRAIN)
         changes = _changes(transaction, totals, stored, run, scratch).rows
         _apply(transaction, changes, changes)
 
 
-def _stored_totals(warehouse: Warehouse, months: set[Partition] | None = None) -> DataFrame:
+def fill_on_order(warehouse: Warehouse, movements: DataFrame) -> None:
+    """Set `quantity_on_order` in the live fact from all movements; loads leave it at 0.
+
+    Only months in which a value changes are rewritten.
+    """
+    with warehouse.transaction() as transaction, Scratch(transaction.spark) as scratch:
+        awaited = on_order(movements).selectExpr(*STOCK_GRAIN, "quantity_on_order AS awaited")
+        outdated = (
+            lookup(transaction.read(FACT_INVENTORY), awaited, STOCK_GRAIN, "inner")
+            .where("quantity_on_order <> awaited")
+            .withColumn("quantity_on_order", F.col("awaited"))
+        )
+        upsert_table(transaction, FACT_INVENTORY, scratch.save(outdated))
+
+
+def _stored_totals(warehouse: Warehouse, months: Collection[int] | None = None) -> DataFrame:
     """The totals in the fact, its archive and its quarantine, with the `tier` that they are in."""
 
     def of(table: Table, rows: DataFrame, **fill) -> DataFrame:

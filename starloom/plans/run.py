@@ -7,6 +7,7 @@ import time
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import date
+from operator import attrgetter
 
 from pyspark.sql import DataFrame
 
@@ -92,7 +93,8 @@ class Audit:
     def __enter__(self) -> Audit:
         return self
 
-    def __exit__(self, *failure) -> None:
-        values = [[getattr(step, column) for column in LOAD_AUDIT.columns] for step in self.steps]
+    def __exit__(self, failure: type | None, *details) -> None:
+        *of_step, _ = LOAD_AUDIT.columns
+        rows = [[*attrgetter(*of_step)(step), failure is not None] for step in self.steps]
         with self.warehouse.transaction() as transaction:
-            transaction.append(LOAD_AUDIT, literal_rows(transaction.spark, LOAD_AUDIT, values))
+            transaction.append(LOAD_AUDIT, literal_rows(transaction.spark, LOAD_AUDIT, rows))

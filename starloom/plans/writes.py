@@ -28,7 +28,7 @@ def replace_table(warehouse: Warehouse, table: Table, rows: DataFrame) -> int:
 
 
 def append_keyed(warehouse: Warehouse, table: Table, rows: DataFrame) -> int:
-    """Append rows with surrogate keys that follow the stored ones, in the order of the table's key."""
+    """Append rows with the next surrogate keys, given out in the order of the table's key."""
     with warehouse.transaction() as transaction, Scratch(transaction.spark) as scratch:
         after = transaction.last_key(table)
         keyed = assign_keys(rows, table.generated_key, table.key, scratch, after)

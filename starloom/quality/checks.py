@@ -168,7 +168,8 @@ def foreign_keys(extracts: Extracts) -> Check:
             ids = findings.where(F.col("column_name") == column)
             flagged = ids.select("missing_id", F.lit(True).alias(f"_no_{column}"))
             rows = lookup(rows, flagged, {column: "missing_id"})
-        return _breaking(rows, {column: F.isnotnull(f"_no_{column}") for column in references[name]})
+        rules = {column: F.isnotnull(f"_no_{column}") for column in references[name]}
+        return _breaking(rows, rules)
 
     return _over_tables("foreign_key", references, missing, violating)
 
@@ -192,7 +193,7 @@ def supervisors(extracts: Extracts) -> Check:
 
 
 def type_bounds(extracts: Extracts) -> Check:
-    """Texts that are longer than the star declares, and line totals that overflow its money type."""
+    """Texts longer than the star declares, and line totals that overflow its money type."""
 
     def excess_length(table: Table, column: str, value: Column) -> Column:
         length = stored_length(value)

@@ -55,7 +55,7 @@ def unusual_volumes(feeds: Mapping[str, DataFrame], weeks: int = 8, factor: int
 
 
 def orders_behind_mark(orders: DataFrame) -> DataFrame:
-    """Orders that a nightly extract by high-water mark skips, being older than the mark on arrival."""
+    """Orders that a nightly extract by high-water mark skips, as they arrive dated before it."""
     nights_before = Window.orderBy("extract_date").rowsBetween(Window.unboundedPreceding, -1)
     mark = F.coalesce(F.max("newest").over(nights_before), F.lit(EARLIEST_MARK))
     marks = (

@@ -28,8 +28,8 @@ Query = Callable[[SparkSession, str], DataFrame]
 SQL_FOLDER = Path(__file__).parent / "sql"
 
 _MODULES = (
-    *(loads, recovery, dimensions, sales_facts, inventory, reports, quality, maintenance),
-    *(streams, estimates, tables, relational, expressions),
+    loads, recovery, dimensions, sales_facts, inventory, reports, quality, maintenance,
+    streams, estimates, tables, relational, expressions,
 )
 
 

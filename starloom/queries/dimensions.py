@@ -108,7 +108,7 @@ def join_as_of_version(spark: SparkSession, source_dir: str) -> DataFrame:
     extracts = Extracts(spark, source_dir)
     observed = observed_rows(extracts, PRODUCT).withColumn("effective_date", F.col("extract_date"))
     versions = version_changes(no_rows(spark, PRODUCT.table), observed, PRODUCT).select(
-        *("product_id", "version", "effective_date", "product_name", "category_name"),
+        "product_id", "version", "effective_date", "product_name", "category_name",
         F.col("unit_price").alias("list_price"),
     )
     days = extracts["store_orders"].select("order_id", day_of("order_date").alias("order_day"))

@@ -51,7 +51,7 @@ def frequent_keys_approx(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def distinct_customers_approx(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Distinct buyers per store and month, rolled up from stored summaries to years and the chain."""
+    """Distinct buyers per store and month, and rolled up from stored summaries to the chain."""
     extracts, warehouse = Extracts(spark, source_dir), Warehouse.temporary(spark)
     orders = extracts["store_orders"].withColumnRenamed("order_date", "transaction_time")
     purchases = union_all(
@@ -72,7 +72,8 @@ def store_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Five segments of till customers by how recently, how often and how much they bought."""
-    sales = Extracts(spark, source_dir)["till_sales"].where(TILL_CALENDAR.covers("transaction_time"))
+    in_calendar = TILL_CALENDAR.covers("transaction_time")
+    sales = Extracts(spark, source_dir)["till_sales"].where(in_calendar)
     return segment_customers(sales, TILL_CALENDAR.last + timedelta(days=1), Scratch(spark))
 
 

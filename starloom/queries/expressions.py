@@ -49,7 +49,8 @@ def date_day_name(spark: SparkSession, source_dir: str) -> DataFrame:
 def date_shift(spark: SparkSession, source_dir: str) -> DataFrame:
     """The days before and after each order."""
     day = dates.day_of("order_date")
-    return _per_order(spark, source_dir, day_before=F.date_sub(day, 1), day_after=F.date_add(day, 1))
+    before, after = F.date_sub(day, 1), F.date_add(day, 1)
+    return _per_order(spark, source_dir, day_before=before, day_after=after)
 
 
 def timestamp_to_date(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from starloom.model.star import FACT_INVENTORY, PRODUCT, STOCK_GRAIN, STOCK_QUAN
 from starloom.operators.members import latest_state
 from starloom.operators.stock import SHELF, daily_totals, on_order, running_balance
 from starloom.plans.dimensions import load_dimensions
-from starloom.plans.inventory import load_inventory
+from starloom.plans.inventory import fill_on_order, load_inventory
 from starloom.plans.run import LoadRun
 from starloom.plans.writes import replace_table
 from starloom.queries.schedule import LAST_RUN_DAY, two_runs
@@ -44,6 +44,15 @@ def fact_inventory_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def fact_inventory_on_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored inventory fact after filling in what was on order from suppliers each day."""
+    extracts, warehouse = Extracts(spark, source_dir), Warehouse.temporary(spark)
+    _load(extracts, warehouse, LAST_RUN_DAY)
+    fill_on_order(warehouse, extracts["inventory_transactions"])
+    facts = warehouse.read(FACT_INVENTORY)
+    return facts.select(*STOCK_GRAIN, "quantity_on_hand", "quantity_on_order")
+
+
 def inventory_running_balance(spark: SparkSession, source_dir: str) -> DataFrame:
     """The true stock level of each product in each store, before and after each busy day."""
     return running_balance(Extracts(spark, source_dir)["inventory_transactions"])

@@ -68,7 +68,7 @@ def etl_staged(spark: SparkSession, source_dir: str) -> DataFrame:
         "load_run",
         "order_id",
         day_of("transaction_time").alias("order_date"),
-        *("customer_id", "product_id", "quantity", "unit_price", "sales_amount", "profit_amount"),
+        "customer_id", "product_id", "quantity", "unit_price", "sales_amount", "profit_amount",
     )
 
 
@@ -77,7 +77,7 @@ def etl_load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     with Audit(warehouse) as audit:
         run_staged_load(Extracts(spark, source_dir), warehouse, LAST_RUN_DAY, on_step=audit.record)
-    return warehouse.read(LOAD_AUDIT).drop("load_run", "run_day")
+    return warehouse.read(LOAD_AUDIT).drop("load_run", "run_day", "run_failed")
 
 
 def star_direct_load(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -89,9 +89,9 @@ def star_direct_load(spark: SparkSession, source_dir: str) -> DataFrame:
         ids = warehouse.read(dimension.table).select(dimension.key, dimension.id)
         facts = lookup(facts.drop(dimension.id), ids, dimension.key)
     return facts.select(
-        *("sales_key", "date_key", "product_id", "customer_id", "store_id"),
-        *("transaction_id", "transaction_time", "quantity", "unit_price"),
-        *("discount_amount", "sales_amount", "profit_amount"),
+        "sales_key", "date_key", "product_id", "customer_id", "store_id",
+        "transaction_id", "transaction_time", "quantity", "unit_price",
+        "discount_amount", "sales_amount", "profit_amount",
     )
 
 
@@ -106,13 +106,13 @@ def orders_with_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     lines, orders = warehouse.read(ENTERED_LINES), warehouse.read(ENTERED_ORDERS)
     return lines_or_bare_header(lines, orders, "order_id").select(
-        *("order_id", "product_id", "batch_ref", "order_date", "status"),
-        *("quantity", "unit_price", "discount"),
+        "order_id", "product_id", "batch_ref", "order_date", "status",
+        "quantity", "unit_price", "discount",
     )
 
 
 def append_with_defaults(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Append store and web orders to one table, with defaults for the columns that the web lacks."""
+    """Append store and web orders to one table, with defaults for the columns the web lacks."""
     extracts, warehouse = Extracts(spark, source_dir), Warehouse.temporary(spark)
     with warehouse.transaction() as transaction:
         transaction.create(ALL_ORDERS)

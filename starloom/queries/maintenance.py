@@ -1,24 +1,27 @@
 """Layout, statistics, archiving and repair of stored facts."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.dates import TILL_CALENDAR
 from starloom.functions.money import gross_amount
 from starloom.maintenance import statistics
 from starloom.maintenance.archive import archive_facts, both_tiers
 from starloom.maintenance.files import partition_sizes
-from starloom.maintenance.late_keys import append_with_known_keys, repair_keys
+from starloom.maintenance.late_keys import append_with_known_keys, repair_keys, restate_keys
 from starloom.maintenance.upkeep import run_maintenance
 from starloom.model.derived import FACT_MOVEMENTS, FACT_ORDER_LINES, FACT_TILL, FACT_TILL_KEYED
-from starloom.model.star import CUSTOMER
+from starloom.model.star import CUSTOMER, FACT_SALES, PRODUCT
 from starloom.plans.dimensions import load_extracts
+from starloom.plans.direct_load import TILL_DIMENSIONS
 from starloom.plans.marts import lay_out_order_lines, load_receipts
-from starloom.plans.writes import replace_table
-from starloom.queries.schedule import FIRST_RUN_DAY
-from starloom.session import run_together
+from starloom.plans.run import LoadRun
+from starloom.plans.sales import load_till_sales
+from starloom.queries.schedule import FIRST_RUN_DAY, LAST_RUN_DAY
+from starloom.reports.star import StoredStar
+from starloom.session import run_each
 from starloom.sources.extracts import Extracts
 from starloom.sources.rows import per_table
 from starloom.sources.warehouse import Warehouse
@@ -40,8 +43,7 @@ def table_size_report(spark: SparkSession, source_dir: str) -> DataFrame:
     extracts, warehouse = Extracts(spark, source_dir), Warehouse.temporary(spark)
     facts = {"till_sales": FACT_TILL, "inventory_transactions": FACT_MOVEMENTS}
     with warehouse.transaction() as transaction:
-        loads = [partial(transaction.append, fact, extracts[name]) for name, fact in facts.items()]
-        run_together(spark, *loads)
+        run_each(spark, transaction.append, facts.values(), [extracts[name] for name in facts])
     return per_table({name: partition_sizes(warehouse, fact) for name, fact in facts.items()})
 
 
@@ -79,6 +81,17 @@ def fact_late_key_repair(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def fact_keys_restated(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Backfilled till sales, re-keyed to the product version that was valid when each was made."""
+    extracts, warehouse = Extracts(spark, source_dir), Warehouse.temporary(spark)
+    run = LoadRun.start(warehouse, LAST_RUN_DAY, calendar=TILL_CALENDAR)
+    load_extracts(warehouse, extracts, TILL_DIMENSIONS)
+    load_till_sales(warehouse, extracts["till_sales"], run)
+    restate_keys(warehouse, FACT_SALES, PRODUCT)
+    sales = StoredStar(warehouse).sales(PRODUCT)
+    return sales.select("transaction_id", "product_id", "product.version", "sales_amount")
+
+
 def fact_archive(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load and archive till sales twice over, and count what each tier holds per month."""
     extracts, warehouse = Extracts(spark, source_dir), Warehouse.temporary(spark)

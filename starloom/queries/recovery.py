@@ -2,6 +2,7 @@
 
 from contextlib import suppress
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from starloom.plans.full_load import run_full_load
 from starloom.plans.integrity import stored_parents, verify_references
 from starloom.plans.run import Step, StepListener
 from starloom.queries.schedule import FIRST_RUN_DAY, LAST_RUN_DAY
+from starloom.session import run_each
 from starloom.sources.extracts import Extracts
 from starloom.sources.rows import per_table, union_all
 from starloom.sources.warehouse import Warehouse
@@ -41,7 +43,7 @@ def etl_full_restart(spark: SparkSession, source_dir: str) -> DataFrame:
 
     warehouse = Warehouse(spark, location)
     run_full_load(extracts, warehouse, LAST_RUN_DAY)
-    verify_references(warehouse, FACT_INVENTORY)
+    run_each(spark, partial(verify_references, warehouse), (FACT_SALES, FACT_INVENTORY))
     return (
         flag_orphans(warehouse.read(FACT_SALES), stored_parents(warehouse, FACT_SALES))
         .groupBy("year_month")
@@ -56,7 +58,7 @@ def etl_full_restart(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def etl_all_or_nothing(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The rows that a new reader finds after a rebuild, after one that fails, and after its retry."""
+    """The rows that a new reader finds after a rebuild, after one that fails, and after a retry."""
     extracts, warehouse = Extracts(spark, source_dir), Warehouse.temporary(spark)
 
     def seen_after(run: str) -> DataFrame:

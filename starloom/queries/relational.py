@@ -23,7 +23,10 @@ from starloom.sources.warehouse import Warehouse
 def project_computed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each web item with its gross amount and its channel."""
     return Extracts(spark, source_dir)["web_order_items"].select(
-        "order_id", "product_id", gross_amount().alias("gross_amount"), F.lit("web").alias("channel")
+        "order_id",
+        "product_id",
+        gross_amount().alias("gross_amount"),
+        F.lit("web").alias("channel"),
     )
 
 
@@ -122,7 +125,8 @@ def join_current_version(spark: SparkSession, source_dir: str) -> DataFrame:
 def join_on_expression(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each store order in the calendar, joined to it by the day of its time."""
     orders = Extracts(spark, source_dir)["store_orders"]
-    dated = orders.join(calendar_days(spark, ORDER_CALENDAR), F.expr("date(order_date) = full_date"))
+    calendar = calendar_days(spark, ORDER_CALENDAR)
+    dated = orders.join(calendar, day_of("order_date") == F.col("full_date"))
     return dated.select("order_id", "date_key", "quarter", "is_weekend")
 
 
@@ -201,7 +205,8 @@ def agg_then_compute(spark: SparkSession, source_dir: str) -> DataFrame:
     movements = extracts["inventory_transactions"]
     net = movements.groupBy("product_id").agg(F.sum(signed_quantity()).alias("net"))
     value = (F.col("net") * F.col("unit_price")).cast(GROSS_TOTAL).alias("stock_value")
-    return net.join(latest_state(extracts, PRODUCT), "product_id").select("product_id", "net", value)
+    priced = net.join(latest_state(extracts, PRODUCT), "product_id")
+    return priced.select("product_id", "net", value)
 
 
 def sort_multi_key(spark: SparkSession, source_dir: str) -> DataFrame:

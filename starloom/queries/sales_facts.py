@@ -31,10 +31,10 @@ def fact_sales_load(spark: SparkSession, source_dir: str) -> DataFrame:
     run_order_load(Extracts(spark, source_dir), warehouse, LAST_RUN_DAY)
     facts = StoredStar(warehouse).sales(PRODUCT)
     return facts.select(
-        *("order_id", "product_id", "customer_id", "employee_id", "store_id"),
-        *("date_key", "product_key", "customer_key", "employee_key", "store_key"),
+        "order_id", "product_id", "customer_id", "employee_id", "store_id",
+        "date_key", "product_key", "customer_key", "employee_key", "store_key",
         F.col("product.unit_price").alias("list_price"),
-        *("quantity", "unit_price", *AMOUNTS),
+        "quantity", "unit_price", *AMOUNTS,
     )
 
 
@@ -69,8 +69,8 @@ def fact_sales_staged(spark: SparkSession, source_dir: str) -> DataFrame:
     load_dimensions(warehouse, extracts, [PRODUCT, WEB_CUSTOMER], run)
     load_web_sales(warehouse, extracts["web_orders"], extracts["web_order_items"], run)
     return warehouse.read(FACT_SALES).select(
-        *("order_id", "product_id", "customer_id", "date_key", "product_key", "customer_key"),
-        *("quantity", "unit_price", *AMOUNTS),
+        "order_id", "product_id", "customer_id", "date_key", "product_key", "customer_key",
+        "quantity", "unit_price", *AMOUNTS,
     )
 
 
@@ -80,9 +80,9 @@ def stage_orders_since_mark(spark: SparkSession, source_dir: str) -> DataFrame:
     items = warehouse.read(STG_ORDER_ITEMS).withColumn("has_item", F.lit(True))
     return lines_or_bare_header(items, warehouse.read(STG_ORDERS), "order_id").select(
         F.lit(mark).alias("mark"),
-        *("order_id", "customer_id", "order_date", "total_amount"),
+        "order_id", "customer_id", "order_date", "total_amount",
         F.isnotnull("has_item").alias("has_item"),
-        *("product_id", "quantity", "unit_price"),
+        "product_id", "quantity", "unit_price",
     )
 
 

@@ -1,4 +1,5 @@
-SELECT table_name, unnest(names) AS column_name, total_rows, total_rows - unnest(filled) AS null_rows,
+SELECT table_name, unnest(names) AS column_name, total_rows,
+    total_rows - unnest(filled) AS null_rows,
     null_rows = 0 AS passed
 FROM (
     SELECT 'store_orders', count(*), ['customer_id', 'employee_id', 'store_id', 'order_date'],

@@ -10,4 +10,5 @@ activity AS (
 )
 SELECT a.cohort_month, a.months_since, start.active AS cohort_size, a.active AS active_customers,
     a.total_sales, a.active / start.active AS retention
-FROM activity a JOIN activity start ON start.cohort_month = a.cohort_month AND start.months_since = 0
+FROM activity a JOIN activity start ON start.cohort_month = a.cohort_month
+    AND start.months_since = 0

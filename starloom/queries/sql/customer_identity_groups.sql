@@ -12,7 +12,8 @@ WITH RECURSIVE held AS (
     ) AS contacts (origin, customer_id, kind, value)
 ),
 spokes AS (
-    SELECT account AS a, min(account) OVER (PARTITION BY kind, value) AS b FROM held WHERE value <> ''
+    SELECT account AS a,
+        min(account) OVER (PARTITION BY kind, value) AS b FROM held WHERE value <> ''
 ),
 links AS (SELECT a, b FROM spokes UNION SELECT b, a FROM spokes),
 reached (first, account) AS (

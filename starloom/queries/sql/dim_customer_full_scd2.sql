@@ -5,8 +5,10 @@ SELECT row_number() OVER (ORDER BY extract_date > DATE '2024-01-01', customer_id
     lead(extract_date) OVER w IS NULL AS is_current
 FROM (
     SELECT *,
-        struct_pack(first_name, last_name, email, phone, city, state, country, postal_code) AS tracked
+        struct_pack(first_name, last_name, email, phone, city, state, country, postal_code)
+            AS tracked
     FROM customers
-    QUALIFY tracked IS DISTINCT FROM lag(tracked) OVER (PARTITION BY customer_id ORDER BY extract_date)
+    QUALIFY tracked
+        IS DISTINCT FROM lag(tracked) OVER (PARTITION BY customer_id ORDER BY extract_date)
 )
 WINDOW w AS (PARTITION BY customer_id ORDER BY extract_date)

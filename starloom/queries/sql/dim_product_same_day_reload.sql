@@ -1,6 +1,7 @@
 WITH changes AS (
     SELECT *, struct_pack(product_name, category_name, unit_price) AS tracked FROM counted_products
-    QUALIFY tracked IS DISTINCT FROM lag(tracked) OVER (PARTITION BY product_id ORDER BY extract_date)
+    QUALIFY tracked
+        IS DISTINCT FROM lag(tracked) OVER (PARTITION BY product_id ORDER BY extract_date)
 ),
 months AS (
     SELECT product_id, date_trunc('month', extract_date)::DATE AS effective_date,

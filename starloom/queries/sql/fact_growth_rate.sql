@@ -11,10 +11,12 @@ totals AS (
     SELECT table_name, strftime(month, '%Y%m')::INT AS year_month, coalesce(n, 0) AS rows_added,
         (sum(n) OVER (PARTITION BY table_name ORDER BY month))::BIGINT AS total_rows
     FROM (
-        SELECT table_name, unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS month
+        SELECT table_name,
+            unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS month
         FROM added GROUP BY table_name
     )
     LEFT JOIN added USING (table_name, month)
 )
-SELECT *, rows_added / lag(total_rows) OVER (PARTITION BY table_name ORDER BY year_month) AS growth_rate
+SELECT *,
+    rows_added / lag(total_rows) OVER (PARTITION BY table_name ORDER BY year_month) AS growth_rate
 FROM totals

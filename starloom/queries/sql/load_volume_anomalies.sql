@@ -17,7 +17,8 @@ judged AS (
     )
     LEFT JOIN arrived USING (table_name, day)
     WINDOW w AS (
-        PARTITION BY table_name, dayofweek(day) ORDER BY day ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING
+        PARTITION BY table_name, dayofweek(day) ORDER BY day ROWS BETWEEN 8 PRECEDING
+            AND 1 PRECEDING
     )
     QUALIFY count(*) OVER w = 8
 )

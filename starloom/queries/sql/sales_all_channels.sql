@@ -6,7 +6,8 @@ WITH sales (channel, sold_at, product_id, quantity, sales_amount, profit_amount)
         round(gross * 0.2, 2)
     FROM web_order_items JOIN web_orders USING (order_id)
     UNION ALL
-    SELECT 'till', transaction_time, product_id, quantity, sales_amount, profit_amount FROM till_sales
+    SELECT 'till', transaction_time, product_id, quantity, sales_amount, profit_amount
+    FROM till_sales
 )
 SELECT strftime(sold_at, '%Y%m')::INT AS year_month, category_name, channel, count(*) AS line_count,
     sum(quantity)::BIGINT AS total_quantity, sum(sales_amount)::DECIMAL(20, 2) AS total_sales,

@@ -6,6 +6,7 @@ SELECT row_number() OVER (ORDER BY extract_date > DATE '2024-01-01', employee_id
     lead(extract_date) OVER w IS NULL AS is_current
 FROM (
     SELECT *, (first_name, last_name, title, hire_date, reports_to) AS tracked FROM employees
-    QUALIFY tracked IS DISTINCT FROM lag(tracked) OVER (PARTITION BY employee_id ORDER BY extract_date)
+    QUALIFY tracked
+        IS DISTINCT FROM lag(tracked) OVER (PARTITION BY employee_id ORDER BY extract_date)
 )
 WINDOW w AS (PARTITION BY employee_id ORDER BY extract_date)

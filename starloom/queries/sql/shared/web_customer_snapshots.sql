@@ -5,7 +5,8 @@ FROM (
     FROM (
         SELECT customer_id, arg_max(tracked, extract_date) AS new,
             arg_max(tracked, extract_date) FILTER (extract_date <= DATE '2024-01-01') AS old
-        FROM (SELECT *, struct_pack(first_name, last_name, email) AS tracked FROM named_web_customers)
+        FROM (SELECT *, struct_pack(first_name, last_name, email) AS tracked
+            FROM named_web_customers)
         GROUP BY customer_id
     )
 )

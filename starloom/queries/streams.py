@@ -35,8 +35,8 @@ def fact_sales_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     start = partial(stream_order_sales, extracts=extracts, run=run)
     replay(extracts, ["order_details"], feed, start)
     return feed.warehouse.read(FACT_SALES).select(
-        *("order_id", "product_id", "date_key", "customer_id", "employee_id", "store_id"),
-        *("quantity", "discount_amount", "sales_amount", "cost_amount", "profit_amount"),
+        "order_id", "product_id", "date_key", "customer_id", "employee_id", "store_id",
+        "quantity", "discount_amount", "sales_amount", "cost_amount", "profit_amount",
     )
 
 

@@ -35,7 +35,7 @@ def scan_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def typed_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Declare an empty employee table, fill it with each employee's latest row, and read it back."""
+    """Declare an empty employee table, fill it with the latest rows, and read it back."""
     extracts, warehouse = Extracts(spark, source_dir), Warehouse.temporary(spark)
     with warehouse.transaction() as transaction:
         transaction.create(EMPLOYEES)
@@ -66,7 +66,7 @@ def append_by_position(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def truncate_reload(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stage the web orders of two runs, emptying the table first, so that only the second's stay."""
+    """Stage the web orders of two runs, emptying the table in between."""
     orders, warehouse = Extracts(spark, source_dir)["web_orders"], Warehouse.temporary(spark)
     is_early = F.col("extract_date") <= F.lit(FIRST_RUN_DAY)
     replace_table(warehouse, STG_ORDERS, orders.where(is_early))
@@ -96,7 +96,7 @@ def named_view(spark: SparkSession, source_dir: str) -> DataFrame:
     """Till sales per store name, asked in SQL of the published daily sales view."""
     publish_views(ExtractStar(Extracts(spark, source_dir), "till"), "vw_daily_sales")
     return spark.sql(
-        "SELECT store_name, sum(sales_amount) AS total_sales FROM vw_daily_sales GROUP BY store_name"
+        "SELECT store_name, sum(sales_amount) AS total_sales FROM vw_daily_sales GROUP BY ALL"
     )
 
 

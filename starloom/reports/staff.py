@@ -13,7 +13,7 @@ TEAM_GROSS = "decimal(38,2)"
 
 
 def reporting_chains(employees: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each employee's top manager, depth and direct reports, with broken chains and loops marked."""
+    """Each employee's top manager, depth and direct reports, marking broken chains and loops."""
     nodes = _tree(employees)
     reports = (
         nodes.where("parent <> node").groupBy("parent").agg(F.count("*").alias("direct_reports"))

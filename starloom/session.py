@@ -1,7 +1,8 @@
 """Session settings and running independent Spark jobs side by side."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,6 +16,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # No stream here emits anything when only its watermark moves.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     # A load generates several hundred classes. Keep them, and resolve their names without asking
     # for per-session artifacts over the network.
     "spark.sql.codegen.cache.maxEntries": "4000",
@@ -53,3 +56,8 @@ def run_together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Resul
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]
+
+
+def run_each(spark: SparkSession, job: Callable[..., Result], *arguments: Iterable) -> list[Result]:
+    """Like `map`, with all the calls run together."""
+    return run_together(spark, *(partial(job, *call) for call in zip(*arguments, strict=True)))

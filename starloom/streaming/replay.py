@@ -5,8 +5,9 @@ from functools import partial
 
 from pyspark.sql.streaming import StreamingQuery
 
+from starloom.functions.dates import Period
 from starloom.operators.calendar import period_spanned
-from starloom.session import run_together
+from starloom.session import run_each
 from starloom.sources.extracts import Extracts
 from starloom.sources.rows import union_all
 from starloom.streaming.runner import Feed
@@ -24,12 +25,12 @@ def replay(
     The stream is started after each delivery and stops when it has caught up, so every batch but
     the first resumes from the checkpoint. The feed must have no `interval`.
     """
+
+    def deliver(period: Period, table: str) -> None:
+        arrived = extracts[table].where(period.covers("extract_date"))
+        arrived.write.mode("append").parquet(f"{feed.inbox}/{table}")
+
     arrivals = union_all(extracts[table].select("extract_date") for table in tables)
     for period in period_spanned(arrivals, "extract_date").split(deliveries):
-        arrived = period.covers("extract_date")
-        writers = {table: extracts[table].where(arrived).write.mode("append") for table in tables}
-        run_together(
-            extracts.spark,
-            *(partial(writer.parquet, f"{feed.inbox}/{table}") for table, writer in writers.items()),
-        )
+        run_each(extracts.spark, partial(deliver, period), tables)
         start(feed).awaitTermination()

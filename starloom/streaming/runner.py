@@ -1,25 +1,14 @@
 """Reading inboxes as streams, and committing each batch to a warehouse exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.model.source import SOURCE_TABLES
 from starloom.sources.warehouse import Transaction, Warehouse
 
-# State lives on disk rather than on the heap. No load here emits anything when only the watermark
-# moves, so batches without data are not worth running.
-STREAM_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
-
 
 @dataclass(frozen=True)
 class Feed:
@@ -55,14 +44,13 @@ class Feed:
             commit_batch(self.warehouse, name, load, batch, batch_id)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = (
+        return (
             stream.writeStream.outputMode(output_mode)
             .option("checkpointLocation", f"{self.warehouse.root}/_streams/{name}")
             .trigger(**trigger)
             .foreachBatch(commit)
+            .start()
         )
-        with _defaults(stream.sparkSession, STREAM_DEFAULTS):
-            return writer.start()
 
 
 def commit_batch(
@@ -81,16 +69,3 @@ def commit_batch(
         else:
             # Stateful operators only save their state when the batch is computed.
             batch.write.format("noop").mode("append").save()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in settings that the session leaves open, just long enough for a stream to copy them."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -41,7 +41,7 @@ def stream_paired_items(feed: Feed, days_apart: int = 90, lanes: int = 4) -> Str
     items = _timed(with_file_position(feed.read("web_order_items")), "item").select(
         F.col("order_id").alias("item_order_id"),
         F.pmod("file_position", F.lit(lanes)).cast("int").alias("item_lane"),
-        *("product_id", "quantity", "unit_price", "item_day", "item_time"),
+        "product_id", "quantity", "unit_price", "item_day", "item_time",
     )
     # The times only bound the state, with a day to spare for clock changes; the days decide.
     reach = f"INTERVAL {days_apart + 1} DAYS"

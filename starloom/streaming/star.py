@@ -1,6 +1,6 @@
 """Streaming loads of the star. They run the batch plans on each batch, and keep no other state.
 
-What a checkpoint remembers is which files were read, so unlike a date mark it lets no late row slip.
+A checkpoint remembers which files were read, so unlike a date mark it lets no late row slip.
 """
 
 from pyspark.sql import DataFrame

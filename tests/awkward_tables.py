@@ -28,17 +28,17 @@ ARROW_TYPES = {
 IDS = [-(2**40), -1, 0, 1, 2, 3, 4, 5, 2**31, 2**53 + 1, 2**53 + 2, 2**62]
 UNKNOWN_ID = 404
 TEXTS = [
-    *("", " ", "a", "A", " a", "a ", "a b", "a  b", "a\tb c", "NULL", "\\N", "007"),
-    *("é", "é", "ın", "K", "k", "\U0001f600 ￿", 'a,"b"\\', "a\r\nb\rc\n"),
-    *("x" * 50 + " " + "y" * 51, "\U0001f600" * 200 + "  ", "z" * 201),
+    "", " ", "a", "A", " a", "a ", "a b", "a  b", "a\tb c", "NULL", "\\N", "007",
+    "é", "é", "ın", "K", "k", "\U0001f600 ￿", 'a,"b"\\', "a\r\nb\rc\n",
+    "x" * 50 + " " + "y" * 51, "\U0001f600" * 200 + "  ", "z" * 201,
 ]
 DAYS = [
     date.fromisoformat(day)
     for day in (
-        *("2019-11-30", "2019-12-31", "2020-01-01", "2020-02-29", "2021-01-03", "2021-12-31"),
-        *("2022-01-01", "2023-01-01", "2023-07-01", "2023-07-02", "2023-10-02", "2023-10-03"),
-        *("2023-12-31", "2024-01-01", "2024-01-02", "2024-01-14", "2024-01-15", "2024-12-30"),
-        *("2024-12-31", "2025-01-01", "2025-12-31", "2026-01-01", "2026-05-01"),
+        "2019-11-30", "2019-12-31", "2020-01-01", "2020-02-29", "2021-01-03", "2021-12-31",
+        "2022-01-01", "2023-01-01", "2023-07-01", "2023-07-02", "2023-10-02", "2023-10-03",
+        "2023-12-31", "2024-01-01", "2024-01-02", "2024-01-14", "2024-01-15", "2024-12-30",
+        "2024-12-31", "2025-01-01", "2025-12-31", "2026-01-01", "2026-05-01",
     )
 ]
 # A far-off day, and wall-clock times that New York and Berlin skipped or had twice.
@@ -54,7 +54,8 @@ def write_tables(folder: Path, tables: dict[str, list[dict]]) -> Path:
     """Write all source tables as Parquet. Those not given are empty."""
     for name, table in SOURCE_TABLES.items():
         schema = pa.schema([(field.name, ARROW_TYPES[field.type]) for field in table.fields])
-        pq.write_table(pa.Table.from_pylist(tables.get(name, []), schema), folder / f"{name}.parquet")
+        rows = pa.Table.from_pylist(tables.get(name, []), schema)
+        pq.write_table(rows, folder / f"{name}.parquet")
     return folder
 
 

@@ -9,7 +9,11 @@ from starloom.sources.scratch import Scratch
 from starloom.sources.warehouse import Warehouse
 
 settings.register_profile(
-    "spark", max_examples=6, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck)
+    "spark",
+    max_examples=6,
+    deadline=None,
+    derandomize=True,
+    suppress_health_check=list(HealthCheck),
 )
 settings.load_profile("spark")
 
@@ -17,8 +21,8 @@ settings.load_profile("spark")
 @pytest.fixture(scope="session")
 def spark():
     """A session in a zone with daylight saving, which no result may depend on."""
-    builder = session_builder(local_cores=8).config("spark.sql.session.timeZone", "America/New_York")
-    session = builder.getOrCreate()
+    builder = session_builder(local_cores=8)
+    session = builder.config("spark.sql.session.timeZone", "America/New_York").getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     return session
 

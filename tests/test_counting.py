@@ -14,7 +14,7 @@ from tests.shop import bag, frame, values
 
 
 @pytest.mark.parametrize(("min_support", "large_basket"), [(3, 100), (3, 12), (5, 2), (1, 5)])
-def test_frequent_pairs_whatever_counts_as_a_large_basket(spark, scratch, min_support, large_basket):
+def test_frequent_pairs_whatever_counts_as_large(spark, scratch, min_support, large_basket):
     chance = random.Random(7)
     sizes = [*chance.choices(range(1, 7), k=80), 15, 15, 20, 30, 40, 40]
     baskets = [sorted(chance.sample(range(-5, 35), size)) for size in sizes]

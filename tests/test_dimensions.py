@@ -47,11 +47,16 @@ DAYS = st.dates(date(2023, 1, 1), date(2023, 6, 30))
 
 
 @given(
-    st.dictionaries(st.tuples(st.integers(1, 3), DAYS), st.sampled_from(["a", "A", None]), min_size=25),
+    st.dictionaries(
+        st.tuples(st.integers(1, 3), DAYS), st.sampled_from(["a", "A", None]), min_size=25
+    ),
     DAYS,
 )
 def test_merging_in_any_two_parts_equals_loading_row_by_row(spark, emails, cut):
-    rows = [{"customer_id": c, "extract_date": d, "email": email} for (c, d), email in emails.items()]
+    rows = [
+        {"customer_id": customer, "extract_date": day, "email": email}
+        for (customer, day), email in emails.items()
+    ]
     extracts, warehouse = shop(spark, customers=rows), Warehouse.temporary(spark)
     for seen in (extracts.up_to(cut), extracts):
         dimensions.catch_up(warehouse, seen, [CUSTOMER], F.trunc("extract_date", "month"))

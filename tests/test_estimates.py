@@ -71,7 +71,8 @@ def test_frequent_keys(spark, folder, exact):
 def test_distinct_buyers(spark, folder, exact):
     expected = exact(
         """
-        SELECT ['store_month', 'store_year', 'year', 'all'][1 + bit_count(grouping(store_id, y, m))],
+        SELECT
+            ['store_month', 'store_year', 'year', 'all'][1 + bit_count(grouping(store_id, y, m))],
             store_id, y, m, count(*), count(DISTINCT customer_id)
         FROM (
             SELECT store_id, customer_id, year(order_date) AS y, month(order_date) AS m
@@ -84,5 +85,6 @@ def test_distinct_buyers(spark, folder, exact):
         GROUP BY ROLLUP (y, store_id, m) HAVING count(*) > 0
         """
     )
-    found = {row[:4]: row[4:] for row in estimates.distinct_customers_approx(spark, folder).collect()}
+    levels = estimates.distinct_customers_approx(spark, folder).collect()
+    found = {row[:4]: row[4:] for row in levels}
     assert found == {row[:4]: (row[4], close_count(row[5])) for row in expected}

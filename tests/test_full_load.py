@@ -131,7 +131,8 @@ def test_a_run_in_one_transaction_leaves_only_its_audit_when_it_fails(extracts,
         run_full_load(extracts, whole, DAY_2, on_step=audit.record)
         raise PlannedStop
     assert not warehouse.has_rows(*STAR_TABLES.values())
-    steps = values(warehouse.read(LOAD_AUDIT), "step", "rows_read", "rows_written")
+    audited = warehouse.read(LOAD_AUDIT).where("run_failed")
+    steps = values(audited, "step", "rows_read", "rows_written")
     assert steps == [("dimensions", 6, 6), ("fact_inventory", 5, 2), ("fact_sales", 5, 2)]
 
 

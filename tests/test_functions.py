@@ -35,7 +35,8 @@ def test_an_amount_that_does_not_fit_is_null(spark):
 
 
 def test_web_amounts_use_a_flat_margin(spark):
-    assert amounts(spark, web_amounts(), unit_price="699.99") == ("0.00", "699.99", "559.99", "140.00")
+    found = amounts(spark, web_amounts(), unit_price="699.99")
+    assert found == ("0.00", "699.99", "559.99", "140.00")
     assert amounts(spark, web_amounts(Rates(web_margin=Decimal("0.25"))))[-1] == "2.50"
 
 

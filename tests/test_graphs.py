@@ -47,7 +47,8 @@ def test_chain_ends(spark, scratch, shape):
         path = path_up(parents, node)
         if parents[path[-1]] in parents:
             return (node, "loop", None, None)
-        return (node, "rooted" if parents[path[-1]] is None else "orphaned", path[-1], len(path) - 1)
+        status = "rooted" if parents[path[-1]] is None else "orphaned"
+        return (node, status, path[-1], len(path) - 1)
 
     found = chain_ends(frame(spark, "node bigint, parent bigint", parents.items()), scratch)
     assert values(found) == [end(node) for node in sorted(parents)]

@@ -12,7 +12,10 @@ HEADER = "order_id,customer_id,order_date,total_amount,extract_date"
 
 def test_text_survives_a_delivery_exactly(spark, warehouse, scratch):
     texts = [*TEXTS, None, '"', '""', "a\\", "\r", "#", "\0", "x" * 30_000]
-    rows = [{"customer_id": n, "address": text, "postal_code": text} for n, text in enumerate(texts)]
+    rows = [
+        {"customer_id": number, "address": text, "postal_code": text}
+        for number, text in enumerate(texts)
+    ]
     customers, path = source_rows(spark, "customers", rows), scratch.new_path()
     write_csv(customers, path)
     upsert_delivery(warehouse, CUSTOMERS, path)

@@ -32,7 +32,8 @@ MODELS = {
     estimates.late_shipment_model: (
         ("probability", 0, 1),
         """
-        SELECT order_id, if(shipped_date >= order_date, shipped_date > required_date, NULL) AS is_late
+        SELECT order_id,
+            if(shipped_date >= order_date, shipped_date > required_date, NULL) AS is_late
         FROM store_orders WHERE year(order_date) = 2025 AND required_date IS NOT NULL
         """,
     ),
@@ -108,10 +109,11 @@ def test_late_shipments_are_predicted_from_what_is_known_at_ordering(spark, samp
     assert area_under_curve(scores, "is_late") > 0.84
     orders = Extracts(spark, sample)["store_orders"]
     unshipped = orders.where(HELD_OUT_YEAR.covers("order_date")).select(
-        *("order_id", "store_id", "order_date", "required_date"),
+        "order_id", "store_id", "order_date", "required_date",
         F.lit(None).cast("timestamp_ntz").alias("shipped_date"),
     )
-    blind = late_shipment_scores(orders.where(TRAINING_YEARS.covers("order_date")), unshipped, scratch)
+    past = orders.where(TRAINING_YEARS.covers("order_date"))
+    blind = late_shipment_scores(past, unshipped, scratch)
     assert_same_scores(scores, blind, ["order_id"], "probability")
 
 
@@ -128,7 +130,9 @@ def test_the_forecast_beats_the_baseline_without_seeing_its_year(spark, sample,
 def test_segments_are_tight_and_settled(spark, sample):
     customers = checked(spark, estimates.customer_segments, sample)
     spent = customers.total_spent.astype(float).clip(lower=0)
-    points = np.column_stack([customers.recency_days, np.log1p(customers.receipts), np.log1p(spent)])
+    points = np.column_stack(
+        [customers.recency_days, np.log1p(customers.receipts), np.log1p(spent)]
+    )
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(customers.segment) == set(range(5))
     means = np.array([points[customers.segment == n].mean(axis=0) for n in range(5)])

@@ -87,7 +87,7 @@ def test_entered_orders_continue_after_all_known_ids(spark, warehouse):
     items = source_rows(
         spark,
         "web_order_items",
-        [{"order_id": 7}, {"order_id": 7, "quantity": None}, *[{"order_id": 8}] * 2, {"order_id": 9}],
+        [{"order_id": 7, "quantity": None}, *({"order_id": ref} for ref in (7, 8, 8, 9))],
     )
     batch = [rows.withColumnRenamed("order_id", "batch_ref") for rows in (headers, items)]
     order_entry.enter_orders(warehouse, *batch, existing=[spark.range(41).toDF("order_id")])
@@ -114,9 +114,10 @@ def test_on_hand_is_a_days_net_and_other_types_count_against_it(spark):
             {"quantity": 4, "transaction_type": "ADJ", "transaction_date": DAY_2},
         ],
     )
-    totals = values(daily_totals(movements), "quantity_on_hand", "quantity_received", "quantity_sold")
+    totals = values(daily_totals(movements).drop("full_date", "product_id", "store_id"))
     assert totals == [(-7, 0, 3), (10, 10, 0)]
-    assert values(running_balance(movements), "opening_balance", "closing_balance") == [(0, 10), (10, 3)]
+    levels = values(running_balance(movements), "opening_balance", "closing_balance")
+    assert levels == [(0, 10), (10, 3)]
 
 
 def test_a_late_movement_corrects_its_day_and_leaves_other_months_alone(spark, warehouse):

@@ -17,7 +17,11 @@ SOUND = {"store_orders": [{}], "order_details": [{}], "web_orders": [{}], "web_o
 EMAILS = [None, None, "a@example.test", "a@example.test", "A@example.test"]
 
 FAULTS = {
-    "not_null": ("web_order_items", [{"quantity": None, "unit_price": None}], ["quantity,unit_price"]),
+    "not_null": (
+        "web_order_items",
+        [{"quantity": None, "unit_price": None}],
+        ["quantity,unit_price"],
+    ),
     "primary_key": (
         "web_order_items",
         [{}, {"quantity": 2}, {"product_id": None}],

@@ -45,7 +45,7 @@ def deliver_and_crash(deliver, monkeypatch):
         raise RuntimeError("made-up crash")
 
     def run(start, **tables):
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crash"):
             patch.setattr(runner, "commit_batch", commit_then_die)
             deliver(start, **tables)
 
@@ -96,7 +96,7 @@ def test_a_replayed_batch_of_sales_counts_once(warehouse, deliver, deliver_and_c
 
 def test_stock_levels_survive_a_replay_and_late_movements(warehouse, deliver, deliver_and_crash):
     newest = {"transaction_id": 1, "quantity": 5, "transaction_date": DAY_2}
-    late = {"transaction_id": 2, "quantity": 5, "transaction_type": "OUT", "transaction_date": DAY_1}
+    late = {"transaction_id": 2, "quantity": 5, "transaction_type": "OUT"}
     deliver_and_crash(stream_stock_levels, inventory_transactions=[newest])
     deliver(stream_stock_levels, inventory_transactions=[late])
     assert values(warehouse.read(STOCK_LEVELS)) == [(1, 1, 0, 2, True, "2023-03-01 00:00:00", 1)]

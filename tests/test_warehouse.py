@@ -107,7 +107,8 @@ def test_a_created_table_is_empty_typed_and_keeps_its_columns(warehouse):
 def test_defaults_fill_omitted_columns_but_not_supplied_nulls(spark, warehouse):
     clock = datetime(2023, 3, 12, 2, 30)
     append_checked(warehouse, NOTES, spark.range(1), clock)
-    append_checked(warehouse, NOTES, frame(spark, "state string, id int", [(None, 1), ("x", None)]), clock)
+    with_nulls = frame(spark, "state string, id int", [(None, 1), ("x", None)])
+    append_checked(warehouse, NOTES, with_nulls, clock)
     assert values(warehouse.read(NOTES)) == [(0, "new", str(clock)), (1, None, str(clock))]
     assert values(warehouse.read(quarantine_of(NOTES)), "state", "reasons") == [("x", "id")]
 
