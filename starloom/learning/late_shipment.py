@@ -1,9 +1,9 @@
 """Which orders will ship after their promised date."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import MICROS_PER_HOUR, micros_between
+from starloom.functions.dates import MICROS_PER_HOUR, day_of, micros_between
 from starloom.learning.logistic import fit_probability
 from starloom.operators.joins import lookup
 from starloom.sources.scratch import Scratch
@@ -14,6 +14,9 @@ FACTORS = ("store_id", "month", "weekday")
 # A factor's effect is shrunk as if it had this many more orders of average speed.
 PRIOR_ORDERS = 3
 
+# A longer promise means that the order is misdated, and its durations would mislead the model.
+LONGEST_PROMISE_DAYS = 180
+
 
 def late_shipment_scores(history: DataFrame, orders: DataFrame, scratch: Scratch) -> DataFrame:
     """The `probability` that each of `orders` with a promised date ships after it.
@@ -21,7 +24,8 @@ def late_shipment_scores(history: DataFrame, orders: DataFrame, scratch: Scratch
     The model weighs the time promised against how slow the store, month and weekday were in
     `history`. `is_late` is the true outcome where known, and plays no part in the scoring.
     """
-    known = _described(history).where(F.isnotnull("is_late"))
+    plausible = F.datediff(day_of("required_date"), day_of("order_date")) <= LONGEST_PROMISE_DAYS
+    known = _described(history.where(plausible)).where(F.isnotnull("is_late"))
     effects = scratch.save(_delay_effects(known))
 
     def with_effects(rows: DataFrame) -> DataFrame:
@@ -40,7 +44,7 @@ def late_shipment_scores(history: DataFrame, orders: DataFrame, scratch: Scratch
 def _described(orders: DataFrame) -> DataFrame:
     """Orders that have a promised date, with durations as the logarithm of their hours."""
 
-    def log_hours(until: str):
+    def log_hours(until: str) -> Column:
         return F.log1p(F.greatest(micros_between("order_date", until), F.lit(0)) / MICROS_PER_HOUR)
 
     shipped = F.col("shipped_date")

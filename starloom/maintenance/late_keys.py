@@ -62,7 +62,7 @@ def restate_keys(warehouse: Warehouse, fact: Table, dimension: Dimension) -> Non
         facts = lookup(transaction.read(fact), versions.select(key, "member"), key)
         dated = facts.withColumn("day", day_of(fact.dated_by))
         history = versions.select("member", "effective_date", F.col(key).alias("key_then"))
-        found = scratch.save(lookup_as_of(dated, history, "member", "day", scratch))
+        found = lookup_as_of(dated, history, "member", "day", scratch)
         months = partitions_of(found.where(F.col("key_then") != F.col(key)), fact)
         restated = found.where(F.col(fact.partition).isin(months))
         transaction.overwrite(fact, restated.withColumn(key, F.coalesce("key_then", key)), months)

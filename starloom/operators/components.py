@@ -1,6 +1,6 @@
 """Connected components by randomised contraction (Boegeholz, Brand and Todor, ICDE 2020)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup
@@ -34,7 +34,7 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, the one with the least hash among itself and its neighbours."""
 
-    def rank(column: str):
+    def rank(column: str) -> Column:
         return F.xxhash64(F.lit(seed), column)
 
     preferred = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))

@@ -14,10 +14,14 @@ from starloom.sources.rows import conform
 
 
 def latest_rows(rows: DataFrame, *entity: str) -> DataFrame:
-    """Each entity's row with the greatest `extract_date`. Spark prunes before it shuffles."""
-    newest_first = Window.partitionBy(*entity).orderBy(F.desc("extract_date"))
-    ranked = rows.withColumn("_recency", F.row_number().over(newest_first))
-    return ranked.where(F.col("_recency") == 1).drop("_recency")
+    """Each entity's row with the greatest `extract_date`.
+
+    As an aggregate it combines rows before the shuffle, and shrinks to a plain `distinct` where a
+    query uses only the ids.
+    """
+    others = [column for column in rows.columns if column not in entity]
+    latest = [F.expr(f"max_by({column}, extract_date) AS {column}") for column in others]
+    return rows.groupBy(*entity).agg(*latest)
 
 
 def version_changes(current: DataFrame, observed: DataFrame, dimension: Dimension) -> DataFrame:

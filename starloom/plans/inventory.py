@@ -35,10 +35,9 @@ def load_inventory(
     """
     with warehouse.transaction() as transaction, Scratch(transaction.spark) as scratch:
         changes = _changes(transaction, totals, _stored_totals(transaction), run, scratch)
-        accepted = changes.rows.where("accepted")
         if verify:
-            verify_references(transaction, FACT_INVENTORY, accepted)
-        _apply(transaction, changes.rows, accepted)
+            verify_references(transaction, FACT_INVENTORY, changes.rows.where("accepted"))
+        _apply(transaction, changes.rows, withdraw_rejected=False)
         return changes.numbered
 
 
@@ -57,8 +56,8 @@ def add_movements(warehouse: Warehouse, movements: DataFrame, run: LoadRun) -> N
             lookup(candidates, increments, STOCK_GRAIN, "left_semi", nulls_match=True)
         )
         totals = accumulate(stored.select(increments.columns), increments, STOCK_GRAIN)
-        changes = _changes(transaction, totals, stored, run, scratch).rows
-        _apply(transaction, changes, changes)
+        changes = _changes(transaction, totals, stored, run, scratch)
+        _apply(transaction, changes.rows, withdraw_rejected=True)
 
 
 def fill_on_order(warehouse: Warehouse, movements: DataFrame) -> None:
@@ -118,15 +117,15 @@ def _changes(
     )
 
 
-def _apply(transaction: Transaction, changes: DataFrame, fact_changes: DataFrame) -> None:
-    """Write the quarantine and the fact. A rejected row in `fact_changes` removes its fact."""
+def _apply(transaction: Transaction, changes: DataFrame, withdraw_rejected: bool) -> None:
+    """Write the quarantine and the fact, which may also lose the rows that are now rejected."""
     accepted = F.col("accepted")
 
     def write_facts() -> None:
         for tier in _TIERS:
             if tier == FACT_INVENTORY or transaction.has_rows(tier):
-                own = fact_changes.where((F.col("tier") == tier.name) | ~accepted)
-                upsert_table(transaction, tier, own, delete=~accepted)
+                own = F.when(accepted, F.col("tier") == tier.name).otherwise(withdraw_rejected)
+                upsert_table(transaction, tier, changes.where(own), ~accepted, arranged=True)
 
     run_together(
         transaction.spark,

@@ -36,21 +36,27 @@ def append_keyed(warehouse: Warehouse, table: Table, rows: DataFrame) -> int:
 
 
 def upsert_table(
-    warehouse: Warehouse, table: Table, changes: DataFrame, delete: Column | None = None
+    warehouse: Warehouse,
+    table: Table,
+    changes: DataFrame,
+    delete: Column | None = None,
+    arranged: bool = False,
 ) -> None:
     """Upsert by the table's key, rewriting only the partitions that the changes fall in.
 
-    `changes` is read several times, so it should be a saved table.
+    Args:
+        changes: one row per key. They are read several times, so they should be a saved table.
+        delete: which changes only remove the stored row.
+        arranged: the changes are sorted by partition, which spares a first load its shuffle.
     """
     with warehouse.transaction() as transaction:
-        touched = None
-        if transaction.has_rows(table):
-            if table.partition:
-                touched = partitions_of(changes, table)
+        is_first_load, touched = not transaction.has_rows(table), None
+        if not is_first_load:
+            touched = partitions_of(changes, table) if table.partition else None
             if not touched and changes.isEmpty():
                 return
         merged = upsert(transaction.read(table, touched), changes, table.key, delete)
-        transaction.overwrite(table, merged, touched)
+        transaction.overwrite(table, merged, touched, arranged=arranged and is_first_load)
 
 
 def quarantine(warehouse: Warehouse, table: Table, rejected: DataFrame) -> int:

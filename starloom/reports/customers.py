@@ -1,6 +1,6 @@
 """The customer base over time, retention by cohort, and accounts that belong together."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import ORDER_CALENDAR, Period, month_number, month_start, year_month
@@ -36,7 +36,7 @@ def customer_base(customer_rows: DataFrame, period: Period = ORDER_CALENDAR) ->
         .count()
     )
 
-    def arrivals(kind: str):
+    def arrivals(kind: str) -> Column:
         return F.sum(F.when(F.col(kind) & (month == F.col("since")), F.col("count")).otherwise(0))
 
     return (

@@ -48,3 +48,8 @@ class Extracts:
     def with_frames(self, **frames: DataFrame) -> Extracts:
         """The same sources with some tables replaced, such as by one batch of a stream."""
         return replace(self, frames={**self.frames, **frames})
+
+    def with_snapshots(self, day: date, **frames: DataFrame) -> Extracts:
+        """`with_frames` for tables that hold only the present state, as in a live database."""
+        stamp = {"extract_date": F.lit(day)}
+        return self.with_frames(**{name: rows.withColumns(stamp) for name, rows in frames.items()})

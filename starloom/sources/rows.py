@@ -36,8 +36,8 @@ def conform(
 
 def no_rows(spark: SparkSession, table: Table) -> DataFrame:
     """An empty table, in a form that lets the optimizer drop the joins and unions it is in."""
-    nulls = [f"CAST(NULL AS {field.type}) AS {field.name}" for field in table.fields]
-    return spark.range(0).selectExpr(*nulls).limit(0)
+    nulls = ", ".join(f"CAST(NULL AS {field.type}) AS {field.name}" for field in table.fields)
+    return spark.sql(f"SELECT {nulls} LIMIT 0")
 
 
 def literal_rows(spark: SparkSession, table: Table, values: Sequence[Sequence]) -> DataFrame:

@@ -17,12 +17,18 @@ settings.register_profile(
 )
 settings.load_profile("spark")
 
+TEST_SETTINGS = {
+    # A zone with daylight saving, which no result may depend on.
+    "spark.sql.session.timeZone": "America/New_York",
+    # Tables here are tiny, so time goes into starting tasks and describing plans.
+    "spark.sql.leafNodeDefaultParallelism": "2",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session in a zone with daylight saving, which no result may depend on."""
-    builder = session_builder(local_cores=8)
-    session = builder.config("spark.sql.session.timeZone", "America/New_York").getOrCreate()
+    session = session_builder(local_cores=8).config(map=TEST_SETTINGS).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -103,6 +103,13 @@ def test_absence_and_untracked_changes_close_nothing(spark, warehouse):
     assert warehouse.commit == loaded
 
 
+def test_a_live_table_without_extract_dates_can_be_loaded(spark, warehouse):
+    live = frame(spark, "store_name string, store_id int", [("Quay", 7)])
+    extracts = shop(spark).with_snapshots(DAY_2, stores=live)
+    dimensions.load_extracts(warehouse, extracts, [STORE])
+    assert values(warehouse.read(STORE.table), "store_id", "effective_date") == [(7, str(DAY_2))]
+
+
 def test_web_and_retail_customers_of_one_id_stay_apart(spark, warehouse):
     extracts = shop(spark, customers=[{}], web_customers=[{}, {}, {"customer_id": 2, "name": None}])
     for dimension in (CUSTOMER, WEB_CUSTOMER, WEB_CUSTOMER):

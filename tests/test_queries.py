@@ -51,7 +51,7 @@ def comparisons(request, spark, data_dir, tmp_path_factory):
         for item in request.session.items
         if "comparisons" in item.fixturenames
     ]
-    pool = ThreadPoolExecutor(max_workers=4)
+    pool = ThreadPoolExecutor(max_workers=6)
     yield {(tables, n): pool.submit(compare, spark, n, folders[tables]) for tables, n in selected}
     pool.shutdown(cancel_futures=True)
 
