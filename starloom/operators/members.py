@@ -14,8 +14,9 @@ from starloom.operators.joins import lookup
 from starloom.sources.extracts import Extracts
 from starloom.sources.warehouse import Warehouse
 
-# Gives the current row of each entity of a dimension, with its id, key and attributes.
-Members = Callable[[Dimension], DataFrame]
+# Gives the current row of each entity of a dimension, with its id, key and attributes. None takes
+# the dimension's ids on trust, for a caller that joins it later.
+Members = Callable[[Dimension], DataFrame | None]
 
 # The dimensions that refuse some extract rows.
 SCREENED = (PRODUCT, WEB_CUSTOMER)
@@ -70,8 +71,11 @@ def attach(rows: DataFrame, members: Members, *dimensions: Dimension) -> DataFra
     Both are null for a null or unknown id. Attributes that nothing uses are never read.
     """
     for dimension in dimensions:
-        current = members(dimension).select(
-            dimension.id, dimension.key, F.struct("*").alias(dimension.role)
-        )
-        rows = lookup(rows, current, dimension.id)
+        current = members(dimension)
+        if current is None:
+            rows = rows.withColumn(dimension.key, F.col(dimension.id))
+        else:
+            attributes = F.struct("*").alias(dimension.role)
+            labels = current.select(dimension.id, dimension.key, attributes)
+            rows = lookup(rows, labels, dimension.id)
     return rows

@@ -1,10 +1,8 @@
 """Two ways to read the star: from a warehouse, or resolved from the extracts on the fly."""
 
-from __future__ import annotations
-
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import ORDER_CALENDAR, TILL_CALENDAR, Period
@@ -13,12 +11,18 @@ from starloom.model.star import DIM_DATE, FACT_INVENTORY, FACT_SALES
 from starloom.model.table import Dimension
 from starloom.operators.calendar import calendar_days
 from starloom.operators.joins import lookup
-from starloom.operators.members import extract_members
-from starloom.operators.sales import resolve_orders, resolve_till, resolve_web
+from starloom.operators.members import Members, extract_members
+from starloom.operators.sales import resolve_orders, resolve_till, sales_totals
 from starloom.operators.stock import daily_totals, resolve_stock
 from starloom.sources.extracts import Extracts
 from starloom.sources.warehouse import Warehouse
 
+# For each sales channel: how its lines are resolved, from which tables, and its usual calendar.
+_CHANNELS = {
+    "order": (resolve_orders, ("store_orders", "order_details"), ORDER_CALENDAR),
+    "till": (resolve_till, ("till_sales",), TILL_CALENDAR),
+}
+
 
 class Star(Protocol):
     """Facts joined to the given dimensions, whose attributes come as a struct named by role.
@@ -26,37 +30,44 @@ class Star(Protocol):
     The joins are inner: a fact without a key for one of those dimensions drops out.
     """
 
-    def sales(self, *dimensions: Dimension) -> DataFrame: ...
+    def sales(self, *dimensions: Dimension) -> DataFrame:
+        """Each sales fact."""
 
-    def stock(self, *dimensions: Dimension) -> DataFrame: ...
+    def sales_per(self, dimension: Dimension, *by: Column) -> DataFrame:
+        """`line_count` and totals per version, summed before the join so that few rows reach it."""
 
-    def calendar(self) -> DataFrame: ...
+    def stock(self, *dimensions: Dimension) -> DataFrame:
+        """Each inventory fact."""
 
+    def calendar(self) -> DataFrame:
+        """Each day."""
 
-class StoredStar:
+
+class StoredStar(Star):
     """One committed state of a warehouse. A fact shows the versions that it was loaded with."""
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse.snapshot()
 
     def sales(self, *dimensions: Dimension) -> DataFrame:
-        return self._joined(self._warehouse.read(FACT_SALES), dimensions)
+        return self._joined(self._warehouse.read(FACT_SALES), *dimensions)
+
+    def sales_per(self, dimension: Dimension, *by: Column) -> DataFrame:
+        return self._joined(_summed(self.sales(), dimension, *by), dimension)
 
     def stock(self, *dimensions: Dimension) -> DataFrame:
-        return self._joined(self._warehouse.read(FACT_INVENTORY), dimensions)
+        return self._joined(self._warehouse.read(FACT_INVENTORY), *dimensions)
 
     def calendar(self) -> DataFrame:
         return self._warehouse.read(DIM_DATE)
 
-    def _joined(self, facts: DataFrame, dimensions: tuple[Dimension, ...]) -> DataFrame:
+    def _joined(self, facts: DataFrame, *dimensions: Dimension) -> DataFrame:
         for dimension in dimensions:
-            versions = self._warehouse.read(dimension.table)
-            labels = versions.select(dimension.key, F.struct("*").alias(dimension.role))
-            facts = lookup(facts, labels, dimension.key, "inner")
+            facts = _labelled(facts, self._warehouse.read(dimension.table), dimension)
         return facts
 
 
-class ExtractStar:
+class ExtractStar(Star):
     """The star that a first load of one sales channel would store, without writing anything.
 
     Each dimension is joined once, both to accept a fact and to label it.
@@ -69,24 +80,36 @@ class ExtractStar:
         self._period = period or usual_period
 
     def sales(self, *dimensions: Dimension) -> DataFrame:
-        rows = [self._extracts[name] for name in self._tables]
-        return self._accepted(self._resolve(*rows, self._members, self._period), dimensions)
+        return _accepted(self._resolved_sales(self._members), *dimensions)
+
+    def sales_per(self, dimension: Dimension, *by: Column) -> DataFrame:
+        def all_others(each: Dimension) -> DataFrame | None:
+            return None if each == dimension else self._members(each)
+
+        totals = _summed(_accepted(self._resolved_sales(all_others), dimension), dimension, *by)
+        return _labelled(totals, self._members(dimension), dimension)
 
     def stock(self, *dimensions: Dimension) -> DataFrame:
         totals = daily_totals(self._extracts["inventory_transactions"])
-        return self._accepted(resolve_stock(totals, self._members, self._period), dimensions)
+        return _accepted(resolve_stock(totals, self._members, self._period), *dimensions)
 
     def calendar(self) -> DataFrame:
         return calendar_days(self._extracts.spark, self._period)
 
-    @staticmethod
-    def _accepted(resolved: DataFrame, dimensions: tuple[Dimension, ...]) -> DataFrame:
-        keyed = all_of(F.isnotnull(dimension.key) for dimension in dimensions)
-        return resolved.where(F.col("accepted") & keyed)
+    def _resolved_sales(self, members: Members) -> DataFrame:
+        tables = [self._extracts[name] for name in self._tables]
+        return self._resolve(*tables, members, self._period)
 
 
-_CHANNELS = {
-    "order": (resolve_orders, ("store_orders", "order_details"), ORDER_CALENDAR),
-    "web": (resolve_web, ("web_orders", "web_order_items"), ORDER_CALENDAR),
-    "till": (resolve_till, ("till_sales",), TILL_CALENDAR),
-}
+def _accepted(resolved: DataFrame, *dimensions: Dimension) -> DataFrame:
+    keyed = all_of(F.isnotnull(dimension.key) for dimension in dimensions)
+    return resolved.where(F.col("accepted") & keyed)
+
+
+def _summed(sales: DataFrame, dimension: Dimension, *by: Column) -> DataFrame:
+    return sales.groupBy(dimension.key, *by).agg(F.count("*").alias("line_count"), *sales_totals())
+
+
+def _labelled(rows: DataFrame, versions: DataFrame, dimension: Dimension) -> DataFrame:
+    labels = versions.select(dimension.key, F.struct("*").alias(dimension.role))
+    return lookup(rows, labels, dimension.key, "inner")

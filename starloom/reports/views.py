@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.text import full_name
 from starloom.model.star import CUSTOMER, PRODUCT, STAR_TABLES, STORE
+from starloom.model.table import MONEY_TOTAL
 from starloom.operators.joins import lookup
 from starloom.operators.sales import sales_totals
 from starloom.reports.star import Star, StoredStar
@@ -49,10 +50,12 @@ def inventory_status(star: Star) -> DataFrame:
 
 def sales_by_category_month(star: Star) -> DataFrame:
     """Sales by month name and category over all years, sorted by both as text."""
+    totals = star.sales_per(PRODUCT, (F.col("year_month") % 100).alias("month"))
+    names = star.calendar().select("month", "month_name").distinct()
     return (
-        _dated(star, star.sales(PRODUCT), "month_name")
+        lookup(totals, names, "month", "inner")
         .groupBy("month_name", F.col("product.category_name").alias("category"))
-        .agg(F.sum("sales_amount").alias("total_sales"))
+        .agg(F.sum("total_sales").cast(MONEY_TOTAL).alias("total_sales"))
         .orderBy("month_name", "category")
     )
 
@@ -60,9 +63,12 @@ def sales_by_category_month(star: Star) -> DataFrame:
 def customer_purchases(star: Star) -> DataFrame:
     """Sales facts and spending per customer over all their versions, biggest spender first."""
     return (
-        star.sales(CUSTOMER)
-        .groupBy("customer.origin", "customer_id")
-        .agg(F.count("*").alias("number_of_purchases"), F.sum("sales_amount").alias("total_spent"))
+        star.sales_per(CUSTOMER)
+        .groupBy("customer.origin", "customer.customer_id")
+        .agg(
+            F.sum("line_count").alias("number_of_purchases"),
+            F.sum("total_sales").cast(MONEY_TOTAL).alias("total_spent"),
+        )
         .orderBy(F.desc("total_spent"), "origin", "customer_id")
     )
 
