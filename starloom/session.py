@@ -16,8 +16,6 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # No stream here emits anything when only its watermark moves.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     # A load generates several hundred classes. Keep them, and resolve their names without asking
     # for per-session artifacts over the network.
     "spark.sql.codegen.cache.maxEntries": "4000",

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.model.source import SOURCE_TABLES
@@ -18,19 +18,40 @@ class Feed:
         files_per_batch: the most files that one batch takes from a table.
         interval: how often to look for files, such as "1 minute". Without one, a stream takes in
             what has arrived and stops; started again, it goes on from there.
+        state_partitions: the partitions of a stream's state, fixed when it first starts. By
+            default one per core, or as many as in a shuffle if the cluster's size varies.
     """
 
     inbox: str
     warehouse: Warehouse
     files_per_batch: int | None = None
     interval: str | None = None
+    state_partitions: int | None = None
 
-    def read(self, table: str) -> DataFrame:
-        reader = self.warehouse.spark.readStream.schema(SOURCE_TABLES[table].schema)
+    def read(self, table: str, spark: SparkSession | None = None) -> DataFrame:
+        reader = (spark or self.warehouse.spark).readStream.schema(SOURCE_TABLES[table].schema)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(f"{self.inbox}/{table}")
 
+    def stateful_session(self) -> SparkSession:
+        """A copy of the session to `read` stateful streams in.
+
+        Every state partition is saved in every batch, and Spark never merges small ones.
+        """
+        spark = self.warehouse.spark
+        session = spark.newSession()
+        for name, value in spark.conf.getAll.items():
+            if session.conf.isModifiable(name):
+                session.conf.set(name, value)
+        is_elastic = spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
+        cores = None if is_elastic else spark.sparkContext.defaultParallelism
+        if partitions := self.state_partitions or cores:
+            session.conf.set("spark.sql.shuffle.partitions", partitions)
+        # No stream here emits anything when only its watermark moves.
+        session.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", False)
+        return session
+
     def start(
         self,
         name: str,

@@ -35,10 +35,11 @@ def stream_paired_items(feed: Feed, days_apart: int = 90, lanes: int = 4) -> Str
             is not rebalanced at run time. Each order is held once per lane. It must stay the same
             for the life of a checkpoint.
     """
-    orders = _timed(feed.read("web_orders"), "order").withColumn(
+    spark = feed.stateful_session()
+    orders = _timed(feed.read("web_orders", spark), "order").withColumn(
         "lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))
     )
-    items = _timed(with_file_position(feed.read("web_order_items")), "item").select(
+    items = _timed(with_file_position(feed.read("web_order_items", spark)), "item").select(
         F.col("order_id").alias("item_order_id"),
         F.pmod("file_position", F.lit(lanes)).cast("int").alias("item_lane"),
         "product_id", "quantity", "unit_price", "item_day", "item_time",

@@ -55,7 +55,7 @@ def stream_stock_levels(feed: Feed) -> StreamingQuery:
     last = F.max(F.struct("transaction_date", "transaction_id"))
     level = F.sum(signed_quantity())
     levels = (
-        placed_movements(feed.read("inventory_transactions"))
+        placed_movements(feed.read("inventory_transactions", feed.stateful_session()))
         .groupBy(*SHELF)
         .agg(
             level.alias("stock_level"),

@@ -114,6 +114,25 @@ def test_items_pair_within_ninety_days_on_either_side(warehouse, deliver, delive
     assert paired == [(1, "2023-04-01"), (1, "2023-04-01"), (2, "2023-04-01")]
 
 
+def test_the_join_forgets_orders_that_can_no_longer_be_paired(spark, feed):
+    removed = 0
+    for year in (2021, 2022, 2023):
+        for name in ("web_orders", "web_order_items"):
+            rows = source_rows(spark, name, [{"order_id": year, "extract_date": date(year, 1, 1)}])
+            rows.write.mode("append").parquet(f"{feed.inbox}/{name}")
+        query = stream_paired_items(feed, lanes=1)
+        query.awaitTermination()
+        removed += query.lastProgress["stateOperators"][0]["numRowsRemoved"]
+    assert removed == 2
+
+
+def test_state_is_sized_in_a_copy_of_the_session(spark, warehouse):
+    session = runner.Feed("inbox", warehouse, state_partitions=3).stateful_session()
+    partitions, zone = "spark.sql.shuffle.partitions", "spark.sql.session.timeZone"
+    assert (session.conf.get(partitions), spark.conf.get(partitions)) == ("3", "8")
+    assert session.conf.get(zone) == spark.conf.get(zone)
+
+
 def test_a_standing_stream_takes_a_few_files_at_a_time(spark, warehouse, tmp_path):
     feed = runner.Feed(str(tmp_path), warehouse, files_per_batch=1, interval="0 seconds")
     source_rows(spark, "till_sales", [{}, {}]).write.parquet(f"{feed.inbox}/till_sales")
