@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.errors import ConcurrentCommitError, ConstraintError, LoadOrderError
 from starloom.functions.dates import Period
-from starloom.maintenance.files import partition_sizes
+from starloom.maintenance.archive import archive_facts
+from starloom.maintenance.files import compact, partition_sizes
 from starloom.maintenance.upkeep import run_maintenance
 from starloom.model.star import FACT_INVENTORY, FACT_SALES, PRODUCT
 from starloom.plans.direct_load import run_direct_load
@@ -71,8 +72,11 @@ def check(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def maintain(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Archive, compact, profile and validate the sales fact."""
-    _deliver(run_maintenance(Warehouse(spark, options.warehouse), options.cutoff), options)
+    """Archive and compact both facts, and profile and validate the sales."""
+    warehouse = Warehouse(spark, options.warehouse)
+    archive_facts(warehouse, FACT_INVENTORY, options.cutoff)
+    compact(warehouse, FACT_INVENTORY)
+    _deliver(run_maintenance(warehouse, options.cutoff).orderBy("year", "tier"), options)
 
 
 def sizes(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -98,10 +98,17 @@ def publish_views(star: Star, *names: str) -> None:
 
 
 def publish_star(warehouse: Warehouse) -> None:
-    """Name every table of the star and every view for `spark.sql`, as of one commit."""
+    """Name every table of a warehouse and every view for `spark.sql`, as of one commit.
+
+    A product's `category_name` can also be selected as plain `category`.
+    """
     snapshot = warehouse.snapshot()
-    for name, table in STAR_TABLES.items():
-        snapshot.read(table).createOrReplaceTempView(name)
+    tables = snapshot.read_all()
+    for name in STAR_TABLES.keys() - tables.keys():
+        tables[name] = snapshot.read(STAR_TABLES[name])
+    tables["dim_product"] = tables["dim_product"].withColumn("category", F.col("category_name"))
+    for name, rows in tables.items():
+        rows.createOrReplaceTempView(name)
     publish_views(StoredStar(snapshot))
 
 

@@ -17,6 +17,11 @@ class StoredTable:
     folders: list[str] = field(default_factory=list)
     last_key: int = 0
 
+    @property
+    def types(self) -> dict[str, str]:
+        """Each column's type by name, without its constraints."""
+        return dict(declaration.split()[:2] for declaration in self.columns)
+
 
 @dataclass
 class Commit:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.errors import ConstraintError
-from starloom.model.table import Table
+from starloom.model.table import Field, Table
 from starloom.sources.commits import Commit, StoredTable
 from starloom.sources.files import Folder, NewFolder
 from starloom.sources.rows import conform, no_rows
@@ -69,14 +69,11 @@ class Warehouse:
 
     def read(self, table: Table, partitions: Collection[Partition] | None = None) -> DataFrame:
         """A table, or some of its partitions. A table that was never written is empty."""
-        base = f"{self.root}/{table.name}"
-        folders = self._stored(table).folders
-        if partitions is not None:
-            folders = [folder for folder in folders if _partition_of(folder) in partitions]
-        if not folders:
-            return no_rows(self.spark, table)
-        reader = self.spark.read.schema(table.schema).option("basePath", base)
-        return reader.parquet(*(f"{base}/{f}" for f in folders)).selectExpr(*table.columns)
+        return self._scan(table.name, self._stored(table), partitions)
+
+    def read_all(self) -> dict[str, DataFrame]:
+        """Every stored table by name, as of one commit."""
+        return {name: self._scan(name, stored) for name, stored in self.commit.tables.items()}
 
     def read_with_archive(self, table: Table) -> DataFrame:
         """Every row that was ever loaded into a fact, live or archived."""
@@ -111,6 +108,21 @@ class Warehouse:
         ]
         return [f"{self.root}/{path}" for path in sorted(writes + partitions)]
 
+    def _scan(
+        self, name: str, stored: StoredTable, partitions: Collection[Partition] | None = None
+    ) -> DataFrame:
+        base = f"{self.root}/{name}"
+        table = Table(name, tuple(Field(*column) for column in stored.types.items()))
+        paths = [
+            f"{base}/{folder}"
+            for folder in stored.folders
+            if partitions is None or _partition_of(folder) in partitions
+        ]
+        if not paths:
+            return no_rows(self.spark, table)
+        reader = self.spark.read.schema(table.schema).option("basePath", base)
+        return reader.parquet(*paths).selectExpr(*table.columns)
+
     def _stored(self, table: Table) -> StoredTable:
         declared = [field.declaration for field in table.fields]
         stored = self.commit.tables.get(table.name, StoredTable(declared))

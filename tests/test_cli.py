@@ -1,8 +1,10 @@
+from pathlib import Path
+
 import pytest
 
 from starloom.cli import main
 from starloom.model.derived import HOURLY_SALES, LOAD_AUDIT
-from starloom.model.star import FACT_SALES
+from starloom.model.star import FACT_INVENTORY, FACT_SALES
 from starloom.queries.catalog import expected_sql
 from tests.comparing import assert_matches_sql
 from tests.shop import source_rows, values
@@ -18,7 +20,11 @@ def places(source, warehouse):
     return ["--source", str(source), "--warehouse", warehouse.root]
 
 
-def test_load_and_then_query_in_sql(spark, source, warehouse, places, tmp_path, capsys):
+def data_files(*folders: str) -> set[str]:
+    return {f"file://{file}" for folder in folders for file in Path(folder).rglob("*.parquet")}
+
+
+def test_load_query_and_maintain(spark, source, warehouse, places, tmp_path, capsys):
     assert main(["load", "full", *places, "--day", "2026-04-01"]) == 0
     steps = values(warehouse.read(LOAD_AUDIT), "step")
     assert steps == [("dimensions",), ("fact_inventory",), ("fact_sales",)]
@@ -30,6 +36,15 @@ def test_load_and_then_query_in_sql(spark, source, warehouse, places, tmp_path,
     assert main(["sizes", "--warehouse", warehouse.root, "--show", "1"]) == 0
     assert "fact_inventory" in capsys.readouterr().out
 
+    assert main(["maintain", "--warehouse", warehouse.root, "--cutoff", "2025-12-01"]) == 0
+    assert warehouse.partitions(FACT_SALES) == warehouse.partitions(FACT_INVENTORY) == {202512}
+    assert "unbalanced_rows" in capsys.readouterr().out
+
+    assert main(["unused", "--warehouse", warehouse.root]) == 0
+    unused = data_files(*capsys.readouterr().out.splitlines())
+    used = {file for table in warehouse.read_all().values() for file in table.inputFiles()}
+    assert unused and unused == data_files(warehouse.root) - used
+
 
 def test_a_failed_check_stops_the_load(warehouse, places):
     assert main(["load", "full", *places, "--require", "primary_key"]) == 1

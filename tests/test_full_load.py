@@ -90,6 +90,8 @@ def test_the_star_can_be_queried_in_sql(spark, unbroken):
     ]
     by_weekday = "SELECT day_name, sales_amount FROM fact_sales JOIN dim_date USING (date_key)"
     assert values(spark.sql(by_weekday)) == [("Monday   ", "1169.99"), ("Sunday   ", "699.99")]
+    assert values(spark.sql("SELECT DISTINCT category FROM dim_product")) == [("Gadgets",)]
+    assert spark.table("fact_sales_rejected").count() == 2
 
 
 @pytest.mark.parametrize(

@@ -6,15 +6,17 @@ import pytest
 from starloom.errors import ConstraintError
 from starloom.maintenance import files
 from starloom.maintenance.archive import archive_facts, both_tiers
-from starloom.maintenance.late_keys import append_with_known_keys, repair_keys
+from starloom.maintenance.late_keys import append_with_known_keys, repair_keys, restate_keys
 from starloom.maintenance.statistics import statistics_of
 from starloom.maintenance.upkeep import run_maintenance
 from starloom.model.derived import FACT_ORDER_LINES, FACT_TILL, FACT_TILL_KEYED
-from starloom.model.star import CUSTOMER, FACT_SALES
+from starloom.model.star import CUSTOMER, FACT_SALES, STORE
 from starloom.operators.joins import lookup
 from starloom.plans.dimensions import load_extracts
 from starloom.plans.direct_load import run_direct_load
 from starloom.plans.marts import lay_out_order_lines, load_receipts
+from starloom.plans.sales import load_till_sales
+from starloom.plans.staged_load import run_staged_load
 from starloom.sources.extracts import Extracts
 from tests.shop import DAY_1, DAY_2, bag, final_plan, shop, source_rows, values
 
@@ -84,6 +86,27 @@ def test_key_repair_touches_only_months_that_it_can_mend(spark, warehouse):
     assert warehouse.read(FACT_TILL_KEYED, [202302]).inputFiles() == february
 
 
+def test_restating_keys_leaves_other_origins_and_anonymous_sales_alone(spark, warehouse):
+    extracts = shop(
+        spark,
+        customers=[{}, {"city": "Quay", "extract_date": DAY_1}],
+        till_sales=[{}, {"customer_id": None}],
+        web_orders=[{}],
+        web_order_items=[{}],
+    )
+    load_extracts(warehouse, extracts, [CUSTOMER, STORE])
+    run = run_staged_load(extracts, warehouse, DAY_2)
+    load_till_sales(warehouse, extracts["till_sales"], run)
+    assert values(warehouse.read(FACT_SALES), "customer_key") == [(None,), (2,), (3,)]
+
+    restate_keys(warehouse, FACT_SALES, CUSTOMER)
+    restated = warehouse.commit
+    restate_keys(warehouse, FACT_SALES, CUSTOMER)
+    assert warehouse.commit == restated
+    keys = values(warehouse.read(FACT_SALES), "channel", "customer_key")
+    assert keys == [("till", None), ("till", 1), ("web", 3)]
+
+
 def test_upkeep_of_the_star_keeps_every_row_and_replaces_its_statistics(spark, warehouse):
     sales = [*receipts("2021-06-01", "2023-01-01"), {"transaction_id": 5, "sales_amount": "9.00"}]
     run_direct_load(shop(spark, till_sales=sales), warehouse, DAY_1)

@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 
 from starloom.functions.dates import EARLIEST_MARK
+from starloom.maintenance.archive import archive_facts, both_tiers
 from starloom.model import derived
 from starloom.model.star import FACT_INVENTORY, FACT_SALES, PRODUCT, STAR_TABLES, STORE
 from starloom.operators.stock import daily_totals, running_balance
@@ -135,6 +136,11 @@ def test_a_late_movement_corrects_its_day_and_leaves_other_months_alone(spark, w
     assert facts == [(1, 1, "10.00"), (2, 2, "40.00")]
     assert warehouse.read(FACT_INVENTORY, [202301]).inputFiles() == january_files
 
+    archive_facts(warehouse, FACT_INVENTORY, DAY_1)
+    load(DAY_2, "20.00", [january, january, february, february])
+    tiers = values(both_tiers(warehouse, FACT_INVENTORY), "inventory_key", "tier", "stock_value")
+    assert tiers == [(1, "archive", "40.00"), (2, "live", "40.00")]
+
 
 def test_a_summary_refresh_needs_only_new_rows_and_counts_none_twice(spark, warehouse):
     earlier = [{"customer_id": None}, {"transaction_time": "2022-05-05"}]
