@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starloom.functions.money import gross_amount
 from starloom.functions.rules import any_of
 from starloom.maintenance.archive import archive_facts, both_tiers
-from starloom.maintenance.files import compact
+from starloom.maintenance.files import compact, partition_sizes
 from starloom.maintenance.statistics import refresh_statistics
 from starloom.model.star import FACT_SALES
 from starloom.model.table import Table
@@ -50,6 +50,28 @@ def run_maintenance(
     return warehouse.read(report_table)
 
 
+def compact_receipts(warehouse: Warehouse, fact: Table) -> DataFrame:
+    """Compact a fact of till sales, and report each month's control totals and file counts."""
+
+    def file_counts(name: str) -> DataFrame:
+        return partition_sizes(warehouse, fact).selectExpr(fact.partition, f"file_count AS {name}")
+
+    before = file_counts("files_before")
+    compact(warehouse, fact)
+    return (
+        warehouse.read(fact)
+        .groupBy(fact.partition)
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("transaction_id").alias("receipts"),
+            F.sum("quantity").alias("total_quantity"),
+            F.sum("sales_amount").alias("total_sales"),
+        )
+        .join(before, fact.partition)
+        .join(file_counts("files_after"), fact.partition)
+    )
+
+
 def validate_sales(sales: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
     """Per tier and year, the rows with a null or unknown key, or amounts that do not add up."""
     year = F.year("transaction_time").alias("year")

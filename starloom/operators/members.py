@@ -22,7 +22,7 @@ Members = Callable[[Dimension], DataFrame | None]
 SCREENED = (PRODUCT, WEB_CUSTOMER)
 
 
-def judged_rows(extracts: Extracts, dimension: Dimension) -> DataFrame:
+def screened_rows(extracts: Extracts, dimension: Dimension) -> DataFrame:
     """All extract rows for a dimension under its attribute names, with a verdict on each.
 
     A product row needs a known category, and a web customer row needs a name.
@@ -40,7 +40,7 @@ def judged_rows(extracts: Extracts, dimension: Dimension) -> DataFrame:
 
 def observed_rows(extracts: Extracts, dimension: Dimension) -> DataFrame:
     """The rows of all extracts that count for a dimension."""
-    return judged_rows(extracts, dimension).where("accepted").drop("accepted", "reasons")
+    return screened_rows(extracts, dimension).where("accepted").drop("accepted", "reasons")
 
 
 def latest_state(extracts: Extracts, dimension: Dimension) -> DataFrame:

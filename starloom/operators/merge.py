@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from starloom.operators.joins import JoinKeys, lookup
 
+Aggregates = Mapping[str, Callable[[str], Column]]
+
 
 def upsert(
     stored: DataFrame, changes: DataFrame, key: Sequence[str], delete: Column | None = None
@@ -36,19 +38,21 @@ def update_from(
 
 
 def accumulate(
-    stored: DataFrame,
-    increments: DataFrame,
-    key: Sequence[str],
-    combine: Mapping[str, Callable[[str], Column]] | None = None,
+    stored: DataFrame, increments: DataFrame, key: Sequence[str], combine: Aggregates | None = None
 ) -> DataFrame:
-    """Totals with increments folded in, group by group. Null keys match.
+    """Totals with increments folded in, group by group. Null keys match."""
+    return roll_up(stored.unionByName(increments), key, combine)
+
+
+def roll_up(totals: DataFrame, key: Sequence[str], combine: Aggregates | None = None) -> DataFrame:
+    """Partial totals combined per key, keeping their names and types.
 
-    Columns are summed unless `combine` names another aggregate for them.
+    All other columns are summed, unless `combine` names another aggregate for them.
     """
     combine = combine or {}
-    folded = [
+    combined = [
         combine.get(field.name, F.sum)(field.name).cast(field.dataType).alias(field.name)
-        for field in stored.schema
+        for field in totals.schema
         if field.name not in key
     ]
-    return stored.unionByName(increments).groupBy(*key).agg(*folded)
+    return totals.groupBy(*key).agg(*combined)

@@ -21,7 +21,13 @@ from starloom.operators.calendar import calendar_days, mark_holidays
 from starloom.operators.history import link_to_employees, version_changes
 from starloom.operators.joins import lookup
 from starloom.operators.keys import Keyed, assign_keys
-from starloom.operators.members import SCREENED, judged_rows, latest_state, observed_rows, of_origin
+from starloom.operators.members import (
+    SCREENED,
+    latest_state,
+    observed_rows,
+    of_origin,
+    screened_rows,
+)
 from starloom.operators.merge import upsert
 from starloom.plans.integrity import verify_references
 from starloom.plans.run import LoadRun
@@ -172,7 +178,7 @@ def _merge_and_quarantine(
     with warehouse.transaction() as transaction:
 
         def set_aside(dimension: Dimension) -> int:
-            rejected = judged_rows(extracts, dimension).where("NOT accepted")
+            rejected = screened_rows(extracts, dimension).where("NOT accepted")
             return quarantine(transaction, quarantine_of(SOURCE_TABLES[dimension.source]), rejected)
 
         opened, *_ = run_together(

@@ -41,15 +41,24 @@ def upsert_delivery(warehouse: Warehouse, table: Table, path: str) -> int:
         return transaction.overwrite(table, merged)
 
 
+def delivered_records(warehouse: Warehouse, table: Table) -> DataFrame:
+    """Every record delivered for a table, and whether it was `accepted`. If not, only its id."""
+    snapshot = warehouse.snapshot()
+    accepted = snapshot.read(table).withColumn("accepted", F.lit(True))
+    unusable = snapshot.read(unusable_records(table))
+    set_aside = unusable.select(table.columns[0], F.lit(False).alias("accepted"))
+    return set_aside.unionByName(accepted, allowMissingColumns=True)
+
+
 def _usable_records(
     transaction: Transaction, table: Table, path: str, scratch: Scratch
 ) -> DataFrame:
     """Parse the files once, quarantine unreadable and incomplete records, and return the rest."""
     rules = {"unreadable": F.col(RAW_RECORD).isNotNull(), **missing_values(table.required)}
-    judged = read_csv(transaction.spark, path, table).withColumns(
+    screened = read_csv(transaction.spark, path, table).withColumns(
         verdict(rules, implied_by=dict.fromkeys(table.required, "unreadable"))
     )
-    records, measured = scratch.save_measured(judged, rejected=F.count_if(~F.col("accepted")))
+    records, measured = scratch.save_measured(screened, rejected=F.count_if(~F.col("accepted")))
     if measured["rejected"]:
         record_text = F.coalesce(RAW_RECORD, F.to_csv(F.struct(*table.columns)))
         rejected = records.where("NOT accepted").withColumn(RAW_RECORD, record_text)

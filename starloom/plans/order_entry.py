@@ -48,7 +48,7 @@ def enter_orders(
             where=F.col("accepted"),
         ).rows
         new_orders = conform(orders.where("accepted"), ENTERED_ORDERS, clock)
-        lines = scratch.save(_judge_items(items, new_orders))
+        lines = scratch.save(_screen_items(items, new_orders))
         run_together(
             transaction.spark,
             lambda: transaction.append(ENTERED_ORDERS, new_orders),
@@ -65,7 +65,7 @@ def _greatest_order_id(warehouse: Warehouse, existing: Sequence[DataFrame]) -> i
     return max((order_id for order_id in taken if order_id is not None), default=0)
 
 
-def _judge_items(items: DataFrame, orders: DataFrame) -> DataFrame:
+def _screen_items(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Items with their order's id. Complete items that share a product all break the line key."""
     incomplete = missing_values(["product_id", "quantity", "unit_price"])
     complete = all_of(~missing for missing in incomplete.values())

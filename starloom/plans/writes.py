@@ -66,18 +66,19 @@ def quarantine(warehouse: Warehouse, table: Table, rejected: DataFrame) -> int:
         rows = conform(rejected, table)
         if transaction.has_rows(table):
             rows = missing_from(rows, transaction.read(table), identity, nulls_match=True)
-        return transaction.append(table, rows)
+        # Rejects are thinly spread over the input, and would otherwise make a tiny file per task.
+        return transaction.append(table, rows.hint("rebalance"))
 
 
 def append_checked(
     warehouse: Warehouse, table: Table, rows: DataFrame, clock: datetime | None = None
 ) -> int:
     """Append by column name with defaults, quarantining rows that lack a required value."""
-    judged = conform(rows, table, clock).withColumns(verdict(missing_values(table.required)))
+    screened = conform(rows, table, clock).withColumns(verdict(missing_values(table.required)))
     with warehouse.transaction() as transaction:
         written, _ = run_together(
             transaction.spark,
-            lambda: transaction.append(table, judged.where("accepted")),
-            lambda: quarantine(transaction, quarantine_of(table), judged.where("NOT accepted")),
+            lambda: transaction.append(table, screened.where("accepted")),
+            lambda: quarantine(transaction, quarantine_of(table), screened.where("NOT accepted")),
         )
     return written

@@ -20,7 +20,7 @@ from starloom.sources.warehouse import Warehouse
 REJECTED_MOVEMENTS = quarantine_of(CLEAN_MOVEMENTS)
 
 
-def judge_movements(
+def screen_movements(
     movements: DataFrame, members: Members, calendar: Period = ORDER_CALENDAR
 ) -> DataFrame:
     """Each movement with its `clean_type`, trimmed and in upper case, and a verdict."""
@@ -39,14 +39,14 @@ def judge_movements(
     )
 
 
-def store_movements(warehouse: Warehouse, judged: DataFrame) -> None:
+def store_movements(warehouse: Warehouse, screened: DataFrame) -> None:
     """Store accepted movements cleaned, and rejected ones as they came, in one commit."""
-    cleaned = judged.where("accepted").withColumn("transaction_type", F.col("clean_type"))
+    cleaned = screened.where("accepted").withColumn("transaction_type", F.col("clean_type"))
     with warehouse.transaction() as transaction:
         run_together(
             transaction.spark,
             lambda: transaction.overwrite(CLEAN_MOVEMENTS, cleaned),
-            lambda: transaction.overwrite(REJECTED_MOVEMENTS, judged.where("NOT accepted")),
+            lambda: transaction.overwrite(REJECTED_MOVEMENTS, screened.where("NOT accepted")),
         )
 
 

@@ -31,7 +31,7 @@ def unusual_volumes(feeds: Mapping[str, DataFrame], weeks: int = 8, factor: int
     """Days on which a table got over `factor` times more or fewer rows than usual.
 
     Usual is the median of the same weekday in the `weeks` before. Days without that much history,
-    or on which nothing usually arrives, are not judged.
+    or on which nothing usually arrives, are never flagged.
     """
     by_day = Window.partitionBy("table_name").orderBy("period")
     earlier = [F.lag("row_count", 7 * week).over(by_day) for week in range(1, weeks + 1)]

@@ -17,7 +17,7 @@ from starloom.sources.rows import per_table, union_all
 from starloom.sources.scratch import Scratch
 from starloom.sources.warehouse import Warehouse
 
-# Models learn from these years and are judged on the next.
+# Models learn from these years and are tested on the next.
 TRAINING_YEARS = Period.years(2020, 2024)
 HELD_OUT_YEAR = Period.years(2025, 2025)
 

@@ -51,11 +51,11 @@ def check_type_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
 def clean_and_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each stock movement with its cleaned type, and the reasons if it was set aside."""
     extracts = Extracts(spark, source_dir)
-    judged = Scratch(spark).save(
-        cleaning.judge_movements(extracts["inventory_transactions"], extract_members(extracts))
+    screened = Scratch(spark).save(
+        cleaning.screen_movements(extracts["inventory_transactions"], extract_members(extracts))
     )
-    cleaning.store_movements(Warehouse.temporary(spark), judged)
-    return judged.select("transaction_id", "clean_type", "accepted", "reasons")
+    cleaning.store_movements(Warehouse.temporary(spark), screened)
+    return screened.select("transaction_id", "clean_type", "accepted", "reasons")
 
 
 def fact_sales_rejects(spark: SparkSession, source_dir: str) -> DataFrame:

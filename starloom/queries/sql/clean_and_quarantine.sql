@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH screened AS (
     SELECT transaction_id,
         translate(
             trim(transaction_type, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'
@@ -14,4 +14,4 @@ WITH judged AS (
     FROM inventory_transactions
     LEFT JOIN latest_products USING (product_id) LEFT JOIN latest_stores USING (store_id)
 )
-SELECT transaction_id, clean_type, reasons = '' AS accepted, reasons FROM judged
+SELECT transaction_id, clean_type, reasons = '' AS accepted, reasons FROM screened

@@ -8,7 +8,7 @@ WITH arrived AS (
     )
     GROUP BY ALL
 ),
-judged AS (
+compared AS (
     SELECT table_name, day AS extract_date, coalesce(n, 0) AS row_count,
         median(row_count) OVER w AS usual_rows
     FROM (
@@ -23,4 +23,4 @@ judged AS (
     QUALIFY count(*) OVER w = 8
 )
 SELECT *, CASE WHEN row_count < usual_rows THEN 'low' ELSE 'high' END AS direction
-FROM judged WHERE usual_rows > 0 AND row_count NOT BETWEEN usual_rows / 2 AND usual_rows * 2
+FROM compared WHERE usual_rows > 0 AND row_count NOT BETWEEN usual_rows / 2 AND usual_rows * 2

@@ -5,19 +5,20 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import day_of, is_weekend, iso_year
 from starloom.functions.money import share
-from starloom.model.table import MONEY, MONEY_TOTAL
+from starloom.model.table import MONEY
 from starloom.operators.joins import lookup, lookup_as_of
+from starloom.operators.merge import roll_up
 from starloom.operators.sales import sales_totals
 from starloom.sources.scratch import Scratch
 
 
 def compare_channels(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Lines and totals by month, category and channel. Unknown products form a null category."""
-    return (
-        lookup(sales, products.select("product_id", "category_name"), "product_id")
-        .groupBy("year_month", "category_name", "channel")
-        .agg(F.count("*").alias("line_count"), *sales_totals())
+    per_product = sales.groupBy("year_month", "product_id", "channel").agg(
+        F.count("*").alias("line_count"), *sales_totals()
     )
+    named = lookup(per_product, products.select("product_id", "category_name"), "product_id")
+    return roll_up(named.drop("product_id"), ["year_month", "category_name", "channel"])
 
 
 def weekly_store_sales(sales: DataFrame) -> DataFrame:
@@ -75,14 +76,12 @@ def restated_category_sales(
         F.first("category_name").over(newest_first).alias("category_now"),
     )
     days = sales.groupBy("product_id", day_of("transaction_time").alias("day")).agg(
-        F.count("*").alias("lines"), F.sum("sales_amount").alias("sales")
+        F.count("*").alias("line_count"), F.sum("sales_amount").alias("total_sales")
     )
-    return (
+    labelled = (
         lookup_as_of(days, categories, "product_id", "day", scratch)
         .where(F.isnotnull("category_now"))
-        .groupBy(F.year("day").alias("year"), "category_then", "category_now")
-        .agg(
-            F.sum("lines").alias("line_count"),
-            F.sum("sales").cast(MONEY_TOTAL).alias("total_sales"),
-        )
+        .withColumn("year", F.year("day"))
+        .drop("product_id", "day", "effective_date")
     )
+    return roll_up(labelled, ["year", "category_then", "category_now"])

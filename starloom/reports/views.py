@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from starloom.functions.text import full_name
 from starloom.model.star import CUSTOMER, PRODUCT, STAR_TABLES, STORE
-from starloom.model.table import MONEY_TOTAL
 from starloom.operators.joins import lookup
+from starloom.operators.merge import roll_up
 from starloom.operators.sales import sales_totals
 from starloom.reports.star import Star, StoredStar
 from starloom.sources.warehouse import Warehouse
@@ -52,25 +52,22 @@ def sales_by_category_month(star: Star) -> DataFrame:
     """Sales by month name and category over all years, sorted by both as text."""
     totals = star.sales_per(PRODUCT, (F.col("year_month") % 100).alias("month"))
     names = star.calendar().select("month", "month_name").distinct()
-    return (
-        lookup(totals, names, "month", "inner")
-        .groupBy("month_name", F.col("product.category_name").alias("category"))
-        .agg(F.sum("total_sales").cast(MONEY_TOTAL).alias("total_sales"))
-        .orderBy("month_name", "category")
+    labelled = lookup(totals, names, "month", "inner").selectExpr(
+        "month_name", "product.category_name AS category", "total_sales"
     )
+    return roll_up(labelled, ["month_name", "category"]).orderBy("month_name", "category")
 
 
 def customer_purchases(star: Star) -> DataFrame:
     """Sales facts and spending per customer over all their versions, biggest spender first."""
-    return (
-        star.sales_per(CUSTOMER)
-        .groupBy("customer.origin", "customer.customer_id")
-        .agg(
-            F.sum("line_count").alias("number_of_purchases"),
-            F.sum("total_sales").cast(MONEY_TOTAL).alias("total_spent"),
-        )
-        .orderBy(F.desc("total_spent"), "origin", "customer_id")
+    per_version = star.sales_per(CUSTOMER).selectExpr(
+        "customer.origin",
+        "customer.customer_id",
+        "line_count AS number_of_purchases",
+        "total_sales AS total_spent",
     )
+    account = ["origin", "customer_id"]
+    return roll_up(per_version, account).orderBy(F.desc("total_spent"), *account)
 
 
 def sales_with_customer(star: Star) -> DataFrame:

@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
+from threading import Lock
 from uuid import uuid4
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# HDFS refuses to rename onto an existing file. A local disk does not, so threads take turns.
+_RENAMING = Lock()
+
 
 class Folder:
     """A folder that can be listed, read and added to, but not removed."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
         self.path = str(path).rstrip("/")
         self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self._settings = spark._jsc.hadoopConfiguration()
         self._location = self._hadoop.Path(self.path)
-        self._system = self._location.getFileSystem(self._settings)
+        self._system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def matching(self, pattern: str) -> list[str]:
         """The entries that match a glob pattern, sorted, as paths relative to this folder."""
@@ -45,14 +46,11 @@ class Folder:
             stream.write(content.encode())
         finally:
             stream.close()
-        context = self._hadoop.FileContext.getFileContext(self._system.getUri(), self._settings)
-        no_overwrite = self.spark.sparkContext._gateway.new_array(self._hadoop.Options.Rename, 0)
-        try:
-            context.rename(pending, target, no_overwrite)
-        except Py4JJavaError as error:
-            if self._system.exists(target):
-                raise FileExistsError(f"{self.path}/{name}") from error
-            raise
+        with _RENAMING:
+            published = not self._system.exists(target) and self._system.rename(pending, target)
+        if not published:
+            failure = FileExistsError if self._system.exists(target) else OSError
+            raise failure(f"could not publish {self.path}/{name}")
 
     def _entry(self, name: str):
         return self._hadoop.Path(self._location, name)

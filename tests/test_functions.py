@@ -120,5 +120,5 @@ def test_text_helpers(spark):
 
 def test_a_verdict_names_all_reasons_except_implied_ones(spark):
     rows = frame(spark, "a int, b int, c int", [(1, 1, 1), (1, None, None), (None, None, None)])
-    judged = rows.withColumns(verdict(missing_values("abc"), implied_by={"b": "a"}))
-    assert values(judged, "accepted", "reasons") == [(False, "a,c"), (False, "b,c"), (True, "")]
+    screened = rows.withColumns(verdict(missing_values("abc"), implied_by={"b": "a"}))
+    assert values(screened, "accepted", "reasons") == [(False, "a,c"), (False, "b,c"), (True, "")]

@@ -2,7 +2,12 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from starloom.model.source import CUSTOMERS, STORE_ORDERS, WEB_ORDERS
-from starloom.plans.ingest import append_delivery, unusable_records, upsert_delivery
+from starloom.plans.ingest import (
+    append_delivery,
+    delivered_records,
+    unusable_records,
+    upsert_delivery,
+)
 from starloom.sources.csv_files import write_csv
 from tests.awkward_tables import RARE_TIMES, TEXTS
 from tests.shop import DAY_1, DAY_2, bag, source_rows, values
@@ -43,6 +48,8 @@ def test_unusable_records_are_set_aside_once_with_their_text(warehouse, tmp_path
         (3, records[2], "unreadable"),
         (4, records[3], "extract_date"),
     ]
+    outcome = values(delivered_records(warehouse, WEB_ORDERS), "accepted", "total_amount")
+    assert outcome == [(False, None)] * 3 + [(True, "5.00")]
 
 
 def test_a_file_with_other_columns_is_refused(warehouse, tmp_path):

@@ -8,7 +8,7 @@ from starloom.maintenance import files
 from starloom.maintenance.archive import archive_facts, both_tiers
 from starloom.maintenance.late_keys import append_with_known_keys, repair_keys, restate_keys
 from starloom.maintenance.statistics import statistics_of
-from starloom.maintenance.upkeep import run_maintenance
+from starloom.maintenance.upkeep import compact_receipts, run_maintenance
 from starloom.model.derived import FACT_ORDER_LINES, FACT_TILL, FACT_TILL_KEYED
 from starloom.model.star import CUSTOMER, FACT_SALES, STORE
 from starloom.operators.joins import lookup
@@ -45,6 +45,13 @@ def test_compaction_leaves_the_fewest_files_and_every_copy(fragmented):
     assert files.compact(fragmented, FACT_TILL, rows_per_file=10) == 0
 
 
+def test_the_compaction_report_shows_files_before_and_after(fragmented):
+    assert values(compact_receipts(fragmented, FACT_TILL)) == [
+        (202301, 25, 1, 25, "250.00", 5, 1),
+        (202302, 1, 1, 1, "10.00", 1, 1),
+    ]
+
+
 def test_a_compaction_that_would_lose_rows_is_not_committed(fragmented, monkeypatch):
     before = fragmented.commit
     monkeypatch.setattr(files, "lookup", lambda *sides: lookup(*sides).where("row_index > 0"))

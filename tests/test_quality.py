@@ -96,8 +96,9 @@ def test_accepted_movements_are_cleaned_and_rejected_ones_kept_as_they_came(spar
             {"transaction_id": 2, "transaction_type": "adj ", **faulty},
         ],
     )
-    judged = cleaning.judge_movements(extracts["inventory_transactions"], extract_members(extracts))
-    cleaning.store_movements(warehouse, judged)
+    movements = extracts["inventory_transactions"]
+    screened = cleaning.screen_movements(movements, extract_members(extracts))
+    cleaning.store_movements(warehouse, screened)
     assert values(warehouse.read(CLEAN_MOVEMENTS), "transaction_type") == [("OUT",)]
     rejected = values(warehouse.read(cleaning.REJECTED_MOVEMENTS), "transaction_type", "reasons")
     assert rejected == [("adj ", "type,quantity,date,product,store")]

@@ -8,6 +8,7 @@ from starloom.errors import ConcurrentCommitError, ConstraintError
 from starloom.model.derived import quarantine_of
 from starloom.model.table import TIME, Computed, Field, Table, text
 from starloom.plans.writes import append_checked, replace_table, upsert_table
+from starloom.session import run_each
 from starloom.sources.scratch import Scratch, shared_folder
 from starloom.sources.warehouse import Warehouse
 from tests.shop import frame, values
@@ -82,6 +83,15 @@ def test_writers_of_different_tables_both_commit(spark, warehouse):
     assert (warehouse.commit.number, warehouse.mark("progress")) == (2, 1)
 
 
+def test_no_commit_is_lost_when_many_threads_race(spark, warehouse):
+    def commit(name):
+        with warehouse.transaction() as transaction:
+            transaction.set_mark(name, 1)
+
+    run_each(spark, commit, "abcdefgh")
+    assert sorted(warehouse.commit.marks) == list("abcdefgh")
+
+
 def test_writing_no_rows_makes_no_commit(spark, warehouse):
     replace_table(warehouse, NOTES, spark.range(2))
     with warehouse.transaction() as transaction:
