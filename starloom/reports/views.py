@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.dates import year_month
 from starloom.functions.text import full_name
 from starloom.model.star import CUSTOMER, PRODUCT, STAR_TABLES, STORE
 from starloom.operators.joins import lookup
@@ -43,7 +44,7 @@ def daily_sales(star: Star) -> DataFrame:
 
 def inventory_status(star: Star) -> DataFrame:
     """Each inventory fact with its day and names, for all days."""
-    return star.stock(PRODUCT, STORE).select(
+    return _dated(star, star.stock(PRODUCT, STORE), "full_date").select(
         "full_date", "product.product_name", "store.store_name", "quantity_on_hand", "stock_value"
     )
 
@@ -110,7 +111,12 @@ def publish_star(warehouse: Warehouse) -> None:
 
 
 def _dated(star: Star, facts: DataFrame, *columns: str) -> DataFrame:
-    return lookup(facts, star.calendar().select("date_key", *columns), "date_key", "inner")
+    """Add calendar columns. Joining on the month too lets a filter on them skip stored months.
+
+    The calendar has one short row per day, so it is safe to broadcast at any scale.
+    """
+    days = star.calendar().select("date_key", year_month("full_date").alias("year_month"), *columns)
+    return facts.drop(*columns).join(F.broadcast(days), ["date_key", "year_month"])
 
 
 def _customer_name() -> Column:

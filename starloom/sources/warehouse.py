@@ -179,7 +179,7 @@ class Transaction(Warehouse):
         Args:
             partitions: those to replace, if not the whole table. Rows of others are appended.
             arranged: each task already holds few partitions, so no shuffle is needed.
-            rows_per_file: the most rows that one file may hold; 0 for no limit.
+            rows_per_file: the most rows that one file may hold; 0 for the session's setting.
         """
         stored = self._stored(table)
         rows = conform(rows, table)
@@ -224,7 +224,9 @@ def _write(rows: DataFrame, table: Table, path: str, rows_per_file: int) -> tupl
         F.expr(f"coalesce(max({table.generated_key or 0}), 0) AS _last_key"),
         *(F.expr(f"count({column}) AS {column}") for column in table.required),
     )
-    writer = observed.write.mode("append").option("maxRecordsPerFile", rows_per_file)
+    writer = observed.write.mode("append")
+    if rows_per_file:
+        writer = writer.option("maxRecordsPerFile", rows_per_file)
     writer.parquet(path, partitionBy=table.partition)
     measured = observation.get
     incomplete = [column for column in table.required if measured[column] < measured["_rows"]]

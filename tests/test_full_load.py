@@ -14,7 +14,7 @@ from starloom.queries.recovery import PlannedStop, stop_after
 from starloom.reports import views
 from starloom.reports.star import ExtractStar, StoredStar
 from starloom.sources.warehouse import Warehouse
-from tests.shop import DAY_1, DAY_2, DAY_3, MASTER_DATA, bag, shop, values
+from tests.shop import DAY_1, DAY_2, DAY_3, MASTER_DATA, bag, final_plan, shop, values
 
 ACTIVITY = {
     "store_orders": [
@@ -102,6 +102,19 @@ def test_reports_agree_on_the_stored_and_the_unstored_star(extracts, unbroken, r
     assert stored and stored == bag(report(ExtractStar(extracts)))
 
 
+@pytest.mark.parametrize(
+    ("view", "condition"),
+    [
+        ("vw_sales_analysis", "year = 2023"),
+        ("vw_daily_sales", "full_date = '2023-01-02'"),
+        ("vw_inventory_status", "full_date >= '2023-01-01'"),
+    ],
+)
+def test_a_date_filter_on_a_view_prunes_the_stored_months(unbroken, view, condition):
+    filtered = views.VIEWS[view](StoredStar(unbroken)).where(condition)
+    assert "dynamicpruningexpression(year_month" in final_plan(filtered)
+
+
 def test_a_rerun_changes_no_table(extracts, loaded):
     before = loaded.commit
     run_full_load(extracts, loaded, DAY_2)
