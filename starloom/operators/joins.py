@@ -31,9 +31,11 @@ def lookup(
     pairs = _key_pairs(on)
     probes = {right: f"_probe_{right}" for right in pairs.values()}
     equals = "<=>" if nulls_match else "="
+    # A filtering join often precedes a lookup on the same key, so the two must differ as well.
+    same = "least" if how in ("left_semi", "left_anti") else "greatest"
     condition = F.expr(
         " AND ".join(
-            f"greatest({left}, {left}) {equals} greatest({probes[right]}, {probes[right]})"
+            f"{same}({left}, {left}) {equals} {same}({probes[right]}, {probes[right]})"
             for left, right in pairs.items()
         )
     )

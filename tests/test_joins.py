@@ -33,6 +33,13 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_it(shuffling):
     assert "skew=true" in plan(joins.lookup(facts, labels, "k"))
 
 
+def test_a_hot_key_is_split_in_a_guard_and_in_the_lookup_that_follows_it(shuffling):
+    facts = shuffling.range(90_000).selectExpr("if(id % 3 = 0, 7, id) AS k", "xxhash64(id) AS v")
+    labels = shuffling.range(1000).selectExpr("id AS k", "id AS label")
+    unloaded = joins.missing_from(facts, labels.where("k > 10"), "k")
+    assert final_plan(joins.lookup(unloaded, labels, "k")).count("skew=true") == 2
+
+
 def test_null_keys_match_only_on_request(spark):
     rows = frame(spark, "k int", [(1,), (2,), (None,)])
     other = frame(spark, "j int", [(1,), (1,), (None,)])
