@@ -52,7 +52,7 @@ class Commit:
         commit = self
         while (commit.tables, commit.marks) != (base.tables, base.marks):
             try:
-                log.publish_text(f"{commit.number:012d}.json", json.dumps(asdict(commit), indent=1))
+                log.publish(f"{commit.number:012d}.json", json.dumps(asdict(commit)).encode())
                 return
             except FileExistsError:
                 theirs = Commit.latest(log)

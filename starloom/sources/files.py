@@ -38,12 +38,12 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, content: str) -> None:
+    def publish(self, name: str, content: bytes) -> None:
         """Make a new file appear whole or not at all. Raises FileExistsError if it is there."""
         pending, target = self._entry(f".pending-{uuid4().hex}"), self._entry(name)
         stream = self._system.create(pending, False)
         try:
-            stream.write(content.encode())
+            stream.write(content)
         finally:
             stream.close()
         with _RENAMING:
