@@ -37,6 +37,16 @@ def assert_matches_sql(
         assert got == wanted or all(map(_same, got, wanted)), f"{got} is not {wanted}"
 
 
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_scalable(plan: str) -> None:
+    """No plan may compare all pairs of rows, or call Python for a column."""
+    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
+        assert operator not in plan
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type)) for field in table.schema]
 

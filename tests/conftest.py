@@ -3,10 +3,12 @@ from pathlib import Path
 
 import pytest
 from hypothesis import HealthCheck, settings
+from pyspark.sql import DataFrameWriter
 
 from starloom.session import session_builder
 from starloom.sources.scratch import Scratch
 from starloom.sources.warehouse import Warehouse
+from tests.comparing import assert_scalable, physical_plan
 
 settings.register_profile(
     "spark",
@@ -35,9 +37,33 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="module")
+def plans_of_writes():
+    """The physical plan of every table written. A write that would not scale fails."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans.append(plan := physical_plan(writer._df))
+        assert_scalable(plan)
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", record)
+        yield plans
+
+
+@pytest.fixture
+def written_plans(plans_of_writes) -> list[str]:
+    """`plans_of_writes` for one test."""
+    plans_of_writes.clear()
+    return plans_of_writes
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, tmp_path / "warehouse")

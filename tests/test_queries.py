@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starloom.queries import estimates
 from starloom.queries.catalog import SQL_FOLDER, all_queries, expected_sql
 from tests.awkward_tables import awkward_tables, write_tables
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_scalable, physical_plan
 
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if expected_sql(name)]
@@ -33,13 +33,11 @@ def compare(spark, name: str, folder) -> None:
     assert_matches_sql(result, expected_sql(name), folder, open_columns, ordered=name in SORTED)
     for condition in open_columns.values():
         assert result.agg(F.expr(condition)).first()[0], condition
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
-        assert operator not in plan
+    assert_scalable(physical_plan(result))
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, data_dir, tmp_path_factory):
+def comparisons(request, spark, data_dir, tmp_path_factory, plans_of_writes):
     """Runs the selected comparisons a few at a time, as small queries leave most cores idle."""
     folders = {
         "sample": data_dir / "sf0.01",
