@@ -97,11 +97,20 @@ def _anchors(docs: DataFrame, search: RepeatSearch) -> DataFrame:
         words = Words.split(batch["text"])
         grams = gram_hashes(words.hashes(), search.anchor_words)
         positions, counts = words.window_starts(search.window)
-        anchors = _sliding_minimum(grams, search.window - search.anchor_words + 1)[positions]
+        grams_per_window = search.window - search.anchor_words + 1
+        anchors = _sliding_minimum(grams, grams_per_window)[positions]
         starts = positions - np.repeat(words.bounds[:-1], counts)
         runs = np.flatnonzero((starts == 0) | (anchors != np.roll(anchors, 1)))
-        within_run = ranges(np.zeros_like(runs), np.diff(runs, append=len(anchors)))
-        firsts = np.flatnonzero(within_run % _WINDOWS_PER_PASSAGE == 0)
+        windows = np.diff(runs, append=len(anchors))
+        is_first = ranges(np.zeros_like(runs), windows) % _WINDOWS_PER_PASSAGE == 0
+
+        # A run that holds its anchor twice may repeat itself. Cut in two, it is its own rival.
+        sizes = windows + grams_per_window - 1
+        is_anchor = grams[ranges(positions[runs], sizes)] == np.repeat(anchors[runs], sizes)
+        held = np.diff(np.searchsorted(np.flatnonzero(is_anchor), bounds_of(sizes)))
+        is_first[(runs + windows // 2)[held > 1]] = True
+
+        firsts = np.flatnonzero(is_first)
         bounds = np.searchsorted(firsts, bounds_of(counts))
         passages = anchors[firsts], starts[firsts], np.diff(firsts, append=len(anchors))
         return [*batch.select(DOC_KEY).columns, *(as_lists(each, bounds) for each in passages)]
