@@ -101,15 +101,18 @@ def host_reputation(pages: DataFrame, outcomes: DataFrame, policy: UrlPolicy) ->
         hosts, total = work.save_measured(
             _with_ancestors(tallies, policy), n=F.sum("n"), k=F.sum("k")
         )
-        overall = ((total["k"] or 0) + 0.5) / ((total["n"] or 0) + 1)
         estimates, parent = None, None
         for level in ("suffix", "domain", "site"):
             nodes = hosts.groupBy(level, *([parent] if parent else []))
             nodes = nodes.agg(F.sum("n").alias("n"), F.sum("k").alias("k"))
             if parent:
-                nodes = lookup(nodes, estimates.selectExpr(parent, "bad_share AS prior"), parent)
+                above = estimates.selectExpr(parent, "bad_share * weight AS all_k", "weight AS all_n")
+                nodes = lookup(nodes, above, parent)
             else:
-                nodes = nodes.withColumn("prior", F.lit(overall))
+                jeffreys = {"all_k": (total["k"] or 0) + 0.5, "all_n": (total["n"] or 0) + 1}
+                nodes = nodes.withColumns({name: F.lit(value) for name, value in jeffreys.items()})
+            # A node's own pages are left out of its prior, or they would count at every level.
+            nodes = nodes.withColumn("prior", F.expr("(all_k - k) / (all_n - n)"))
             estimates, parent = _shrink(nodes, work), level
         bounded = estimates.select("site", "bad_share", _lower_bound(policy.confidence))
         return keep(lookup(hosts.select("host", "site"), bounded, "site").drop("site"))
@@ -118,14 +121,13 @@ def host_reputation(pages: DataFrame, outcomes: DataFrame, policy: UrlPolicy) ->
 def _shrink(nodes: DataFrame, work: Workspace) -> DataFrame:
     """Add the posterior mean `bad_share` and its `weight`, given `k` bad of `n` and a `prior` mean.
 
-    For a beta-binomial, (k - n p)^2 / (n p (1 - p)) has the mean 1 + (n - 1) / (strength + 1).
-    The strength is fitted by that moment, with each node's equation divided by its n so that one
-    huge host does not decide it.
+    A beta-binomial share has the variance p (1 - p) (1 / n + (1 - 1 / n) / (strength + 1)). The
+    strength is fitted by that moment, summed over nodes so that one huge host does not decide it.
     """
     saved, sums = work.save_measured(
         nodes,
-        excess=F.expr("sum(if(n > 1, pow(k / n - prior, 2) / prior / (1 - prior) - 1 / n, 0))"),
-        room=F.expr("sum(if(n > 1, 1 - 1 / n, 0))"),
+        excess=F.expr("sum(if(n > 1, pow(k / n - prior, 2) - prior * (1 - prior) / n, 0))"),
+        room=F.expr("sum(if(n > 1, prior * (1 - prior) * (1 - 1 / n), 0))"),
     )
     strength = _USUAL_PRIOR
     if sums["room"]:
@@ -139,7 +141,7 @@ def _shrink(nodes: DataFrame, work: Workspace) -> DataFrame:
 def _lower_bound(confidence: float) -> Column:
     """The better of two guaranteed bounds on a beta quantile: Cantelli's and the sub-Gaussian."""
     mean, spread = F.col("bad_share"), 1 / (F.col("weight") + 1)
-    cantelli = mean * (1 - mean) * confidence / (1 - confidence)
+    cantelli = F.abs(mean * (1 - mean)) * confidence / (1 - confidence)
     margin = F.sqrt(spread * F.least(cantelli, F.lit(-math.log(1 - confidence) / 2)))
     return F.greatest(mean - margin, F.lit(0.0)).alias("lower_bound")
 
