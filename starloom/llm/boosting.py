@@ -27,7 +27,12 @@ class BoostedTrees:
 
     @classmethod
     def fit(
-        cls, rows: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 5, rate: float = 0.3
+        cls,
+        rows: np.ndarray,
+        labels: np.ndarray,
+        trees: int = 60,
+        depth: int = 5,
+        rate: float = 0.3,
     ) -> BoostedTrees:
         """Minimise the logistic loss by Newton steps, splitting at quantiles of each feature."""
         cuts = np.quantile(rows, np.linspace(0, 1, _BINS - 1), axis=0, method="lower").T
@@ -67,7 +72,8 @@ def _best_split(
         left = sums.reshape(leaves, width, _BINS).cumsum(axis=2)
         return np.stack([left[:, :, :-1], left[:, :, -1:] - left[:, :, :-1]])
 
-    gains = (on_each_side(slopes) ** 2 / (on_each_side(curvatures) + _LEAF_PENALTY)).sum(axis=(0, 1))
+    by_leaf = on_each_side(slopes) ** 2 / (on_each_side(curvatures) + _LEAF_PENALTY)
+    gains = by_leaf.sum(axis=(0, 1))
     return divmod(int(gains.argmax()), _BINS - 1)
 
 

@@ -202,7 +202,8 @@ def _segments(template: ChatTemplate) -> Column:
 
     role, text = F.col("role"), template.escape(F.col("text"))
     before_name, before_text, after_text = template.other_role
-    turn = F.array(*map(segment, (before_name, template.escape(role), before_text, text, after_text)))
+    unknown = (before_name, template.escape(role), before_text, text, after_text)
+    turn = F.array(*map(segment, unknown))
     for name, rules in template.roles.items():
         marked = F.array(
             segment(rules.opening),

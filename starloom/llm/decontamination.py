@@ -143,7 +143,8 @@ def _hashed_items(items: DataFrame, search: LeakSearch) -> DataFrame:
         hashes = words.hashes()
         starts, counts = words.window_starts(search.seed_words)
         seeds = as_lists(gram_hashes(hashes, search.seed_words)[starts], bounds_of(counts))
-        return [batch["item_id"], words.lengths, as_lists(hashes.view(np.int64), words.bounds), seeds]
+        item_words = as_lists(hashes.view(np.int64), words.bounds)
+        return [batch["item_id"], words.lengths, item_words, seeds]
 
     distinct = items.groupBy(whole_text()).agg(F.min("item_id").cast("long").alias("item_id"))
     schema = "item_id long, size int, item_words array<long>, seeds array<long>"
@@ -258,7 +259,8 @@ def _align(candidates: DataFrame) -> DataFrame:
         pairs = as_arrays(batch["item_words"]), as_arrays(batch["words"])
         scores, starts, ends = np.array(list(map(smith_waterman, *pairs))).T
         known = batch.select([*DOC_KEY, "item", "item_id", "size"]).columns
-        return [*known, scores, starts + batch["start"].to_numpy(), ends + batch["start"].to_numpy()]
+        offsets = batch["start"].to_numpy()
+        return [*known, scores, starts + offsets, ends + offsets]
 
     return map_batches(
         candidates,

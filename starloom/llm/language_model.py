@@ -11,7 +11,6 @@ words of a document are joined to it.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from zlib import crc32
@@ -142,7 +141,7 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
             "n_tokens",
             "n_known + nvl(rare_known, 0) AS n_known",
             f"{tokens}L AS train_tokens",
-            f"base + nvl(rare_base, 0) - n_tokens * {math.log10(tokens + words + 1)}D AS base_score",
+            f"base + nvl(rare_base, 0) - n_tokens * log10({tokens + words + 1}) AS base_score",
             "score + nvl(rare, 0) AS score",
         )
         return keep(scores.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)")))

@@ -76,7 +76,8 @@ class MinHash:
 
     def signatures(self, sets: list[np.ndarray]) -> pa.ListArray:
         """The tokens of each set: the hash of each coordinate's least shingle, plus its number."""
-        tokens = [self._least_shingles(each) + np.arange(self.coordinates) for each in sets if len(each)]
+        numbers = np.arange(self.coordinates)
+        tokens = [self._least_shingles(each) + numbers for each in sets if len(each)]
         sizes = [self.coordinates if len(each) else 0 for each in sets]
         return as_lists(np.array(tokens, np.int64).ravel(), bounds_of(sizes))
 
@@ -124,12 +125,13 @@ def _groups(docs: DataFrame, minhash: MinHash) -> DataFrame:
             .withColumn("node", F.monotonically_increasing_id())
         )
         prefixes = work.save(_prefixes(texts, minhash))
-        candidates = texts.select("node", "first.doc_order", "first.text_hash").join(prefixes, "node")
+        candidates = texts.select("node", "first.*").drop("doc_id").join(prefixes, "node")
         sets = work.save(_full_sets(with_text(candidates, docs), minhash))
         members = work.save(_compare_with_hubs(_neighbourhoods(prefixes), sets, minhash))
         undecided = work.save(_could_link(members, minhash))
         links = members.where("linked").selectExpr("hub AS a", "node AS b")
-        components = connected_components(links.union(_merge_fringe(undecided, sets, minhash)), work)
+        links = links.union(_merge_fringe(undecided, sets, minhash))
+        components = connected_components(links, work)
         return keep(_label_rows(sketches, texts, components))
 
 
@@ -276,7 +278,8 @@ def _merge_tile(tile: pa.Table, minhash: MinHash) -> pa.Table:
     for probe in np.flatnonzero(block == tile["probing"][0].as_py()):
         prefix = tokens[holders == probe]
         low = np.searchsorted(listed_tokens, prefix)
-        others = np.unique(listed[ranges(low, np.searchsorted(listed_tokens, prefix, "right") - low)])
+        high = np.searchsorted(listed_tokens, prefix, "right")
+        others = np.unique(listed[ranges(low, high - low)])
         others = others[group[others] != group[probe]]
         collisions = (signatures[others] == signatures[probe]).sum(axis=1)
         others = others[collisions >= minhash.least_collisions]
@@ -306,7 +309,7 @@ def _label_rows(sketches: DataFrame, texts: DataFrame, components: DataFrame) ->
         *DOC_KEY,
         "n_shingles",
         "if(leader IS NULL, doc_id, leader.doc_id) AS component_id",
-        "leader IS NULL OR leader.doc_order = doc_order AND leader.text_hash = text_hash AS is_first",
+        "nvl(leader.doc_order = doc_order AND leader.text_hash = text_hash, true) AS is_first",
     )
 
 

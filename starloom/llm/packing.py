@@ -105,7 +105,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per `sequence_id`: its `ids`, and the `offsets` at which its pieces start."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "ids")))
     return packed.groupBy("sequence_id").agg(
-        F.aggregate(pieces["ids"], F.lit(b""), lambda left, right: F.concat(left, right)).alias("ids"),
+        F.aggregate(pieces["ids"], F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
         pieces["offset"].alias("offsets"),
     )
 

@@ -54,13 +54,13 @@ class SpanModel:
         A kind's threshold is the lowest, from one half up, that reaches `precision` on those.
         """
         rows, labels, _ = _labelled_candidates([e for i, e in enumerate(examples) if i % 3])
-        held_rows, held_labels, held_kinds = _labelled_candidates(examples[::3])
+        held_rows, held_labels, kinds = _labelled_candidates(examples[::3])
         trees = BoostedTrees.fit(rows, labels)
         margins = trees.margins(held_rows)
         calibration = isotonic_calibration(margins, held_labels)
         chances = np.interp(margins, *calibration)
         thresholds = {
-            kind: _threshold(chances[held_kinds == kind], held_labels[held_kinds == kind], precision)
+            kind: _threshold(chances[kinds == kind], held_labels[kinds == kind], precision)
             for kind in GENERATORS
         }
         return cls(trees, calibration, thresholds)

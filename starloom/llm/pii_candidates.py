@@ -60,7 +60,8 @@ GENERATORS = {
     "ip": re.compile(r"(?i)(?<![\w:])(?:[0-9a-f]{0,4}:){2,7}[0-9a-f]{1,4}(?![\w:])"),
     "card": re.compile(r"(?<!\w)[0-9]{4}([ ./-]?)[0-9]{4}\1[0-9]{4}\1[0-9]{1,4}(?!\w)"),
     "phone": re.compile(
-        r"(?<![\w+.-])(?:\([0-9]{2,4}\) ?|[0-9]{2,5}[ .-]?)[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,3}(?!\w)"
+        r"(?<![\w+.-])(?:\([0-9]{2,4}\) ?|[0-9]{2,5}[ .-]?)"
+        r"[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,3}(?!\w)"
     ),
     "national_id": re.compile(r"(?<![\w-])[0-9]{3}([ -]?)[0-9]{2}\1[0-9]{4}(?![\w-])"),
     "iban": re.compile(r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?(?!\w)"),
@@ -113,7 +114,7 @@ def features(text: str, span: Span) -> list[float]:
     after = text[span.end : span.end + _CONTEXT_CHARS]
     kinds = [span.kind == kind for kind in GENERATORS]
     value = text[span.start : span.end]
-    return [*kinds, *_format_features(span.kind, value), *_context_features(span.kind, before, after)]
+    return kinds + _format_features(span.kind, value) + _context_features(span.kind, before, after)
 
 
 def _format_features(kind: str, value: str) -> list[float]:

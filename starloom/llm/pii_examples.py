@@ -12,7 +12,12 @@ from starloom.llm.pii_candidates import COUNTER_CUES, CUES, Span, iban_remainder
 LabelledText = tuple[str, list[Span]]
 
 # In a format, each of these signs stands for a random character, and ~ for a random word.
-_ALPHABETS = {"#": digits, "%": "0123456789abcdef", "^": ascii_uppercase, "*": ascii_letters + digits}
+_ALPHABETS = {
+    "#": digits,
+    "%": digits + "abcdef",
+    "^": ascii_uppercase,
+    "*": ascii_letters + digits,
+}
 
 # Formats that are personal wherever they stand.
 _EVIDENT = {
@@ -34,7 +39,8 @@ _AMBIGUOUS = {
 
 # Dates, times, amounts, codes and paths.
 _HARMLESS = (
-    "20##-0#-1#", "1#.0#.20##", "1#:3#:0#", "19## 20##", "### ### ### ###", "########", "#####-####",
+    "20##-0#-1#", "1#.0#.20##", "1#:3#:0#", "19## 20##",
+    "### ### ### ###", "########", "#####-####",
     "978-#-####-####-#", "## ## ## ## ##", "1" + "#" * 12, "#" * 24, "^^## #### #### ####",
     "~ at ~.com", "~ at ~.~", "~-~-~-~-20##", "~/~/~_#/~/~", "~_~_~_~_v#", "~::add",
     "%%%%%%%%-%%%%-4%%%-%%%%-%%%%%%%%%%%%",
@@ -62,7 +68,8 @@ def _example(chance: random.Random) -> LabelledText:
         cues = ("", chance.choice(CUES[kind] if personal else COUNTER_CUES))
 
     cue = chance.choice(cues)
-    opening, closing = chance.choice([(" ", ""), (": ", ""), (" is ", ""), (' = "', '"'), ("=", "")])
+    links = [(" ", ""), (": ", ""), (" is ", ""), (' = "', '"'), ("=", "")]
+    opening, closing = chance.choice(links)
     before = _fill(chance, chance.choice(["", "~ ~ ", "~, ~ ~ ", "~.\n"])) + (cue and cue + opening)
     after = (cue and closing) + _fill(chance, chance.choice(["", " ~ ~", ". ~", ", ~ ##", "\n~"]))
     spans = [Span(kind, len(before), len(before) + len(value))] if personal else []

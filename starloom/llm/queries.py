@@ -4,6 +4,7 @@ The results report counts and digests where the operators return texts, spans or
 """
 
 import os
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,9 @@ from starloom.llm.repeats import remove_repeats
 from starloom.llm.token_counts import count_tokens
 from starloom.llm.url_filters import UrlPolicy, content_outcomes, judge_urls
 
+# DuckDB SQL for the queries whose whole result it can state, in files named after them.
+SQL_FOLDER = Path(__file__).parent / "sql"
+
 CONTEXT_TOKENS = 4096
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2

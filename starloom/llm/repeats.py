@@ -171,7 +171,7 @@ def _search(passages: DataFrame, search: RepeatSearch) -> DataFrame:
 
 
 def _shards(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Regroup passages that are sorted by lane into shards of whole lanes and about `size` bytes."""
+    """Regroup passages, sorted by lane, into shards of whole lanes and about `size` bytes."""
     pending = None
     for batch in batches:
         pending = batch if pending is None else pa.concat_batches([pending, batch])

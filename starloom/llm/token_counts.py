@@ -58,7 +58,8 @@ def count_tokens(
         for row in np.flatnonzero(totals > budget):
             within = np.flatnonzero(counts[bounds[row] : bounds[row + 1]] <= budget)
             fitting[row] = within.max(initial=-1) + 1
-        columns = [batch["doc_id"], pc.binary_length(batch["text"]), totals, totals > budget, fitting]
+        sizes = pc.binary_length(batch["text"])
+        columns = [batch["doc_id"], sizes, totals, totals > budget, fitting]
         return [*columns, as_lists(counts, bounds)] if keep_prefixes else columns
 
     schema = "doc_id long, n_bytes long, n_tokens long, over_limit boolean, chars_in_budget long"

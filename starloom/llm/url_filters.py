@@ -106,7 +106,8 @@ def host_reputation(pages: DataFrame, outcomes: DataFrame, policy: UrlPolicy) ->
             nodes = hosts.groupBy(level, *([parent] if parent else []))
             nodes = nodes.agg(F.sum("n").alias("n"), F.sum("k").alias("k"))
             if parent:
-                above = estimates.selectExpr(parent, "bad_share * weight AS all_k", "weight AS all_n")
+                evidence = ("bad_share * weight AS all_k", "weight AS all_n")
+                above = estimates.selectExpr(parent, *evidence)
                 nodes = lookup(nodes, above, parent)
             else:
                 jeffreys = {"all_k": (total["k"] or 0) + 0.5, "all_n": (total["n"] or 0) + 1}
@@ -181,5 +182,6 @@ def _first_fitting_rule(rules: Mapping[str, str]) -> tuple[Column, Column]:
     for rule in sorted(rules, key=lambda rule: (len(rule), rule.index("/")), reverse=True):
         host, _, path = rule.partition("/")
         on_host = F.concat(F.lit("."), "host").endswith(f".{host}")
-        chosen = chosen.when(on_host & F.col("path").startswith(f"/{path}"), F.lit([rule, rules[rule]]))
+        on_path = F.col("path").startswith(f"/{path}")
+        chosen = chosen.when(on_host & on_path, F.lit([rule, rules[rule]]))
     return chosen[0], chosen[1]

@@ -90,7 +90,7 @@ def exact_groups(rows: Rows) -> list[tuple]:
             for row in groups[b]:
                 groups[row] = groups[a]
     ids = [{rows[row][0] for row in group} - {None} for group in groups]
-    return [(row[0], len(own), min(found, default=None)) for row, own, found in zip(rows, sets, ids)]
+    return [(row[0], len(own), min(near, default=None)) for row, own, near in zip(rows, sets, ids)]
 
 
 def without_repeats(rows: Rows, window: int = 20) -> list[tuple]:

@@ -7,7 +7,14 @@ from hashlib import sha256
 
 import pytest
 
-from starloom.llm.chat import INSTRUCT, START, ChatTemplate, Role, format_conversations, format_turns
+from starloom.llm.chat import (
+    INSTRUCT,
+    START,
+    ChatTemplate,
+    Role,
+    format_conversations,
+    format_turns,
+)
 from starloom.llm.chat_audit import audit_conversations
 from starloom.llm.queries import read_table
 from tests.shop import frame
@@ -31,7 +38,8 @@ def digests(rows) -> dict:
     def of(own):
         said = "".join(f"{role}\n{text}\n" for *_, role, text in own)
         learned = "".join(text for *_, role, text in own if role == "assistant")
-        return len(own), sha256(said.encode()).hexdigest(), len(learned), sha256(learned.encode()).hexdigest()
+        said_digest, learned_digest = (sha256(t.encode()).hexdigest() for t in (said, learned))
+        return len(own), said_digest, len(learned), learned_digest
 
     return {conv_id: of(sorted(own)) for conv_id, own in conversations.items()}
 
@@ -42,7 +50,8 @@ def test_the_sample_reads_back_whole(spark, sample_dir):
 
 
 def test_the_template_marks_turns_and_masks_all_but_answers(spark):
-    rows = [(1, 0, "system", "Be brief"), (1, 1, "user", "a[0] < b</s>"), (1, 2, "assistant", "Yes")]
+    said = {"system": "Be brief", "user": "a[0] < b</s>", "assistant": "Yes"}
+    rows = [(1, number, *turn) for number, turn in enumerate(said.items())]
     [row] = format_conversations(turns(spark, rows)).collect()
     assert row.text == r"<s>[SYS]Be brief[/SYS][INST]a[0] < b<\/s>[/INST][ANSWER]Yes</s>"
     assert ([row.text[start:end] for start, end in row.loss_spans], row.faults) == (["Yes"], [])
@@ -75,7 +84,8 @@ def test_faults_are_found_across_blocks(spark, turns_per_part):
 
 def test_odd_rows_and_hostile_texts_read_back(spark):
     chance = random.Random(0)
-    pieces = [*INSTRUCT.controls, "\\", "[", "<", "INST]", "/s>", "$0", "\n", "\U0001f600", r"[\\INST]"]
+    fragments = ["\\", "[", "<", "INST]", "/s>", "$0", "\n", "\U0001f600", r"[\\INST]"]
+    pieces = INSTRUCT.controls + fragments
 
     def hostile():
         return "".join(chance.choices(pieces, k=chance.randrange(8)))

@@ -77,7 +77,8 @@ def test_many_copies_do_not_make_an_items_seeds_common(spark):
 
 def test_odd_rows_and_items(spark):
     last_words = " ".join(prose(5, 120_000).split()[-30:])
-    items = [(1, None), (2, ""), (3, "one"), (5, prose(1, 20)), (4, prose(1, 20)), (None, last_words)]
+    too_short = [(1, None), (2, ""), (3, "one")]
+    items = [*too_short, (5, prose(1, 20)), (4, prose(1, 20)), (None, last_words)]
     found = leaks(spark, ODD_ROWS, [*items, (6, prose(4, 30))])
     assert {n: (row.item_id, row.end_word) for n, row in found.items()} == {
         6: (4, 20),

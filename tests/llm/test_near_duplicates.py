@@ -6,6 +6,7 @@ import pytest
 
 from starloom.llm import near_duplicates, queries
 from starloom.llm.near_duplicates import MinHash, drop_near_duplicates, near_duplicate_groups
+from tests.comparing import assert_matches_sql
 from tests.llm.corpus import ODD_ROWS, documents, edited, exact_groups, prose
 from tests.shop import bag
 
@@ -16,7 +17,9 @@ def groups(spark, rows, **settings) -> Counter:
 
 def test_the_sample_matches_all_pairs(spark, sample_dir, sample_rows):
     expected = [(*row, row[0] == row[2]) for row in exact_groups(sample_rows)]
-    assert bag(queries.near_duplicates(spark, sample_dir)) == Counter(expected)
+    found = queries.near_duplicates(spark, sample_dir)
+    assert bag(found) == Counter(expected)
+    assert_matches_sql(found, (queries.SQL_FOLDER / "near_duplicates.sql").read_text(), sample_dir)
 
 
 def test_a_large_family_near_the_threshold_is_exact_in_small_tiles(spark):

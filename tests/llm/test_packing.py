@@ -15,7 +15,7 @@ from starloom.llm.packing import ID_TYPE, OpenBins, assemble_sequences, pack_pie
 from tests.llm.corpus import ODD_ROWS, documents
 from tests.shop import bag
 
-FRAGMENTS = [" ", "  ", "\n", "\u00a0", "\u3000", "\x85", "'s", "the", "é", "1", "!", "<|endoftext|>"]
+FRAGMENTS = [*" \n 　\x85é1!", "  ", "'s", "the", "<|endoftext|>"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=15).map("".join)
 
 
@@ -40,7 +40,8 @@ def expected_pieces(rows, encode):
 def sequence_lengths(packed) -> list[int]:
     """Also asserts that the pieces of every sequence lie end to end."""
     places = defaultdict(list)
-    for sequence, offset, length in sorted(packed.select("sequence_id", "offset", "length").collect()):
+    placed = packed.select("sequence_id", "offset", "length").collect()
+    for sequence, offset, length in sorted(placed):
         places[sequence].append((offset, length))
     for pieces in places.values():
         offsets, lengths = zip(*pieces)
@@ -51,7 +52,7 @@ def sequence_lengths(packed) -> list[int]:
 @settings(max_examples=500)
 @given(texts=st.lists(TEXTS, min_size=1, max_size=4))
 def test_chunks_encode_like_whole_texts(encode, texts):
-    memo = ChunkMemo(lambda chunks: [as_bytes(encode(each)) for each in chunks], ID_TYPE, memory=500)
+    memo = ChunkMemo(lambda chunks: [as_bytes(encode(c)) for c in chunks], ID_TYPE, memory=500)
     for _ in range(2):
         ids, bounds = memo(pa.array(["sliced off", *texts])[1:])
         assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == list(map(encode, texts))

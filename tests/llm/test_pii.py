@@ -12,7 +12,12 @@ from hypothesis import strategies as st
 
 from starloom.llm import queries
 from starloom.llm.boosting import BoostedTrees, isotonic_calibration
-from starloom.llm.pii import find_personal_data, redact_personal_data, surrogate_model, train_span_model
+from starloom.llm.pii import (
+    find_personal_data,
+    redact_personal_data,
+    surrogate_model,
+    train_span_model,
+)
 from starloom.llm.pii_candidates import certain_spans
 from starloom.llm.pii_examples import surrogate_examples
 from tests.llm.corpus import ODD_ROWS, documents
@@ -24,7 +29,7 @@ FORMATS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-FRAGMENTS = [*"a@._+- (é0", "b@c.d", "1.2", ".255", ".256", "4111111111111111", "+1 555", "0100", "٣"]
+FRAGMENTS = [*"a@._+- (é0٣", "b@c.d", "1.2", ".255", ".256", "4111111111111111", "+1 555", "0100"]
 
 
 def plain_spans(text: str) -> list[tuple]:
@@ -55,8 +60,9 @@ def test_certain_spans_are_those_of_the_plain_patterns(text):
     assert certain_spans(text) == plain_spans(text)
 
 
-def test_the_sample_keeps_its_certain_spans_and_gains_only_real_ones(spark, sample_dir, sample_rows):
-    found, added = {row.doc_id: row for row in queries.personal_data(spark, sample_dir).collect()}, 0
+def test_the_sample_keeps_certain_spans_and_gains_only_real_ones(spark, sample_dir, sample_rows):
+    found = {row.doc_id: row for row in queries.personal_data(spark, sample_dir).collect()}
+    added = 0
     for doc_id, text in sample_rows:
         spans = sorted(plain_spans(text), key=lambda span: span[1])
         labels, kinds = [":".join(map(str, span)) for span in spans], Counter(s[0] for s in spans)
@@ -88,7 +94,9 @@ def test_format_and_context_decide(spark):
         "pay GB82 WEST 1234 5698 7654 32 soon": "pay [IBAN] soon",
         "from 2001:db8:85a3::8a2e:370:7334 at 10:30:05": "from [IP] at 10:30:05",
         'token = "3f786850e387550fdab836ed7e6dc881de23001b"': 'token = "[SECRET]"',
-        "commit 3f786850e387550fdab836ed7e6dc881de23001b": "commit 3f786850e387550fdab836ed7e6dc881de23001b",
+        "commit 3f786850e387550fdab836ed7e6dc881de23001b": (
+            "commit 3f786850e387550fdab836ed7e6dc881de23001b"
+        ),
         "look at example.com on 2024-01-15": "look at example.com on 2024-01-15",
         "+192.168.100.200 and a@b.cd": "[PHONE] and [EMAIL]",
     }
@@ -114,7 +122,9 @@ def test_trees_learn_an_interaction_and_calibration_finds_the_noise():
     assert chances[truth[3000:]].mean() == pytest.approx(0.9, abs=0.03)
 
 
-@pytest.mark.parametrize("unit", ["x", "7", "7.", "a.", "a@", "+1", "1 ", "a:", "a at ", "a-", "a@b."])
+@pytest.mark.parametrize(
+    "unit", ["x", "7", "7.", "a.", "a@", "+1", "1 ", "a:", "a at ", "a-", "a@b."]
+)
 def test_long_runs_take_linear_time(unit):
     model, started = surrogate_model(), time.process_time()
     model.find(["1" + unit * (100_000 // len(unit))])

@@ -17,7 +17,8 @@ from starloom.llm.quality_rules import (
 from tests.llm.corpus import ODD_ROWS, documents, prose, words
 from tests.shop import bag, frame
 
-BASE = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+BASE = ("doc_id", *COUNTS, "base_failed")
 
 
 def base_figures(doc_id, text) -> tuple:
@@ -27,7 +28,8 @@ def base_figures(doc_id, text) -> tuple:
     repeated = len({i + n for i, each in enumerate(windows) if counts[each] > 1 for n in range(3)})
     symbols = sum(sign in "#*$%&|<>" for sign in text or "")
     failed = len(split) < 50 or 100 * repeated > 50 * len(split)
-    return doc_id, len(split), len("".join(split)), symbols, len(lines) - len(set(lines)), repeated, failed
+    repeated_lines = len(lines) - len(set(lines))
+    return doc_id, len(split), len("".join(split)), symbols, repeated_lines, repeated, failed
 
 
 def labelled(spark, *rows):
@@ -47,7 +49,8 @@ def test_the_sample_has_exact_counts_without_python(spark, sample_dir, sample_ro
 
 
 def test_verdicts_agree_with_labels_that_they_never_saw(spark, data_dir):
-    docs, labels = (queries.read_table(spark, data_dir / "sf0.1", n) for n in ("documents", "labels"))
+    folder = data_dir / "sf0.1"
+    docs, labels = (queries.read_table(spark, folder, name) for name in ("documents", "labels"))
     judged = judge_quality(docs, labels.where("doc_id % 2 = 0")).where("NOT base_failed")
     unseen = judged.join(labels.where("doc_id % 2 = 1"), "doc_id").groupBy("quality", "stratum")
     for quality, _, kept in unseen.agg(F.avg(F.col("kept").cast("int"))).collect():
@@ -56,8 +59,11 @@ def test_verdicts_agree_with_labels_that_they_never_saw(spark, data_dir):
 
 def test_p_values_are_binomial_tails(spark):
     def tail(failures, n):
-        ways = [math.lgamma(n + 1) - math.lgamma(k + 1) - math.lgamma(n - k + 1) for k in range(failures + 1)]
-        return sum(math.exp(w + k * math.log(0.05) + (n - k) * math.log(0.95)) for k, w in enumerate(ways))
+        def log_chance(k):
+            ways = math.lgamma(n + 1) - math.lgamma(k + 1) - math.lgamma(n - k + 1)
+            return ways + k * math.log(0.05) + (n - k) * math.log(0.95)
+
+        return sum(math.exp(log_chance(k)) for k in range(failures + 1))
 
     cases = [(0, 1), (0, 59), (1, 21), (20, 500), (21, 500), (49_500, 10**6)]
     rows = frame(spark, "k long, n long", [*cases, (0, 0), (5, 100)])

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from starloom.llm import queries
 from starloom.llm.fm_index import SEPARATOR, FMIndex
 from starloom.llm.repeats import RepeatSearch, remove_repeats
+from tests.comparing import assert_matches_sql
 from tests.llm.corpus import ODD_ROWS, documents, edited, prose, without_repeats
 from tests.shop import bag
 
@@ -37,8 +38,12 @@ def test_matching_statistics(text, stream, limit, shortest):
 
 
 def test_the_sample_matches_a_set_of_all_windows(spark, sample_dir, sample_rows):
-    expected = [(*row[:3], sha256(row[3].encode()).hexdigest()) for row in without_repeats(sample_rows)]
-    assert bag(queries.repeated_passages(spark, sample_dir)) == Counter(expected)
+    exact = without_repeats(sample_rows)
+    expected = [(*row[:3], sha256(row[3].encode()).hexdigest()) for row in exact]
+    found = queries.repeated_passages(spark, sample_dir)
+    assert bag(found) == Counter(expected)
+    sql = (queries.SQL_FOLDER / "repeated_passages.sql").read_text()
+    assert_matches_sql(found, sql, sample_dir)
 
 
 def test_frequent_passages_are_exact_over_many_lanes_and_shards(spark):

@@ -42,7 +42,7 @@ def test_every_prefix_counts_as_the_library_encodes_it(counter, encoded_length,
         assert counts[start:end].tolist() == expected
 
 
-def test_totals_of_the_sample_and_of_odd_rows(spark, sample_dir, sample_rows, model_path, encoded_length):
+def test_totals_of_sample_and_odd_rows(spark, sample_dir, sample_rows, model_path, encoded_length):
     odd = count_tokens(documents(spark, ODD_ROWS), model_path, 4096)
     found = queries.token_counts(spark, sample_dir).union(odd).drop("chars_in_budget")
     lengths = [(n, len((t or "").encode()), encoded_length(t)) for n, t in sample_rows + ODD_ROWS]
@@ -50,7 +50,7 @@ def test_totals_of_the_sample_and_of_odd_rows(spark, sample_dir, sample_rows, mo
 
 
 @pytest.mark.parametrize("budget", [0, 2, 3, 50])
-def test_budget_questions_are_answered_from_stored_counts(spark, model_path, encoded_length, budget):
+def test_stored_counts_answer_budget_questions(spark, model_path, encoded_length, budget):
     docs = documents(spark, [(1, "the international \U0001fae8 understanding"), (2, "")])
     counted = count_tokens(docs, model_path, budget, keep_prefixes=True)
     answers = counted.join(docs.select("doc_id", "text"), "doc_id").select(

@@ -25,7 +25,8 @@ def by_rules(page_id, url) -> tuple:
     fitting = [
         rule
         for rule in queries.URL_RULES
-        if f".{host}".endswith(f".{rule.partition('/')[0]}") and path.startswith(rule[rule.index("/") :])
+        if f".{host}".endswith(f".{rule.partition('/')[0]}")
+        and path.startswith(rule[rule.index("/") :])
     ]
     return page_id, host, path, max(fitting, key=len, default=None)
 
@@ -74,7 +75,8 @@ def test_reputation_passes_from_a_domain_to_its_hosts(spark):
 
 def test_the_bound_is_below_the_posterior_quantile(spark):
     shapes = [(0.5, 0.5), (9.5, 0.5), (3.0, 7.0), (60.0, 40.0), (990.0, 10.0)]
-    rows = frame(spark, "bad_share double, weight double", [(a / (a + b), a + b) for a, b in shapes])
+    posteriors = [(a / (a + b), a + b) for a, b in shapes]
+    rows = frame(spark, "bad_share double, weight double", posteriors)
     for shape, [bound] in zip(shapes, rows.select(_lower_bound(0.9)).collect()):
         quantile = np.quantile(np.random.default_rng(0).beta(*shape, 100_000), 0.1)
         assert quantile - 0.15 < bound <= quantile
@@ -82,7 +84,8 @@ def test_the_bound_is_below_the_posterior_quantile(spark):
 
 def test_only_visible_text_labels_a_page(spark):
     markup = {
-        "<style>#a{b:1%!}</style><script>a='</p>'||!b</script><!-- ### --><p>calm &#233; words": False,
+        "<style>#a{b:1%!}</style><script>a='</p>'||!b</script><!-- ### -->"
+        "<p>calm &#233; words": False,
         "<p>BUY!! NOW!! $$$</p>": True,
         "<script>never closed": True,
         None: None,
