@@ -9,12 +9,8 @@ from starloom.operators.joins import lookup
 from starloom.operators.sales import distinct_lines
 from starloom.sources.scratch import Scratch
 
-# A day counts at most this many times a store's busy day, so one bulk order sets no pattern.
-OUTLIER_FACTOR = 5
 # The weight of a year in a store's level, relative to the year after it.
 YEARLY_DECAY = 0.5
-# Yearly growth is not extrapolated beyond these bounds.
-GROWTH_BOUNDS = (0.75, 1.25)
 
 
 def daily_demand(orders: DataFrame, details: DataFrame) -> DataFrame:
@@ -35,14 +31,14 @@ def forecast_demand(demand: DataFrame, history: Period, scratch: Scratch) -> Dat
     last_year = history.last.year
     ahead = Period.years(last_year + 1, last_year + 1)
     demand = scratch.save(demand)
-    past = _without_outliers(demand.where(history.covers("full_date")))
+    past = demand.where(history.covers("full_date"))
     chain = scratch.save(_chain_days(past, history))
 
     # Each past year is grown to the forecast year, and recent ones weigh more.
     growth = _yearly_growth(chain)
     age = last_year - F.year("full_date")
     weights = sum(YEARLY_DECAY**years for years in range(last_year - history.first.year + 1))
-    grown = F.col("typical") * F.pow(growth, age + 1) * F.pow(YEARLY_DECAY, age) / weights
+    grown = F.col("quantity") * F.pow(growth, age + 1) * F.pow(YEARLY_DECAY, age) / weights
     in_last_year = F.when(age == 0, F.col("quantity")).otherwise(0)
     stores = past.groupBy("store_id").agg(
         (F.sum(grown) / ahead.days).alias("level"),
@@ -53,7 +49,7 @@ def forecast_demand(demand: DataFrame, history: Period, scratch: Scratch) -> Dat
     days = stores.withColumn("full_date", F.explode(year_ahead))
     forecast = F.col("level")
     for season, value in {"month": F.month, "day_of_week": day_of_week}.items():
-        ratio = F.try_divide(F.sum("typical"), F.sum("year_average")).alias(f"{season}_factor")
+        ratio = F.try_divide(F.sum("quantity"), F.sum("year_average")).alias(f"{season}_factor")
         factors = chain.groupBy(season).agg(ratio)
         days = lookup(days.withColumn(season, value("full_date")), factors, season)
         forecast = forecast * F.coalesce(f"{season}_factor", F.lit(1.0))
@@ -62,30 +58,21 @@ def forecast_demand(demand: DataFrame, history: Period, scratch: Scratch) -> Dat
         "full_date",
         F.coalesce("quantity", F.lit(0)).alias("actual_quantity"),
         "baseline_quantity",
-        forecast.alias("forecast_quantity"),
+        F.greatest(forecast, F.lit(0.0)).alias("forecast_quantity"),
     )
 
 
-def _without_outliers(demand: DataFrame) -> DataFrame:
-    """Add `typical`: the day's quantity, at least 0 and at most a multiple of a busy day's."""
-    busy_day = F.percentile_approx("quantity", 0.9).over(Window.partitionBy("store_id"))
-    typical = F.greatest(F.least("quantity", busy_day * OUTLIER_FACTOR), F.lit(0))
-    return demand.withColumn("typical", typical)
-
-
 def _chain_days(past: DataFrame, history: Period) -> DataFrame:
     """The whole chain's demand on every day of the history, and its daily average that year."""
-    totals = past.groupBy("full_date").agg(F.sum("typical").alias("typical"))
+    totals = past.groupBy("full_date").agg(F.sum("quantity").alias("quantity"))
     days = calendar_days(past.sparkSession, history)
     return (
         lookup(days.select("full_date", "year", "month", "day_of_week"), totals, "full_date")
-        .fillna(0, "typical")
-        .withColumn("year_average", F.avg("typical").over(Window.partitionBy("year")))
+        .fillna(0, "quantity")
+        .withColumn("year_average", F.avg("quantity").over(Window.partitionBy("year")))
     )
 
 
 def _yearly_growth(chain: DataFrame) -> float:
     """The factor of an exponential trend through the yearly averages."""
-    fitted = chain.agg(F.exp(F.regr_slope(F.log("year_average"), "year"))).first()[0] or 1.0
-    low, high = GROWTH_BOUNDS
-    return min(max(fitted, low), high)
+    return chain.agg(F.exp(F.regr_slope(F.log("year_average"), "year"))).first()[0] or 1.0

@@ -9,6 +9,7 @@ from starloom.learning.demand import daily_demand, forecast_demand
 from starloom.learning.late_shipment import late_shipment_scores
 from starloom.learning.repeat_purchase import repeat_purchase_scores
 from starloom.learning.segments import segment_customers
+from starloom.operators.calendar import calendar_days
 from starloom.queries import estimates
 from starloom.queries.estimates import HELD_OUT_YEAR, TRAINING_YEARS
 from starloom.sources.extracts import Extracts
@@ -146,3 +147,18 @@ def test_too_little_history_still_gives_answers(spark, scratch):
     assert values(segment_customers(twins, DAY_1, scratch), "segment") == [(0,), (0,)]
     only_order = source_rows(spark, "store_orders", [{}])
     assert values(repeat_purchase_scores(only_order, 2024), "probability") == [(0.5,)]
+
+
+def test_fast_growth_is_followed(spark, scratch):
+    days = calendar_days(spark, TRAINING_YEARS)
+    quantity = "bigint(1000 * pow(1.4, year - 2020)) AS quantity"
+    demand = days.selectExpr("1L AS store_id", "full_date", quantity)
+    forecast = forecast_demand(demand, TRAINING_YEARS, scratch)
+    [mean] = forecast.agg(F.avg("forecast_quantity")).first()
+    assert mean == pytest.approx(1000 * 1.4**5, rel=0.01)
+
+
+def test_orders_with_long_promises_are_learned_from(spark, scratch):
+    order = {"required_date": "2023-07-21", "shipped_date": "2023-08-01"}
+    late = source_rows(spark, "store_orders", [order] * 9)
+    assert late_shipment_scores(late, late, scratch).first().probability > 0.8
