@@ -9,7 +9,7 @@ from pyspark.sql.types import StructField, TimestampNTZType
 from starloom.functions.dates import time_text
 from starloom.model.table import Field, Table, text
 from starloom.operators.joins import lookup
-from starloom.operators.sketches import distinct_sketch, in_few_tasks
+from starloom.operators.sketches import distinct_sketch, merge_lane
 from starloom.sources.warehouse import Warehouse
 
 _COUNTS = (text("column_name"), Field("row_count", "bigint"), Field("null_count", "bigint"))
@@ -44,21 +44,30 @@ def exact_statistics(rows: DataFrame) -> DataFrame:
             for name, value in extremes.items()
         ]
 
-    profile = lookup(_per_column(rows, bounds), _distinct_counts(rows), "column_name")
+    described = rows.agg(_per_column(rows, bounds)).select(F.inline("columns"))
+    profile = lookup(described, _distinct_counts(rows), "column_name")
     return profile.fillna(0, subset="distinct_count")
 
 
 def estimated_statistics(rows: DataFrame) -> DataFrame:
     """Per column: rows, nulls and an estimate of the distinct values, in one pass."""
-
-    def estimate(field: StructField) -> list[Column]:
-        return [F.hll_sketch_estimate(distinct_sketch(field.name)).alias("distinct_estimate")]
-
-    return _per_column(in_few_tasks(rows), estimate)
+    sketched = _per_column(rows, lambda field: [distinct_sketch(field.name).alias("sketch")])
+    lanes = rows.groupBy(merge_lane()).agg(sketched).select("columns")
+    # The sketches of no rows give every column a result, also in an empty table.
+    return (
+        lanes.union(rows.limit(0).agg(sketched))
+        .select(F.inline("columns"))
+        .groupBy("column_name")
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.sum("null_count").alias("null_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),
+        )
+    )
 
 
-def _per_column(rows: DataFrame, more: Callable[[StructField], Sequence[Column]]) -> DataFrame:
-    """One aggregation over all columns, turned into a row for each, even if there are no rows."""
+def _per_column(rows: DataFrame, more: Callable[[StructField], Sequence[Column]]) -> Column:
+    """One aggregate over all columns: the array `columns`, with a struct that describes each."""
     described = [
         F.struct(
             F.lit(field.name).alias("column_name"),
@@ -68,7 +77,7 @@ def _per_column(rows: DataFrame, more: Callable[[StructField], Sequence[Column]]
         )
         for field in rows.schema
     ]
-    return rows.agg(F.array(*described).alias("columns")).select(F.inline("columns"))
+    return F.array(*described).alias("columns")
 
 
 def _distinct_counts(rows: DataFrame) -> DataFrame:

@@ -1,23 +1,22 @@
 """What the sketch-based estimates share."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # 2**14 registers give distinct counts a standard error of 0.8%, in at most 16 kB.
 HLL_PRECISION = 14
 
+TASKS_PER_LANE = 1024
+
 
 def distinct_sketch(column: str) -> Column:
     """A mergeable summary of the distinct non-null values of a column of any type."""
     return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), HLL_PRECISION)
 
 
-def in_few_tasks(rows: DataFrame) -> DataFrame:
-    """Scan with about as many tasks as the cluster runs at once, without a shuffle.
+def merge_lane() -> Column:
+    """An extra grouping column for a first level of merging; a second level merges the lanes.
 
-    Each task emits a sketch per group, and one task merges all those of a group. This keeps their
-    number tied to the size of the cluster, not to that of the table.
+    Each task of the scan emits a sketch per group, too many for one task to merge all at once.
     """
-    spark = rows.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.coalesce(max(spark.sparkContext.defaultParallelism, shuffle_partitions))
+    return F.expr(f"spark_partition_id() div {TASKS_PER_LANE}").alias("lane")

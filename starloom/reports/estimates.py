@@ -6,11 +6,11 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.model.table import ID, Field, Table
-from starloom.operators.sketches import distinct_sketch, in_few_tasks
+from starloom.model.table import ID, MONEY, Field, Table
+from starloom.operators.sketches import distinct_sketch, merge_lane
 
-# A quantile's rank is off by at most 1 / QUANTILE_ACCURACY of the rows.
-QUANTILE_ACCURACY = 4000
+# The size of a KLL sketch whose ranks are within 0.03% of the rows, 99 times in 100.
+QUANTILE_SKETCH_SIZE = 10_000
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 
 BUYER_SKETCHES = Table(
@@ -29,17 +29,22 @@ BUYER_SKETCHES = Table(
 def amount_quantiles(sales: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Sales amounts at some percentiles, per store and over all stores."""
     fractions = [percentile / 100 for percentile in percentiles]
+    cents = (F.col("sales_amount") * 100).cast("bigint")
+    lanes = sales.groupBy("store_id", merge_lane()).agg(
+        F.count("*").alias("row_count"),
+        F.kll_sketch_agg_bigint(cents, QUANTILE_SKETCH_SIZE).alias("sketch"),
+    )
+    merged = F.expr(f"kll_merge_agg_bigint(sketch, {QUANTILE_SKETCH_SIZE})")
+    totals = [F.sum("row_count").alias("row_count"), merged.alias("sketch")]
+    stores = lanes.groupBy("store_id").agg(*totals)
     return (
-        in_few_tasks(sales)
-        .rollup("store_id")
-        .agg(
-            F.grouping("store_id").cast("boolean").alias("all_stores"),
-            F.count("*").alias("row_count"),
-            F.percentile_approx("sales_amount", fractions, QUANTILE_ACCURACY).alias("amount"),
-        )
+        stores.rollup("store_id")
+        .agg(F.grouping("store_id").cast("boolean").alias("all_stores"), *totals)
         .withColumn("percentile", F.lit(list(percentiles)))
-        .withColumn("point", F.explode(F.arrays_zip("percentile", "amount")))
-        .select("all_stores", "store_id", "point.percentile", "row_count", "point.amount")
+        .withColumn("cents", F.kll_sketch_get_quantile_bigint("sketch", F.lit(fractions)))
+        .withColumn("point", F.explode(F.arrays_zip("percentile", "cents")))
+        .withColumn("amount", F.expr("point.cents * 0.01").cast(MONEY))
+        .select("all_stores", "store_id", "point.percentile", "row_count", "amount")
     )
 
 
@@ -50,13 +55,16 @@ def frequent_keys(rows: DataFrame, columns: Sequence[str], min_share: float = 0.
     well within the quarter of `min_share` that lies on either side of the reporting threshold.
     """
     threshold = 0.75 * min_share
-    top = f"approx_top_k(id, {ceil(2 / min_share)}, {ceil(40 / min_share)})"
+    reported, tracked = ceil(2 / min_share), ceil(40 / min_share)
+    sketch = f"approx_top_k_accumulate(id, {tracked}) AS sketch"
+    top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported}) AS top"
     return (
-        in_few_tasks(rows)
-        .unpivot([], list(columns), "column_name", "id")
+        rows.unpivot([], list(columns), "column_name", "id")
         .where(F.isnotnull("id"))
+        .groupBy("column_name", merge_lane())
+        .agg(F.count("*").alias("rows"), F.expr(sketch))
         .groupBy("column_name")
-        .agg(F.count("*").alias("non_null_rows"), F.expr(top).alias("top"))
+        .agg(F.sum("rows").alias("non_null_rows"), F.expr(top))
         .select("column_name", "non_null_rows", F.inline("top"))
         .where(F.col("count") >= threshold * F.col("non_null_rows"))
         .selectExpr("column_name", "item AS id", "non_null_rows", "count AS estimated_rows")
@@ -66,17 +74,16 @@ def frequent_keys(rows: DataFrame, columns: Sequence[str], min_share: float = 0.
 def buyer_sketches(purchases: DataFrame) -> DataFrame:
     """One summary of the buyers per store and month of `transaction_time`."""
     return (
-        in_few_tasks(purchases)
-        .where(F.isnotnull("customer_id") & F.isnotnull("store_id"))
+        purchases.where(F.isnotnull("customer_id") & F.isnotnull("store_id"))
         .groupBy(
             "store_id",
             F.year("transaction_time").alias("year"),
             F.month("transaction_time").alias("month"),
+            merge_lane(),
         )
-        .agg(
-            F.count("*").alias("purchase_rows"),
-            distinct_sketch("customer_id").alias("buyers"),
-        )
+        .agg(F.count("*").alias("rows"), distinct_sketch("customer_id").alias("buyers"))
+        .groupBy(*BUYER_SKETCHES.key)
+        .agg(F.sum("rows").alias("purchase_rows"), F.hll_union_agg("buyers").alias("buyers"))
     )
 
 

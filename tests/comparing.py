@@ -8,16 +8,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from starloom.model.source import SOURCE_TABLES
-
 
 def duckdb_over(folder: Path | str) -> duckdb.DuckDBPyConnection:
-    """An in-process connection with a view for each source table in a folder."""
+    """An in-process connection with a view for each table in a folder."""
     connection = duckdb.connect()
-    for name in SOURCE_TABLES:
-        path = Path(folder) / f"{name}.parquet"
+    for path in Path(folder).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
     return connection
 
 

@@ -3,9 +3,20 @@
 import pytest
 
 from starloom.model.source import SOURCE_TABLES
+from starloom.operators import sketches
 from starloom.queries import estimates
+from starloom.sources.extracts import Extracts
 from tests.awkward_tables import awkward_tables, write_tables
-from tests.comparing import duckdb_over
+from tests.comparing import duckdb_over, physical_plan
+
+
+@pytest.fixture
+def spark(spark, monkeypatch):
+    """A session that scans in many small tasks, and merges them in many lanes."""
+    read = Extracts.__getitem__
+    monkeypatch.setattr(Extracts, "__getitem__", lambda *table: read(*table).repartition(12))
+    monkeypatch.setattr(sketches, "TASKS_PER_LANE", 3)
+    return spark
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
@@ -88,3 +99,14 @@ def test_distinct_buyers(spark, folder, exact):
     levels = estimates.distinct_customers_approx(spark, folder).collect()
     found = {row[:4]: row[4:] for row in levels}
     assert found == {row[:4]: (row[4], close_count(row[5])) for row in expected}
+
+
+def test_no_scan_is_narrowed(spark, data_dir, written_plans):
+    queries = (
+        estimates.table_statistics_approx,
+        estimates.sales_amount_quantiles,
+        estimates.frequent_keys_approx,
+        estimates.distinct_customers_approx,
+    )
+    plans = [physical_plan(query(spark, str(data_dir / "sf0.001"))) for query in queries]
+    assert not any("Coalesce " in plan for plan in plans + written_plans)
