@@ -1,15 +1,26 @@
-"""Stock over time: month-end levels, stock-outs, and stock beside demand."""
+"""Stock over time: month-end levels, stock-outs, turnover, ageing, and stock beside demand."""
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import ORDER_CALENDAR, Period, month_number, month_start, year_month
+from starloom.functions.dates import (
+    ORDER_CALENDAR,
+    Period,
+    day_of,
+    month_number,
+    month_start,
+    year_month,
+)
 from starloom.functions.money import share
+from starloom.functions.ranks import count_below
 from starloom.model.table import GROSS_TOTAL
 from starloom.operators.joins import lookup, lookup_as_of
 from starloom.operators.sales import distinct_lines
 from starloom.operators.stock import (
     SHELF,
+    daily_totals,
     placed_movements,
     quantity_of,
     running_balance,
@@ -73,6 +84,89 @@ def stockout_spells(movements: DataFrame) -> DataFrame:
     )
 
 
+def turnover(movements: DataFrame, period: Period = ORDER_CALENDAR) -> DataFrame:
+    """Average stock, units sold, turnover and days of supply per product, store and year.
+
+    Every day from the first movement on counts, with a negative level as 0. A level is weighted by
+    the days that it lasted, so the days without movements are never listed.
+    """
+    in_order, year = shelf_history(), F.col("year")
+    levels = daily_totals(placed_movements(movements)).select(
+        "*",
+        F.greatest(F.sum("quantity_on_hand").over(in_order), F.lit(0)).alias("level"),
+        F.greatest("full_date", F.lit(period.first)).alias("since"),
+        F.least(F.lead("full_date").over(in_order) - 1, F.lit(period.last)).alias("through"),
+    )
+    new_year, years_end = (F.make_date(year, F.lit(m), F.lit(d)) for m, d in ((1, 1), (12, 31)))
+    days = F.datediff(F.least("through", years_end), F.greatest("since", new_year)) + 1
+    sold_then = period.covers("full_date") & (F.year("full_date") == year)
+    stock_days = F.sum(F.col("level").cast("decimal(19,0)") * days).cast("double")
+    sold = F.sum(F.when(sold_then, F.col("quantity_sold")).otherwise(0))
+    average = stock_days / F.sum(days)
+    return (
+        levels.where("since <= through")
+        .withColumn("year", F.explode(F.sequence(F.year("since"), F.year("through"))))
+        .groupBy(*SHELF, "year")
+        .agg(
+            F.sum(days).cast("int").alias("tracked_days"),
+            average.alias("average_stock"),
+            sold.alias("units_sold"),
+            F.try_divide(sold, average).alias("turnover"),
+            F.when(sold > 0, stock_days / sold).alias("days_of_supply"),
+        )
+    )
+
+
+def aged_lots(movements: DataFrame, report_day: date, scratch: Scratch) -> DataFrame:
+    """What is left of each addition to stock, first in first out, and how long it was held.
+
+    A lot is used up once the total taken out reaches the total put in through that lot. Both totals
+    are run over days first, so no window holds more than one day's lots of a product in a store.
+    """
+    change = F.col("change")
+    changes = (
+        placed_movements(movements)
+        .withColumns({"day": day_of("transaction_date"), "change": signed_quantity()})
+        .where(F.col("day") <= F.lit(report_day))
+    )
+    in_order = shelf_history("day")
+    days = scratch.save(
+        changes.groupBy(*SHELF, "day")
+        .agg(
+            F.sum(F.greatest(change, F.lit(0))).alias("put"),
+            F.sum(F.greatest(-change, F.lit(0))).alias("taken"),
+        )
+        .select(
+            *SHELF,
+            "day",
+            (F.sum("put").over(in_order) - F.col("put")).alias("put_before"),
+            F.sum("taken").over(in_order).alias("taken"),
+        )
+    )
+    outflows = days.groupBy(*SHELF).agg(
+        F.sort_array(F.collect_list("day")).alias("days"),
+        F.sort_array(F.collect_list("taken")).alias("taken"),
+    )
+    within_day = Window.partitionBy(*SHELF, "day").orderBy("transaction_date", "transaction_id")
+    lots = lookup(changes.where(change > 0), days.drop("taken"), [*SHELF, "day"], hot_keys=False)
+    lots = lots.withColumn("put", F.col("put_before") + F.sum(change).over(within_day))
+
+    reached_on = F.get("days", count_below(F.col("taken"), F.col("put")))
+    left = F.greatest(F.least(F.col("put") - F.element_at("taken", -1), change), F.lit(0))
+    return (
+        lookup(lots, outflows, SHELF)
+        .select(
+            "transaction_id",
+            *SHELF,
+            F.col("day").alias("received_on"),
+            change.alias("lot_quantity"),
+            left.alias("remaining_quantity"),
+            F.when(left == 0, F.greatest(reached_on, "day")).alias("cleared_on"),
+        )
+        .withColumn("days_held", F.datediff(F.nvl("cleared_on", F.lit(report_day)), "received_on"))
+    )
+
+
 def drill_across(
     orders: DataFrame,
     details: DataFrame,
