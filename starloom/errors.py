@@ -10,4 +10,4 @@ class LoadOrderError(ValueError):
 
 
 class ConcurrentCommitError(RuntimeError):
-    """Another writer changed the same table first. Nothing was committed: run the job again."""
+    """Another writer committed first, so this one changed nothing: run the job again."""

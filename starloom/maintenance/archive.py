@@ -12,21 +12,21 @@ from starloom.sources.warehouse import Warehouse
 def archive_facts(warehouse: Warehouse, fact: Table, cutoff: date) -> int:
     """Move the rows dated before `cutoff` to the fact's archive, and return their number.
 
-    Both tables change in one commit, so no row is ever in both or in neither. Of the live table,
-    only a month that the cutoff splits is rewritten.
+    Both tables change in one commit, so no row is ever in both or in neither. Whole months change
+    hands without being copied; only a month that the cutoff splits is rewritten.
     """
     cutoff_month = cutoff.year * 100 + cutoff.month
     is_old = F.col(fact.dated_by) < F.lit(cutoff)
     with warehouse.transaction() as transaction:
         dated = transaction.partitions(fact) - {None}
-        months = {month for month in dated if month <= cutoff_month}
-        # Stored files hold one month each, so they can be copied without a shuffle.
-        old = transaction.read(fact, months).where(is_old)
-        moved = transaction.append(fact.archive, old, arranged=True)
-        if moved:
-            staying = transaction.read(fact, [cutoff_month]).where(~is_old)
-            transaction.overwrite(fact, staying, months, arranged=True)
-        return moved
+        months = {month for month in dated if month < cutoff_month}
+        in_whole_months = transaction.read(fact, months).count()
+        transaction.archive(fact, months)
+        split = transaction.read(fact, [cutoff_month])
+        split_off = transaction.append(fact.archive, split.where(is_old), arranged=True)
+        if split_off:
+            transaction.overwrite(fact, split.where(~is_old), [cutoff_month], arranged=True)
+        return in_whole_months + split_off
 
 
 def both_tiers(warehouse: Warehouse, fact: Table) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from dataclasses import field as dataclass_field
 from enum import Enum
 
 from pyspark.sql.types import StructType
@@ -14,6 +15,8 @@ GROSS = "decimal(22,2)"
 GROSS_TOTAL = "decimal(32,2)"
 TIME = "timestamp_ntz"
 
+ARCHIVE_SUFFIX = "_archive"
+
 
 class Computed(Enum):
     """Defaults that are only known when rows are written."""
@@ -59,6 +62,7 @@ class Table:
         partition: column whose values are stored in separate folders.
         dated_by: the date or time that a `year_month` partition is derived from.
         clustered_by: columns whose equal values are kept together within a partition.
+        looked_up_by: columns by each of which a read can skip files, once the table is compacted.
     """
 
     name: str
@@ -68,6 +72,7 @@ class Table:
     partition: str | None = None
     dated_by: str | None = None
     clustered_by: tuple[str, ...] = ()
+    looked_up_by: tuple[str, ...] = ()
 
     @classmethod
     def like(cls, name: str, schema: StructType) -> Table:
@@ -94,7 +99,7 @@ class Table:
     @property
     def archive(self) -> Table:
         """The table that holds this one's archived rows."""
-        return replace(self, name=f"{self.name}_archive")
+        return replace(self, name=self.name + ARCHIVE_SUFFIX)
 
     def field(self, name: str) -> Field:
         return self.fields[self.columns.index(name)]
@@ -126,6 +131,7 @@ class Dimension:
         source: the extract that feeds it.
         tracked: attributes whose change opens a version. Others are recorded when one opens.
         origin: the source system, where several with unrelated ids share the table.
+        shown: the attributes that a report joins to its facts, if not all.
     """
 
     role: str
@@ -134,6 +140,10 @@ class Dimension:
     tracked: tuple[str, ...]
     origin: str | None = None
     link: EmployeeLink | None = None
+    shown: tuple[str, ...] | None = dataclass_field(default=None, compare=False)
+
+    def showing(self, *attributes: str) -> Dimension:
+        return replace(self, shown=attributes)
 
     @property
     def id(self) -> str:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from dataclasses import asdict, dataclass, field
+from datetime import timedelta
 
 from starloom.errors import ConcurrentCommitError
 from starloom.sources.files import Folder
@@ -32,8 +33,8 @@ class Commit:
     marks: dict[str, int | str] = field(default_factory=dict)
 
     @classmethod
-    def latest(cls, log: Folder) -> Commit:
-        name = log.last_matching("*.json")
+    def latest(cls, log: Folder, min_age: timedelta = timedelta()) -> Commit:
+        name = log.last_matching("*.json", min_age)
         if name is None:
             return cls()
         stored = json.loads(log.read_text(name))
@@ -43,29 +44,12 @@ class Commit:
     def successor(self) -> Commit:
         return Commit(self.number + 1, dict(self.tables), dict(self.marks))
 
-    def publish(self, log: Folder, base: Commit) -> None:
-        """Make the changes from `base` to this commit the latest state, if there are any.
+    def changed_tables(self, base: Commit) -> set[str]:
+        return {name for name, table in self.tables.items() if table != base.tables.get(name)}
 
-        If other writers got in between, the changes go on top of theirs, provided that they left
-        the same tables and marks alone.
-        """
-        commit = self
-        while (commit.tables, commit.marks) != (base.tables, base.marks):
-            try:
-                log.publish(f"{commit.number:012d}.json", json.dumps(asdict(commit)).encode())
-                return
-            except FileExistsError:
-                theirs = Commit.latest(log)
-                tables = _combine(base.tables, commit.tables, theirs.tables)
-                marks = _combine(base.marks, commit.marks, theirs.marks)
-                base, commit = theirs, Commit(theirs.number + 1, tables, marks)
-
-
-def _combine(base: dict, mine: dict, theirs: dict) -> dict:
-    """Their entries with my changes applied."""
-    changed = {name for name in base | mine if base.get(name) != mine.get(name)}
-    clashes = [name for name in changed if theirs.get(name) not in (base.get(name), mine.get(name))]
-    if clashes:
-        raise ConcurrentCommitError(f"another writer changed {', '.join(sorted(clashes))}")
-    combined = theirs | {name: mine.get(name) for name in changed}
-    return {name: entry for name, entry in combined.items() if entry is not None}
+    def publish(self, log: Folder) -> None:
+        """Make this the latest state. Raises ConcurrentCommitError if its number is taken."""
+        try:
+            log.publish(f"{self.number:012d}.json", json.dumps(asdict(self)).encode())
+        except FileExistsError as taken:
+            raise ConcurrentCommitError("another writer committed first") from taken

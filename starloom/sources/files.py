@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
 from threading import Lock
+from time import time
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -26,10 +28,13 @@ class Folder:
         paths = (entry.getPath().toString() for entry in self._glob(pattern))
         return ["/".join(path.split("/")[-depth:]) for path in paths]
 
-    def last_matching(self, pattern: str) -> str | None:
-        """The greatest name that matches a glob pattern."""
-        entries = self._glob(pattern)
-        return entries[-1].getPath().getName() if entries else None
+    def last_matching(self, pattern: str, min_age: timedelta = timedelta()) -> str | None:
+        """The greatest name that matches a glob pattern, among entries at least so old."""
+        entries, written_by = self._glob(pattern), time() - min_age.total_seconds()
+        for entry in reversed(entries):
+            if not min_age or entry.getModificationTime() / 1000 <= written_by:
+                return entry.getPath().getName()
+        return None
 
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._entry(name))

@@ -3,24 +3,26 @@
 Every write goes to a new folder, and a small commit file then names the folders of each table:
 
     <root>/_commits/000000000007.json
-    <root>/fact_sales/write_id=w1f0.../year_month=202401/part-....parquet
+    <root>/fact_sales/write_id=w7_1f0.../year_month=202401/part-....parquet
 
 Nothing is overwritten, so a job can read the table that it replaces, and a job that dies leaves
-readers with the last complete state.
+readers with the last complete state. There is one writer at a time; a second one is refused.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import replace
+from datetime import timedelta
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.errors import ConstraintError
-from starloom.model.table import Field, Table
+from starloom.errors import ConcurrentCommitError, ConstraintError
+from starloom.model.table import ARCHIVE_SUFFIX, Field, Table
 from starloom.sources.commits import Commit, StoredTable
 from starloom.sources.files import Folder, NewFolder
 from starloom.sources.rows import conform, no_rows
@@ -31,6 +33,12 @@ Partition = int | bool | None
 _WRITE_PREFIX = "write_id=w"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Is given a committed state and the names of the tables that changed with it.
+Follower = Callable[["Warehouse", set[str]], None]
+
+# For each session, its followers by name, each with the root of the warehouse that it follows.
+_followers: WeakKeyDictionary[SparkSession, dict[str, tuple[str, Follower]]] = WeakKeyDictionary()
+
 
 class Warehouse:
     """Reads the latest committed state; changes are made in a `transaction`."""
@@ -64,27 +72,53 @@ class Warehouse:
         except Exception:
             transaction.discard_writes(keeping=base)
             raise
-        transaction.commit.publish(self._log, base)
-        transaction.discard_writes(keeping=transaction.commit)
+        draft = transaction.commit
+        changed = draft.changed_tables(base)
+        if changed or draft.marks != base.marks:
+            try:
+                draft.publish(self._log)
+            except ConcurrentCommitError:
+                transaction.discard_writes(keeping=base)
+                raise
+        transaction.discard_writes(keeping=draft)
+        for session, followers in _followers.copy().items():
+            for root, follower in list(followers.values()):
+                if changed and root == self.root:
+                    follower(Warehouse(session, root, draft), changed)
+
+    def follow(self, name: str, follower: Follower, everything: set[str]) -> None:
+        """Tell `follower` of the last commit, as a change to `everything`, and of each one that
+        this application makes from now on. It replaces the session's follower of that name."""
+        _followers.setdefault(self.spark, {})[name] = (self.root, follower)
+        committed = Warehouse(self.spark, self.root).snapshot()
+        follower(committed, everything | committed.commit.tables.keys())
 
     def read(self, table: Table, partitions: Collection[Partition] | None = None) -> DataFrame:
         """A table, or some of its partitions. A table that was never written is empty."""
         return self._scan(table.name, self._stored(table), partitions)
 
-    def read_all(self) -> dict[str, DataFrame]:
-        """Every stored table by name, as of one commit."""
-        return {name: self._scan(name, stored) for name, stored in self.commit.tables.items()}
+    def read_all(self, among: Collection[str] | None = None) -> dict[str, DataFrame]:
+        """Every stored table, or every one `among` some names, as of one commit."""
+        return {
+            name: self._scan(name, stored)
+            for name, stored in self.commit.tables.items()
+            if among is None or name in among
+        }
 
-    def read_with_archive(self, table: Table) -> DataFrame:
-        """Every row that was ever loaded into a fact, live or archived."""
+    def read_with_archive(
+        self, table: Table, partitions: Collection[Partition] | None = None
+    ) -> DataFrame:
+        """Like `read`, for every row that was ever loaded into a fact, live or archived."""
         snapshot = self.snapshot()
-        return snapshot.read(table).unionByName(snapshot.read(table.archive))
+        return snapshot.read(table, partitions).union(snapshot.read(table.archive, partitions))
 
     def has_rows(self, *tables: Table) -> bool:
         return any(self._stored(table).folders for table in tables)
 
-    def partitions(self, table: Table) -> set[Partition]:
-        return {_partition_of(folder) for folder in self._stored(table).folders}
+    def partitions(self, table: Table, written_after: int = 0) -> set[Partition]:
+        """The partitions that have rows, or have rows from after the commit of some number."""
+        folders = self._stored(table).folders
+        return {_partition_of(folder) for folder in folders if _commit_of(folder) > written_after}
 
     def last_key(self, table: Table) -> int:
         """The greatest surrogate key ever stored, without a scan; 0 if there was none."""
@@ -93,12 +127,14 @@ class Warehouse:
     def mark(self, name: str, default: int | str | None = None) -> int | str | None:
         return self.commit.marks.get(name, default)
 
-    def unused_folders(self) -> list[str]:
-        """Data folders that the present state does not use, for a retention job to expire.
+    def unused_folders(self, min_age: timedelta = timedelta()) -> list[str]:
+        """Data folders that a retention job can delete, because no state has used them for so long.
 
-        They hold replaced rows, which older readers may still need, or uncommitted writes.
+        They hold replaced rows, or the writes of jobs that died. Those of a writer that can still
+        commit are never listed.
         """
-        used = _used_paths(self.commit)
+        commit = Commit.latest(self._log, min_age)
+        used = _used_paths(commit)
         root = Folder(self.spark, self.root)
         writes = [path for path in root.matching(f"*/{_WRITE_PREFIX}*") if path not in used]
         partitions = [
@@ -106,12 +142,19 @@ class Warehouse:
             for path in root.matching(f"*/{_WRITE_PREFIX}*/*=*")
             if path not in used and path.rpartition("/")[0] in used
         ]
-        return [f"{self.root}/{path}" for path in sorted(writes + partitions)]
+        settled = [path for path in writes + partitions if _commit_of(path) <= commit.number]
+        return [f"{self.root}/{path}" for path in sorted(settled)]
+
+    def unused_commits(self, min_age: timedelta) -> list[str]:
+        """The commit files that were superseded at least so long ago."""
+        oldest_needed = self._log.last_matching("*.json", min_age) or ""
+        names = self._log.matching("*.json")
+        return [f"{self._log.path}/{name}" for name in names if name < oldest_needed]
 
     def _scan(
         self, name: str, stored: StoredTable, partitions: Collection[Partition] | None = None
     ) -> DataFrame:
-        base = f"{self.root}/{name}"
+        base = f"{self.root}/{_home(name)}"
         table = Table(name, tuple(Field(*column) for column in stored.types.items()))
         paths = [
             f"{base}/{folder}"
@@ -183,8 +226,9 @@ class Transaction(Warehouse):
         """
         stored = self._stored(table)
         rows = conform(rows, table)
-        folder = NewFolder(self.spark, f"{self.root}/{table.name}", _WRITE_PREFIX)
-        self._written.append((f"{table.name}/{folder.name}", folder))
+        home, prefix = _home(table.name), f"{_WRITE_PREFIX}{self.commit.number}_"
+        folder = NewFolder(self.spark, f"{self.root}/{home}", prefix)
+        self._written.append((f"{home}/{folder.name}", folder))
         count, last_key = _write(
             rows if arranged else _arrange(rows, table), table, folder.path, rows_per_file
         )
@@ -199,6 +243,14 @@ class Transaction(Warehouse):
         )
         return count
 
+    def archive(self, table: Table, partitions: Collection[Partition]) -> None:
+        """Hand whole partitions over to the table's archive. No file is copied or moved."""
+        live, archive = self._stored(table), self._stored(table.archive)
+        leaving = [folder for folder in live.folders if _partition_of(folder) in partitions]
+        staying = [folder for folder in live.folders if _partition_of(folder) not in partitions]
+        self.commit.tables[table.name] = replace(live, folders=staying)
+        self.commit.tables[table.archive.name] = replace(archive, folders=archive.folders + leaving)
+
     def discard_writes(self, keeping: Commit) -> None:
         """Remove the folders that this transaction made, except those that a commit uses."""
         used = _used_paths(keeping)
@@ -235,6 +287,16 @@ def _write(rows: DataFrame, table: Table, path: str, rows_per_file: int) -> tupl
     return measured["_rows"], measured["_last_key"]
 
 
+def _home(name: str) -> str:
+    """The folder of a table, which its archive shares."""
+    return name.removesuffix(ARCHIVE_SUFFIX)
+
+
+def _commit_of(path: str) -> int:
+    """The number of the commit that a data folder was written for."""
+    return int(path.partition(_WRITE_PREFIX)[2].partition("_")[0])
+
+
 def _partition_of(folder: str) -> Partition:
     _, partitioned, leaf = folder.partition("/")
     value = leaf.partition("=")[2]
@@ -244,7 +306,7 @@ def _partition_of(folder: str) -> Partition:
 def _used_paths(commit: Commit) -> set[str]:
     """The data folders of a commit and the write folders around them, relative to the root."""
     return {
-        f"{name}/{path}"
+        f"{_home(name)}/{path}"
         for name, table in commit.tables.items()
         for folder in table.folders
         for path in (folder, folder.partition("/")[0])

@@ -1,4 +1,6 @@
-from datetime import date, datetime
+import os
+from contextlib import suppress
+from datetime import date, datetime, timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -67,31 +69,41 @@ def test_a_snapshot_outlives_the_replacement_of_its_table(spark, warehouse):
     assert (snapshot.read(NOTES).count(), warehouse.read(NOTES).count()) == (2, 1)
 
 
-def test_the_second_of_two_writers_of_a_table_is_refused(spark, warehouse):
+@pytest.mark.parametrize("table", [NOTES, VISITS], ids=["same table", "other table"])
+def test_the_second_of_two_writers_is_refused_and_leaves_nothing(spark, warehouse, table):
     with pytest.raises(ConcurrentCommitError), warehouse.transaction() as slow:
-        slow.append(NOTES, spark.range(5))
+        slow.append(table, spark.range(5))
         replace_table(warehouse, NOTES, spark.range(2))
-    assert warehouse.read(NOTES).count() == 2
-
-
-def test_writers_of_different_tables_both_commit(spark, warehouse):
-    with warehouse.transaction() as slow:
-        slow.append(VISITS, visits(spark, (1, None)))
-        slow.set_mark("progress", 1)
-        replace_table(warehouse, NOTES, spark.range(2))
-    assert (warehouse.read(NOTES).count(), warehouse.read(VISITS).count()) == (2, 1)
-    assert (warehouse.commit.number, warehouse.mark("progress")) == (2, 1)
+    assert (warehouse.read(NOTES).count(), warehouse.read(VISITS).count()) == (2, 0)
+    assert warehouse.unused_folders() == []
 
 
-def test_no_commit_is_lost_when_many_threads_race(spark, warehouse):
+def test_no_commit_is_lost_when_many_threads_race_and_retry(spark, warehouse):
     def commit(name):
-        with warehouse.transaction() as transaction:
-            transaction.set_mark(name, 1)
+        while not warehouse.mark(name):
+            with suppress(ConcurrentCommitError), warehouse.transaction() as transaction:
+                transaction.set_mark(name, 1)
 
     run_each(spark, commit, "abcdefgh")
     assert sorted(warehouse.commit.marks) == list("abcdefgh")
 
 
+def test_recent_states_and_a_running_writer_are_never_listed_as_unused(spark, warehouse):
+    for size in (2, 3):
+        replace_table(warehouse, NOTES, spark.range(size))
+    [replaced], day = warehouse.unused_folders(), timedelta(days=1)
+    assert warehouse.unused_folders(day) == warehouse.unused_commits(day) == []
+
+    commits = sorted(Path(warehouse.root, "_commits").glob("*.json"))
+    for file in commits:
+        os.utime(file, (1000, 1000))
+    with warehouse.transaction() as running:
+        running.overwrite(NOTES, spark.range(4))
+        assert warehouse.unused_folders() == warehouse.unused_folders(day) == [replaced]
+    assert warehouse.unused_folders(day) == [replaced]
+    assert warehouse.unused_commits(day) == [str(commits[0])]
+
+
 def test_writing_no_rows_makes_no_commit(spark, warehouse):
     replace_table(warehouse, NOTES, spark.range(2))
     with warehouse.transaction() as transaction:
