@@ -20,22 +20,25 @@ def lookup(
     how: str = "left",
     where: Column | None = None,
     nulls_match: bool = False,
+    hot_keys: bool = True,
 ) -> DataFrame:
     """Add the other columns of `table`, which has few rows per key, to `rows`, which may have many.
 
     Spark broadcasts `table` if it measures it as small. Otherwise adaptive execution splits the
     partitions of hot keys, but only if both sides are shuffled for this join alone: it gives up
     where an aggregate or window before or after the join shares its partitioning. Comparing
-    `greatest(key, key)` in place of the key keeps the join's partitioning to itself.
+    `greatest(key, key)` in place of the key keeps the join's partitioning to itself. That also
+    stops filters from crossing the join, so turn `hot_keys` off where `rows` has few rows per key.
     """
     pairs = _key_pairs(on)
     probes = {right: f"_probe_{right}" for right in pairs.values()}
     equals = "<=>" if nulls_match else "="
     # A filtering join often precedes a lookup on the same key, so the two must differ as well.
     same = "least" if how in ("left_semi", "left_anti") else "greatest"
+    key = f"{same}({{0}}, {{0}})" if hot_keys else "{0}"
     condition = F.expr(
         " AND ".join(
-            f"{same}({left}, {left}) {equals} {same}({probes[right]}, {probes[right]})"
+            f"{key.format(left)} {equals} {key.format(probes[right])}"
             for left, right in pairs.items()
         )
     )

@@ -60,6 +60,16 @@ def stored_members(warehouse: Warehouse) -> Members:
     return lambda dimension: of_origin(warehouse.read(dimension.table, CURRENT), dimension)
 
 
+def stored_keys(warehouse: Warehouse, *attributes: str) -> Members:
+    """`stored_members` with only the id, the key, and those of the attributes that each has."""
+
+    def narrowed(dimension: Dimension) -> DataFrame:
+        own = [name for name in attributes if name in dimension.table.columns]
+        return stored_members(warehouse)(dimension).select(dimension.id, dimension.key, *own)
+
+    return narrowed
+
+
 def of_origin(versions: DataFrame, dimension: Dimension) -> DataFrame:
     """The dimension's own rows, in a table that several source systems may share."""
     return versions.where(F.col("origin") == dimension.origin) if dimension.origin else versions
@@ -68,7 +78,7 @@ def of_origin(versions: DataFrame, dimension: Dimension) -> DataFrame:
 def attach(rows: DataFrame, members: Members, *dimensions: Dimension) -> DataFrame:
     """Look up each id, adding `<role>_key` and the member's attributes as the struct `<role>`.
 
-    Both are null for a null or unknown id. Attributes that nothing uses are never read.
+    Both are null for a null or unknown id.
     """
     for dimension in dimensions:
         current = members(dimension)

@@ -17,7 +17,7 @@ def upsert(
 
     `changes` must have one row per key. One that meets `delete` only removes the stored row.
     """
-    untouched = lookup(stored, changes, key, "left_anti", nulls_match=True)
+    untouched = lookup(stored, changes, key, "left_anti", nulls_match=True, hot_keys=False)
     kept = changes if delete is None else changes.where(~delete)
     return untouched.unionByName(kept.selectExpr(*stored.columns))
 

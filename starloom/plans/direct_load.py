@@ -12,8 +12,7 @@ from starloom.plans.dimensions import load_dimensions
 from starloom.plans.inventory import load_inventory
 from starloom.plans.run import LoadRun, StepListener
 from starloom.plans.sales import load_till_sales
-from starloom.reports.star import StoredStar
-from starloom.reports.views import publish_views
+from starloom.reports.views import follow_commits
 from starloom.sources.extracts import Extracts
 from starloom.sources.warehouse import Warehouse
 
@@ -49,5 +48,5 @@ def run_direct_load(
         if stock_levels is not None:
             load = partial(load_inventory, transaction, stock_levels, run)
             run.step("fact_inventory", load, stock_levels)
-    publish_views(StoredStar(warehouse), "vw_daily_sales", "vw_inventory_status")
+    follow_commits(warehouse, "vw_daily_sales", "vw_inventory_status")
     return run

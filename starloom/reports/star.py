@@ -1,5 +1,6 @@
 """Two ways to read the star: from a warehouse, or resolved from the extracts on the fly."""
 
+from collections.abc import Sequence
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import ORDER_CALENDAR, TILL_CALENDAR, Period
 from starloom.functions.rules import all_of
-from starloom.model.star import DIM_DATE, FACT_INVENTORY, FACT_SALES
+from starloom.model.star import DIM_DATE, FACT_INVENTORY, FACT_SALES, PRODUCT
 from starloom.model.table import Dimension
 from starloom.operators.calendar import calendar_days
 from starloom.operators.joins import lookup
@@ -25,7 +26,7 @@ _CHANNELS = {
 
 
 class Star(Protocol):
-    """Facts joined to the given dimensions, whose attributes come as a struct named by role.
+    """Facts joined to the given dimensions, whose shown attributes come as a struct named by role.
 
     The joins are inner: a fact without a key for one of those dimensions drops out.
     """
@@ -53,7 +54,8 @@ class StoredStar(Star):
         return self._joined(self._warehouse.read(FACT_SALES), *dimensions)
 
     def sales_per(self, dimension: Dimension, *by: Column) -> DataFrame:
-        return self._joined(_summed(self.sales(), dimension, *by), dimension)
+        totals = _summed(self.sales(), dimension, *by)
+        return _labelled(totals, self._warehouse.read(dimension.table), dimension, hot_keys=False)
 
     def stock(self, *dimensions: Dimension) -> DataFrame:
         return self._joined(self._warehouse.read(FACT_INVENTORY), *dimensions)
@@ -80,22 +82,27 @@ class ExtractStar(Star):
         self._period = period or usual_period
 
     def sales(self, *dimensions: Dimension) -> DataFrame:
-        return _accepted(self._resolved_sales(self._members), *dimensions)
+        return _accepted(self._resolved_sales(self._showing(dimensions)), *dimensions)
 
     def sales_per(self, dimension: Dimension, *by: Column) -> DataFrame:
         def all_others(each: Dimension) -> DataFrame | None:
-            return None if each == dimension else self._members(each)
+            return None if each == dimension else self._showing(())(each)
 
         totals = _summed(_accepted(self._resolved_sales(all_others), dimension), dimension, *by)
-        return _labelled(totals, self._members(dimension), dimension)
+        return _labelled(totals, self._members(dimension), dimension, hot_keys=False)
 
     def stock(self, *dimensions: Dimension) -> DataFrame:
         totals = daily_totals(self._extracts["inventory_transactions"])
-        return _accepted(resolve_stock(totals, self._members, self._period), *dimensions)
+        members = self._showing([*dimensions, PRODUCT.showing("unit_price")])
+        return _accepted(resolve_stock(totals, members, self._period), *dimensions)
 
     def calendar(self) -> DataFrame:
         return calendar_days(self._extracts.spark, self._period)
 
+    def _showing(self, dimensions: Sequence[Dimension]) -> Members:
+        """Members with only the attributes that these dimensions show."""
+        return lambda each: _narrowed(self._members(each), each, dimensions)
+
     def _resolved_sales(self, members: Members) -> DataFrame:
         tables = [self._extracts[name] for name in self._tables]
         return self._resolve(*tables, members, self._period)
@@ -110,6 +117,17 @@ def _summed(sales: DataFrame, dimension: Dimension, *by: Column) -> DataFrame:
     return sales.groupBy(dimension.key, *by).agg(F.count("*").alias("line_count"), *sales_totals())
 
 
-def _labelled(rows: DataFrame, versions: DataFrame, dimension: Dimension) -> DataFrame:
-    labels = versions.select(dimension.key, F.struct("*").alias(dimension.role))
-    return lookup(rows, labels, dimension.key, "inner")
+def _labelled(
+    rows: DataFrame, versions: DataFrame, dimension: Dimension, hot_keys: bool = True
+) -> DataFrame:
+    shown = _narrowed(versions, dimension, [dimension])
+    labels = shown.select(dimension.key, F.struct("*").alias(dimension.role))
+    return lookup(rows, labels, dimension.key, "inner", hot_keys=hot_keys)
+
+
+def _narrowed(members: DataFrame, dimension: Dimension, asked: Sequence[Dimension]) -> DataFrame:
+    shown = [each.shown for each in asked if each == dimension]
+    if None in shown:
+        return members
+    wanted = {dimension.id, dimension.key}.union(*shown)
+    return members.select([column for column in members.columns if column in wanted])

@@ -1,5 +1,7 @@
 """The standard views and reports over the star."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,13 +14,18 @@ from starloom.operators.sales import sales_totals
 from starloom.reports.star import Star, StoredStar
 from starloom.sources.warehouse import Warehouse
 
+_PRODUCT_NAME = PRODUCT.showing("product_name")
+_CUSTOMER_NAME = CUSTOMER.showing("first_name", "last_name")
+_STORE_NAME = STORE.showing("store_name")
+
 
 def sales_analysis(star: Star) -> DataFrame:
     """Quantity, sales and profit by month and by product, customer and store name.
 
     Groups go by label, so namesakes merge.
     """
-    sales = _dated(star, star.sales(PRODUCT, CUSTOMER, STORE), "year", "month_name")
+    product = PRODUCT.showing("product_name", "category_name")
+    sales = _dated(star, star.sales(product, _CUSTOMER_NAME, _STORE_NAME), "year", "month_name")
     return sales.groupBy(
         "year",
         "month_name",
@@ -31,7 +38,7 @@ def sales_analysis(star: Star) -> DataFrame:
 
 def daily_sales(star: Star) -> DataFrame:
     """Each sales fact with its day and names. Nothing is summed."""
-    return _dated(star, star.sales(PRODUCT, CUSTOMER, STORE), "full_date").select(
+    return _dated(star, star.sales(_PRODUCT_NAME, _CUSTOMER_NAME, _STORE_NAME), "full_date").select(
         "full_date",
         "product.product_name",
         _customer_name(),
@@ -44,14 +51,15 @@ def daily_sales(star: Star) -> DataFrame:
 
 def inventory_status(star: Star) -> DataFrame:
     """Each inventory fact with its day and names, for all days."""
-    return _dated(star, star.stock(PRODUCT, STORE), "full_date").select(
+    return _dated(star, star.stock(_PRODUCT_NAME, _STORE_NAME), "full_date").select(
         "full_date", "product.product_name", "store.store_name", "quantity_on_hand", "stock_value"
     )
 
 
 def sales_by_category_month(star: Star) -> DataFrame:
     """Sales by month name and category over all years, sorted by both as text."""
-    totals = star.sales_per(PRODUCT, (F.col("year_month") % 100).alias("month"))
+    month = (F.col("year_month") % 100).alias("month")
+    totals = star.sales_per(PRODUCT.showing("category_name"), month)
     names = star.calendar().select("month", "month_name").distinct()
     labelled = lookup(totals, names, "month", "inner").selectExpr(
         "month_name", "product.category_name AS category", "total_sales"
@@ -61,7 +69,7 @@ def sales_by_category_month(star: Star) -> DataFrame:
 
 def customer_purchases(star: Star) -> DataFrame:
     """Sales facts and spending per customer over all their versions, biggest spender first."""
-    per_version = star.sales_per(CUSTOMER).selectExpr(
+    per_version = star.sales_per(CUSTOMER.showing("origin")).selectExpr(
         "customer.origin",
         "customer.customer_id",
         "line_count AS number_of_purchases",
@@ -95,19 +103,36 @@ def publish_views(star: Star, *names: str) -> None:
         VIEWS[name](star).createOrReplaceTempView(name)
 
 
+def follow_commits(warehouse: Warehouse, *names: str) -> None:
+    """`publish_views` over the last commit, and again whenever this application changes the star.
+
+    The views never show an open transaction, even if that is what `warehouse` is.
+    """
+
+    def refresh(name: str, committed: Warehouse, changed: set[str]) -> None:
+        if changed & STAR_TABLES.keys():
+            publish_views(StoredStar(committed), name)
+
+    for name in names or VIEWS:
+        warehouse.follow(name, partial(refresh, name), set(STAR_TABLES))
+
+
 def publish_star(warehouse: Warehouse) -> None:
-    """Name every table of a warehouse and every view for `spark.sql`, as of one commit.
+    """Name every view and every table of a warehouse for `spark.sql`, following its commits.
 
     A product's `category_name` can also be selected as plain `category`.
     """
-    snapshot = warehouse.snapshot()
-    tables = snapshot.read_all()
-    for name in STAR_TABLES.keys() - tables.keys():
-        tables[name] = snapshot.read(STAR_TABLES[name])
-    tables["dim_product"] = tables["dim_product"].withColumn("category", F.col("category_name"))
-    for name, rows in tables.items():
-        rows.createOrReplaceTempView(name)
-    publish_views(StoredStar(snapshot))
+
+    def refresh(committed: Warehouse, changed: set[str]) -> None:
+        stored = committed.read_all(changed)
+        for name in changed:
+            rows = stored[name] if name in stored else committed.read(STAR_TABLES[name])
+            if name == PRODUCT.table.name:
+                rows = rows.withColumn("category", F.col("category_name"))
+            rows.createOrReplaceTempView(name)
+
+    warehouse.follow("tables", refresh, set(STAR_TABLES))
+    follow_commits(warehouse)
 
 
 def _dated(star: Star, facts: DataFrame, *columns: str) -> DataFrame:
