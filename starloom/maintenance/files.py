@@ -1,9 +1,12 @@
-"""Measuring a partitioned table's files, and compacting many small ones into few."""
+"""Measuring a table's files, and compacting many small ones into few."""
 
-from pyspark.sql import DataFrame, Window
+from math import ceil
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.text import size_text
+from starloom.maintenance.layout import in_z_order
 from starloom.model.table import Table
 from starloom.operators.constraints import require_none
 from starloom.operators.joins import lookup
@@ -12,12 +15,15 @@ from starloom.sources.warehouse import Warehouse
 
 ROWS_PER_FILE = 1_000_000
 
+# The bounds of sorted ranges are sampled, so a range is aimed at this share of a file.
+_RANGE_FILL = 0.8
+
 
 def partition_sizes(warehouse: Warehouse, table: Table) -> DataFrame:
     """Rows, files and bytes of each stored partition. No data column is read."""
     return (
         _data_files(warehouse, table)
-        .groupBy(table.partition)
+        .groupBy(F.col("part").alias(table.partition or "partition"))
         .agg(
             F.sum("file_rows").alias("row_count"),
             F.count("*").alias("file_count"),
@@ -28,64 +34,88 @@ def partition_sizes(warehouse: Warehouse, table: Table) -> DataFrame:
 
 
 def compact(warehouse: Warehouse, table: Table, rows_per_file: int = ROWS_PER_FILE) -> int:
-    """Rewrite partitions into the fewest files of at most `rows_per_file` rows.
+    """Rewrite partitions, or a table without any, into few files of at most `rows_per_file` rows.
 
-    Partitions that are already so are left alone. The new files take the place of the old ones in
-    one commit, after their rows have been compared. Returns the number of rows rewritten.
+    A table that is `looked_up_by` some columns has the partitions that were written since its last
+    compaction sorted for skipping. Any other table gets the fewest files where it has more. The new
+    files take the place of the old ones in one commit, after their rows have been compared. Returns
+    the number of rows rewritten.
     """
-    partition = table.partition
+    mark = f"{table.name}.compacted"
     with warehouse.transaction() as transaction, Scratch(transaction.spark) as scratch:
         files = scratch.save(_data_files(transaction, table))
-        fewest = F.ceil(F.sum("file_rows") / rows_per_file)
-        untidy = (F.count("*") > fewest) | (F.max("file_rows") > rows_per_file)
-        plan = files.groupBy(partition).agg(fewest, untidy.alias("untidy")).where("untidy")
-        files_wanted = dict(plan.drop("untidy").collect())
-        if not files_wanted:
+        sizes = files.groupBy("part").agg(F.sum("file_rows"), F.max("file_rows"), F.count("*"))
+        unsorted = transaction.partitions(table, written_after=transaction.mark(mark, 0))
+        due = {
+            part: rows
+            for part, rows, largest, count in sizes.collect()
+            if largest > rows_per_file
+            or (part in unsorted if table.looked_up_by else count > ceil(rows / rows_per_file))
+        }
+        if not due:
             return 0
 
-        # Laying a partition's files end to end numbers its rows, and so fills new files exactly.
-        end_to_end = Window.partitionBy(partition).orderBy("file_path")
-        start = F.sum("file_rows").over(end_to_end) - F.col("file_rows")
-        before = transaction.read(table, files_wanted)
-        positioned = lookup(
-            before.select("*", "_metadata.file_path", "_metadata.row_index"),
-            files.select("file_path", start.alias("file_start")),
-            "file_path",
-        )
-        new_file = F.expr(f"(file_start + row_index) div {rows_per_file}").alias("new_file")
-        packed = (
-            positioned.select(*table.columns, new_file)
-            .repartition(sum(files_wanted.values()), partition, "new_file")
-            .sortWithinPartitions(partition, *(table.clustered_by or table.key))
-        )
+        before = transaction.read(table, due)
+        if table.looked_up_by:
+            ranges = ceil(sum(due.values()) / rows_per_file / _RANGE_FILL)
+            packed = in_z_order(before, table, ranges)
+            transaction.set_mark(mark, transaction.commit.number)
+        else:
+            new_files = sum(ceil(rows / rows_per_file) for rows in due.values())
+            packed = _end_to_end(before, table, files, rows_per_file, new_files)
         written = transaction.overwrite(
-            table, packed, files_wanted, arranged=True, rows_per_file=rows_per_file
+            table, packed, due, arranged=True, rows_per_file=rows_per_file
         )
-        after = transaction.read(table, files_wanted)
-        require_none(_differences(before, after, partition), f"compaction altered {table.name}")
+        after = transaction.read(table, due)
+        require_none(_differences(before, after, table), f"compaction altered {table.name}")
         return written
 
 
+def _end_to_end(
+    rows: DataFrame, table: Table, files: DataFrame, rows_per_file: int, new_files: int
+) -> DataFrame:
+    """Laying a partition's files end to end numbers its rows, and so fills new files exactly."""
+    in_order = Window.partitionBy("part").orderBy("file_path")
+    start = F.sum("file_rows").over(in_order) - F.col("file_rows")
+    positioned = lookup(
+        rows.select("*", "_metadata.file_path", "_metadata.row_index"),
+        files.select("file_path", start.alias("file_start")),
+        "file_path",
+    )
+    new_file = F.expr(f"(file_start + row_index) div {rows_per_file}").alias("new_file")
+    partition = [table.partition] if table.partition else []
+    return (
+        positioned.select(*table.columns, new_file)
+        .repartition(new_files, *partition, "new_file")
+        .sortWithinPartitions(*partition, *(table.clustered_by or table.key), "new_file")
+    )
+
+
+def _part(table: Table) -> Column:
+    """A row's partition; null in a table without any."""
+    return F.expr(f"{table.partition or 'int(NULL)'} AS part")
+
+
 def _data_files(warehouse: Warehouse, table: Table) -> DataFrame:
-    """One row per file: its partition, `file_path`, `file_size` and `file_rows`."""
+    """One row per file: its partition as `part`, `file_path`, `file_size` and `file_rows`."""
     snapshot = warehouse.snapshot()
     no_file = ("'' AS file_path", "0L AS file_size")
     file = ("_metadata.file_path", "_metadata.file_size") if snapshot.has_rows(table) else no_file
-    rows = snapshot.read(table).selectExpr(table.partition, *file)
+    rows = snapshot.read(table).select(_part(table), *map(F.expr, file))
     return rows.groupBy(rows.columns).agg(F.count("*").alias("file_rows"))
 
 
-def _differences(before: DataFrame, after: DataFrame, partition: str) -> DataFrame:
+def _differences(before: DataFrame, after: DataFrame, table: Table) -> DataFrame:
     """The partitions whose row count or sum of row hashes is not the same on both sides."""
 
     def signed(rows: DataFrame, sign: int) -> DataFrame:
         digest = F.xxhash64(*rows.columns).cast("decimal(20,0)") * sign
-        return rows.select(partition, F.lit(sign).alias("rows"), digest.alias("digest"))
+        return rows.select(_part(table), F.lit(sign).alias("rows"), digest.alias("digest"))
 
     return (
         signed(before, -1)
         .unionByName(signed(after, 1))
-        .groupBy(partition)
+        .groupBy("part")
         .agg(F.sum("rows").alias("rows"), F.sum("digest").alias("digest"))
         .where("rows <> 0 OR digest <> 0")
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import day_of
+from starloom.model.star import CHANNELS_OF_ORIGIN
 from starloom.model.table import Dimension, Table
 from starloom.operators.joins import found_in, lookup, lookup_as_of
 from starloom.operators.members import of_origin
@@ -28,11 +29,14 @@ def append_with_known_keys(
 
 
 def repair_keys(warehouse: Warehouse, fact: Table, dimension: Dimension) -> None:
-    """Give facts without a key that of their member's first version, and flag them `key_repaired`.
+    """Give facts without a key that of their member's first version.
 
-    Only months with such facts are rewritten, and only those facts pass through the join.
+    They are flagged `key_repaired` if the table has that column. Sales whose ids come from another
+    source system are left alone. Only months with a repair are rewritten.
     """
     lacks_key = F.isnull(dimension.key) & F.isnotnull(dimension.id)
+    if dimension.origin and "channel" in fact.columns:
+        lacks_key &= F.col("channel").isin(*CHANNELS_OF_ORIGIN[dimension.origin])
     with warehouse.transaction() as transaction:
         first_versions = (
             _versions(transaction, dimension)
@@ -44,7 +48,9 @@ def repair_keys(warehouse: Warehouse, fact: Table, dimension: Dimension) -> None
         if not months:
             return
         stored = transaction.read(fact, months)
-        fixes = {dimension.key: F.col("first_key"), "key_repaired": F.lit(True)}
+        fixes = {dimension.key: F.col("first_key")}
+        if "key_repaired" in fact.columns:
+            fixes["key_repaired"] = F.lit(True)
         repaired = update_from(stored.where(lacks_key), first_versions, dimension.id, fixes)
         transaction.overwrite(fact, stored.where(~lacks_key).unionByName(repaired), months)
 

@@ -156,8 +156,12 @@ FACT_SALES = Table(
     generated_key="sales_key",
     partition="year_month",
     dated_by="transaction_time",
+    looked_up_by=("store_id", "product_id", "customer_id"),
 )
 
+# The channels of the sales whose customer ids come from each source system.
+CHANNELS_OF_ORIGIN = {"retail": ("order", "till"), "web": ("web",)}
+
 STOCK_GRAIN = ("full_date", "product_id", "store_id")
 STOCK_QUANTITIES = ("quantity_on_hand", "quantity_received", "quantity_sold")
 
@@ -182,6 +186,7 @@ FACT_INVENTORY = Table(
     generated_key="inventory_key",
     partition="year_month",
     dated_by="full_date",
+    looked_up_by=("store_id", "product_id"),
 )
 
 STAR_TABLES = {

@@ -7,9 +7,10 @@ from starloom.errors import ConstraintError
 from starloom.maintenance import files
 from starloom.maintenance.archive import archive_facts, both_tiers
 from starloom.maintenance.late_keys import append_with_known_keys, repair_keys, restate_keys
+from starloom.maintenance.layout import lookup_costs
 from starloom.maintenance.statistics import statistics_of
 from starloom.maintenance.upkeep import compact_receipts, run_maintenance
-from starloom.model.derived import FACT_ORDER_LINES, FACT_TILL, FACT_TILL_KEYED
+from starloom.model.derived import FACT_ORDER_LINES, FACT_TILL, FACT_TILL_KEYED, STG_ORDERS
 from starloom.model.star import CUSTOMER, FACT_SALES, STORE
 from starloom.operators.joins import lookup
 from starloom.plans.dimensions import load_extracts
@@ -17,6 +18,7 @@ from starloom.plans.direct_load import run_direct_load
 from starloom.plans.marts import lay_out_order_lines, load_receipts
 from starloom.plans.sales import load_till_sales
 from starloom.plans.staged_load import run_staged_load
+from starloom.plans.writes import replace_table
 from starloom.sources.extracts import Extracts
 from tests.shop import DAY_1, DAY_2, bag, final_plan, shop, source_rows, values
 
@@ -138,3 +140,51 @@ def test_order_lines_are_clustered_and_a_month_is_read_alone(spark, warehouse, d
         assert shelves == sorted(shelves)
     plan = final_plan(lines.where("year_month = 202301"))
     assert "= 202301)" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
+def made_up_sales(spark, count: int, **expressions: str):
+    days = dict.fromkeys(("transaction_time", "extract_date"), "DATE '2023-01-05'")
+    columns = dict.fromkeys(FACT_SALES.required, "1") | days | {"sales_key": "id"} | expressions
+    return spark.range(count).selectExpr(*(f"{sql} AS {name}" for name, sql in columns.items()))
+
+
+def test_a_compacted_fact_is_skipped_by_each_id_as_its_statistics_say(spark, warehouse, scratch):
+    columns = FACT_SALES.looked_up_by
+    ids = {name: f"pmod(hash(id, '{name}'), 40) * 1000" for name in columns}
+    replace_table(warehouse, FACT_SALES, made_up_sales(spark, 20_000, **ids))
+    assert files.compact(warehouse, FACT_SALES, rows_per_file=300) == 20_000
+    assert files.compact(warehouse, FACT_SALES, rows_per_file=300) == 0
+
+    paths = [file.removeprefix("file://") for file in warehouse.read(FACT_SALES).inputFiles()]
+    groups = [group for path in paths for group in pq.read_metadata(path).to_dict()["row_groups"]]
+    costs = lookup_costs(warehouse, FACT_SALES, columns, "quantity", scratch).collect()
+    assert len(costs) == 3 * 40
+    for cost in costs:
+        place = FACT_SALES.columns.index(cost.column_name)
+        ranges = [(group["columns"][place]["statistics"], group["num_rows"]) for group in groups]
+        needed = sum(rows for seen, rows in ranges if seen["min"] <= cost.id <= seen["max"])
+        assert cost.row_count <= cost.rows_to_read == needed < 0.7 * 20_000
+
+
+def test_a_table_without_partitions_compacts(spark, warehouse):
+    with warehouse.transaction() as transaction:
+        for _ in range(3):
+            transaction.append(STG_ORDERS, source_rows(spark, "web_orders", [{}]))
+    assert files.compact(warehouse, STG_ORDERS) == 3
+    assert values(files.partition_sizes(warehouse, STG_ORDERS), "file_count") == [(1,)]
+
+
+def test_archiving_whole_months_copies_nothing(fragmented):
+    january = sorted(fragmented.read(FACT_TILL, [202301]).inputFiles())
+    assert archive_facts(fragmented, FACT_TILL, DAY_1) == 25
+    assert sorted(fragmented.read(FACT_TILL.archive).inputFiles()) == january
+    assert fragmented.unused_folders() == []
+
+
+def test_key_repair_of_the_star_keeps_web_and_retail_ids_apart(spark, warehouse):
+    load_extracts(warehouse, shop(spark), [CUSTOMER])
+    keyless = made_up_sales(spark, 2, channel="if(id = 0, 'till', 'web')", customer_id="1")
+    replace_table(warehouse, FACT_SALES, keyless)
+    repair_keys(warehouse, FACT_SALES, CUSTOMER)
+    keys = values(warehouse.read(FACT_SALES), "channel", "customer_key")
+    assert keys == [("till", 1), ("web", None)]
