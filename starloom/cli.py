@@ -3,18 +3,20 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.errors import ConcurrentCommitError, ConstraintError, LoadOrderError
-from starloom.functions.dates import Period
+from starloom.functions.dates import FIRST_KEYED_DAY, Period
 from starloom.maintenance.archive import archive_facts
 from starloom.maintenance.files import compact, partition_sizes
 from starloom.maintenance.upkeep import run_maintenance
 from starloom.model.star import FACT_INVENTORY, FACT_SALES, PRODUCT
 from starloom.plans.direct_load import run_direct_load
 from starloom.plans.full_load import run_full_load, run_late_lines_load
+from starloom.plans.inventory import fill_on_order
+from starloom.plans.nightly_load import run_nightly_load
 from starloom.plans.run import Audit, LoadRun
 from starloom.plans.staged_load import run_staged_load
 from starloom.quality.checks import SOURCE_CHECKS, run_check
@@ -31,6 +33,7 @@ log = logging.getLogger(__name__)
 
 LOADS = {
     "full": run_full_load,
+    "nightly": run_nightly_load,
     "staged": run_staged_load,
     "direct": run_direct_load,
     "late-lines": run_late_lines_load,
@@ -52,14 +55,16 @@ def load(spark: SparkSession, options: argparse.Namespace) -> None:
     for name in options.require:
         run_check(warehouse, SOURCE_CHECKS[name](extracts)).enforce()
     with Audit(warehouse) as audit:
-        run_load = LOADS[options.kind]
-        run_load(extracts, warehouse, options.day, on_step=audit.record, **_calendar(options))
+        settings = {"on_step": audit.record, "calendar": _calendar(options)}
+        LOADS[options.kind](extracts, warehouse, options.day, **settings)
+    if options.on_order:
+        fill_on_order(warehouse, extracts["inventory_transactions"])
 
 
 def stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the files that arrive in an inbox."""
     feed = Feed(options.inbox, Warehouse(spark, options.warehouse), interval=options.interval)
-    run = LoadRun.start(feed.warehouse, options.day, **_calendar(options))
+    run = LoadRun.start(feed.warehouse, options.day, calendar=_calendar(options))
     STREAMS[options.kind](feed, Extracts(spark, options.source), run).awaitTermination()
 
 
@@ -87,9 +92,10 @@ def sizes(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def unused(spark: SparkSession, options: argparse.Namespace) -> None:
-    """List the warehouse's folders that no table uses any more."""
-    for folder in Warehouse(spark, options.warehouse).unused_folders():
-        print(folder)
+    """List the folders and commit files that a retention job can safely delete."""
+    warehouse, min_age = Warehouse(spark, options.warehouse), timedelta(days=options.days)
+    for path in warehouse.unused_folders(min_age) + warehouse.unused_commits(min_age):
+        print(path)
 
 
 def sql(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -125,6 +131,7 @@ def build_parser() -> argparse.ArgumentParser:
     loading = add(load, source, warehouse, run)
     loading.add_argument("kind", choices=LOADS)
     loading.add_argument("--require", **checks, default=[], help="checks that must pass first")
+    loading.add_argument("--on-order", action="store_true", help="then fill quantity_on_order")
     streaming = add(stream, source, warehouse, run)
     streaming.add_argument("kind", choices=STREAMS)
     streaming.add_argument("--inbox", required=True, help="folder with a subfolder per table")
@@ -133,7 +140,8 @@ def build_parser() -> argparse.ArgumentParser:
     upkeep = add(maintain, warehouse, output)
     upkeep.add_argument("--cutoff", type=date.fromisoformat, required=True, help="first live day")
     add(sizes, warehouse, output)
-    add(unused, warehouse)
+    retention = add(unused, warehouse)
+    retention.add_argument("--days", type=float, default=7, help="more than any job or read takes")
     add(sql, warehouse, output).add_argument("statement")
     add(query, source, output).add_argument("name", choices=all_queries(), metavar="name")
     return parser
@@ -153,8 +161,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _calendar(options: argparse.Namespace) -> dict[str, Period]:
-    return {"calendar": Period.years(*options.years)} if options.years else {}
+def _calendar(options: argparse.Namespace) -> Period:
+    """The years that were asked for, or else all from the first keyed day through the run's."""
+    return Period.years(*(options.years or (FIRST_KEYED_DAY.year, options.day.year)))
 
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:

@@ -38,6 +38,10 @@ def quarantine_of(table: Table) -> Table:
 STG_ORDERS = Table("stg_orders", WEB_ORDERS.optional(*WEB_ORDERS.columns))
 STG_ORDER_ITEMS = Table("stg_order_items", WEB_ORDER_ITEMS.optional(*WEB_ORDER_ITEMS.columns))
 
+# The run that loaded a row which had been rejected, and the partition of the rows still waiting.
+RESOLVED_RUN = Field("resolved_run", "int")
+OPEN = (False,)
+
 REJECTED_SALES = Table(
     "fact_sales_rejected",
     (
@@ -48,14 +52,24 @@ REJECTED_SALES = Table(
         *FACT_SALES.optional("discount_amount", "sales_amount", "profit_amount"),
         REASONS,
         LOAD_RUN,
+        RESOLVED_RUN,
+        Field("resolved", "boolean", required=True, default=False),
     ),
+    partition="resolved",
 )
 
 REJECTED_INVENTORY = Table(
     "fact_inventory_rejected",
-    (*FACT_INVENTORY.optional(*STOCK_GRAIN, *STOCK_QUANTITIES), REASONS),
+    (*FACT_INVENTORY.optional(*STOCK_GRAIN, *STOCK_QUANTITIES), REASONS, YEAR_MONTH),
     key=STOCK_GRAIN,
+    partition="year_month",
+    dated_by="full_date",
 )
+RESOLVED_INVENTORY = REJECTED_INVENTORY.derive(
+    "fact_inventory_resolved", RESOLVED_RUN, key=(), partition=None
+)
+
+RECEIVED_ORDERS = STORE_ORDERS.derive("received_orders")
 
 LOAD_AUDIT = Table(
     "load_audit",
@@ -149,6 +163,7 @@ YEARLY_SALES = Table(
     key=("year", "store_id", "customer_id"),
     partition="year",
 )
+YEARLY_SALES_LAST_DAY = YEARLY_SALES.derive("yearly_sales_last_day", partition=None)
 
 HOURLY_SALES = Table(
     "hourly_sales",
@@ -158,10 +173,10 @@ HOURLY_SALES = Table(
         Field("line_count", "bigint", required=True),
         Field("late_lines", "bigint", required=True),
         *_SALES_TOTALS,
-        Field("year", "int", required=True),
+        YEAR_MONTH,
     ),
-    key=("year", "store_id", "hour_start"),
-    partition="year",
+    key=("year_month", "store_id", "hour_start"),
+    partition="year_month",
 )
 
 STOCK_LEVELS = Table(
@@ -176,6 +191,7 @@ STOCK_LEVELS = Table(
         Field("last_transaction_id", ID, required=True),
     ),
     key=("product_id", "store_id"),
+    partition="store_id",
 )
 
 MONTH_END_STOCK = Table(

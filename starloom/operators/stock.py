@@ -53,12 +53,21 @@ def resolve_stock(
     totals: DataFrame, members: Members, calendar: Period = ORDER_CALENDAR
 ) -> DataFrame:
     """Daily totals with their keys and a verdict, valued at the current price unless they are."""
-    stock = attach(totals, members, PRODUCT, STORE).withColumns(
-        {"date_key": date_key(F.col("full_date")), "year_month": year_month("full_date")}
-    )
+    stock = attach(totals, members, PRODUCT, STORE)
     if "stock_value" not in totals.columns:
-        value = F.col("quantity_on_hand") * F.col("product.unit_price")
-        stock = stock.withColumn("stock_value", to_money(value))
+        stock = stock.withColumn("stock_value", F.expr("quantity_on_hand * product.unit_price"))
+    return judge_stock(stock, calendar)
+
+
+def judge_stock(keyed: DataFrame, calendar: Period) -> DataFrame:
+    """Add the date key and a verdict to stock rows that have their other keys and their value."""
+    stock = keyed.withColumns(
+        {
+            "date_key": date_key(F.col("full_date")),
+            "year_month": year_month("full_date"),
+            "stock_value": to_money(F.col("stock_value")),
+        }
+    )
     rules = {
         "date": ~calendar.covers("full_date"),
         "product": F.col("product_key").isNull(),

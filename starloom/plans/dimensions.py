@@ -16,10 +16,10 @@ from starloom.functions.dates import Period
 from starloom.model.derived import quarantine_of
 from starloom.model.source import SOURCE_TABLES
 from starloom.model.star import CURRENT, DIM_DATE, EMPLOYEE
-from starloom.model.table import Dimension
+from starloom.model.table import Dimension, Table
 from starloom.operators.calendar import calendar_days, mark_holidays
 from starloom.operators.history import link_to_employees, version_changes
-from starloom.operators.joins import lookup
+from starloom.operators.joins import found_in, lookup
 from starloom.operators.keys import Keyed, assign_keys
 from starloom.operators.members import (
     SCREENED,
@@ -71,7 +71,8 @@ def load_dimensions(
 def load_snapshots(
     warehouse: Warehouse, extracts: Extracts, dimensions: Sequence[Dimension], day: date
 ) -> int:
-    """Merge each entity's latest row, as a nightly load on `day` finds it."""
+    """Merge each entity's latest row, as a nightly load on `day` finds it among the new rows."""
+    extracts = _unmerged(warehouse, extracts, dimensions, retry=True)
     snapshots = {dimension: latest_state(extracts, dimension) for dimension in dimensions}
     return _merge_and_quarantine(warehouse, extracts, snapshots, F.lit(day))
 
@@ -98,12 +99,8 @@ def catch_up(
     load_day: Column | None = None,
 ) -> int:
     """`load_extracts` for only the extracts from the last one that changed a dimension onward."""
-    unmerged = {
-        dimension.source: extracts[dimension.source].where(f"extract_date >= DATE '{since}'")
-        for dimension in dimensions
-        if (since := warehouse.mark(_mark(dimension, "extract_date")))
-    }
-    return load_extracts(warehouse, extracts.with_frames(**unmerged), dimensions, load_day)
+    unmerged = _unmerged(warehouse, extracts, dimensions)
+    return load_extracts(warehouse, unmerged, dimensions, load_day)
 
 
 def merge_dimensions(
@@ -136,6 +133,32 @@ def merge_dimensions(
         return sum(keyed.numbered for keyed in found)
 
 
+def _unmerged(
+    warehouse: Warehouse, extracts: Extracts, dimensions: Sequence[Dimension], retry: bool = False
+) -> Extracts:
+    """The extracts from the last one that changed each dimension onward.
+
+    With `retry`, also the earlier rows of entities that have a rejected row which would now pass.
+    """
+    frames = {}
+    for dimension in dimensions:
+        source, since = dimension.source, warehouse.mark(_mark(dimension, "extract_date"))
+        if not since:
+            continue
+        is_new, rejects = F.expr(f"extract_date >= DATE '{since}'"), _rejects_of(dimension)
+        frames[source] = extracts[source].where(is_new)
+        if retry and warehouse.has_rows(rejects):
+            held = extracts.with_frames(**{source: warehouse.read(rejects)})
+            earlier = extracts[source].where(~is_new)
+            revived = found_in(earlier, observed_rows(held, dimension), dimension.id)
+            frames[source] = frames[source].unionByName(revived)
+    return extracts.with_frames(**frames)
+
+
+def _rejects_of(dimension: Dimension) -> Table:
+    return quarantine_of(SOURCE_TABLES[dimension.source])
+
+
 def _keyed_changes(
     warehouse: Warehouse, scratch: Scratch, load_day: Column, dimension: Dimension, rows: DataFrame
 ) -> Keyed:
@@ -160,7 +183,8 @@ def _store_changes(
 ) -> None:
     """Replace the current versions and append the newly closed ones."""
     table, rows = dimension.table, changes.rows
-    untouched = lookup(transaction.read(table, CURRENT), rows, dimension.key, "left_anti")
+    current = transaction.read(table, CURRENT)
+    untouched = lookup(current, rows, dimension.key, "left_anti", hot_keys=False)
     if dimension.link:
         rows = link_to_employees(rows, employees, dimension.link)
     merged = untouched.unionByName(rows.drop("observed"))
@@ -179,7 +203,7 @@ def _merge_and_quarantine(
 
         def set_aside(dimension: Dimension) -> int:
             rejected = screened_rows(extracts, dimension).where("NOT accepted")
-            return quarantine(transaction, quarantine_of(SOURCE_TABLES[dimension.source]), rejected)
+            return quarantine(transaction, _rejects_of(dimension), rejected)
 
         opened, *_ = run_together(
             transaction.spark,

@@ -4,18 +4,17 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.model.star import CUSTOMER, EMPLOYEE, PRODUCT, STAR_TABLES, STORE
 from starloom.operators.joins import found_in
-from starloom.operators.stock import daily_totals
 from starloom.plans.dimensions import load_dimensions
 from starloom.plans.integrity import verify_dimension_keys
-from starloom.plans.inventory import load_inventory
+from starloom.plans.inventory import fill_on_order, load_new_movements, new_movements
 from starloom.plans.run import LoadRun
-from starloom.plans.sales import Guard, load_order_sales
-from starloom.reports.star import StoredStar
-from starloom.reports.views import publish_views
+from starloom.plans.sales import Guard, load_new_order_sales, load_order_sales, new_order_lines
+from starloom.reports.views import follow_commits
 from starloom.session import run_together
 from starloom.sources.extracts import Extracts
 from starloom.sources.warehouse import Warehouse
@@ -28,17 +27,20 @@ def run_full_load(
     warehouse: Warehouse,
     run_day: date,
     commit_before: Sequence[date] = (),
+    on_order: bool = False,
     **settings,
 ) -> LoadRun:
     """Bring a warehouse, empty or filled, up to date with the order system.
 
-    Dimensions are committed before facts, and every step skips what is stored. So a rerun changes
-    nothing, and a run that stopped is finished by starting it again. To make the whole run one
-    commit, pass a transaction as the warehouse.
+    Each step takes the rows that arrived since it last ran, retries what it had to reject, and
+    skips what is stored. Dimensions are committed before facts. So a rerun changes nothing, and a
+    run that stopped is finished by starting it again. To make the whole run one commit, pass a
+    transaction as the warehouse.
 
     Args:
         commit_before: for a long backfill, days before which the sales are committed separately,
             so that a failure costs only the part in progress.
+        on_order: also fill `quantity_on_order`, which takes a pass over all movements.
         settings: `calendar`, `rates` and `on_step` of the `LoadRun`.
     """
     with warehouse.transaction() as transaction:
@@ -57,17 +59,32 @@ def run_full_load(
 
     movements = extracts["inventory_transactions"]
     with warehouse.transaction() as transaction:
-        sales = partial(load_order_sales, transaction, orders, details, run, verify=True)
-        stock = partial(load_inventory, transaction, daily_totals(movements), run, verify=True)
+        load_facts(transaction, orders, details, movements, run)
+        if on_order:
+            fill_on_order(transaction, movements)
+
+    follow_commits(warehouse, "vw_sales_analysis")
+    return run
+
+
+def load_facts(
+    warehouse: Warehouse,
+    orders: DataFrame,
+    details: DataFrame,
+    movements: DataFrame,
+    run: LoadRun,
+    guard: Guard = Guard.NEW_ORDERS,
+) -> None:
+    """Load the new order lines and stock movements side by side, verified and in one commit."""
+    with warehouse.transaction() as transaction:
+        sales = partial(load_new_order_sales, transaction, orders, details, run, guard, verify=True)
+        stock = partial(load_new_movements, transaction, movements, run, verify=True)
         run_together(
             transaction.spark,
-            partial(run.step, "fact_sales", sales, details),
-            partial(run.step, "fact_inventory", stock, movements),
+            partial(run.step, "fact_sales", sales, new_order_lines(transaction, details, guard)),
+            partial(run.step, "fact_inventory", stock, new_movements(transaction, movements)),
         )
 
-    publish_views(StoredStar(warehouse), "vw_sales_analysis")
-    return run
-
 
 def run_order_load(
     extracts: Extracts,
@@ -81,7 +98,7 @@ def run_order_load(
         run = LoadRun.start(transaction, run_day, **settings)
         load_dimensions(transaction, extracts, ORDER_DIMENSIONS, run)
         orders, details = extracts["store_orders"], extracts["order_details"]
-        load_order_sales(transaction, orders, details, run, guard)
+        load_new_order_sales(transaction, orders, details, run, guard)
     return run
 
 

@@ -5,15 +5,15 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import year_month
-from starloom.model.derived import REJECTED_INVENTORY
+from starloom.functions.dates import day_of, year_month
+from starloom.model.derived import FACT_MOVEMENTS, REJECTED_INVENTORY, RESOLVED_INVENTORY
 from starloom.model.star import FACT_INVENTORY, STOCK_GRAIN, STOCK_QUANTITIES
-from starloom.model.table import Table
 from starloom.operators.joins import lookup
 from starloom.operators.keys import Keyed, assign_keys
-from starloom.operators.members import stored_members
+from starloom.operators.members import stored_keys
 from starloom.operators.merge import accumulate
 from starloom.operators.stock import daily_totals, on_order, resolve_stock
+from starloom.plans.arrivals import since_mark, take_arrivals
 from starloom.plans.integrity import verify_references
 from starloom.plans.run import LoadRun
 from starloom.plans.writes import upsert_table
@@ -23,22 +23,40 @@ from starloom.sources.scratch import Scratch
 from starloom.sources.warehouse import Transaction, Warehouse
 
 _TIERS = (FACT_INVENTORY, FACT_INVENTORY.archive)
+_TOTAL = (*STOCK_GRAIN, *STOCK_QUANTITIES)
+_MARK = f"{FACT_INVENTORY.name}.inventory_transactions"
+
+
+def new_movements(warehouse: Warehouse, movements: DataFrame) -> DataFrame:
+    """The movements that are new to the next `load_new_movements`."""
+    return since_mark(warehouse, _MARK, movements)
+
+
+def load_new_movements(
+    warehouse: Warehouse, movements: DataFrame, run: LoadRun, verify: bool = False
+) -> int:
+    """`load_inventory` for the days on which movements arrived since the last such load, and for
+    all rejected totals, however old. `movements` must hold the earlier ones of those days too."""
+    with warehouse.transaction() as transaction, Scratch(transaction.spark) as scratch:
+        is_first_load = not transaction.mark(_MARK)
+        totals = daily_totals(take_arrivals(transaction, _MARK, movements))
+        if not is_first_load:
+            touched, months = _save_with_months(totals.select(*STOCK_GRAIN), scratch)
+            in_months = F.col("year_month").isin(months) | F.isnull("year_month")
+            dated = conform(movements, FACT_MOVEMENTS).where(in_months)
+            dated = dated.withColumn("full_date", day_of("transaction_date"))
+            held = transaction.read(REJECTED_INVENTORY).select(*_TOTAL)
+            retried = _same_days(held, touched, "left_anti")
+            totals = daily_totals(_same_days(dated, touched)).unionByName(retried)
+        return load_inventory(transaction, totals, run, verify)
 
 
 def load_inventory(
     warehouse: Warehouse, totals: DataFrame, run: LoadRun, verify: bool = False
 ) -> int:
-    """Store complete daily totals, returning how many facts were inserted.
-
-    A stored day whose quantities are unchanged keeps its keys and its value at the old price, and
-    months without a change are not rewritten. A rejected total leaves the fact as it is.
-    """
-    with warehouse.transaction() as transaction, Scratch(transaction.spark) as scratch:
-        changes = _changes(transaction, totals, _stored_totals(transaction), run, scratch)
-        if verify:
-            verify_references(transaction, FACT_INVENTORY, changes.rows.where("accepted"))
-        _apply(transaction, changes.rows, withdraw_rejected=False)
-        return changes.numbered
+    """`store_stock` for complete daily totals, with the current dimension versions."""
+    with warehouse.transaction() as transaction:
+        return store_stock(transaction, _resolved(transaction, totals, run), run, verify)
 
 
 def add_movements(warehouse: Warehouse, movements: DataFrame, run: LoadRun) -> None:
@@ -48,20 +66,65 @@ def add_movements(warehouse: Warehouse, movements: DataFrame, run: LoadRun) -> N
     quarantine when its verdict changes. The outcome is thus the same however movements are batched.
     """
     with warehouse.transaction() as transaction, Scratch(transaction.spark) as scratch:
-        increments, touched = scratch.save_measured(
-            daily_totals(movements), months=F.collect_set(year_month("full_date"))
+        increments, months = _save_with_months(daily_totals(movements), scratch)
+        stored = _same_days(_stored_totals(transaction, months, months), increments)
+        # A day's rejected total includes whatever the fact still shows for that day.
+        so_far = stored.groupBy(*STOCK_GRAIN).agg(
+            *(F.min_by(name, "accepted").alias(name) for name in STOCK_QUANTITIES)
         )
-        candidates = _stored_totals(transaction, touched["months"])
-        stored = scratch.save(
-            lookup(candidates, increments, STOCK_GRAIN, "left_semi", nulls_match=True)
+        totals = accumulate(so_far, increments, STOCK_GRAIN)
+        store_stock(transaction, _resolved(transaction, totals, run), run, withdraw_rejected=True)
+
+
+def store_stock(
+    warehouse: Warehouse,
+    stock: DataFrame,
+    run: LoadRun,
+    verify: bool = False,
+    withdraw_rejected: bool = False,
+) -> int:
+    """Upsert stock rows that have their keys and verdict, returning how many facts were inserted.
+
+    A stored day whose quantities are unchanged keeps its keys and its value at the old price. Only
+    months with an accepted row are read, and only those with a change rewritten. A rejected row
+    leaves its day's fact as it is, unless `withdraw_rejected`. An accepted one moves its day's
+    rejection to the table of resolved ones.
+    """
+    with warehouse.transaction() as transaction, Scratch(transaction.spark) as scratch:
+        months = {"accepted": [], "offered": []}
+        if transaction.has_rows(*_TIERS, REJECTED_INVENTORY):
+            stock, months = scratch.save_measured(
+                stock,
+                accepted=F.expr("collect_set(if(accepted, year_month, NULL))"),
+                offered=F.collect_set("year_month"),
+            )
+        stored = _stored_totals(transaction, months["accepted"], months["offered"])
+        changes = _changes(transaction, stock, stored, run, scratch)
+        if verify:
+            verify_references(transaction, FACT_INVENTORY, changes.rows.where("accepted"))
+
+        def update_quarantine() -> None:
+            updates = changes.rows.where("NOT accepted")
+            if transaction.has_rows(REJECTED_INVENTORY):
+                held = transaction.read(REJECTED_INVENTORY, months["accepted"])
+                resolved = scratch.save(_same_days(held, stock.where("accepted"))).withColumns(
+                    {"resolved_run": F.lit(run.number), "accepted": F.lit(True)}
+                )
+                if not resolved.isEmpty():
+                    transaction.append(RESOLVED_INVENTORY, resolved)
+                    updates = updates.unionByName(resolved, allowMissingColumns=True)
+            upsert_table(transaction, REJECTED_INVENTORY, updates, delete=F.col("accepted"))
+
+        run_together(
+            transaction.spark,
+            lambda: _update_facts(transaction, changes.rows, withdraw_rejected),
+            update_quarantine,
         )
-        totals = accumulate(stored.select(increments.columns), increments, STOCK_GRAIN)
-        changes = _changes(transaction, totals, stored, run, scratch)
-        _apply(transaction, changes.rows, withdraw_rejected=True)
+        return changes.numbered
 
 
 def fill_on_order(warehouse: Warehouse, movements: DataFrame) -> None:
-    """Set `quantity_on_order` in the live fact from all movements; loads leave it at 0.
+    """Set `quantity_on_order` in the live fact from all movements; a new fact starts with 0.
 
     Only months in which a value changes are rewritten.
     """
@@ -75,37 +138,45 @@ def fill_on_order(warehouse: Warehouse, movements: DataFrame) -> None:
         upsert_table(transaction, FACT_INVENTORY, scratch.save(outdated))
 
 
-def _stored_totals(warehouse: Warehouse, months: Collection[int] | None = None) -> DataFrame:
-    """The totals in the fact, its archive and its quarantine, with the `tier` that they are in."""
+def _resolved(warehouse: Warehouse, totals: DataFrame, run: LoadRun) -> DataFrame:
+    return resolve_stock(totals, stored_keys(warehouse, "unit_price"), run.calendar)
+
+
+def _save_with_months(days: DataFrame, scratch: Scratch) -> tuple[DataFrame, list[int]]:
+    saved, measured = scratch.save_measured(days, months=F.collect_set(year_month("full_date")))
+    return saved, measured["months"]
 
-    def of(table: Table, rows: DataFrame, **fill) -> DataFrame:
-        constants = {name: F.lit(value) for name, value in {"tier": table.name, **fill}.items()}
-        bookkeeping = ("inventory_key", "first_run", "tier", "accepted", "reasons")
-        return rows.withColumns(constants).select(*STOCK_GRAIN, *STOCK_QUANTITIES, *bookkeeping)
 
-    facts = [of(tier, warehouse.read(tier, months), accepted=True, reasons="") for tier in _TIERS]
-    rejected = warehouse.read(REJECTED_INVENTORY)
-    held = of(REJECTED_INVENTORY, rejected, accepted=False, inventory_key=None, first_run=None)
-    return union_all([*facts, held])
+def _same_days(rows: DataFrame, days: DataFrame, how: str = "left_semi") -> DataFrame:
+    return lookup(rows, days.select(*STOCK_GRAIN), STOCK_GRAIN, how, nulls_match=True)
+
+
+def _stored_totals(
+    warehouse: Warehouse, fact_months: Collection[int], rejected_months: Collection[int]
+) -> DataFrame:
+    """The totals in the fact, its archive and its quarantine, with the `tier` of each fact."""
+    facts = union_all(
+        warehouse.read(tier, fact_months).withColumn("tier", F.lit(tier.name)) for tier in _TIERS
+    )
+    kept = ("inventory_key", "first_run", "quantity_on_order AS was_on_order", "tier")
+    held = warehouse.read(REJECTED_INVENTORY, [*rejected_months, None])
+    return facts.selectExpr(*_TOTAL, *kept, "true AS accepted", "'' AS reasons").unionByName(
+        held.selectExpr(*_TOTAL, "false AS accepted", "reasons"), allowMissingColumns=True
+    )
 
 
 def _changes(
-    warehouse: Warehouse, totals: DataFrame, stored: DataFrame, run: LoadRun, scratch: Scratch
+    warehouse: Warehouse, stock: DataFrame, stored: DataFrame, run: LoadRun, scratch: Scratch
 ) -> Keyed:
-    """The resolved totals that are not stored like this yet, keyed and saved."""
-    content = F.struct(*STOCK_QUANTITIES, "reasons")
-    identity = (*STOCK_GRAIN, "accepted")
-    before = stored.select(*identity, "inventory_key", "first_run", "tier", content.alias("before"))
+    """The stock rows that are not stored like this yet, keyed and saved."""
+    content = (*STOCK_QUANTITIES, "reasons")
+    before = stored.withColumn("before", F.struct(*content)).drop(*content)
+    on_order_from = "quantity_on_order" if "quantity_on_order" in stock.columns else "was_on_order"
     changed = (
-        lookup(
-            resolve_stock(totals, stored_members(warehouse), run.calendar),
-            before,
-            identity,
-            nulls_match=True,
-        )
-        .where(~content.eqNullSafe(F.col("before")))
-        .fillna({"first_run": run.number, "tier": FACT_INVENTORY.name})
-        .withColumn("load_run", F.lit(run.number))
+        lookup(stock, before, (*STOCK_GRAIN, "accepted"), nulls_match=True, hot_keys=False)
+        .where(~F.struct(*content).eqNullSafe(F.col("before")))
+        .withColumns({"load_run": F.lit(run.number), "quantity_on_order": F.col(on_order_from)})
+        .fillna({"first_run": run.number, "tier": FACT_INVENTORY.name, "quantity_on_order": 0})
     )
     return assign_keys(
         conform(changed, FACT_INVENTORY, also=("tier", "accepted", "reasons")),
@@ -117,18 +188,9 @@ def _changes(
     )
 
 
-def _apply(transaction: Transaction, changes: DataFrame, withdraw_rejected: bool) -> None:
-    """Write the quarantine and the fact, which may also lose the rows that are now rejected."""
+def _update_facts(transaction: Transaction, changes: DataFrame, withdraw_rejected: bool) -> None:
     accepted = F.col("accepted")
-
-    def write_facts() -> None:
-        for tier in _TIERS:
-            if tier == FACT_INVENTORY or transaction.has_rows(tier):
-                own = F.when(accepted, F.col("tier") == tier.name).otherwise(withdraw_rejected)
-                upsert_table(transaction, tier, changes.where(own), ~accepted, arranged=True)
-
-    run_together(
-        transaction.spark,
-        write_facts,
-        lambda: upsert_table(transaction, REJECTED_INVENTORY, changes, delete=accepted),
-    )
+    for tier in _TIERS:
+        if tier == FACT_INVENTORY or transaction.has_rows(tier):
+            own = F.when(accepted, F.col("tier") == tier.name).otherwise(withdraw_rejected)
+            upsert_table(transaction, tier, changes.where(own), ~accepted, arranged=True)

@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import ORDER_CALENDAR, Period
 from starloom.functions.money import STANDARD_RATES, Rates
-from starloom.model.derived import FACT_CHANNEL_SALES, FACT_ORDER_LINES, FACT_TILL, YEARLY_SALES
+from starloom.model.derived import (
+    FACT_CHANNEL_SALES,
+    FACT_ORDER_LINES,
+    FACT_TILL,
+    YEARLY_SALES,
+    YEARLY_SALES_LAST_DAY,
+)
 from starloom.operators.joins import lookup, missing_from
 from starloom.operators.merge import accumulate
 from starloom.operators.sales import (
@@ -15,6 +21,7 @@ from starloom.operators.sales import (
     distinct_lines,
     sales_totals,
 )
+from starloom.plans.arrivals import since_mark
 from starloom.plans.writes import replace_table
 from starloom.sources.extracts import Extracts
 from starloom.sources.rows import conform, union_all
@@ -64,29 +71,34 @@ def refresh_yearly_sales(warehouse: Warehouse, sales: DataFrame) -> None:
     """Fold the sales that arrived since the last refresh into the stored yearly summary.
 
     The last `extract_date` taken in is committed with the summary, so earlier facts are not read
-    again and nothing counts twice. Only years that received sales are rewritten.
+    again and nothing counts twice. That day may not have been complete, so its share is kept apart:
+    if the day is offered again, which must be whole, the new share replaces it. Only years that
+    received sales are rewritten.
     """
+    key, extremes = YEARLY_SALES.key, {"first_extract": F.min, "last_extract": F.max}
     with warehouse.transaction() as transaction, Scratch(transaction.spark) as scratch:
-        if mark := transaction.mark(_SUMMARY_MARK):
-            sales = sales.where(F.col("extract_date") > F.lit(mark).cast("date"))
-        by_year = sales.withColumn("year", F.year("transaction_time")).groupBy(*YEARLY_SALES.key)
-        increments, measured = scratch.save_measured(
-            by_year.agg(
-                F.count("*").alias("line_count"),
-                *sales_totals(),
-                F.min("extract_date").alias("first_extract"),
-                F.max("extract_date").alias("last_extract"),
-            ),
+        arrived = since_mark(transaction, _SUMMARY_MARK, sales)
+        daily, measured = scratch.save_measured(
+            arrived.withColumn("year", F.year("transaction_time"))
+            .groupBy(*key, "extract_date")
+            .agg(F.count("*").alias("line_count"), *sales_totals())
+            .withColumns(dict.fromkeys(extremes, F.col("extract_date")))
+            .drop("extract_date"),
             years=F.collect_set("year"),
-            last_extract=F.max("last_extract").cast("string"),
+            first_day=F.min("first_extract").cast("string"),
+            last_day=F.max("last_extract").cast("string"),
         )
         if not measured["years"]:
             return
-        merged = accumulate(
-            transaction.read(YEARLY_SALES, measured["years"]),
-            increments,
-            YEARLY_SALES.key,
-            combine={"first_extract": F.min, "last_extract": F.max},
-        )
+        increments = daily
+        if measured["first_day"] == transaction.mark(_SUMMARY_MARK):
+            share = transaction.read(YEARLY_SALES_LAST_DAY)
+            share = share.where(F.col("year").isin(measured["years"]))
+            totals = [column for column in share.columns if column not in (*key, *extremes)]
+            increments = daily.unionByName(share.withColumns({c: -F.col(c) for c in totals}))
+        stored = transaction.read(YEARLY_SALES, measured["years"])
+        merged = accumulate(stored, increments, key, extremes).where("line_count > 0")
         transaction.overwrite(YEARLY_SALES, merged, measured["years"])
-        transaction.set_mark(_SUMMARY_MARK, measured["last_extract"])
+        last_day = daily.where(f"last_extract = DATE '{measured['last_day']}'")
+        transaction.overwrite(YEARLY_SALES_LAST_DAY, last_day)
+        transaction.set_mark(_SUMMARY_MARK, measured["last_day"])

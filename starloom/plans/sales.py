@@ -6,19 +6,21 @@ take the dimension versions that are current when they are loaded, and keep them
 
 from collections.abc import Sequence
 from enum import Enum
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.money import gross_amount
-from starloom.model.derived import REJECTED_SALES
+from starloom.model.derived import OPEN, REJECTED_SALES
 from starloom.model.source import ORDER_DETAILS
 from starloom.model.star import FACT_SALES
 from starloom.operators.constraints import repeated_keys, require_none
 from starloom.operators.joins import found_in, missing_from, within_range_of
 from starloom.operators.keys import assign_keys
-from starloom.operators.members import stored_members
+from starloom.operators.members import stored_keys
 from starloom.operators.sales import resolve_orders, resolve_till, resolve_web
+from starloom.plans.arrivals import since_mark, take_arrivals
 from starloom.plans.integrity import verify_references
 from starloom.plans.run import LoadRun
 from starloom.plans.writes import quarantine
@@ -27,6 +29,13 @@ from starloom.sources.rows import with_file_position
 from starloom.sources.scratch import Scratch
 from starloom.sources.warehouse import Transaction, Warehouse
 
+_TIERS = (FACT_SALES, FACT_SALES.archive)
+
+# What a line brings with it, and is recognised by when it is loaded after a rejection.
+_LINE = ("channel", "product_id", "quantity", "unit_price")
+_ORDER_LINE = (*_LINE, "order_id")
+_TILL_LINE = (*_LINE, "transaction_id", "transaction_time", "customer_id", "store_id")
+
 
 class Guard(Enum):
     """Which order lines a load takes up."""
@@ -36,6 +45,33 @@ class Guard(Enum):
     LATE_LINES = "lines without a fact whose order already has one"
 
 
+def new_order_lines(warehouse: Warehouse, details: DataFrame, guard: Guard) -> DataFrame:
+    """The lines that the next `load_new_order_sales` reads."""
+    return since_mark(warehouse, _mark(guard), details)
+
+
+def load_new_order_sales(
+    warehouse: Warehouse,
+    orders: DataFrame,
+    details: DataFrame,
+    run: LoadRun,
+    guard: Guard = Guard.NEW_ORDERS,
+    verify: bool = False,
+) -> int:
+    """`load_order_sales` for the lines that arrived since the last such load, and for all rejected
+    lines that are still open, however old."""
+    with warehouse.transaction() as transaction:
+        is_first_load = not transaction.has_rows(*_TIERS)
+        lines = take_arrivals(transaction, _mark(guard), details).select(ORDER_DETAILS.columns)
+        if transaction.has_rows(REJECTED_SALES):
+            held = transaction.read(REJECTED_SALES, OPEN).where("channel = 'order'")
+            lines = lines.union(held.select(ORDER_DETAILS.columns))
+        if is_first_load and (taken := transaction.mark(_mark(guard))):
+            # Nothing is skipped in an empty fact, so the backfill need never look further back.
+            transaction.set_mark(_mark(Guard.LATE_LINES), taken)
+        return load_order_sales(transaction, orders, lines, run, guard, verify)
+
+
 def load_order_sales(
     warehouse: Warehouse,
     orders: DataFrame,
@@ -45,15 +81,15 @@ def load_order_sales(
     verify: bool = False,
 ) -> int:
     """Append order lines. With `verify`, their keys and references are checked beforehand."""
-    with warehouse.transaction() as transaction:
-        loaded = _loaded_near(transaction, "order", details, "order_id")
-        lines = details.distinct()
-        if guard is Guard.LATE_LINES:
-            lines = found_in(lines, loaded, "order_id")
-        grain = "order_id" if guard is Guard.NEW_ORDERS else ORDER_DETAILS.key
-        lines = missing_from(lines, loaded, grain)
-        sales = resolve_orders(orders, lines, stored_members(transaction), run.calendar, run.rates)
-        return _store(transaction, sales, run, ORDER_DETAILS.key, verify)
+    with warehouse.transaction() as transaction, Scratch(transaction.spark) as scratch:
+        is_guarded = transaction.has_rows(*_TIERS) or guard is Guard.LATE_LINES
+        if is_guarded:
+            details = scratch.save(details)
+            orders = found_in(within_range_of(orders, details, "order_id"), details, "order_id")
+        sales = resolve_orders(orders, details, stored_keys(transaction), run.calendar, run.rates)
+        if is_guarded:
+            sales = _guarded(transaction, _stored_columns(sales), guard, scratch)
+        return _store(transaction, sales, run, ORDER_DETAILS.key, _ORDER_LINE, verify)
 
 
 def load_web_sales(warehouse: Warehouse, orders: DataFrame, items: DataFrame, run: LoadRun) -> int:
@@ -61,8 +97,9 @@ def load_web_sales(warehouse: Warehouse, orders: DataFrame, items: DataFrame, ru
     with warehouse.transaction() as transaction:
         loaded = _loaded_near(transaction, "web", items, "order_id")
         items = missing_from(with_file_position(items), loaded, "order_id")
-        sales = resolve_web(orders, items, stored_members(transaction), run.calendar, run.rates)
-        return _store(transaction, sales, run, ("order_id", "product_id", "file_position"))
+        sales = resolve_web(orders, items, stored_keys(transaction), run.calendar, run.rates)
+        order = ("order_id", "product_id", "file_position")
+        return _store(transaction, sales, run, order, _ORDER_LINE)
 
 
 def load_till_sales(warehouse: Warehouse, scans: DataFrame, run: LoadRun) -> int:
@@ -70,8 +107,8 @@ def load_till_sales(warehouse: Warehouse, scans: DataFrame, run: LoadRun) -> int
     with warehouse.transaction() as transaction:
         loaded = _loaded_near(transaction, "till", scans, "transaction_id")
         scans = missing_from(with_file_position(scans), loaded, "transaction_id")
-        sales = resolve_till(scans, stored_members(transaction), run.calendar)
-        return _store(transaction, sales, run, ("transaction_time", "file_position"))
+        sales = resolve_till(scans, stored_keys(transaction), run.calendar)
+        return _store(transaction, sales, run, ("transaction_time", "file_position"), _TILL_LINE)
 
 
 def stored_sales(warehouse: Warehouse, channel: str) -> DataFrame:
@@ -79,6 +116,30 @@ def stored_sales(warehouse: Warehouse, channel: str) -> DataFrame:
     return warehouse.read_with_archive(FACT_SALES).where(F.col("channel") == channel)
 
 
+def _mark(guard: Guard) -> str:
+    return f"{FACT_SALES.name}.{ORDER_DETAILS.name}.{guard.name.lower()}"
+
+
+def _guarded(warehouse: Warehouse, sales: DataFrame, guard: Guard, scratch: Scratch) -> DataFrame:
+    """The rejected order lines, and the accepted ones that the guard takes up.
+
+    An order keeps its date, so only the stored months of accepted lines have to be read.
+    """
+    accepted_months = F.expr("collect_set(if(accepted, year_month, NULL))")
+    sales, measured = scratch.save_measured(sales, months=accepted_months)
+    loaded = warehouse.read_with_archive(FACT_SALES, measured["months"]).where("channel = 'order'")
+    taken = sales.where("accepted")
+    if guard is Guard.LATE_LINES:
+        taken = found_in(taken, loaded, "order_id")
+    grain = "order_id" if guard is Guard.NEW_ORDERS else ORDER_DETAILS.key
+    return missing_from(taken, loaded, grain).union(sales.where("NOT accepted"))
+
+
+def _stored_columns(sales: DataFrame, *also: str) -> DataFrame:
+    wanted = {*FACT_SALES.columns, *REJECTED_SALES.columns, *also, "accepted"}
+    return sales.drop(*set(sales.columns) - wanted)
+
+
 def _loaded_near(warehouse: Warehouse, channel: str, offered: DataFrame, column: str) -> DataFrame:
     """The stored facts that could match the offered rows on a column."""
     loaded = stored_sales(warehouse, channel)
@@ -92,16 +153,16 @@ def _store(
     sales: DataFrame,
     run: LoadRun,
     order: Sequence[str],
+    identity: Sequence[str],
     verify: bool = False,
 ) -> int:
     """Key and append the accepted lines and quarantine the others, running the joins once.
 
     The sort that numbers the lines also groups them by month, so the write needs no shuffle.
     """
-    wanted = {*FACT_SALES.columns, *REJECTED_SALES.columns, *order, "accepted"}
     with Scratch(transaction.spark) as scratch:
         keyed = assign_keys(
-            sales.drop(*set(sales.columns) - wanted),
+            _stored_columns(sales, *order),
             "sales_key",
             ["year_month", *order],
             scratch,
@@ -116,9 +177,28 @@ def _store(
                 lambda: require_none(repeated_keys(accepted, order), "order lines conflict"),
                 lambda: verify_references(transaction, FACT_SALES, accepted),
             )
-        written, _ = run_together(
-            transaction.spark,
-            lambda: transaction.append(FACT_SALES, accepted, arranged=True),
-            lambda: quarantine(transaction, REJECTED_SALES, rejected),
-        )
-    return written
+
+        def update_quarantine() -> None:
+            _mark_resolved(transaction, accepted, identity, run, scratch)
+            quarantine(transaction, REJECTED_SALES, rejected)
+
+        append = partial(transaction.append, FACT_SALES, accepted, arranged=True)
+        return run_together(transaction.spark, append, update_quarantine)[0]
+
+
+def _mark_resolved(
+    transaction: Transaction,
+    loaded: DataFrame,
+    identity: Sequence[str],
+    run: LoadRun,
+    scratch: Scratch,
+) -> None:
+    """Close the open rejects that are among the lines which this run loads."""
+    if not transaction.has_rows(REJECTED_SALES):
+        return
+    held = transaction.read(REJECTED_SALES, OPEN)
+    resolved = scratch.save(found_in(held, loaded, identity, nulls_match=True))
+    if not resolved.isEmpty():
+        closed = resolved.withColumns({"resolved": F.lit(True), "resolved_run": F.lit(run.number)})
+        still_open = missing_from(held, resolved, identity, nulls_match=True)
+        transaction.overwrite(REJECTED_SALES, still_open.union(closed), OPEN)

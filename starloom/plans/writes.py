@@ -27,6 +27,12 @@ def replace_table(warehouse: Warehouse, table: Table, rows: DataFrame) -> int:
         return transaction.overwrite(table, rows)
 
 
+def append_in_order(warehouse: Warehouse, table: Table, rows: DataFrame) -> int:
+    """Append rows whose columns stand in the table's order, whatever their names."""
+    with warehouse.transaction() as transaction:
+        return transaction.append(table, rows.toDF(*table.columns))
+
+
 def append_keyed(warehouse: Warehouse, table: Table, rows: DataFrame) -> int:
     """Append rows with the next surrogate keys, given out in the order of the table's key."""
     with warehouse.transaction() as transaction, Scratch(transaction.spark) as scratch:
@@ -67,7 +73,7 @@ def quarantine(warehouse: Warehouse, table: Table, rejected: DataFrame) -> int:
         if transaction.has_rows(table):
             rows = missing_from(rows, transaction.read(table), identity, nulls_match=True)
         # Rejects are thinly spread over the input, and would otherwise make a tiny file per task.
-        return transaction.append(table, rows.hint("rebalance"))
+        return transaction.append(table, rows.hint("rebalance"), arranged=True)
 
 
 def append_checked(

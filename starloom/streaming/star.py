@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.model.table import Dimension
-from starloom.operators.joins import within_range_of
 from starloom.plans.dimensions import load_extracts
 from starloom.plans.inventory import add_movements
 from starloom.plans.run import LoadRun
@@ -24,8 +23,7 @@ def stream_order_sales(feed: Feed, extracts: Extracts, run: LoadRun) -> Streamin
     """
 
     def load(transaction: Transaction, lines: DataFrame) -> None:
-        orders = within_range_of(extracts["store_orders"], lines, "order_id")
-        load_order_sales(transaction, orders, lines, run, Guard.NEW_LINES)
+        load_order_sales(transaction, extracts["store_orders"], lines, run, Guard.NEW_LINES)
 
     return feed.start("fact_sales", feed.read("order_details"), load)
 

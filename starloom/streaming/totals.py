@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starloom.functions.dates import day_of, hour_start
+from starloom.functions.dates import day_of, hour_start, year_month
 from starloom.model.derived import HOURLY_SALES, STOCK_LEVELS
-from starloom.operators.merge import accumulate, upsert
+from starloom.operators.merge import accumulate
 from starloom.operators.sales import sales_totals
 from starloom.operators.stock import SHELF, placed_movements, signed_quantity
+from starloom.plans.writes import upsert_table
 from starloom.sources.scratch import Scratch
 from starloom.sources.warehouse import Transaction
 from starloom.streaming.runner import Feed
@@ -24,11 +25,11 @@ def stream_hourly_sales(feed: Feed) -> StreamingQuery:
     def load(transaction: Transaction, sales: DataFrame) -> None:
         with Scratch(transaction.spark) as scratch:
             increments, touched = scratch.save_measured(
-                hourly_totals(sales), years=F.collect_set("year")
+                hourly_totals(sales), months=F.collect_set("year_month")
             )
-            stored = transaction.read(HOURLY_SALES, touched["years"])
+            stored = transaction.read(HOURLY_SALES, touched["months"])
             merged = accumulate(stored, increments, HOURLY_SALES.key)
-            transaction.overwrite(HOURLY_SALES, merged, touched["years"])
+            transaction.overwrite(HOURLY_SALES, merged, touched["months"])
 
     return feed.start(HOURLY_SALES.name, feed.read("till_sales"), load)
 
@@ -43,7 +44,7 @@ def hourly_totals(sales: DataFrame) -> DataFrame:
             F.count_if(is_late).alias("late_lines"),
             *sales_totals(),
         )
-        .withColumn("year", F.year("hour_start"))
+        .withColumn("year_month", year_month("hour_start"))
     )
 
 
@@ -51,6 +52,7 @@ def stream_stock_levels(feed: Feed) -> StreamingQuery:
     """Keep each product's level and last movement in each store.
 
     The streaming state is one row per product and store, and each batch emits those that changed.
+    Only the stores that they are in are rewritten.
     """
     last = F.max(F.struct("transaction_date", "transaction_id"))
     level = F.sum(signed_quantity())
@@ -68,7 +70,6 @@ def stream_stock_levels(feed: Feed) -> StreamingQuery:
 
     def load(transaction: Transaction, changed: DataFrame) -> None:
         with Scratch(transaction.spark) as scratch:
-            merged = upsert(transaction.read(STOCK_LEVELS), scratch.save(changed), SHELF)
-            transaction.overwrite(STOCK_LEVELS, merged)
+            upsert_table(transaction, STOCK_LEVELS, scratch.save(changed))
 
     return feed.start(STOCK_LEVELS.name, levels, load, output_mode="update")

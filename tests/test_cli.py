@@ -1,3 +1,4 @@
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -7,7 +8,7 @@ from starloom.model.derived import HOURLY_SALES, LOAD_AUDIT
 from starloom.model.star import FACT_INVENTORY, FACT_SALES
 from starloom.queries.catalog import expected_sql
 from tests.comparing import assert_matches_sql
-from tests.shop import source_rows, values
+from tests.shop import shop, source_rows, values
 
 
 @pytest.fixture
@@ -25,7 +26,7 @@ def data_files(*folders: str) -> set[str]:
 
 
 def test_load_query_and_maintain(spark, source, warehouse, places, tmp_path, capsys):
-    assert main(["load", "full", *places, "--day", "2026-04-01"]) == 0
+    assert main(["load", "full", *places, "--day", "2026-04-01", "--years", "2020", "2025"]) == 0
     steps = values(warehouse.read(LOAD_AUDIT), "step")
     assert steps == [("dimensions",), ("fact_inventory",), ("fact_sales",)]
 
@@ -40,12 +41,19 @@ def test_load_query_and_maintain(spark, source, warehouse, places, tmp_path, cap
     assert warehouse.partitions(FACT_SALES) == warehouse.partitions(FACT_INVENTORY) == {202512}
     assert "unbalanced_rows" in capsys.readouterr().out
 
-    assert main(["unused", "--warehouse", warehouse.root]) == 0
+    assert main(["unused", "--warehouse", warehouse.root, "--days", "0"]) == 0
     unused = data_files(*capsys.readouterr().out.splitlines())
     used = {file for table in warehouse.read_all().values() for file in table.inputFiles()}
     assert unused and unused == data_files(warehouse.root) - used
 
 
+def test_a_default_load_accepts_a_sale_of_its_own_day(spark, warehouse, tmp_path):
+    for name, rows in shop(spark, till_sales=[{"transaction_time": date.today()}]).frames.items():
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    assert main(["load", "direct", "--source", str(tmp_path), "--warehouse", warehouse.root]) == 0
+    assert warehouse.read(FACT_SALES).count() == 1
+
+
 def test_a_failed_check_stops_the_load(warehouse, places):
     assert main(["load", "full", *places, "--require", "primary_key"]) == 1
     assert not warehouse.has_rows(FACT_SALES)

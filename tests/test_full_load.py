@@ -10,10 +10,12 @@ from starloom.model.star import DIM_PRODUCT, FACT_INVENTORY, FACT_SALES, PRODUCT
 from starloom.plans.full_load import run_full_load, run_late_lines_load
 from starloom.plans.integrity import verify_dimension_keys, verify_references
 from starloom.plans.run import Audit
+from starloom.queries import reports
 from starloom.queries.recovery import PlannedStop, stop_after
 from starloom.reports import views
 from starloom.reports.star import ExtractStar, StoredStar
 from starloom.sources.warehouse import Warehouse
+from tests.comparing import physical_plan
 from tests.shop import DAY_1, DAY_2, DAY_3, MASTER_DATA, bag, final_plan, shop, values
 
 ACTIVITY = {
@@ -115,6 +117,13 @@ def test_a_date_filter_on_a_view_prunes_the_stored_months(unbroken, view, condit
     assert "dynamicpruningexpression(year_month" in final_plan(filtered)
 
 
+@pytest.mark.parametrize("name", ["sales_analysis", "daily_sales", "inventory_status"])
+def test_a_view_reads_no_attribute_that_it_does_not_show(spark, data_dir, name):
+    scanned = physical_plan(getattr(reports, name)(spark, str(data_dir / "sf0.001")))
+    assert "product_name" in scanned
+    assert not any(column in scanned for column in ("address", "supplier_id", "email", "hire_date"))
+
+
 def test_a_rerun_changes_no_table(extracts, loaded):
     before = loaded.commit
     run_full_load(extracts, loaded, DAY_2)
@@ -141,10 +150,12 @@ def test_a_restart_ends_like_an_unbroken_run(extracts, unbroken, warehouse, step
         assert bag(warehouse.read(table)) == bag(unbroken.read(table)), table.name
 
 
-def test_a_run_in_one_transaction_leaves_only_its_audit_when_it_fails(extracts, warehouse):
+def test_a_run_in_one_transaction_leaves_only_its_audit_when_it_fails(spark, extracts, warehouse):
     with pytest.raises(PlannedStop), Audit(warehouse) as audit, warehouse.transaction() as whole:
         run_full_load(extracts, whole, DAY_2, on_step=audit.record)
+        assert spark.table("vw_sales_analysis").isEmpty()
         raise PlannedStop
+    assert spark.table("vw_sales_analysis").isEmpty()
     assert not warehouse.has_rows(*STAR_TABLES.values())
     audited = warehouse.read(LOAD_AUDIT).where("run_failed")
     steps = values(audited, "step", "rows_read", "rows_written")

@@ -8,13 +8,21 @@ import pytest
 from starloom.functions.dates import EARLIEST_MARK
 from starloom.maintenance.archive import archive_facts, both_tiers
 from starloom.model import derived
-from starloom.model.star import FACT_INVENTORY, FACT_SALES, PRODUCT, STAR_TABLES, STORE
+from starloom.model.star import (
+    FACT_INVENTORY,
+    FACT_SALES,
+    PRODUCT,
+    STAR_TABLES,
+    STOCK_QUANTITIES,
+    STORE,
+)
 from starloom.operators.stock import daily_totals, running_balance
 from starloom.plans import order_entry
 from starloom.plans.dimensions import load_dimensions
 from starloom.plans.direct_load import run_direct_load
 from starloom.plans.inventory import load_inventory
 from starloom.plans.marts import refresh_yearly_sales
+from starloom.plans.ready_made_load import run_ready_made_load
 from starloom.plans.run import LoadRun
 from starloom.plans.staged_load import run_staged_load, stage_orders, web_sales_mark
 from starloom.queries.recovery import PlannedStop, stop_after
@@ -152,3 +160,33 @@ def test_a_summary_refresh_needs_only_new_rows_and_counts_none_twice(spark, ware
     summary = values(warehouse.read(derived.YEARLY_SALES), "year", "customer_id", "total_sales")
     assert summary == [(2022, 1, "10.00"), (2023, None, "20.00")]
     assert warehouse.read(derived.YEARLY_SALES, [2022]).inputFiles() == old_year
+
+
+def test_a_second_delivery_on_the_summarys_last_day_counts(spark, warehouse):
+    for lines in (1, 2, 2):
+        refresh_yearly_sales(warehouse, source_rows(spark, "till_sales", [{}] * lines))
+        assert values(warehouse.read(derived.YEARLY_SALES), "line_count") == [(lines,)]
+
+
+def test_ready_made_versions_keep_their_attributes_and_keys(spark, warehouse):
+    def load(*versions):
+        products = frame(
+            spark,
+            "product_id bigint, brand string, effective_date date, expiry_date date",
+            versions,
+        ).selectExpr("*", "'Phone' AS product_name", "'Tech' AS category_name", "5 AS unit_price")
+        stores = spark.sql("SELECT 1 AS store_id, 'Quay' AS store_name, 'Bo' AS manager")
+        run_ready_made_load(warehouse, DAY_2, {PRODUCT: products, STORE: stores}, levels)
+
+    levels = frame(spark, "full_date date", [(date(2023, 1, 1),), (DAY_1,), (DAY_2,)])
+    for column in ("product_id", "store_id", *STOCK_QUANTITIES, "stock_value"):
+        levels = levels.selectExpr("*", f"1L AS {column}")
+    load((1, "Old", DAY_1, DAY_1), (None, "Nameless", None, None))
+    assert values(warehouse.read(derived.REJECTED_INVENTORY), "reasons") == [("product",)] * 2
+    load((1, "Old", DAY_1, DAY_1), (1, "New", DAY_2, None))
+    stock = StoredStar(warehouse).stock(PRODUCT, STORE)
+    assert values(stock, "inventory_key", "product_key", "product.brand", "store.manager") == [
+        (1, 1, "Old", "Bo"),
+        (2, 2, "New", "Bo"),
+    ]
+    assert values(warehouse.read(derived.quarantine_of(PRODUCT.table)), "brand") == [("Nameless",)]

@@ -102,6 +102,23 @@ def test_stock_levels_survive_a_replay_and_late_movements(warehouse, deliver, de
     assert values(warehouse.read(STOCK_LEVELS)) == [(1, 1, 0, 2, True, "2023-03-01 00:00:00", 1)]
 
 
+@pytest.mark.parametrize(
+    ("table", "start", "source"),
+    [
+        (HOURLY_SALES, stream_hourly_sales, "till_sales"),
+        (STOCK_LEVELS, stream_stock_levels, "inventory_transactions"),
+        (REJECTED_INVENTORY, partial(star.stream_inventory, run=RUN), "inventory_transactions"),
+    ],
+    ids=["hourly sales", "stock levels", "rejected inventory"],
+)
+def test_a_batch_leaves_other_months_and_stores_alone(warehouse, deliver, table, start, source):
+    deliver(start, **{source: [{}]})
+    first_files = set(warehouse.read(table).inputFiles())
+    elsewhere = {"store_id": 2, "transaction_time": DAY_1, "transaction_date": DAY_1}
+    deliver(start, **{source: [elsewhere]})
+    assert first_files and first_files < set(warehouse.read(table).inputFiles())
+
+
 def test_items_pair_within_ninety_days_on_either_side(warehouse, deliver, deliver_and_crash):
     def on(offset, order_id):
         return {"order_id": order_id, "extract_date": date(2023, 1, 1) + timedelta(offset)}
