@@ -5,12 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.dates import ORDER_CALENDAR
 from starloom.model.derived import MONTH_END_STOCK
 from starloom.model.star import FACT_INVENTORY, PRODUCT, STOCK_GRAIN, STOCK_QUANTITIES, STORE
 from starloom.operators.members import latest_state
-from starloom.operators.stock import SHELF, daily_totals, on_order, running_balance
+from starloom.operators.stock import SHELF, on_order, running_balance
 from starloom.plans.dimensions import load_dimensions
-from starloom.plans.inventory import fill_on_order, load_inventory
+from starloom.plans.inventory import fill_on_order, load_new_movements
 from starloom.plans.run import LoadRun
 from starloom.plans.writes import replace_table
 from starloom.queries.schedule import LAST_RUN_DAY, two_runs
@@ -77,6 +78,17 @@ def stockout_spells(spark: SparkSession, source_dir: str) -> DataFrame:
     return stock.stockout_spells(Extracts(spark, source_dir)["inventory_transactions"])
 
 
+def inventory_turnover(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How fast each product's stock turns in each store and year, and how many days it lasts."""
+    return stock.turnover(Extracts(spark, source_dir)["inventory_transactions"])
+
+
+def stock_ageing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of each delivery at the calendar's end, oldest sold first, and its age."""
+    movements = Extracts(spark, source_dir)["inventory_transactions"]
+    return stock.aged_lots(movements, ORDER_CALENDAR.last, Scratch(spark))
+
+
 def sales_stock_drill_across(spark: SparkSession, source_dir: str) -> DataFrame:
     """Units ordered, received and issued side by side, by month, store and category."""
     extracts = Extracts(spark, source_dir)
@@ -91,5 +103,5 @@ def sales_stock_drill_across(spark: SparkSession, source_dir: str) -> DataFrame:
 def _load(extracts: Extracts, warehouse: Warehouse, day: date) -> LoadRun:
     run = LoadRun.start(warehouse, day)
     load_dimensions(warehouse, extracts, [PRODUCT, STORE], run)
-    load_inventory(warehouse, daily_totals(extracts["inventory_transactions"]), run)
+    load_new_movements(warehouse, extracts["inventory_transactions"], run)
     return run

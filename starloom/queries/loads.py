@@ -4,17 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import day_of
-from starloom.model.derived import ALL_ORDERS, ENTERED_LINES, ENTERED_ORDERS, LOAD_AUDIT
+from starloom.model.derived import (
+    ALL_ORDERS,
+    ENTERED_LINES,
+    ENTERED_ORDERS,
+    LOAD_AUDIT,
+    REJECTED_SALES,
+)
 from starloom.model.star import CUSTOMER, FACT_SALES, PRODUCT, STAR_TABLES, STORE
 from starloom.model.table import MONEY_TOTAL
 from starloom.operators.joins import lines_or_bare_header, lookup
 from starloom.plans.direct_load import run_direct_load
 from starloom.plans.full_load import run_full_load
+from starloom.plans.nightly_load import run_nightly_load
 from starloom.plans.order_entry import enter_orders
 from starloom.plans.run import Audit
 from starloom.plans.staged_load import run_staged_load
 from starloom.plans.writes import append_checked
-from starloom.queries.schedule import LAST_RUN_CLOCK, LAST_RUN_DAY, two_runs
+from starloom.queries.schedule import LAST_RUN_CLOCK, LAST_RUN_DAY, NIGHTLY_RUN_DAYS, two_runs
 from starloom.reports.star import StoredStar
 from starloom.sources.extracts import Extracts
 from starloom.sources.rows import per_table
@@ -59,6 +66,33 @@ def etl_full_next_run(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def etl_nightly_delta(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the nightly load four times, and tell when each order line was received and loaded."""
+    extracts, warehouse = Extracts(spark, source_dir), Warehouse.temporary(spark)
+    for day in NIGHTLY_RUN_DAYS:
+        run_nightly_load(extracts if day == LAST_RUN_DAY else extracts.up_to(day), warehouse, day)
+
+    line = ("order_id", "product_id")
+    run_day = F.element_at(F.lit(list(NIGHTLY_RUN_DAYS)), F.col("load_run")).alias("seen_on")
+    facts = StoredStar(warehouse).sales(PRODUCT.showing("unit_price"))
+    loaded = facts.select(*line, run_day, "product.unit_price", "sales_amount")
+    rejected = warehouse.read(REJECTED_SALES).select(*line, run_day)
+    received_on = F.min("seen_on")
+    loaded_on = F.max(F.when(F.isnotnull("sales_amount"), F.col("seen_on")))
+    state = F.when(loaded_on == received_on, "loaded").when(loaded_on > received_on, "resolved")
+    return (
+        loaded.unionByName(rejected, allowMissingColumns=True)
+        .groupBy(*line)
+        .agg(
+            received_on.alias("received_on"),
+            loaded_on.alias("loaded_on"),
+            state.otherwise("held").alias("state"),
+            F.max("unit_price").alias("list_price"),
+            F.max("sales_amount").alias("sales_amount"),
+        )
+    )
+
+
 def etl_staged(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the staged load of web orders twice, and list the facts with the run that added them."""
     warehouse = Warehouse.temporary(spark)

@@ -1,6 +1,7 @@
 """Layout, statistics, archiving and repair of stored facts."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,13 +10,15 @@ from starloom.functions.dates import TILL_CALENDAR
 from starloom.functions.money import gross_amount
 from starloom.maintenance import statistics
 from starloom.maintenance.archive import archive_facts, both_tiers
-from starloom.maintenance.files import partition_sizes
+from starloom.maintenance.files import compact, partition_sizes
 from starloom.maintenance.late_keys import append_with_known_keys, repair_keys, restate_keys
+from starloom.maintenance.layout import lookup_costs
 from starloom.maintenance.upkeep import run_maintenance
 from starloom.model.derived import FACT_MOVEMENTS, FACT_ORDER_LINES, FACT_TILL, FACT_TILL_KEYED
-from starloom.model.star import CUSTOMER, FACT_SALES, PRODUCT
+from starloom.model.star import CUSTOMER, FACT_INVENTORY, FACT_SALES, PRODUCT
 from starloom.plans.dimensions import load_extracts
 from starloom.plans.direct_load import TILL_DIMENSIONS
+from starloom.plans.full_load import run_full_load
 from starloom.plans.marts import lay_out_order_lines, load_receipts
 from starloom.plans.run import LoadRun
 from starloom.plans.sales import load_till_sales
@@ -24,6 +27,7 @@ from starloom.reports.star import StoredStar
 from starloom.session import run_each
 from starloom.sources.extracts import Extracts
 from starloom.sources.rows import per_table
+from starloom.sources.scratch import Scratch
 from starloom.sources.warehouse import Warehouse
 
 FIRST_CUTOFF = date(2022, 1, 1)
@@ -61,6 +65,24 @@ def fact_partitioned_layout(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def star_key_skipping(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Compact both facts of a loaded star, and tell how many rows a read by each id still needs."""
+    warehouse, scratch = Warehouse.temporary(spark), Scratch(spark)
+    run_full_load(Extracts(spark, source_dir), warehouse, LAST_RUN_DAY)
+    quantities = {FACT_SALES: "quantity", FACT_INVENTORY: "quantity_on_hand"}
+    with warehouse.transaction() as transaction:
+        run_each(spark, partial(compact, transaction), quantities)
+
+    costs = {}
+    for fact, quantity in quantities.items():
+        ids = [key.replace("_key", "_id") for key in fact.parents if key != "date_key"]
+        costs[fact.name] = lookup_costs(warehouse, fact, ids, quantity, scratch)
+    dimension = F.substring_index("column_name", "_", 1).alias("dimension")
+    return per_table(costs).select(
+        "table_name", dimension, "id", "row_count", "total_quantity", "rows_to_read"
+    )
+
+
 def fact_late_key_repair(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fill in the keys of till sales whose customer arrived later, and count the outcomes."""
     extracts, warehouse = Extracts(spark, source_dir), Warehouse.temporary(spark)

@@ -10,17 +10,29 @@ from pyspark.sql import functions as F
 from starloom.model.star import DIM_CUSTOMER, DIM_PRODUCT, DIM_STORE, FACT_INVENTORY, FACT_SALES
 from starloom.operators.constraints import flag_orphans
 from starloom.plans.direct_load import run_direct_load
-from starloom.plans.full_load import run_full_load
+from starloom.plans.full_load import run_full_load, run_late_lines_load
 from starloom.plans.integrity import stored_parents, verify_references
 from starloom.plans.run import Step, StepListener
 from starloom.queries.schedule import FIRST_RUN_DAY, LAST_RUN_DAY
+from starloom.reports.views import follow_commits
 from starloom.session import run_each
 from starloom.sources.extracts import Extracts
 from starloom.sources.rows import per_table, union_all
+from starloom.sources.scratch import Scratch
 from starloom.sources.warehouse import Warehouse
 
 HALFWAY = date(2023, 1, 1)
 
+YEARLY_QUANTITIES = """
+    SELECT 'vw_sales_analysis' AS view_name, year, sum(total_quantity) AS total_quantity
+    FROM vw_sales_analysis GROUP BY ALL
+    UNION ALL
+    SELECT 'vw_daily_sales', year(full_date), sum(quantity) FROM vw_daily_sales GROUP BY ALL
+    UNION ALL
+    SELECT 'vw_inventory_status', year(full_date), sum(quantity_on_hand)
+    FROM vw_inventory_status GROUP BY ALL
+"""
+
 
 class PlannedStop(Exception):
     """Ends a load at a chosen step."""
@@ -77,3 +89,27 @@ def etl_all_or_nothing(spark: SparkSession, source_dir: str) -> DataFrame:
     failed = seen_after("failed")
     run_direct_load(extracts, warehouse, LAST_RUN_DAY, rebuild=True)
     return union_all([first, failed, seen_after("retry")])
+
+
+def views_follow_commits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the views show during and after a load that fails, after its retry and a backfill."""
+    extracts, warehouse = Extracts(spark, source_dir), Warehouse.temporary(spark)
+    scratch, readings = Scratch(spark), []
+
+    def read_views(moment: str) -> None:
+        totals = spark.sql(YEARLY_QUANTITIES).select(F.lit(moment).alias("moment"), "*")
+        readings.append(scratch.save(totals))
+
+    follow_commits(warehouse)
+    run_full_load(extracts.up_to(FIRST_RUN_DAY), warehouse, FIRST_RUN_DAY)
+    read_views("first")
+    with suppress(PlannedStop), warehouse.transaction() as transaction:
+        run_full_load(extracts, transaction, LAST_RUN_DAY)
+        read_views("open")
+        raise PlannedStop
+    read_views("failed")
+    run_full_load(extracts, warehouse, LAST_RUN_DAY)
+    read_views("second")
+    run_late_lines_load(extracts, warehouse, LAST_RUN_DAY)
+    read_views("backfilled")
+    return union_all(readings)

@@ -29,7 +29,7 @@ def fact_sales_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """The sales fact of all orders, with current dimension keys and exact amounts."""
     warehouse = Warehouse.temporary(spark)
     run_order_load(Extracts(spark, source_dir), warehouse, LAST_RUN_DAY)
-    facts = StoredStar(warehouse).sales(PRODUCT)
+    facts = StoredStar(warehouse).sales(PRODUCT.showing("unit_price"))
     return facts.select(
         "order_id", "product_id", "customer_id", "employee_id", "store_id",
         "date_key", "product_key", "customer_key", "employee_key", "store_key",

@@ -7,6 +7,7 @@ from starloom.sources.extracts import Extracts
 FIRST_RUN_DAY = date(2024, 1, 1)
 LAST_RUN_DAY = date(2026, 4, 1)
 LAST_RUN_CLOCK = datetime.combine(LAST_RUN_DAY, time.min)
+NIGHTLY_RUN_DAYS = (FIRST_RUN_DAY, date(2024, 1, 2), date(2024, 2, 1), LAST_RUN_DAY)
 
 
 def two_runs(extracts: Extracts) -> list[tuple[Extracts, date]]:

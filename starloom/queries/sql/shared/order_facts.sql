@@ -6,8 +6,8 @@ SELECT l.order_id, l.product_id, o.customer_id, o.employee_id, o.store_id, o.ord
     l.sales_amount::DECIMAL(10, 2) AS sales_amount,
     l.cost_amount::DECIMAL(10, 2) AS cost_amount,
     l.profit_amount::DECIMAL(10, 2) AS profit_amount,
-    greatest(l.extract_date, o.extract_date, p.seen, c.seen, e.seen, s.seen)
-        <= DATE '2024-01-01' AS early
+    greatest(l.extract_date, o.extract_date, p.seen, c.seen, e.seen, s.seen) AS complete_on,
+    complete_on <= DATE '2024-01-01' AS early
 FROM priced_lines l
 JOIN store_orders o USING (order_id)
 JOIN (SELECT product_id, min(extract_date) AS seen FROM counted_products GROUP BY 1) p

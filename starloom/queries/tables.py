@@ -9,7 +9,7 @@ from starloom.model.table import Table, text
 from starloom.operators.history import latest_rows
 from starloom.operators.joins import lookup
 from starloom.operators.merge import update_from
-from starloom.plans.writes import append_checked, replace_table
+from starloom.plans.writes import append_checked, append_in_order, replace_table
 from starloom.queries.schedule import FIRST_RUN_DAY, LAST_RUN_CLOCK
 from starloom.reports.star import ExtractStar
 from starloom.reports.views import publish_views
@@ -60,8 +60,8 @@ def append_by_name(spark: SparkSession, source_dir: str) -> DataFrame:
 def append_by_position(spark: SparkSession, source_dir: str) -> DataFrame:
     """Append the web orders to the staging table column by column, whatever their names."""
     orders, warehouse = Extracts(spark, source_dir)["web_orders"], Warehouse.temporary(spark)
-    with warehouse.transaction() as transaction:
-        transaction.append(STG_ORDERS, orders.toDF(*STG_ORDERS.columns))
+    headerless = orders.toDF(*(f"_c{position}" for position in range(len(orders.columns))))
+    append_in_order(warehouse, STG_ORDERS, headerless)
     return warehouse.read(STG_ORDERS)
 
 

@@ -18,6 +18,7 @@ SORTED = {"sales_by_category_month", "customer_purchases", "sort_multi_key", "so
 OPEN_COLUMNS = {
     "dim_product_stream": {"product_key": "count(DISTINCT product_key) = count(*)"},
     "star_direct_load": {"sales_key": "count(DISTINCT sales_key) = count(*)"},
+    "star_key_skipping": {"rows_to_read": "count_if(rows_to_read >= row_count) = count(*)"},
     "etl_load_audit": {"seconds": "count_if(seconds >= 0) = count(*)"},
     "table_size_report": {
         "file_count": "count_if(file_count > 0) = count(*)",
