@@ -8,7 +8,8 @@ a host in a good domain, and a new host in a bad domain starts with its neighbou
 """
 
 import math
-from collections.abc import Mapping
+import re
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from string import ascii_lowercase, ascii_uppercase
 
@@ -25,6 +26,12 @@ TWO_LABEL_SUFFIXES = (
     "com.cn", "com.mx", "com.tr", "gov.uk", "org.uk",
 )
 
+# Words that are typical of spam. One says little about a page, but much if most of a host has one.
+SPAM_WORDS = (
+    "adult", "bets", "betting", "casino", "escort", "gambling", "payday", "pills", "poker", "porn",
+    "spam", "viagra", "xxx",
+)
+
 # A prior counts for this many pages at least and at most, and for the middle one without evidence.
 _WEAKEST_PRIOR, _USUAL_PRIOR, _STRONGEST_PRIOR = 1.0, 10.0, 1000.0
 
@@ -75,20 +82,24 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, policy: UrlPolicy = UrlPol
     )
 
 
-def content_outcomes(pages: DataFrame, noisy_share: float = 0.2) -> DataFrame:
+def content_outcomes(
+    pages: DataFrame, spam_words: Sequence[str] = SPAM_WORDS, noisy_share: float = 0.2
+) -> DataFrame:
     """Label pages by their `html`, for a crawl that nobody has labelled: `url` and `bad`.
 
-    A page is bad if its visible text has no words, or more than `noisy_share` runs of symbols or
-    exclamation marks per word. A page without markup gets a null label.
+    A page is bad if its visible text has no words, one of `spam_words`, or more than `noisy_share`
+    runs of symbols or exclamation marks per word. A page whose `html` is null gets a null label.
     """
     hidden = r"(?is)<(script|style)\b.*?(?:</\1>|\z)|<!--.*?(?:-->|\z)|<[^<>]*+>|&#?\w++;"
     visible = pages.select("url", F.regexp_replace("html", hidden, " ").alias("text"))
+    spam = "|".join(map(re.escape, spam_words)) or "(?!)"
     counted = visible.select(
         "url",
         F.regexp_count("text", F.lit(WORD)).alias("words"),
         F.regexp_count("text", F.lit("[#*$%|!]+")).alias("noise"),
+        F.col("text").rlike(rf"(?i)\b(?:{spam})\b").alias("spam"),
     )
-    bad = (F.col("words") == 0) | (F.col("noise") > noisy_share * F.col("words"))
+    bad = (F.col("words") == 0) | F.col("spam") | (F.col("noise") > noisy_share * F.col("words"))
     return counted.select("url", bad.alias("bad"))
 
 

@@ -88,6 +88,8 @@ def test_only_visible_text_labels_a_page(spark):
         "<p>calm &#233; words": False,
         "<p>BUY!! NOW!! $$$</p>": True,
         "<script>never closed": True,
+        "<p>the best Casino-bonus in town": True,
+        "<a href='/casino'>a quiet page on adulthood</a>": False,
         None: None,
     }
     pages = frame(spark, "url string, html string", [(html, html) for html in markup])
