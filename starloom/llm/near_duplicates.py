@@ -5,9 +5,11 @@
    tokens, so only those *prefix* lists are merged. The longer lists are skipped, and their
    collisions are read from the signatures.
 3. The lists that have the same most central text, the *hub*, are merged into its neighbourhood.
-   Each member is compared with the hub, which links a family of copies in linear time.
-4. Members that the hub does not link, the *fringe*, are merged against the whole neighbourhood in
-   tiles of bounded size. A tile reports only the links that join two of its groups.
+   Each member is compared with the hub, which links a *family* of copies in linear time.
+4. Members outside the hub's family, the *fringe*, are merged against the whole neighbourhood in
+   tiles of bounded size. A tile reports only the links that join two families.
+5. A neighbourhood that would need many tiles is first split, without losing a link, by the rarest
+   shingles of its members. That parts large families, and texts that merely share a template.
 
 A pair with enough collisions is linked if its full sets confirm it.
 """
@@ -29,7 +31,7 @@ from starloom.llm.documents import DOC_KEY, keyed_texts, with_text, without
 from starloom.llm.tasks import Columns, Workspace, keep, map_batches
 from starloom.llm.words import Words, as_lists, bounds_of, gram_hashes, ranges
 from starloom.operators.components import connected_components
-from starloom.operators.joins import lookup
+from starloom.operators.joins import found_in, lookup
 
 _SHINGLES_PER_STEP = 2048
 
@@ -41,8 +43,8 @@ class MinHash:
     Attributes:
         percent: the least Jaccard similarity of two linked sets of shingles.
         miss_rate: bounds the chance that a pair right at that similarity has too few collisions.
-        block_texts, block_shingles: about what one side of a tile holds at most. They do not
-            affect the result.
+        block_texts, block_shingles: about what one side of a tile holds at most.
+        most_tiles: a neighbourhood that needs more is split. None of the three affects the result.
     """
 
     shingle_words: int = 5
@@ -51,6 +53,7 @@ class MinHash:
     miss_rate: float = 1e-6
     block_texts: int = 256
     block_shingles: int = 500_000
+    most_tiles: int = 16
 
     @cached_property
     def least_collisions(self) -> int:
@@ -127,12 +130,34 @@ def _groups(docs: DataFrame, minhash: MinHash) -> DataFrame:
         prefixes = work.save(_prefixes(texts, minhash))
         candidates = texts.select("node", "first.*").drop("doc_id").join(prefixes, "node")
         sets = work.save(_full_sets(with_text(candidates, docs), minhash))
-        members = work.save(_compare_with_hubs(_neighbourhoods(prefixes), sets, minhash))
-        undecided = work.save(_could_link(members, minhash))
-        links = members.where("linked").selectExpr("hub AS a", "node AS b")
-        links = links.union(_merge_fringe(undecided, sets, minhash))
-        components = connected_components(links, work)
-        return keep(_label_rows(sketches, texts, components))
+        return keep(_label_rows(sketches, texts, _components(sets, minhash, work)))
+
+
+def _components(sets: DataFrame, minhash: MinHash, work: Workspace) -> DataFrame:
+    """A `component` label for each `node` of the candidates."""
+    postings = sets.selectExpr("node", "node AS family", "centrality", "explode(prefix) AS token")
+    members = work.save(_neighbourhoods(postings))
+    families = connected_components(_hub_links(members, sets, minhash), work)
+    nodes = work.save(
+        sets.join(families, "node", "left").selectExpr(
+            "node", "centrality", "size", "nvl(component, node) AS family"
+        )
+    )
+
+    crowded = F.expr("fringe_blocks * (fringe_blocks + core_blocks)") > minhash.most_tiles
+    unsettled, measured = work.save_measured(
+        _unsettled(members, nodes, minhash), crowded=F.count_if(crowded)
+    )
+    if measured["crowded"]:
+        crowd = found_in(sets, unsettled.where(crowded), "node")
+        parts = work.save(_neighbourhoods(_deciding_shingles(crowd, nodes, minhash, work)))
+        # A hub of a part may also be that of a neighbourhood which was not split.
+        parts = _unsettled(parts, nodes, minhash).withColumn("hub", -1 - F.col("hub"))
+        unsettled = unsettled.where(~crowded).unionByName(parts)
+
+    merged = connected_components(_merge_fringe(unsettled, sets, minhash), work)
+    labelled = lookup(nodes, merged, {"family": "node"})
+    return labelled.selectExpr("node", "nvl(component, family) AS component")
 
 
 def _sketches(docs: DataFrame, minhash: MinHash) -> DataFrame:
@@ -149,102 +174,106 @@ def _sketches(docs: DataFrame, minhash: MinHash) -> DataFrame:
     )
 
 
+def _shared_tokens(rows: DataFrame, column: str) -> DataFrame:
+    """For each node, those `tokens` of an array column that another node has too, rarest first.
+
+    Its `centrality` is the total length of their lists.
+    """
+    postings = rows.select("node", F.explode(column).alias("token"))
+    lengths = postings.groupBy("token").agg(F.count("*").alias("length")).where("length > 1")
+    return lookup(postings, lengths, "token", "inner").groupBy("node").agg(
+        F.sum("length").alias("centrality"),
+        F.sort_array(F.collect_list(F.struct("length", "token")))["token"].alias("tokens"),
+    )
+
+
 def _prefixes(texts: DataFrame, minhash: MinHash) -> DataFrame:
     """The shared tokens of each text's prefix, for the texts that can reach the threshold."""
-    postings = texts.select("node", F.explode("signature").alias("token"))
-    shared = postings.groupBy("token").agg(F.count("*").alias("length")).where("length > 1")
-    spare = F.size("lists") - minhash.least_collisions
-    return (
-        lookup(postings, shared, "token", "inner")
-        .groupBy("node")
-        .agg(
-            F.sum("length").alias("centrality"),
-            F.sort_array(F.collect_list(F.struct("length", "token"))).alias("lists"),
-        )
-        .where(spare >= 0)
-        .select("node", "centrality", F.slice("lists.token", 1, spare + 1).alias("prefix"))
-    )
+    spare = F.size("tokens") - minhash.least_collisions
+    able = _shared_tokens(texts, "signature").where(spare >= 0)
+    return able.select("node", "centrality", F.slice("tokens", 1, spare + 1).alias("prefix"))
 
 
 def _full_sets(candidates: DataFrame, minhash: MinHash) -> DataFrame:
     def shingle(batch: pa.RecordBatch) -> Columns:
         sets = minhash.shingle_sets(batch["text"])
-        shingles = as_lists(np.concatenate(sets), bounds_of([len(each) for each in sets]))
-        return [batch["node"], batch["prefix"], minhash.signatures(sets), shingles]
+        sizes = [len(each) for each in sets]
+        shingles = as_lists(np.concatenate(sets), bounds_of(sizes))
+        return [*batch.drop_columns("text").columns, sizes, minhash.signatures(sets), shingles]
 
     return map_batches(
-        candidates.select("node", "prefix", "text"),
+        candidates.select("node", "centrality", "prefix", "text"),
         shingle,
-        "node long, prefix array<long>, signature array<long>, shingles array<long>",
+        "node long, centrality long, prefix array<long>, "
+        "size long, signature array<long>, shingles array<long>",
     )
 
 
-def _neighbourhoods(prefixes: DataFrame) -> DataFrame:
-    """`hub` and `node`. Any two texts that share a prefix list are together under some hub."""
-    postings = prefixes.select("node", "centrality", F.explode("prefix").alias("token"))
+def _neighbourhoods(postings: DataFrame) -> DataFrame:
+    """`hub` and `node`. Any two nodes of different families in one list are under some same hub."""
     hubs = postings.groupBy("token").agg(
-        F.max(F.struct("centrality", "node"))["node"].alias("hub"), F.count("*").alias("length")
+        F.max(F.struct("centrality", "node"))["node"].alias("hub"),
+        (F.min("family") < F.max("family")).alias("is_mixed"),
     )
-    merged = lookup(postings, hubs.where("length > 1"), "token", "inner")
+    merged = lookup(postings, hubs.where("is_mixed"), "token", "inner")
     return merged.select("hub", "node").distinct()
 
 
-def _compare_with_hubs(members: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
-    """Whether each member is `linked` to its hub, and the shingles it has `beyond` the hub's."""
-    hubs = sets.selectExpr("node AS hub", "signature AS hub_signature", "shingles AS hub_shingles")
-    compared = lookup(lookup(members, sets, "node", "inner"), hubs, "hub", "inner").select(
-        "hub",
-        "node",
-        F.size("shingles").cast("long").alias("size"),
-        F.size("hub_shingles").alias("hub_size"),
-        F.size(F.array_intersect("signature", "hub_signature")).alias("collisions"),
-        F.array_except("shingles", "hub_shingles").alias("beyond"),
+def _hub_links(members: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
+    """The links `(a, b)` between hubs and their members."""
+    compared = ("size", "signature", "shingles")
+    hubs = sets.selectExpr("node AS hub", *(f"{name} AS hub_{name}" for name in compared))
+    others = lookup(members.where("hub <> node"), sets.select("node", *compared), "node", "inner")
+    collisions = F.size(F.array_intersect("signature", "hub_signature"))
+    common = F.size(F.array_intersect("shingles", "hub_shingles")).cast("long")
+    confirmed = minhash.similar(common, F.col("size"), F.col("hub_size"))
+    is_link = (collisions >= minhash.least_collisions) & confirmed
+    return lookup(others, hubs, "hub", "inner", is_link).selectExpr("hub AS a", "node AS b")
+
+
+def _unsettled(members: DataFrame, nodes: DataFrame, minhash: MinHash) -> DataFrame:
+    """The members of neighbourhoods with a fringe, and the blocks that it and the rest fill."""
+    hubs = nodes.selectExpr("node AS hub", "family AS hub_family")
+    weight = F.greatest(F.lit(1 / minhash.block_texts), F.col("size") / minhash.block_shingles)
+    weighed = lookup(lookup(members, nodes, "node"), hubs, "hub").withColumns(
+        {"in_core": F.col("family") == F.col("hub_family"), "weight": weight}
     )
-    confirmed = minhash.similar(F.col("size") - F.size("beyond"), F.col("size"), F.col("hub_size"))
-    linked = (F.col("collisions") >= minhash.least_collisions) & confirmed
-    return compared.select("hub", "node", "size", "beyond", linked.alias("linked"))
+    blocks = weighed.groupBy("hub").agg(
+        F.expr("ceil(sum(if(in_core, 0, weight))) AS fringe_blocks"),
+        F.expr("ceil(sum(if(in_core, weight, 0))) AS core_blocks"),
+    )
+    listed = weighed.select("hub", "node", "family", "in_core")
+    return lookup(listed, blocks.where("fringe_blocks > 0"), "hub", "inner")
 
 
-def _could_link(members: DataFrame, minhash: MinHash) -> DataFrame:
-    """Leave out members that have too many shingles of their own to link with any neighbour.
+def _deciding_shingles(
+    crowd: DataFrame, nodes: DataFrame, minhash: MinHash, work: Workspace
+) -> DataFrame:
+    """Post texts under the shingles that can be the rarest one which two linked texts share.
 
-    The bound is exact. It clears the masses of texts that fill in one template differently.
+    Two texts have no more shingles in common than either has `left` from that one on.
     """
-    own = (
-        members.select("hub", "node", F.explode("beyond").alias("shingle"))
-        .groupBy("hub", "shingle")
-        .agg(F.count("*").alias("holders"), F.min("node").alias("node"))
-        .where("holders = 1")
-        .groupBy("hub", "node")
-        .agg(F.count("*").alias("own"))
-    )
-    size, sharable = F.col("size"), F.expr("size - coalesce(own, 0)")
-    hopeful = members.join(own, ["hub", "node"], "left")
-    hopeful = hopeful.where(minhash.similar(sharable, size, sharable))
-    with_fringe = hopeful.groupBy("hub").agg(
-        F.min("size").alias("least_size"), F.bool_and("linked").alias("settled")
-    )
-    return (
-        lookup(hopeful, with_fringe.where("NOT settled"), "hub", "inner")
-        .where(minhash.similar(sharable, size, F.col("least_size")))
-        .select("hub", "node", "size", "linked")
+    rarest_first = _shared_tokens(crowd, "shingles").drop("centrality").join(nodes, "node")
+    left, size = F.col("left"), F.col("size")
+    postings = work.save(
+        rarest_first.select("*", F.posexplode("tokens").alias("place", "token"))
+        .selectExpr(*nodes.columns, "token", "bigint(size(tokens) - place) AS left")
+        .where(minhash.similar(left, size, left))
     )
+    smallest = postings.groupBy("token").agg(F.min("size").alias("least_size"))
+    listed = lookup(postings, smallest, "token", "inner")
+    return listed.where(minhash.similar(left, size, F.col("least_size")))
 
 
 def _merge_fringe(members: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
-    """Links `(a, b)` from tiles that pair each block of the fringe with every block."""
-    weight = F.greatest(F.lit(1 / minhash.block_texts), F.col("size") / minhash.block_shingles)
-    blocks = members.withColumn("weight", weight).groupBy("hub").agg(
-        F.expr("ceil(sum(if(linked, 0, weight))) AS fringe_blocks"),
-        F.expr("ceil(sum(if(linked, weight, 0))) AS linked_blocks"),
-    )
-    placed = lookup(members, blocks.where("fringe_blocks > 0"), "hub", "inner").selectExpr(
+    """Links `(a, b)` between families, from tiles that pair each fringe block with every block."""
+    placed = members.selectExpr(
         "hub",
         "node",
-        "linked",
-        "if(linked, fringe_blocks + pmod(xxhash64(node), linked_blocks),"
+        "family",
+        "if(in_core, fringe_blocks + pmod(xxhash64(node), core_blocks),"
         " pmod(xxhash64(node), fringe_blocks)) AS block",
-        "fringe_blocks + if(linked, 0, linked_blocks) AS partners",
+        "explode(sequence(0, fringe_blocks + if(in_core, 0, core_blocks) - 1)) AS partner",
     )
 
     def merge(tile: pa.Table) -> pa.Table:
@@ -252,7 +281,6 @@ def _merge_fringe(members: DataFrame, sets: DataFrame, minhash: MinHash) -> Data
 
     return (
         lookup(placed, sets, "node", "inner")
-        .withColumn("partner", F.expr("explode(sequence(0, partners - 1))"))
         .selectExpr("*", "least(block, partner) AS probing", "greatest(block, partner) AS probed")
         .groupBy("hub", "probing", "probed")
         .applyInArrow(merge, "a long, b long")
@@ -261,9 +289,9 @@ def _merge_fringe(members: DataFrame, sets: DataFrame, minhash: MinHash) -> Data
 
 def _merge_tile(tile: pa.Table, minhash: MinHash) -> pa.Table:
     """Probe one block's prefix lists with the texts of another, and return a spanning forest."""
-    nodes, block = tile["node"].to_numpy(), tile["block"].to_numpy()
-    signatures = pc.list_flatten(tile["signature"]).to_numpy().reshape(len(nodes), -1)
-    sizes = pc.list_value_length(tile["shingles"]).to_numpy().astype(np.int64)
+    group, block = tile["family"].to_numpy().copy(), tile["block"].to_numpy()
+    signatures = pc.list_flatten(tile["signature"]).to_numpy().reshape(len(block), -1)
+    sizes = tile["size"].to_numpy()
     starts = bounds_of(sizes)
     _, shingles = np.unique(pc.list_flatten(tile["shingles"]).to_numpy(), return_inverse=True)
 
@@ -273,7 +301,6 @@ def _merge_tile(tile: pa.Table, minhash: MinHash) -> pa.Table:
     posted = posted[np.argsort(tokens[posted])]
     listed_tokens, listed = tokens[posted], holders[posted]
 
-    group = np.where(tile["linked"].to_numpy(), -1, np.arange(len(nodes)))
     links = []
     for probe in np.flatnonzero(block == tile["probing"][0].as_py()):
         prefix = tokens[holders == probe]
@@ -289,9 +316,8 @@ def _merge_tile(tile: pa.Table, minhash: MinHash) -> pa.Table:
         in_probe[shingles[starts[probe] : starts[probe + 1]]] = True
         found = in_probe[shingles[ranges(starts[others], sizes[others])]]
         common = np.add.reduceat(found, bounds_of(sizes[others])[:-1], dtype=np.int64)
-        others = others[minhash.similar(common, sizes[probe], sizes[others])]
-        joined, one_of_each = np.unique(group[others], return_index=True)
-        links += [(nodes[probe], nodes[other]) for other in others[one_of_each]]
+        joined = np.unique(group[others[minhash.similar(common, sizes[probe], sizes[others])]])
+        links += [(group[probe], other) for other in joined]
         group[np.isin(group, joined)] = group[probe]
     ends = np.array(links, np.int64).reshape(-1, 2)
     return pa.table({"a": ends[:, 0], "b": ends[:, 1]})

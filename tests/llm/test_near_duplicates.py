@@ -22,14 +22,15 @@ def test_the_sample_matches_all_pairs(spark, sample_dir, sample_rows):
     assert_matches_sql(found, (queries.SQL_FOLDER / "near_duplicates.sql").read_text(), sample_dir)
 
 
-def test_a_large_family_near_the_threshold_is_exact_in_small_tiles(spark):
+@pytest.mark.parametrize("most_tiles", [2, 10**6], ids=["split", "whole"])
+def test_a_large_family_near_the_threshold_is_exact_in_small_tiles(spark, most_tiles):
     original = prose(1, 150)
     texts = [edited(original, 1 + n % 6, n, vocabulary=4) for n in range(240)]
     chain = [prose(2, 150)]
     for step in range(40):
         chain.append(edited(chain[-1], 3, step))
     rows = list(enumerate(texts + chain))
-    assert groups(spark, rows, block_texts=16) == Counter(exact_groups(rows))
+    assert groups(spark, rows, block_texts=16, most_tiles=most_tiles) == Counter(exact_groups(rows))
 
 
 def test_the_threshold_itself_links(spark):
@@ -40,17 +41,20 @@ def test_the_threshold_itself_links(spark):
     assert sorted(groups(spark, rows)) == [(0, 400, 0), (1, 300, 0), (2, 400, 2), (3, 299, 3)]
 
 
-def test_texts_that_only_share_a_template_are_never_paired(spark, monkeypatch):
-    merge, tiled = near_duplicates._merge_fringe, []
+def test_close_families_and_texts_of_one_template_need_few_tiles(spark, monkeypatch):
+    merge, tiles = near_duplicates._merge_fringe, []
 
     def counting(members, *others):
-        tiled.append(members.where("NOT linked").count())
+        needed = members.selectExpr("fringe_blocks * (fringe_blocks + core_blocks)")
+        tiles.extend(row[0] for row in needed.collect())
         return merge(members, *others)
 
     monkeypatch.setattr(near_duplicates, "_merge_fringe", counting)
-    rows = [(n, f"{prose(0, 160)} {prose(n + 1, 40, 10**9)}") for n in range(300)]
-    assert sorted(groups(spark, rows)) == [(n, 196, n) for n in range(300)]
-    assert tiled == [0]
+    filled_in = [f"{prose(0, 160)} {prose(n, 40, 10**9)}" for n in range(10, 310)]
+    two_families = [f"{prose(1, 160)} {prose(2 + n % 2, 39)} {n}" for n in range(600)]
+    found = groups(spark, list(enumerate(filled_in + two_families)), block_texts=16)
+    assert sorted(found) == [(n, 196, min(n, 300 + n % 2)) for n in range(900)]
+    assert max(tiles, default=0) <= MinHash().most_tiles
 
 
 def test_odd_rows(spark):
