@@ -5,8 +5,8 @@ and a second cuts out the passages around those. The passages are joined to the
 seeds, and each pair is scored by local alignment. The corpus itself is never shuffled: a filter of
 fixed size keeps nearly everything but seeds from leaving the scans.
 
-A seed's frequency is the number of different contexts it is seen in. A stock phrase has many, while
-a leaked item has one however often it is copied, so copies cannot hide it.
+A seed's frequency is the number of different contexts and items that it is seen in. A stock phrase
+has many, while a leaked item has one however often it is copied, so copies cannot hide it.
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ class LeakSearch:
     """How leaks are seeded and judged.
 
     Attributes:
-        rare_contexts: a seed is rare if the corpus has it in at most so many contexts.
+        rare_contexts: a seed is rare if it is seen in at most so many contexts and items.
         rarest_share: this share of an item's seeds, the rarest, is used however common they are.
         leaked_share: a leak scores as much as an exact copy of this share of its item would,
         fewest_words: but of at least so many words, or of the whole item if it is shorter,
@@ -202,14 +202,16 @@ def _rare_seeds(items: DataFrame, texts: DataFrame, search: LeakSearch) -> DataF
         return [hits.seeds, hits.word_at(-1) - 3 * hits.word_at(search.seed_words)]
 
     seen = map_batches(texts.select("text"), find_contexts, "seed long, context long")
-    frequencies = seen.distinct().groupBy("seed").agg(F.count("*").alias("contexts"))
+    uses = seen.distinct().unionByName(seeds.select("seed"), allowMissingColumns=True)
+    frequencies = uses.groupBy("seed").agg(
+        F.count("*").alias("contexts"), (F.count("context") > 0).alias("in_corpus")
+    )
     rank = F.percent_rank().over(Window.partitionBy("item").orderBy("contexts"))
     return (
         lookup(seeds, frequencies, "seed")
-        .fillna(0, "contexts")
         .withColumn("rank", rank)
         .where((F.col("contexts") <= search.rare_contexts) | (F.col("rank") <= search.rarest_share))
-        .where("contexts > 0")
+        .where("in_corpus")
         .select("seed", "item", "size")
     )
 
