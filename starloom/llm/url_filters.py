@@ -35,6 +35,9 @@ SPAM_WORDS = (
 # A prior counts for this many pages at least and at most, and for the middle one without evidence.
 _WEAKEST_PRIOR, _USUAL_PRIOR, _STRONGEST_PRIOR = 1.0, 10.0, 1000.0
 
+# Pages of one host are alike. However many it has, they tell its ancestors as much as this many.
+_PAGES_PER_HOST = 50
+
 
 @dataclass(frozen=True)
 class UrlPolicy:
@@ -115,7 +118,8 @@ def host_reputation(pages: DataFrame, outcomes: DataFrame, policy: UrlPolicy) ->
         estimates, parent = None, None
         for level in ("suffix", "domain", "site"):
             nodes = hosts.groupBy(level, *([parent] if parent else []))
-            nodes = nodes.agg(F.sum("n").alias("n"), F.sum("k").alias("k"))
+            alike = 1 if level == "site" else 1 + (F.col("n") - 1) / _PAGES_PER_HOST
+            nodes = nodes.agg(*(F.sum(F.col(count) / alike).alias(count) for count in ("n", "k")))
             if parent:
                 evidence = ("bad_share * weight AS all_k", "weight AS all_n")
                 above = estimates.selectExpr(parent, *evidence)
@@ -134,12 +138,16 @@ def _shrink(nodes: DataFrame, work: Workspace) -> DataFrame:
     """Add the posterior mean `bad_share` and its `weight`, given `k` bad of `n` and a `prior` mean.
 
     A beta-binomial share has the variance p (1 - p) (1 / n + (1 - 1 / n) / (strength + 1)). The
-    strength is fitted by that moment, summed over nodes so that one huge host does not decide it.
+    strength is fitted by that moment, with weights by which neither huge nor tiny hosts decide it.
     """
+
+    def weighted_sum(term: str) -> Column:
+        return F.expr(f"sum(if(n > 1, (1 - 1 / n) * ({term}), 0))")
+
     saved, sums = work.save_measured(
         nodes,
-        excess=F.expr("sum(if(n > 1, pow(k / n - prior, 2) - prior * (1 - prior) / n, 0))"),
-        room=F.expr("sum(if(n > 1, prior * (1 - prior) * (1 - 1 / n), 0))"),
+        excess=weighted_sum("pow(k / n - prior, 2) - prior * (1 - prior) / n"),
+        room=weighted_sum("prior * (1 - prior) * (1 - 1 / n)"),
     )
     strength = _USUAL_PRIOR
     if sums["room"]:
