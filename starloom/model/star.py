@@ -11,8 +11,8 @@ YEAR_MONTH = Field("year_month", "int")
 LOAD_RUN = Field("load_run", "int", required=True)
 REASONS = text("reasons", required=True)
 
-# The partition of a dimension table that holds its current versions.
-CURRENT = (True,)
+# The partitions of a dimension table that hold its current versions. The closed ones are in -1.
+CURRENT = range(2**31)
 
 DIM_DATE = Table(
     "dim_date",
@@ -34,8 +34,14 @@ DIM_DATE = Table(
 )
 
 
-def versioned_table(role: str, *attributes: Field, id_type: str = ID) -> Table:
-    """A type-2 table. Closed versions have their own partition, which loads only append to."""
+def versioned_table(
+    role: str, *attributes: Field, id_type: str = ID, keys_per_range: int = 1_000_000
+) -> Table:
+    """A type-2 table.
+
+    Closed versions have their own partition, which loads only append to. Current ones are stored by
+    range of keys, so that a load rewrites only the ranges in which it closes or corrects a version.
+    """
     key = f"{role}_key"
     fields = (
         Field(key, ID, required=True),
@@ -47,8 +53,16 @@ def versioned_table(role: str, *attributes: Field, id_type: str = ID) -> Table:
         Field("is_current", "boolean", required=True),
         Field("overwrites", "bigint", required=True, default=0),
         EXTRACT_DATE,
+        Field("key_range", "int"),
+    )
+    return Table(
+        f"dim_{role}",
+        fields,
+        key=(key,),
+        generated_key=key,
+        partition="key_range",
+        partition_from=f"if(is_current, {key} div {keys_per_range}, -1)",
     )
-    return Table(f"dim_{role}", fields, key=(key,), generated_key=key, partition="is_current")
 
 
 DIM_PRODUCT = versioned_table(

@@ -60,6 +60,7 @@ class Table:
         key: columns that identify a row.
         generated_key: the surrogate key, whose greatest value the warehouse remembers.
         partition: column whose values are stored in separate folders.
+        partition_from: SQL that gives a row its partition whenever it is written.
         dated_by: the date or time that a `year_month` partition is derived from.
         clustered_by: columns whose equal values are kept together within a partition.
         looked_up_by: columns by each of which a read can skip files, once the table is compacted.
@@ -70,6 +71,7 @@ class Table:
     key: tuple[str, ...] = ()
     generated_key: str | None = None
     partition: str | None = None
+    partition_from: str | None = None
     dated_by: str | None = None
     clustered_by: tuple[str, ...] = ()
     looked_up_by: tuple[str, ...] = ()

@@ -55,8 +55,7 @@ def version_changes(current: DataFrame, observed: DataFrame, dimension: Dimensio
     settled = changes.withColumns(
         {
             "_overwritten": next_start.eqNullSafe(F.col("effective_date")),
-            key: F.max(key).over(load_day),
-            "version": F.max("version").over(load_day),
+            **{name: F.max(name).over(load_day) for name in (key, "key_range", "version")},
             "overwrites": F.sum(F.col("overwrites") + 1).over(load_day) - 1,
         }
     ).where(~F.col("_overwritten"))

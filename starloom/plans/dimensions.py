@@ -19,7 +19,7 @@ from starloom.model.star import CURRENT, DIM_DATE, EMPLOYEE
 from starloom.model.table import Dimension, Table
 from starloom.operators.calendar import calendar_days, mark_holidays
 from starloom.operators.history import link_to_employees, version_changes
-from starloom.operators.joins import found_in, lookup
+from starloom.operators.joins import found_in, lookup, missing_from
 from starloom.operators.keys import Keyed, assign_keys
 from starloom.operators.members import (
     SCREENED,
@@ -27,8 +27,10 @@ from starloom.operators.members import (
     observed_rows,
     of_origin,
     screened_rows,
+    stored_members,
 )
 from starloom.operators.merge import upsert
+from starloom.plans.arrivals import since_mark
 from starloom.plans.integrity import verify_references
 from starloom.plans.run import LoadRun
 from starloom.plans.writes import quarantine
@@ -72,7 +74,8 @@ def load_snapshots(
     warehouse: Warehouse, extracts: Extracts, dimensions: Sequence[Dimension], day: date
 ) -> int:
     """Merge each entity's latest row, as a nightly load on `day` finds it among the new rows."""
-    extracts = _unmerged(warehouse, extracts, dimensions, retry=True)
+    offered = {each.source: _unmerged_or_revived(warehouse, extracts, each) for each in dimensions}
+    extracts = extracts.with_frames(**offered)
     snapshots = {dimension: latest_state(extracts, dimension) for dimension in dimensions}
     return _merge_and_quarantine(warehouse, extracts, snapshots, F.lit(day))
 
@@ -99,8 +102,8 @@ def catch_up(
     load_day: Column | None = None,
 ) -> int:
     """`load_extracts` for only the extracts from the last one that changed a dimension onward."""
-    unmerged = _unmerged(warehouse, extracts, dimensions)
-    return load_extracts(warehouse, unmerged, dimensions, load_day)
+    unmerged = {each.source: _unmerged(warehouse, extracts, each) for each in dimensions}
+    return load_extracts(warehouse, extracts.with_frames(**unmerged), dimensions, load_day)
 
 
 def merge_dimensions(
@@ -133,26 +136,25 @@ def merge_dimensions(
         return sum(keyed.numbered for keyed in found)
 
 
-def _unmerged(
-    warehouse: Warehouse, extracts: Extracts, dimensions: Sequence[Dimension], retry: bool = False
-) -> Extracts:
-    """The extracts from the last one that changed each dimension onward.
+def _unmerged(warehouse: Warehouse, extracts: Extracts, dimension: Dimension) -> DataFrame:
+    """The extracts from the last one that changed a dimension onward."""
+    return since_mark(warehouse, _mark(dimension, "extract_date"), extracts[dimension.source])
 
-    With `retry`, also the earlier rows of entities that have a rejected row which would now pass.
-    """
-    frames = {}
-    for dimension in dimensions:
-        source, since = dimension.source, warehouse.mark(_mark(dimension, "extract_date"))
-        if not since:
-            continue
-        is_new, rejects = F.expr(f"extract_date >= DATE '{since}'"), _rejects_of(dimension)
-        frames[source] = extracts[source].where(is_new)
-        if retry and warehouse.has_rows(rejects):
-            held = extracts.with_frames(**{source: warehouse.read(rejects)})
-            earlier = extracts[source].where(~is_new)
-            revived = found_in(earlier, observed_rows(held, dimension), dimension.id)
-            frames[source] = frames[source].unionByName(revived)
-    return extracts.with_frames(**frames)
+
+def _unmerged_or_revived(
+    warehouse: Warehouse, extracts: Extracts, dimension: Dimension
+) -> DataFrame:
+    """Also all earlier rows of the entities that have a rejected row which would now pass."""
+    source, rows = dimension.source, _unmerged(warehouse, extracts, dimension)
+    if not warehouse.has_rows(_rejects_of(dimension)):
+        return rows
+    held = extracts.with_frames(**{source: warehouse.read(_rejects_of(dimension))})
+    passing = observed_rows(held, dimension)
+    if passing.isEmpty():
+        return rows
+    # Without its entity's later rows, a rejected row is only safe where nothing is stored.
+    unknown = missing_from(held[source], stored_members(warehouse)(dimension), dimension.id)
+    return rows.unionByName(found_in(extracts[source].unionByName(unknown), passing, dimension.id))
 
 
 def _rejects_of(dimension: Dimension) -> Table:
@@ -167,6 +169,7 @@ def _keyed_changes(
     if latest and not observed.where(f"effective_date < DATE '{latest}'").isEmpty():
         raise LoadOrderError(f"{dimension.table.name} already has versions from {latest}")
     current = of_origin(warehouse.read(dimension.table, CURRENT), dimension)
+    latest_days = {column: F.expr(f"string(max({column}))") for column in _MARKED}
     return assign_keys(
         version_changes(current, observed, dimension),
         dimension.key,
@@ -174,21 +177,21 @@ def _keyed_changes(
         scratch,
         after=warehouse.last_key(dimension.table),
         where=F.isnull(dimension.key),
-        measure={column: F.expr(f"string(max({column}))") for column in _MARKED},
+        measure=latest_days | {"ranges": F.collect_set("key_range")},
     )
 
 
 def _store_changes(
     transaction: Transaction, employees: DataFrame, dimension: Dimension, changes: Keyed
 ) -> None:
-    """Replace the current versions and append the newly closed ones."""
-    table, rows = dimension.table, changes.rows
-    current = transaction.read(table, CURRENT)
+    """Rewrite the key ranges whose versions changed, and append the new and the closed ones."""
+    table, rows, touched = dimension.table, changes.rows, changes.measured["ranges"]
+    current = transaction.read(table, touched)
     untouched = lookup(current, rows, dimension.key, "left_anti", hot_keys=False)
     if dimension.link:
         rows = link_to_employees(rows, employees, dimension.link)
     merged = untouched.unionByName(rows.drop("observed"))
-    transaction.overwrite(table, merged, CURRENT, arranged=True)
+    transaction.overwrite(table, merged, touched, arranged=True)
     for column in _MARKED:
         transaction.set_mark(_mark(dimension, column), changes.measured[column])
 

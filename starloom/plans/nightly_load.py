@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from starloom.model.derived import FACT_MOVEMENTS, RECEIVED_ORDERS
 from starloom.model.star import STAR_TABLES
-from starloom.model.table import Table
+from starloom.model.table import Dimension, Table
 from starloom.operators.joins import lookup
 from starloom.plans.arrivals import since_mark, take_arrivals
 from starloom.plans.dimensions import load_dimensions
@@ -35,21 +35,30 @@ def run_nightly_load(
     with warehouse.transaction() as transaction:
         run = LoadRun.start(transaction, run_day, **settings)
         transaction.create(*STAR_TABLES.values())
-        merge = partial(load_dimensions, transaction, extracts, ORDER_DIMENSIONS, run)
-        sources = [extracts[each.source] for each in ORDER_DIMENSIONS]
         orders, movements, _ = run_together(
             transaction.spark,
             partial(_receive, transaction, RECEIVED_ORDERS, extracts["store_orders"]),
             partial(_receive, transaction, FACT_MOVEMENTS, extracts["inventory_transactions"]),
-            partial(run.step, "dimensions", merge, *sources),
+            partial(_merge_dimensions, transaction, extracts, run),
         )
         load_facts(transaction, orders, extracts["order_details"], movements, run, Guard.NEW_LINES)
     return run
 
 
+def _merge_dimensions(transaction: Transaction, extracts: Extracts, run: LoadRun) -> None:
+    def arrivals(dimension: Dimension) -> DataFrame:
+        mark = f"{dimension.table.name}.{dimension.source}.received"
+        return take_arrivals(transaction, mark, extracts[dimension.source])
+
+    new = {dimension.source: arrivals(dimension) for dimension in ORDER_DIMENSIONS}
+    received = extracts.with_frames(**new)
+    merge = partial(load_dimensions, transaction, received, ORDER_DIMENSIONS, run)
+    run.step("dimensions", merge, *new.values())
+
+
 def _receive(transaction: Transaction, table: Table, rows: DataFrame) -> DataFrame:
     """Append the rows that are not stored yet, and return all that were ever received."""
-    mark = f"{table.name}.extract_date"
+    mark = f"{table.name}.received"
     offered_again = since_mark(transaction, mark, transaction.read(table)).select(*table.key)
     arrived = take_arrivals(transaction, mark, rows)
     new = lookup(arrived, offered_again, table.key, "left_anti", hot_keys=False)

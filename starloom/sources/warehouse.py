@@ -225,6 +225,8 @@ class Transaction(Warehouse):
             rows_per_file: the most rows that one file may hold; 0 for the session's setting.
         """
         stored = self._stored(table)
+        if table.partition_from:
+            rows = rows.withColumn(table.partition, F.expr(table.partition_from))
         rows = conform(rows, table)
         home, prefix = _home(table.name), f"{_WRITE_PREFIX}{self.commit.number}_"
         folder = NewFolder(self.spark, f"{self.root}/{home}", prefix)

@@ -153,6 +153,21 @@ def test_a_dimension_of_ones_own_with_text_ids(spark, warehouse):
     assert stored == [(1, "B1", False), (2, "B1", True), (3, "B2", True)]
 
 
+@pytest.mark.parametrize("day", [DAY_1, DAY_2], ids=["correction", "new version"])
+def test_a_change_rewrites_only_its_range_of_keys(spark, warehouse, day):
+    table = star.versioned_table("brand", text("owner"), keys_per_range=2)
+    brand = Dimension("brand", table, "brands", tracked=("owner",))
+
+    def merge(*observed):
+        rows = frame(spark, "brand_id long, owner string, extract_date date", observed)
+        dimensions.merge_dimensions(warehouse, {brand: rows}, F.col("extract_date"))
+        return set(warehouse.read(table, [0, 2]).inputFiles())
+
+    assert merge(*((n, "x", DAY_1) for n in range(1, 6))) == merge((3, "y", day))
+    current = values(warehouse.read(table, star.CURRENT), "brand_id", "owner")
+    assert current == [(1, "x"), (2, "x"), (3, "y"), (4, "x"), (5, "x")]
+
+
 def test_overlapping_calendars_add_no_day_twice_and_keep_holidays(spark, warehouse):
     assert dimensions.load_calendar(warehouse, Period.years(2023, 2023)) == 365
     dimensions.load_holidays(warehouse, frame(spark, "full_date date", [(DAY_1,)]))

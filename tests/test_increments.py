@@ -2,6 +2,8 @@
 
 from pathlib import Path
 
+import pytest
+
 from starloom.maintenance.archive import archive_facts
 from starloom.model.derived import REJECTED_INVENTORY, REJECTED_SALES, RESOLVED_INVENTORY
 from starloom.model.star import FACT_INVENTORY, FACT_SALES, PRODUCT, STORE
@@ -79,11 +81,12 @@ def test_nightly_deliveries_of_only_new_rows_resolve_old_rejects(spark, warehous
     assert not warehouse.has_rows(REJECTED_INVENTORY)
 
 
-def test_a_product_is_retried_when_its_category_arrives(spark, warehouse):
+@pytest.mark.parametrize("offered_again", [True, False])
+def test_a_product_is_retried_when_its_category_arrives(spark, warehouse, offered_again):
     products = [{"category_id": 2}, {"product_id": 2, "extract_date": DAY_1}]
-    for day, categories in ((DAY_1, [{}]), (DAY_2, [{}, {"category_id": 2}])):
-        extracts = shop(spark, products=products, categories=categories)
-        assert load_snapshots(warehouse, extracts, [PRODUCT], day) == 1
+    assert load_snapshots(warehouse, shop(spark, products=products), [PRODUCT], DAY_1) == 1
+    later = shop(spark, products=products * offered_again, categories=[{}, {"category_id": 2}])
+    assert load_snapshots(warehouse, later, [PRODUCT], DAY_2) == 1
 
 
 def test_a_day_that_a_batch_rejected_is_not_counted_twice(spark, warehouse):
