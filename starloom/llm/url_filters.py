@@ -111,24 +111,26 @@ def host_reputation(pages: DataFrame, outcomes: DataFrame, policy: UrlPolicy) ->
     unlabelled = pages.select(_host(), F.lit(None).cast("boolean").alias("bad"))
     observed = unlabelled.union(outcomes.select(_host(), F.col("bad").cast("boolean")))
     tallies = observed.groupBy("host").agg(F.count("bad").alias("n"), F.count_if("bad").alias("k"))
+    alike = 1 + (F.col("n") - 1) / _PAGES_PER_HOST
+    tallies = tallies.withColumns({"told_n": F.col("n") / alike, "told_k": F.col("k") / alike})
     with Workspace(pages.sparkSession) as work:
         hosts, total = work.save_measured(
-            _with_ancestors(tallies, policy), n=F.sum("n"), k=F.sum("k")
+            _with_ancestors(tallies, policy), n=F.sum("told_n"), k=F.sum("told_k")
         )
         estimates, parent = None, None
         for level in ("suffix", "domain", "site"):
             nodes = hosts.groupBy(level, *([parent] if parent else []))
-            alike = 1 if level == "site" else 1 + (F.col("n") - 1) / _PAGES_PER_HOST
-            nodes = nodes.agg(*(F.sum(F.col(count) / alike).alias(count) for count in ("n", "k")))
+            nodes = nodes.agg(*(F.sum(count).alias(count) for count in tallies.columns[1:]))
+            if level != "site":
+                nodes = nodes.withColumns({"n": F.col("told_n"), "k": F.col("told_k")})
             if parent:
                 evidence = ("bad_share * weight AS all_k", "weight AS all_n")
-                above = estimates.selectExpr(parent, *evidence)
-                nodes = lookup(nodes, above, parent)
+                nodes = lookup(nodes, estimates.selectExpr(parent, *evidence), parent)
             else:
                 jeffreys = {"all_k": (total["k"] or 0) + 0.5, "all_n": (total["n"] or 0) + 1}
                 nodes = nodes.withColumns({name: F.lit(value) for name, value in jeffreys.items()})
-            # A node's own pages are left out of its prior, or they would count at every level.
-            nodes = nodes.withColumn("prior", F.expr("(all_k - k) / (all_n - n)"))
+            # What a node told its parent is left out of its prior, or it would count twice.
+            nodes = nodes.withColumn("prior", F.expr("(all_k - told_k) / (all_n - told_n)"))
             estimates, parent = _shrink(nodes, work), level
         bounded = estimates.select("site", "bad_share", _lower_bound(policy.confidence))
         return keep(lookup(hosts.select("host", "site"), bounded, "site").drop("site"))
