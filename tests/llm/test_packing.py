@@ -11,11 +11,11 @@ from tokenizers import Tokenizer
 
 from starloom.llm import queries
 from starloom.llm.chunks import ChunkMemo
-from starloom.llm.packing import ID_TYPE, OpenBins, assemble_sequences, pack_pieces
+from starloom.llm.packing import ID_TYPE, OpenBins, _Encoder, assemble_sequences, pack_pieces
 from tests.llm.corpus import ODD_ROWS, documents
 from tests.shop import bag
 
-FRAGMENTS = [*" \n 　\x85é1!", "  ", "'s", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\u00a0\u3000\x85é1!", "  ", "'s", "the", "<|endoftext|>"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=15).map("".join)
 
 
@@ -25,6 +25,11 @@ def encode():
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+@pytest.fixture(scope="module")
+def encoder():
+    return _Encoder(queries.tokenizer_file("byte_bpe_50k.json"))
+
+
 def as_bytes(ids) -> bytes:
     return np.array(ids, ID_TYPE).tobytes()
 
@@ -51,10 +56,10 @@ def sequence_lengths(packed) -> list[int]:
 
 @settings(max_examples=500)
 @given(texts=st.lists(TEXTS, min_size=1, max_size=4))
-def test_chunks_encode_like_whole_texts(encode, texts):
+def test_chunks_encode_like_whole_texts(encode, encoder, texts):
     memo = ChunkMemo(lambda chunks: [as_bytes(encode(c)) for c in chunks], ID_TYPE, memory=500)
-    for _ in range(2):
-        ids, bounds = memo(pa.array(["sliced off", *texts])[1:])
+    for by_chunks in (memo, memo, encoder.encode):
+        ids, bounds = by_chunks(pa.array(["sliced off", *texts])[1:])
         assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == list(map(encode, texts))
 
 
