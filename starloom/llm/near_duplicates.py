@@ -137,12 +137,8 @@ def _components(sets: DataFrame, minhash: MinHash, work: Workspace) -> DataFrame
     """A `component` label for each `node` of the candidates."""
     postings = sets.selectExpr("node", "node AS family", "centrality", "explode(prefix) AS token")
     members = work.save(_neighbourhoods(postings))
-    families = connected_components(_hub_links(members, sets, minhash), work)
-    nodes = work.save(
-        sets.join(families, "node", "left").selectExpr(
-            "node", "centrality", "size", "nvl(component, node) AS family"
-        )
-    )
+    links = work.save(_hub_links(members, sets, minhash))
+    nodes = work.save(_families(sets.select("node", "centrality", "size"), links, work))
 
     crowded = F.expr("fringe_blocks * (fringe_blocks + core_blocks)") > minhash.most_tiles
     unsettled, measured = work.save_measured(
@@ -155,9 +151,28 @@ def _components(sets: DataFrame, minhash: MinHash, work: Workspace) -> DataFrame
         parts = _unsettled(parts, nodes, minhash).withColumn("hub", -1 - F.col("hub"))
         unsettled = unsettled.where(~crowded).unionByName(parts)
 
-    merged = connected_components(_merge_fringe(unsettled, sets, minhash), work)
-    labelled = lookup(nodes, merged, {"family": "node"})
-    return labelled.selectExpr("node", "nvl(component, family) AS component")
+    merged = _merge_families(nodes, _merge_fringe(unsettled, sets, minhash), work)
+    return merged.selectExpr("node", "family AS component")
+
+
+def _families(nodes: DataFrame, links: DataFrame, work: Workspace) -> DataFrame:
+    """Add `family`, a label for the nodes that links to hubs connect.
+
+    Each node first joins its most central hub. That settles a star of any size in one step.
+    """
+    best = links.groupBy("node").agg(F.max(F.struct("hub_centrality", "hub"))["hub"].alias("best"))
+    placed = work.save(
+        nodes.join(best, "node", "left").selectExpr(*nodes.columns, "nvl(best, node) AS family")
+    )
+    ends = lookup(links, placed.selectExpr("node", "family AS a"), "node")
+    between = lookup(ends, placed.selectExpr("node AS hub", "family AS b"), "hub")
+    return _merge_families(placed, between, work)
+
+
+def _merge_families(nodes: DataFrame, links: DataFrame, work: Workspace) -> DataFrame:
+    """Give the families that links `(a, b)` connect one label."""
+    labelled = lookup(nodes, connected_components(links, work), {"family": "node"})
+    return labelled.withColumn("family", F.coalesce("component", "family")).drop("component")
 
 
 def _sketches(docs: DataFrame, minhash: MinHash) -> DataFrame:
@@ -220,15 +235,15 @@ def _neighbourhoods(postings: DataFrame) -> DataFrame:
 
 
 def _hub_links(members: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
-    """The links `(a, b)` between hubs and their members."""
-    compared = ("size", "signature", "shingles")
+    """The members that are linked to their hub, with its centrality."""
+    compared = ("centrality", "size", "signature", "shingles")
     hubs = sets.selectExpr("node AS hub", *(f"{name} AS hub_{name}" for name in compared))
     others = lookup(members.where("hub <> node"), sets.select("node", *compared), "node", "inner")
     collisions = F.size(F.array_intersect("signature", "hub_signature"))
     common = F.size(F.array_intersect("shingles", "hub_shingles")).cast("long")
     confirmed = minhash.similar(common, F.col("size"), F.col("hub_size"))
     is_link = (collisions >= minhash.least_collisions) & confirmed
-    return lookup(others, hubs, "hub", "inner", is_link).selectExpr("hub AS a", "node AS b")
+    return lookup(others, hubs, "hub", "inner", is_link).select("hub", "hub_centrality", "node")
 
 
 def _unsettled(members: DataFrame, nodes: DataFrame, minhash: MinHash) -> DataFrame:
