@@ -4,7 +4,8 @@ The machine's state is the role that spoke last. A turn whose role may not follo
 flagged, and the machine goes on from the new role, so one fault does not hide or cause others.
 
 A conversation may be too long for one task. Its turns are therefore handled in blocks of turn
-numbers, and each block gets its first state from a small table of the blocks' last roles.
+numbers. The last roles of a block's neighbours are sorted in with its turns, so the texts are
+shuffled once.
 """
 
 from __future__ import annotations
@@ -13,13 +14,13 @@ import re
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import product
+from itertools import groupby, product
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.documents import whole_text
-from starloom.operators.joins import lookup
 
 # The state before the first turn.
 START = None
@@ -87,7 +88,11 @@ class ChatTemplate:
     @cached_property
     def _control_starts(self) -> str:
         """Matches the first character of a control string, escaped or not, in Java and Python."""
-        return "|".join(rf"{re.escape(c[0])}(?=\\*{re.escape(c[1:])})" for c in self.controls)
+        rests = {
+            first: "|".join(re.escape(control[1:]) for control in alike)
+            for first, alike in groupby(self.controls, itemgetter(0))
+        }
+        return "|".join(rf"{re.escape(first)}(?=\\*(?:{rest}))" for first, rest in rests.items())
 
 
 INSTRUCT = ChatTemplate(
@@ -105,7 +110,7 @@ def format_turns(
     turns: DataFrame, template: ChatTemplate = INSTRUCT, turns_per_part: int = 512
 ) -> DataFrame:
     """For each row: `conv_id`, `turn`, `role`, its `segments` of `text` and `loss`, any `fault`,
-    and its `part` and `place`, by which the turns of a conversation sort.
+    its `part` and `place`, by which the turns of a conversation sort, `is_first` and `is_last`.
 
     A fault is "unknown role", "repeated turn", "out of order" or, on a last turn, "unfinished".
     A null text or role is empty, and texts of any length are kept whole. Turns without a number
@@ -119,25 +124,20 @@ def format_turns(
         F.coalesce("role", F.lit("")).alias("role"),
         whole_text(),
         F.expr(f"turn div {turns_per_part}").alias("block"),
+        F.lit(0).alias("side"),
     )
-    in_conversation = Window.partitionBy("conv_id").orderBy("block")
-    blocks = rows.groupBy("conv_id", "block").agg(F.max(F.struct("turn", "role")).alias("last"))
-    blocks = blocks.select(
-        "conv_id",
-        "block",
-        F.lag("last.role").over(in_conversation).alias("first_state"),
-        F.lead("last").over(in_conversation).isNull().alias("is_last_block"),
-    )
-    in_block = Window.partitionBy("conv_id", "block").orderBy("turn", "role", "text")
-    stepped = lookup(rows, blocks, ["conv_id", "block"], nulls_match=True).withColumns(
+    in_block = Window.partitionBy("conv_id", "block").orderBy("side", "turn", "role", "text")
+    earlier = in_block.rowsBetween(Window.unboundedPreceding, -1)
+    is_turn = F.col("side") == 0
+    stepped = rows.unionByName(_neighbours(rows), allowMissingColumns=True).withColumns(
         {
-            "place": F.row_number().over(in_block) - 1,
-            "state": F.coalesce(F.lag("role").over(in_block), "first_state"),
+            "place": F.count_if(is_turn).over(earlier),
+            "state": F.lag("role").over(in_block),
             "same_turn": F.lag("turn").over(in_block).eqNullSafe(F.col("turn")),
-            "is_last": F.col("is_last_block") & F.lead("role").over(in_block).isNull(),
+            "is_last": F.lead("role").over(in_block).isNull(),
         }
     )
-    return stepped.select(
+    return stepped.where(is_turn).select(
         "conv_id",
         F.struct("block", F.expr(f"place div {turns_per_part}").alias("overflow")).alias("part"),
         "place",
@@ -145,6 +145,8 @@ def format_turns(
         "role",
         _segments(template).alias("segments"),
         _fault(template).alias("fault"),
+        F.isnull("state").alias("is_first"),
+        "is_last",
     )
 
 
@@ -154,13 +156,15 @@ def format_conversations(
     """Join the segments of `format_turns`: `conv_id`, `part`, `text`, `loss_spans` and `faults`.
 
     Spans count code points of `text` from 0 and exclude their end. A conversation with more than
-    `turns_per_part` turns, or turn numbers, comes in several rows, which sort by `part`.
+    `turns_per_part` turns, or turn numbers, comes in several rows, which sort by `part`. The only
+    row of any other is marked `is_whole`.
     """
     formatted = format_turns(turns, template, turns_per_part)
     in_order = F.sort_array(F.collect_list(F.struct("place", "segments")))
     parts = formatted.groupBy("conv_id", "part.block", "part.overflow").agg(
         F.flatten(in_order["segments"]).alias("segments"),
         F.sort_array(F.collect_set("fault")).alias("faults"),
+        (F.bool_or("is_first") & F.bool_or("is_last")).alias("is_whole"),
     )
     return parts.selectExpr(
         "conv_id",
@@ -177,6 +181,21 @@ def format_conversations(
                       seen.spans) AS spans)
            ).spans AS loss_spans""",
         "faults",
+        "is_whole",
+    )
+
+
+def _neighbours(rows: DataFrame) -> DataFrame:
+    """For each block, the last `role` of any block before it (`side` -1) and after it (1)."""
+    last = F.max(F.struct("turn", "role"))["role"]
+    in_conversation = Window.partitionBy("conv_id").orderBy("block")
+    return (
+        rows.groupBy("conv_id", "block")
+        .agg(last.alias("role"))
+        .withColumn("earlier", F.lag("role").over(in_conversation))
+        .withColumn("later", F.lead("role").over(in_conversation))
+        .selectExpr("conv_id", "block", "stack(2, -1, earlier, 1, later) AS (side, role)")
+        .where("role IS NOT NULL")
     )
 
 

@@ -6,10 +6,20 @@ from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from starloom.llm.chat import INSTRUCT, ChatTemplate
-from starloom.llm.tasks import Columns, map_stream
+from starloom.llm.tasks import Columns, map_batches, map_stream
+
+_DIGESTS = (
+    "conv_id long, digests struct<n_turns: long, turns_sha256: string, loss_chars: long, "
+    "loss_sha256: string, formatted_chars: long, valid: boolean>"
+)
+_PARTS = (
+    "text string, part struct<block: long, overflow: long>, "
+    "loss_spans array<struct<start: int, end: int>>, faults array<string>"
+)
 
 
 def audit_conversations(formatted: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFrame:
@@ -17,25 +27,34 @@ def audit_conversations(formatted: DataFrame, template: ChatTemplate = INSTRUCT)
 
     `turns_sha256` covers each turn's role and text, each followed by a line break. `loss_chars` and
     `loss_sha256` cover the unescaped text under the loss mask. `valid` says that there is no fault.
-    A digest has to read its conversation in order, so the parts stream through it one at a time.
+
+    A conversation in one row is digested where it lies, so its text is not shuffled. A digest has
+    to read its conversation in order, so the parts of any other stream through it one at a time.
     """
 
-    def audit(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def digest_whole(batch: pa.RecordBatch) -> Columns:
+        known = [
+            _digests([part], template) if part["is_whole"] else None for part in batch.to_pylist()
+        ]
+        unread = pc.if_else(batch["is_whole"], "", batch["text"])
+        carried = batch.select(["part", "loss_spans", "faults"]).columns
+        return [batch["conv_id"], known, unread, *carried]
+
+    def digest_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         parts = (part for batch in batches for part in batch.to_pylist())
-        conversations = groupby(parts, itemgetter("conv_id"))
-        rows = ((conv_id, *_digests(own, template)) for conv_id, own in conversations)
+        rows = (
+            (conv_id, known or _digests(own, template))
+            for (conv_id, known), own in groupby(parts, itemgetter("conv_id", "digests"))
+        )
         while some := list(islice(rows, 10_000)):
             yield [list(column) for column in zip(*some, strict=True)]
 
-    return map_stream(
-        formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part").drop("part"),
-        audit,
-        "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
-        "formatted_chars long, valid boolean",
-    )
+    digested = map_batches(formatted, digest_whole, f"{_DIGESTS}, {_PARTS}")
+    in_order = digested.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return map_stream(in_order.drop("part"), digest_rest, _DIGESTS).select("conv_id", "digests.*")
 
 
-def _digests(parts: Iterable[dict], template: ChatTemplate) -> tuple:
+def _digests(parts: Iterable[dict], template: ChatTemplate) -> dict:
     turns, loss = sha256(), sha256()
     n_turns = loss_chars = formatted_chars = faults = 0
     for part in parts:
@@ -48,4 +67,11 @@ def _digests(parts: Iterable[dict], template: ChatTemplate) -> tuple:
             loss_chars += len(learned)
         formatted_chars += len(part["text"])
         faults += len(part["faults"])
-    return n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars, not faults
+    return {
+        "n_turns": n_turns,
+        "turns_sha256": turns.hexdigest(),
+        "loss_chars": loss_chars,
+        "loss_sha256": loss.hexdigest(),
+        "formatted_chars": formatted_chars,
+        "valid": not faults,
+    }

@@ -1,6 +1,7 @@
 """All conversations that these tests build are made up."""
 
 import random
+import re
 from collections import defaultdict
 from dataclasses import replace
 from hashlib import sha256
@@ -106,6 +107,22 @@ def test_odd_rows_and_hostile_texts_read_back(spark):
     assert max(len(list(INSTRUCT.parse(part.text))) for part in parts) == 8
 
 
+def test_only_a_conversation_in_one_row_is_whole(spark):
+    numbers = {1: [0, 1], 2: [6, 7], 3: [1, 2], 4: [0, 0, 0], 5: [None, 0], None: [None]}
+    rows = [(conv_id, turn, "user", "text") for conv_id, own in numbers.items() for turn in own]
+    parts = format_conversations(turns(spark, rows), turns_per_part=2).collect()
+    assert {part.conv_id for part in parts if part.is_whole} == {1, 2, None}
+    assert read_back(turns(spark, rows), turns_per_part=2) == digests(rows)
+
+
+def test_texts_are_shuffled_once(spark, sample_dir, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    format_conversations(read_table(session, sample_dir, "conversations")).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert sum("text#" in columns or "buf#" in columns for columns in shuffled) == 1
+
+
 @pytest.mark.parametrize("closing", ["<s>!", "<<end<", "e", "[\\]"])
 def test_marks_that_could_be_misread_are_refused(closing):
     with pytest.raises(ValueError, match="cannot be told"):
