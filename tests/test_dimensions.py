@@ -75,7 +75,8 @@ def test_merging_in_any_two_parts_equals_loading_row_by_row(spark, emails, cut):
 def test_each_change_closes_one_version_and_never_rewrites_closed_ones(spark, warehouse):
     load_price(spark, warehouse, "1.00", DAY_1)
     load_price(spark, warehouse, "2.00", DAY_2)
-    closed_files = set(warehouse.read(PRODUCT.table, [False]).inputFiles())
+    closed = warehouse.read(PRODUCT.table).where("NOT is_current")
+    closed_files = {row[0] for row in closed.select(F.input_file_name()).collect()}
     assert load_price(spark, warehouse, "1.00", DAY_3) == 1
     stored = warehouse.read(PRODUCT.table)
     assert values(stored, "product_key", "version", "unit_price", "expiry_date", "is_current") == [
@@ -83,7 +84,7 @@ def test_each_change_closes_one_version_and_never_rewrites_closed_ones(spark, wa
         (2, 2, "2.00", "2023-03-31", False),
         (3, 3, "1.00", "9999-12-31", True),
     ]
-    assert closed_files < set(stored.inputFiles())
+    assert closed_files and closed_files < set(stored.inputFiles())
 
 
 def test_a_second_load_on_a_day_corrects_in_place_and_an_earlier_day_is_refused(spark, warehouse):
