@@ -6,7 +6,10 @@ seeds, and each pair is scored by local alignment. The corpus itself is never sh
 fixed size keeps nearly everything but seeds from leaving the scans.
 
 A seed's frequency is the number of different contexts and items that it is seen in. A stock phrase
-has many, while a leaked item has one however often it is copied, so copies cannot hide it.
+has many, while exact copies of a leak share one. Edited copies add contexts, so three kinds of seed
+are used whatever their frequency: those seen mostly in one context, the rarest share of an item's,
+and the rarest in each stretch of an item as long as the shortest leak. Only seeds that the corpus
+holds compete. A leak that quotes such a stretch is thus found however often it is copied.
 """
 
 from __future__ import annotations
@@ -40,7 +43,7 @@ class LeakSearch:
 
     Attributes:
         rare_contexts: a seed is rare if it is seen in at most so many contexts and items.
-        rarest_share: this share of an item's seeds, the rarest, is used however common they are.
+        rarest_share: of an item's seeds in the corpus, this share, the rarest, is always used.
         leaked_share: a leak scores as much as an exact copy of this share of its item would,
         fewest_words: but of at least so many words, or of the whole item if it is shorter,
         enough_words: and so many words are enough for any item.
@@ -56,6 +59,11 @@ class LeakSearch:
     enough_words: int = 13
     filter_words: int = 1 << 20
 
+    @property
+    def stretch_seeds(self) -> int:
+        """The number of seeds in the shortest part of an item that can be a leak."""
+        return max(min(self.fewest_words, self.enough_words) - self.seed_words + 1, 1)
+
     def least_score(self, item_words: Column) -> Column:
         share = F.greatest(item_words * self.leaked_share, F.lit(self.fewest_words))
         return MATCH * F.least(share, item_words, F.lit(self.enough_words))
@@ -109,7 +117,7 @@ def _leaks(docs: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
         items, measured = work.save_measured(_hashed_items(items, search), longest=F.max("size"))
         seeds = work.save(_rare_seeds(items, texts, search))
         passages = work.save(_passages(texts, seeds, _reach(measured["longest"] or 0), search))
-        aligned = _align(_candidates(passages, seeds, items))
+        aligned = _align(work.save(_candidates(passages, seeds, items, search)), items)
         similarity = (F.col("score") / (MATCH * F.col("size"))).alias("similarity")
         leak = F.struct("item_id", "score", similarity, "start_word", "end_word")
         return keep(
@@ -194,7 +202,7 @@ class _Hits:
 
 
 def _rare_seeds(items: DataFrame, texts: DataFrame, search: LeakSearch) -> DataFrame:
-    seeds = items.select("item", "size", F.explode(F.array_distinct("seeds")).alias("seed"))
+    seeds = items.select(F.explode(F.array_distinct("seeds")).alias("seed"))
     bloom = _seed_filter(seeds, search.filter_words)
 
     def find_contexts(batch: pa.RecordBatch) -> Columns:
@@ -202,17 +210,34 @@ def _rare_seeds(items: DataFrame, texts: DataFrame, search: LeakSearch) -> DataF
         return [hits.seeds, hits.word_at(-1) - 3 * hits.word_at(search.seed_words)]
 
     seen = map_batches(texts.select("text"), find_contexts, "seed long, context long")
-    uses = seen.distinct().unionByName(seeds.select("seed"), allowMissingColumns=True)
-    frequencies = uses.groupBy("seed").agg(
-        F.count("*").alias("contexts"), (F.count("context") > 0).alias("in_corpus")
+    uses = seen.groupBy("seed", "context").agg(F.count("*").alias("n"))
+    frequencies = (
+        uses.unionByName(seeds, allowMissingColumns=True)
+        .groupBy("seed")
+        .agg(F.count("*").alias("contexts"), F.sum("n").alias("n"), F.max("n").alias("most"))
+        .where("n > 0")
+    )
+    placed = items.select("item", "size", F.posexplode("seeds").alias("place", "seed"))
+    in_item, span = Window.partitionBy("item"), search.stretch_seeds - 1
+    rarity = F.struct("contexts", "seed")
+    # Each seed is listed under the start of every stretch that it lies in.
+    last_stretch = F.greatest(F.col("size") - search.seed_words - span, F.lit(0))
+    stretches = F.sequence(
+        F.greatest(F.col("place") - span, F.lit(0)), F.least("place", last_stretch)
     )
-    rank = F.percent_rank().over(Window.partitionBy("item").orderBy("contexts"))
     return (
-        lookup(seeds, frequencies, "seed")
-        .withColumn("rank", rank)
-        .where((F.col("contexts") <= search.rare_contexts) | (F.col("rank") <= search.rarest_share))
-        .where("in_corpus")
+        lookup(placed, frequencies, "seed", "inner")
+        .withColumn("rank", F.percent_rank().over(in_item.orderBy("contexts")))
+        .withColumn("stretch", F.explode(stretches))
+        .withColumn("rarest", F.min(rarity).over(Window.partitionBy("item", "stretch")))
+        .where(
+            (F.col("contexts") <= search.rare_contexts)
+            | (2 * F.col("most") >= F.col("n"))
+            | (F.col("rank") <= search.rarest_share)
+            | (F.col("seed") == F.col("rarest.seed"))
+        )
         .select("seed", "item", "size")
+        .distinct()
     )
 
 
@@ -242,8 +267,13 @@ def _passages(texts: DataFrame, seeds: DataFrame, reach: int, search: LeakSearch
     return map_batches(texts, cut, schema).withColumn("passage", F.monotonically_increasing_id())
 
 
-def _candidates(passages: DataFrame, seeds: DataFrame, items: DataFrame) -> DataFrame:
-    """Each item with the part of each passage that lies around its seeds."""
+def _candidates(
+    passages: DataFrame, seeds: DataFrame, items: DataFrame, search: LeakSearch
+) -> DataFrame:
+    """Each item with the part of each passage that lies around its seeds.
+
+    A part that holds too few of the item's words to reach a leak's score needs no alignment.
+    """
     hits = passages.select("passage", F.inline(F.arrays_zip("seed", "position")))
     reach = _reach(F.col("size"))
     pairs = lookup(hits, seeds, "seed", "inner").groupBy("passage", "item").agg(
@@ -253,20 +283,28 @@ def _candidates(passages: DataFrame, seeds: DataFrame, items: DataFrame) -> Data
     parts = lookup(pairs, passages, "passage", "inner").selectExpr(
         *DOC_KEY, "item", "start + low AS start", "slice(words, low + 1, high - low) AS words"
     )
-    return lookup(parts, items.drop("seeds"), "item", "inner")
+    shared = F.size(F.filter("item_words", lambda word: F.array_contains("words", word)))
+    return (
+        lookup(parts, items.drop("seeds"), "item", "inner")
+        .where(MATCH * shared >= search.least_score(F.col("size")))
+        .select(*parts.columns, F.xxhash64("words").alias("part"))
+    )
 
 
-def _align(candidates: DataFrame) -> DataFrame:
+def _align(candidates: DataFrame, items: DataFrame) -> DataFrame:
+    """The best alignment of each candidate. Identical parts are aligned with an item once."""
+
     def align(batch: pa.RecordBatch) -> Columns:
         pairs = as_arrays(batch["item_words"]), as_arrays(batch["words"])
-        scores, starts, ends = np.array(list(map(smith_waterman, *pairs))).T
-        known = batch.select([*DOC_KEY, "item", "item_id", "size"]).columns
-        offsets = batch["start"].to_numpy()
-        return [*known, scores, starts + offsets, ends + offsets]
+        known = batch.select(["item", "part", "item_id", "size"]).columns
+        return [*known, *np.array(list(map(smith_waterman, *pairs))).T]
 
-    return map_batches(
-        candidates,
+    distinct = candidates.select("item", "part", "words").distinct()
+    aligned = map_batches(
+        lookup(distinct, items.drop("seeds"), "item", "inner"),
         align,
-        "doc_order long, text_hash long, item long, item_id long, size int, "
-        "score long, start_word long, end_word long",
+        "item long, part long, item_id long, size int, score long, low long, high long",
+    )
+    return lookup(candidates.drop("words"), aligned, ["item", "part"], "inner").withColumns(
+        {"start_word": F.col("start") + F.col("low"), "end_word": F.col("start") + F.col("high")}
     )

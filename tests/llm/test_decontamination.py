@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from starloom.llm import queries
 from starloom.llm.decontamination import LeakSearch, drop_leaks, find_leaks, smith_waterman
-from tests.llm.corpus import ODD_ROWS, documents, prose
+from tests.llm.corpus import ODD_ROWS, documents, edited, prose
 from tests.shop import bag, frame
 
 ITEM = prose(100, 40)
@@ -75,6 +75,26 @@ def test_many_copies_do_not_make_an_items_seeds_common(spark):
     assert len(leaks(spark, rows, [(1, ITEM)], rare_contexts=2)) == 200
 
 
+@pytest.mark.parametrize("rest_is_quoted", [False, True])
+def test_thousands_of_edited_copies_do_not_hide_a_partial_quote(spark, rest_is_quoted):
+    # Made up for the test: near copies of one page, each with two words replaced.
+    page = f"{prose(1, 20)} {' '.join(ITEM.split()[:26])} {prose(2, 20)}"
+    rows = [(n, edited(page, 2, n)) for n in range(3000)]
+    rows += [(-1, " ".join(ITEM.split()[24:]))] * rest_is_quoted
+    assert len(leaks(spark, rows, [(1, ITEM)])) == len(rows)
+
+
+@pytest.mark.parametrize("item_words, quoted", [(40, 13), (16, 8)])
+def test_the_shortest_leak_is_found_though_it_is_all_stock_phrases(spark, item_words, quoted):
+    split = ITEM.split()[:item_words]
+    phrases = [" ".join(split[i : i + 3]) for i in range(quoted - 2)] * 40
+    rows = [(n, f"{prose(n, 2)} {phrase}") for n, phrase in enumerate(phrases, 200)]
+    quote = f"{prose(1, 100)} {' '.join(split[:quoted])}"
+    rows += [(1, " ".join(split)), (2, quote), (3, f"{prose(2, 50)} {quote}")]
+    found = leaks(spark, rows, [(1, " ".join(split))])
+    assert {n: row.start_word for n, row in found.items()} == {1: 0, 2: 100, 3: 150}
+
+
 def test_odd_rows_and_items(spark):
     last_words = " ".join(prose(5, 120_000).split()[-30:])
     too_short = [(1, None), (2, ""), (3, "one")]
