@@ -2,11 +2,11 @@
 
     P(word | previous word) = P(class | previous class) * P(word | class)
 
-Tokens are words with A-Z lower-cased, and one end for each text. Classes are given to *units*: each
-of the most frequent words is a unit, and any other word, seen or not, belongs to the unit of its
-ending. So the table of unit bigrams has a fixed size although it counts the whole corpus. Word
-counts have no such bound and stay in a table: a bounded head of it is broadcast, and the other
-words of a document are joined to it.
+Tokens are words with A-Z lower-cased, and one end for each text. Clustering starts on *units*: each
+of the most frequent words is a unit, and any other word belongs to the unit of its ending, so that
+the table of unit bigrams has a fixed size. From there, every training word is exchanged on its own
+contexts. Only unseen words are left to the class of their ending. The counts and classes of words
+stay in a table: a bounded head of it is broadcast, and a document's other words are joined to it.
 """
 
 from __future__ import annotations
@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from starloom.llm.documents import doc_id, whole_text
 from starloom.llm.tasks import Columns, Workspace, keep, map_batches, map_stream
-from starloom.llm.word_classes import class_bigrams, exchange_clustering
+from starloom.llm.word_classes import exchange_clustering
+from starloom.llm.word_exchange import PAIR_BLOCKS, WORD_BLOCKS, Shards, exchange_words
 from starloom.llm.words import Words, as_lists, bounds_of
 from starloom.operators.joins import lookup
 
@@ -32,6 +33,7 @@ END = ""
 
 _ENDING_CHARS = 3
 _LONGEST_HEAD_WORD = 48
+_LEAST_HASHED_KEY = 1 << 62
 
 
 @dataclass(frozen=True)
@@ -39,9 +41,13 @@ class ClassSettings:
     """The size and smoothing of a model.
 
     Attributes:
-        word_units, ending_units: how many frequent words, and groups of endings, are clustered.
+        word_units, ending_units: how many frequent words, and groups of endings, are clustered to
+            find the class that each word starts in.
+        passes: the most exchange passes over the units, and then over all words.
         discount: taken from the count of every seen word, for the unseen words of its class.
         head_words: the most words whose counts are broadcast. Word units are chosen among them.
+        shard_tokens: the vocabulary is split into one shard for so many training tokens. It does
+            not affect the result.
     """
 
     classes: int = 48
@@ -50,6 +56,7 @@ class ClassSettings:
     passes: int = 6
     discount: float = 0.75
     head_words: int = 250_000
+    shard_tokens: int = 500_000
 
 
 @dataclass(frozen=True)
@@ -71,6 +78,14 @@ class Lexicon:
         has_own = (places >= 0) & (places <= self.word_units)
         return np.where(has_own, places, 1 + self.word_units + self.endings(words)), places
 
+    def keys(self, words: pa.StringArray) -> np.ndarray:
+        """A number for each word: its place in the lexicon, or else a hash above all places."""
+        keys = pc.index_in(words, self.words).fill_null(-1).to_numpy().astype(np.int64)
+        rare = words.filter(keys < 0)
+        hashes = Words(rare, np.arange(len(rare)), bounds_of([len(rare)])).hashes()
+        keys[keys < 0] = _LEAST_HASHED_KEY + hashes % _LEAST_HASHED_KEY
+        return keys
+
     def endings(self, words: pa.StringArray) -> np.ndarray:
         encoded = pc.utf8_slice_codeunits(words, -_ENDING_CHARS).dictionary_encode()
         hashes = [crc32(ending.encode()) for ending in encoded.dictionary.to_pylist()]
@@ -82,13 +97,16 @@ class ClassModel:
     """A trained model.
 
     Attributes:
-        counts: `word` and `n` for every training token.
+        counts: `word`, `n` and `class` for every training token.
+        head_classes: the classes of the lexicon's words.
+        unit_classes: the classes that words started in, and that unseen words have.
         transitions: log10 P(column's class | row's class).
         class_tokens, class_words: the training tokens, and the distinct ones, of each class.
     """
 
     counts: DataFrame
     lexicon: Lexicon
+    head_classes: np.ndarray
     unit_classes: np.ndarray
     transitions: np.ndarray
     class_tokens: np.ndarray
@@ -97,23 +115,38 @@ class ClassModel:
 
 
 def train_class_model(docs: DataFrame, settings: ClassSettings = ClassSettings()) -> ClassModel:
-    """Count all words and unit bigrams of every row, repeated or not, and cluster the units.
+    """Count all words and bigrams of every row, repeated or not, and cluster all the words.
 
     A null text is empty. An empty table gives a model that knows no word.
     """
     texts = docs.select(whole_text())
-    counts = keep(_word_counts(texts))
-    lexicon, unit_words = _lexicon(counts, settings)
-    bigrams = _unit_bigrams(texts, lexicon)
-    unit_classes = exchange_clustering(bigrams, settings.classes, settings.passes)
-
-    table = class_bigrams(bigrams, unit_classes, settings.classes)
+    with Workspace(docs.sparkSession) as work:
+        counts, measured = work.save_measured(_word_counts(texts), tokens=F.sum("n"))
+        lexicon = _lexicon(counts, settings)
+        bigrams = _unit_bigrams(texts, lexicon)
+        unit_classes = exchange_clustering(bigrams, settings.classes, settings.passes)
+
+        shards = Shards(1 + (measured["tokens"] or 0) // settings.shard_tokens, len(lexicon.words))
+        started = work.save(_with_start_classes(counts, lexicon, unit_classes))
+        pairs, words = _pair_blocks(texts, lexicon, shards), _word_blocks(started, shards)
+        found = exchange_words(pairs, words, shards, settings.classes, settings.passes, work)
+        counts = keep(started.join(found.word_classes(), "key").select("word", "n", "class"))
+
+    table = found.bigrams
     tokens = table.sum(axis=0)
     # Each row is smoothed towards the class frequencies, with one made-up bigram per class.
     smoothed = table + settings.classes * (tokens + 1) / (tokens + 1).sum()
     transitions = np.log10(smoothed / smoothed.sum(axis=1, keepdims=True))
-    words = np.bincount(unit_classes, unit_words, settings.classes)
-    return ClassModel(counts, lexicon, unit_classes, transitions, tokens, words, settings.discount)
+    return ClassModel(
+        counts,
+        lexicon,
+        found.head_classes,
+        unit_classes,
+        transitions,
+        tokens,
+        found.class_words,
+        settings.discount,
+    )
 
 
 def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
@@ -129,12 +162,14 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
     with Workspace(docs.sparkSession) as work:
         heads = _score_head_words(docs.select(doc_id(), whole_text()), model, unseen)
         heads = work.save(heads.withColumn("row", F.monotonically_increasing_id()))
-        rare = heads.select("row", F.inline(F.arrays_zip("word", "class")))
-        unseen_share = F.lit(unseen.tolist())[F.col("class")]
+        rare = heads.select("row", F.inline(F.arrays_zip("word", "place", "guess")))
+        unseen_share = F.lit(unseen.tolist())[F.col("guess")]
+        is_moved = F.col("class") != F.col("guess")
         tails = lookup(rare, model.counts, "word").groupBy("row").agg(
             F.count("n").alias("rare_known"),
             F.sum(F.log10(F.col("n") + 1)).alias("rare_base"),
             F.sum(F.coalesce(F.log10(F.col("n") - model.discount), unseen_share)).alias("rare"),
+            F.collect_list(F.when(is_moved, F.struct("place", "class"))).alias("moved"),
         )
         scores = heads.join(tails, "row", "left").selectExpr(
             "doc_id",
@@ -143,7 +178,10 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
             f"{tokens}L AS train_tokens",
             f"base + nvl(rare_base, 0) - n_tokens * log10({tokens + words + 1}) AS base_score",
             "score + nvl(rare, 0) AS score",
+            "classes",
+            "nvl(moved, array()) AS moved",
         )
+        scores = _add_transitions(scores, model)
         return keep(scores.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)")))
 
 
@@ -165,30 +203,26 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     return partial.groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _lexicon(counts: DataFrame, settings: ClassSettings) -> tuple[Lexicon, np.ndarray]:
-    """The head of the word counts, and the number of distinct words in each unit.
+def _lexicon(counts: DataFrame, settings: ClassSettings) -> Lexicon:
+    """The head of the word counts.
 
-    Words are tallied by ending and by band of frequency, and the head takes the bands that fit.
+    Words are tallied by band of frequency, and the head takes the bands that fit.
     """
     banded = counts.where(F.col("word") != END).withColumn("band", F.floor(4 * F.log2("n")))
-    ending = F.crc32(F.right("word", F.lit(_ENDING_CHARS))) % settings.ending_units
-    tally = banded.groupBy("band", ending.alias("ending")).count().toArrow()
-    bands, endings, sizes = (column.to_numpy() for column in tally.columns)
+    tally = banded.groupBy("band").count().toArrow()
+    bands, sizes = (column.to_numpy() for column in tally.columns)
     too_many = np.cumsum(np.bincount(bands, sizes)[::-1]) > settings.head_words
     fits = (F.col("band") >= int(too_many.sum())) & (F.length("word") <= _LONGEST_HEAD_WORD)
     head = banded.where(fits).select("word", "n").toArrow()
     head = head.sort_by([("n", "descending"), ("word", "ascending")])
     texts = counts.where(F.col("word") == END).agg(F.expr("nvl(sum(n), 0)")).first()[0]
 
-    lexicon = Lexicon(
+    return Lexicon(
         pa.concat_arrays([pa.array([END], head["word"].type), *head["word"].chunks]),
         np.concatenate([[texts], head["n"].to_numpy()]),
         min(settings.word_units, head.num_rows),
         settings.ending_units,
     )
-    by_ending = np.bincount(endings, sizes, settings.ending_units)
-    np.subtract.at(by_ending, lexicon.endings(lexicon.words[1 : 1 + lexicon.word_units]), 1)
-    return lexicon, np.concatenate([lexicon.counts[: 1 + lexicon.word_units] > 0, by_ending])
 
 
 def _unit_bigrams(texts: DataFrame, lexicon: Lexicon) -> np.ndarray:
@@ -209,38 +243,94 @@ def _unit_bigrams(texts: DataFrame, lexicon: Lexicon) -> np.ndarray:
     return np.bincount(cells, totals, units * units).astype(float).reshape(units, units)
 
 
+def _with_start_classes(counts: DataFrame, lexicon: Lexicon, unit_classes: np.ndarray) -> DataFrame:
+    shared = counts.sparkSession.sparkContext.broadcast(lexicon)
+
+    def start(batch: pa.RecordBatch) -> Columns:
+        classes = unit_classes[shared.value.look_up(batch["word"])[0]]
+        return [*batch.columns, shared.value.keys(batch["word"]), classes]
+
+    return map_batches(counts, start, "word string, n long, key long, start short")
+
+
+def _word_blocks(started: DataFrame, shards: Shards) -> DataFrame:
+    def deal(batch: pa.RecordBatch) -> Columns:
+        keys, classes = (column.to_numpy() for column in batch.columns)
+        return shards.blocks(keys, keys, classes, classes)
+
+    return map_batches(started.select("key", "start"), deal, WORD_BLOCKS)
+
+
+def _pair_blocks(texts: DataFrame, lexicon: Lexicon, shards: Shards) -> DataFrame:
+    shared = texts.sparkSession.sparkContext.broadcast(lexicon)
+
+    def count(batch: pa.RecordBatch) -> Columns:
+        tokens = _tokens(batch["text"])
+        sequence = shared.value.keys(tokens.vocabulary)[tokens.codes]
+        return shards.pair_blocks(np.roll(sequence, 1), sequence)
+
+    return map_batches(texts, count, PAIR_BLOCKS)
+
+
 def _score_head_words(texts: DataFrame, model: ClassModel, unseen: np.ndarray) -> DataFrame:
-    """Sum all terms that need no count beyond the lexicon's, and list the words that do."""
-    shared = texts.sparkSession.sparkContext.broadcast(model.lexicon)
+    """Sum the word terms that need no count beyond the lexicon's, and list the words that do.
+
+    In `classes`, those words have the `guess` that their ending gives.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast((model.lexicon, model.head_classes))
     unit_classes, discount = model.unit_classes, model.discount
-    steps = model.transitions - np.log10(model.class_tokens + 1)
 
     def score(batch: pa.RecordBatch) -> Columns:
-        tokens = _tokens(batch["text"])
-        units, places = shared.value.look_up(tokens.vocabulary)
-        classes, is_rare = unit_classes[units], places < 0
-        counts = np.where(is_rare, 0, shared.value.counts[places])
+        tokens, (lexicon, head_classes) = _tokens(batch["text"]), shared.value
+        units, places = lexicon.look_up(tokens.vocabulary)
+        is_rare = places < 0
+        classes = np.where(is_rare, unit_classes[units], head_classes[places])
+        counts = np.where(is_rare, 0, lexicon.counts[places])
         shares = np.where(counts > 0, np.log10(np.maximum(counts, 1) - discount), unseen[classes])
         shares[is_rare] = 0
         sequence = classes[tokens.codes]
         terms = (
             (counts > 0).astype(np.int64)[tokens.codes],
             np.log10(counts + 1)[tokens.codes],
-            steps[np.roll(sequence, 1), sequence] + shares[tokens.codes],
+            shares[tokens.codes],
         )
         rare = np.flatnonzero(is_rare[tokens.codes])
         rare_bounds = np.searchsorted(rare, tokens.bounds)
+        starts = np.repeat(tokens.bounds[:-1], np.diff(rare_bounds))
         return [
             batch["doc_id"],
             tokens.lengths,
             *(np.add.reduceat(each, tokens.bounds[:-1]) for each in terms),
             as_lists(tokens.vocabulary.take(tokens.codes[rare]), rare_bounds),
+            as_lists(rare - starts, rare_bounds),
             as_lists(sequence[rare], rare_bounds),
+            as_lists(sequence, tokens.bounds),
         ]
 
     return map_batches(
         texts,
         score,
         "doc_id long, n_tokens long, n_known long, base double, score double, "
-        "word array<string>, class array<int>",
+        "word array<string>, place array<int>, guess array<int>, classes array<short>",
+    )
+
+
+def _add_transitions(scores: DataFrame, model: ClassModel) -> DataFrame:
+    """Add to `score` the terms of a text's `classes`, with those of its `moved` words put right."""
+    steps = model.transitions - np.log10(model.class_tokens + 1)
+
+    def add(batch: pa.RecordBatch) -> Columns:
+        *known, score, classes, moved = batch.columns
+        bounds = bounds_of(pc.list_value_length(classes).to_numpy())
+        sequence = classes.flatten().to_numpy().copy()
+        places, own = (field.to_numpy() for field in moved.flatten().flatten())
+        sequence[np.repeat(bounds[:-1], pc.list_value_length(moved).to_numpy()) + places] = own
+        terms = steps[np.roll(sequence, 1), sequence]
+        return [*known, score.to_numpy() + np.add.reduceat(terms, bounds[:-1])]
+
+    return map_batches(
+        scores,
+        add,
+        "doc_id long, n_tokens long, n_known long, train_tokens long, "
+        "base_score double, score double",
     )

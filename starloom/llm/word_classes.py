@@ -41,6 +41,63 @@ def class_bigrams(bigrams: np.ndarray, assigned: np.ndarray, classes: int) -> np
     return membership.T @ bigrams @ membership
 
 
+def log_likelihood(table: np.ndarray) -> float:
+    """The part of a corpus's log likelihood that depends on its table of class bigrams."""
+    return _n_log_n(table).sum() - 2 * _n_log_n(table.sum(axis=0)).sum()
+
+
+def move_gains(
+    table: np.ndarray, homes: np.ndarray, word: np.ndarray, cell: np.ndarray, n: np.ndarray
+) -> np.ndarray:
+    """For each word and class, the rise in log likelihood if that word alone moves there.
+
+    `homes` are the words' classes in `table`. `n` counts each `word`, in ascending order, in each
+    context `cell` that it has: of k classes, cell c is another word of class c after it, cell k + c
+    is one before it, and cell 2k is the word itself after it.
+    """
+    classes, sizes = len(table), table.sum(axis=0)
+    rows, home, other = np.arange(len(homes)), homes[word], cell % classes
+    lines = np.vstack([table.T, table, table.diagonal()])
+    counts = np.zeros((len(homes), len(lines)))
+    counts[word, cell] = n
+
+    # Most words are rare and share their few counts, so each distinct term is worked out once.
+    terms, term = np.unique(n * len(lines) + cell, return_inverse=True)
+    joining = _rise(lines[terms % len(lines)], terms[:, None] // len(lines))
+    gains = np.add.reduceat(joining[term], np.searchsorted(word, rows))
+    tokens = counts[:, classes:].sum(axis=1)
+    distinct, which = np.unique(tokens, return_inverse=True)
+    gains -= 2 * _rise(sizes, distinct[:, None])[which]
+    leaving = np.bincount(word, _rise(lines[cell, home], -n)) - 2 * _rise(sizes[homes], -tokens)
+    gains += leaving[:, None]
+
+    # Where the rows and columns of the two classes cross, several counts change the same bigram.
+    after, before, loops = counts[word, other], counts[word, classes + other], counts[:, -1]
+    after_home, before_home = counts[rows, homes], counts[rows, classes + homes]
+    gains[word, other] += (
+        _overlap(table[other, other], after, before)
+        + _overlap(table[other, other], after + before, loops[word])
+        + _overlap(table[other, home], after_home[word], -before)
+        + _overlap(table[home, other], before_home[word], -after)
+    )
+    at_home = _overlap(table[homes, homes], -after_home, -before_home)
+    gains += (at_home + _overlap(table[homes, homes], -after_home - before_home, -loops))[:, None]
+    gains[rows, homes] = 0
+    return gains
+
+
+def _rise(counts: np.ndarray, change: np.ndarray) -> np.ndarray:
+    return _n_log_n(counts + change) - _n_log_n(counts)
+
+
+def _overlap(counts: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """What two changes to a count do together beyond what each does alone."""
+    result, both = np.zeros(len(counts)), np.flatnonzero(first * second)
+    counts, first, second = counts[both], first[both], second[both]
+    result[both] = _rise(counts + first, second) - _rise(counts, second)
+    return result
+
+
 def _add(table: np.ndarray, to: int, after: np.ndarray, before: np.ndarray, loops: float) -> None:
     table[to] += after
     table[:, to] += before

@@ -1,6 +1,7 @@
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 from itertools import pairwise
 from zlib import crc32
 
@@ -10,7 +11,7 @@ import pytest
 
 from starloom.llm import queries
 from starloom.llm.language_model import END, ClassSettings, score_documents, train_class_model
-from starloom.llm.word_classes import class_bigrams, exchange_clustering
+from starloom.llm.word_classes import class_bigrams, exchange_clustering, log_likelihood, move_gains
 from tests.llm.corpus import ODD_ROWS, documents, lower, prose, words
 
 SMALL = ClassSettings(classes=6, word_units=20, ending_units=8, head_words=200)
@@ -41,8 +42,11 @@ def test_scores_follow_the_formula_on_odd_rows(spark):
     model = train_class_model(documents(spark, training), SMALL)
     assert 1 < len(model.lexicon.words) <= 1 + SMALL.head_words < model.counts.count()
 
+    seen = dict(model.counts.select("word", "class").collect())
+
     def classes(split):
-        return model.unit_classes[model.lexicon.look_up(pa.array(split))[0]].tolist()
+        by_ending = model.unit_classes[model.lexicon.look_up(pa.array(split))[0]].tolist()
+        return list(map(seen.get, split, by_ending))
 
     counts = Counter(token for _, text in training for token in tokens(text))
     pairs = Counter(pair for _, text in training for pair in pairwise([0, *classes(tokens(text))]))
@@ -75,6 +79,33 @@ def test_word_order_matters(spark):
     assert jumbled.perplexity > 10 * fluent.perplexity
 
 
+def test_words_beyond_the_units_and_the_head_are_clustered_on_their_own_contexts(spark):
+    chance = random.Random(0)
+    nouns, verbs = ([f"{stem}{n}ing" for n in range(150)] for stem in ("noun", "verb"))
+    phrases = [*(f"the {noun} is" for noun in nouns), *(f"we {verb} it" for verb in verbs)]
+    docs = documents(spark, [(n, " ".join(chance.choices(phrases, k=50))) for n in range(150)])
+    settings = replace(SMALL, classes=8, word_units=4, head_words=100, shard_tokens=5000)
+    model = train_class_model(docs, settings)
+    swapped = [*(f"we {noun} it" for noun in nouns), *(f"the {verb} is" for verb in verbs)]
+    probes = documents(spark, list(enumerate(phrases + swapped)))
+    found = sorted(score_documents(probes, model).collect())
+    assert all(right.score > wrong.score + 2 for right, wrong in zip(found, found[len(phrases) :]))
+
+
+def test_gains_are_those_of_making_each_move():
+    chance = np.random.default_rng(0)
+    text, homes = chance.zipf(1.5, 2000) % 25, chance.integers(5, size=25)
+    bigrams = np.zeros((25, 25), int)
+    np.add.at(bigrams, (np.roll(text, 1), text), 1)
+    others, members = bigrams - np.diag(bigrams.diagonal()), np.eye(5, dtype=int)[homes]
+    counts = np.column_stack([others @ members, others.T @ members, bigrams.diagonal()])
+    table = class_bigrams(bigrams, homes, 5)
+    gains = move_gains(table, homes, *counts.nonzero(), counts[counts > 0])
+    for word, to in np.ndindex(25, 5):
+        moved = class_bigrams(bigrams, np.where(np.arange(25) == word, to, homes), 5)
+        assert gains[word, to] == pytest.approx(log_likelihood(moved) - log_likelihood(table))
+
+
 def test_no_single_exchange_improves_the_classes():
     text = np.random.default_rng(0).zipf(1.5, 2000) % 25
     bigrams = np.zeros((25, 25))
