@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from starloom.llm.documents import DOC_KEY, doc_id, key_columns, whole_text, without
 from starloom.llm.tasks import Workspace, keep
 from starloom.llm.words import WORD, words_of
-from starloom.operators.joins import lookup
+from starloom.operators.joins import found_in, lookup
 
 # Each rule is a SQL expression over the counts of `text_signals`, with its nominal upper limit.
 RULES = {
@@ -44,7 +44,9 @@ class QualityPolicy:
 
     Attributes:
         stratum: the column whose values are certified separately. Null, and all values with fewer
-            than `fewest_labels` good labels, are pooled into one stratum.
+            than `fewest_labels` good labels, are pooled into one stratum. If the pool itself has
+            fewer, its level is certified on all labels together: its guarantee is then for the
+            labelled texts as a whole, and it still counts as one stratum.
     """
 
     rules: Mapping[str, tuple[str, float]] = field(default_factory=RULES.copy)
@@ -148,7 +150,7 @@ def _verdicts(docs: DataFrame, labels: DataFrame, policy: QualityPolicy) -> Data
         .groupBy("stratum", "text_hash", "passes_from")
         .agg(F.max("good").alias("good"))
     )
-    levels = certify_levels(holdout, policy)
+    levels = certify_levels(_with_full_pool(keep(holdout), policy), policy)
     pooled = levels.where("stratum IS NULL").agg(F.max("level")).first()[0]
     own = levels.select("stratum", "level", F.lit(True).alias("has_own"))
     chosen = F.when(F.col("has_own"), F.col("level")).otherwise(F.lit(pooled).cast("int"))
@@ -160,6 +162,18 @@ def _verdicts(docs: DataFrame, labels: DataFrame, policy: QualityPolicy) -> Data
     )
 
 
+def _with_full_pool(holdout: DataFrame, policy: QualityPolicy) -> DataFrame:
+    """Where the pooled stratum has too few good labels, or none, let all labels stand for it."""
+    sizes = holdout.where("good").groupBy("stratum").count()
+    has_own = F.col("stratum").isNotNull() & (F.col("count") >= policy.fewest_labels)
+    pooled = sizes.where(~has_own).agg(F.sum("count")).first()[0]
+    if pooled and pooled >= policy.fewest_labels:
+        return holdout
+    together = holdout.groupBy("text_hash", "passes_from").agg(F.max("good").alias("good"))
+    separate = found_in(holdout, sizes.where(has_own), "stratum")
+    return separate.unionByName(together, allowMissingColumns=True)
+
+
 def certify_levels(holdout: DataFrame, policy: QualityPolicy) -> DataFrame:
     """The chosen `level` of each `stratum`, or null; a null stratum stands for the pooled ones.
 

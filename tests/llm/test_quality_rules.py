@@ -91,6 +91,17 @@ def test_the_guarantee_holds_where_stricter_levels_would_misjudge_less(spark):
     assert 0.01 < max(true_rejection) <= 0.05
 
 
+@pytest.mark.parametrize("english, french", [(100, 0), (200, 0), (200, 5)])
+def test_texts_of_unlabelled_languages_are_judged_at_every_size(spark, english, french):
+    good = [(n, prose(n, 60), "en" if n < english else "fr") for n in range(english + french)]
+    # Made up for the test: prose spoilt by symbols.
+    junk = prose(1000, 60).replace(" ", " #$")
+    probes = [(-1, junk, None), (-2, junk, "de"), (-3, prose(1001, 60), None)]
+    docs = frame(spark, "doc_id long, text string, lang string", good + probes)
+    found = judge_quality(docs, labelled(spark, *((row[0], 1) for row in good)))
+    assert {row.doc_id for row in found.collect() if not row.kept} == {-1, -2}
+
+
 def test_odd_rows_and_labels(spark):
     rows = [*ODD_ROWS, (11, f"a | b\n\n \n \na | b\r\na | b\n{prose(9, 44)}")]
     docs = documents(spark, rows).withColumn("lang", F.when(F.col("doc_id") > 6, "en"))
