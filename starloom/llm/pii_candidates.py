@@ -68,8 +68,9 @@ GENERATORS = {
     "secret": re.compile(r"(?a)(?<![\w/+-])(?=[\w/+-]*[0-9])[\w/+-]{20,}={0,2}"),
 }
 
-# A text without a match of this pattern is not searched. Java and Python read it alike.
-HINT = r"(?i)[0-9@]|[\[({](?:at|dot)[\])}]| dot |[a-f]:[a-f:]"
+# A text without a match of this pattern is not searched, so every match of the patterns above must
+# hold one. Java and Python read it alike.
+HINT = r"(?i)[0-9@]|[\[({](?:at|dot)[\])}]| dot | at [^ .]+\.[^ .]|[a-f:]:[a-f]"
 
 # Words before a span that speak for each kind, and words that speak against any kind.
 CUES = {

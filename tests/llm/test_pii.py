@@ -1,5 +1,6 @@
 """All personal data and credentials here are made up for the tests."""
 
+import random
 import re
 import time
 from collections import Counter
@@ -18,7 +19,7 @@ from starloom.llm.pii import (
     surrogate_model,
     train_span_model,
 )
-from starloom.llm.pii_candidates import certain_spans
+from starloom.llm.pii_candidates import HINT, candidate_spans, certain_spans
 from starloom.llm.pii_examples import surrogate_examples
 from tests.llm.corpus import ODD_ROWS, documents
 from tests.shop import bag, frame
@@ -60,6 +61,17 @@ def test_certain_spans_are_those_of_the_plain_patterns(text):
     assert certain_spans(text) == plain_spans(text)
 
 
+def test_every_text_with_a_candidate_span_is_searched(spark):
+    chance = random.Random(0)
+    parts = [*FRAGMENTS, *" at , AT ,[at],(dot), dot ,jo,zoé,.org,:,::,F,\n".split(",")]
+    texts = ["jane at example.com", "zoé AT société.рф", "::a"]
+    texts += ["".join(chance.choices(parts, k=chance.randint(1, 6))) for _ in range(20_000)]
+    rows = [(text,) for text in texts if candidate_spans(text) or certain_spans(text)]
+    found = frame(spark, "text string", rows)
+    assert [row[0] for row in rows[:3]] == texts[:3]
+    assert found.where(~found.text.rlike(HINT)).collect() == []
+
+
 def test_the_sample_keeps_certain_spans_and_gains_only_real_ones(spark, sample_dir, sample_rows):
     found = {row.doc_id: row for row in queries.personal_data(spark, sample_dir).collect()}
     added = 0
