@@ -171,6 +171,7 @@ FACT_SALES = Table(
     partition="year_month",
     dated_by="transaction_time",
     looked_up_by=("store_id", "product_id", "customer_id"),
+    dense=True,
 )
 
 # The channels of the sales whose customer ids come from each source system.

@@ -64,6 +64,7 @@ class Table:
         dated_by: the date or time that a `year_month` partition is derived from.
         clustered_by: columns whose equal values are kept together within a partition.
         looked_up_by: columns by each of which a read can skip files, once the table is compacted.
+        dense: the table is long and mostly ids and amounts, and is compressed accordingly.
     """
 
     name: str
@@ -75,6 +76,7 @@ class Table:
     dated_by: str | None = None
     clustered_by: tuple[str, ...] = ()
     looked_up_by: tuple[str, ...] = ()
+    dense: bool = False
 
     @classmethod
     def like(cls, name: str, schema: StructType) -> Table:

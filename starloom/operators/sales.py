@@ -39,7 +39,17 @@ def sales_totals() -> list[Column]:
 
 def conform_orders(orders: DataFrame, lines: DataFrame, rates: Rates = STANDARD_RATES) -> DataFrame:
     """Distinct order lines with the columns of their order, if there is one."""
-    return _in_channel(_with_header(lines, orders).withColumns(order_amounts(rates)), "order")
+    return complete_orders(_with_header(lines, orders), rates)
+
+
+def complete_orders(lines: DataFrame, rates: Rates = STANDARD_RATES) -> DataFrame:
+    """Add the columns that follow from an order line's time, price, quantity and discount."""
+    return _in_channel(lines.withColumns(order_amounts(rates)), "order")
+
+
+def abridge_orders(sales: DataFrame) -> DataFrame:
+    """Leave out what `complete_orders` can put back after a shuffle, except for the month."""
+    return sales.drop(*order_amounts(), "channel", "date_key")
 
 
 def conform_web(orders: DataFrame, items: DataFrame, rates: Rates = STANDARD_RATES) -> DataFrame:

@@ -4,7 +4,7 @@ Each load skips what the fact or its archive already holds, so running it again
 take the dimension versions that are current when they are loaded, and keep them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from enum import Enum
 from functools import partial
 
@@ -19,7 +19,13 @@ from starloom.operators.constraints import repeated_keys, require_none
 from starloom.operators.joins import found_in, missing_from, within_range_of
 from starloom.operators.keys import assign_keys
 from starloom.operators.members import stored_keys
-from starloom.operators.sales import resolve_orders, resolve_till, resolve_web
+from starloom.operators.sales import (
+    abridge_orders,
+    complete_orders,
+    resolve_orders,
+    resolve_till,
+    resolve_web,
+)
 from starloom.plans.arrivals import since_mark, take_arrivals
 from starloom.plans.integrity import verify_references
 from starloom.plans.run import LoadRun
@@ -81,15 +87,16 @@ def load_order_sales(
     verify: bool = False,
 ) -> int:
     """Append order lines. With `verify`, their keys and references are checked beforehand."""
-    with warehouse.transaction() as transaction, Scratch(transaction.spark) as scratch:
+    with warehouse.transaction() as transaction, Scratch(transaction.spark, dense=True) as scratch:
         is_guarded = transaction.has_rows(*_TIERS) or guard is Guard.LATE_LINES
         if is_guarded:
             details = scratch.save(details)
             orders = found_in(within_range_of(orders, details, "order_id"), details, "order_id")
         sales = resolve_orders(orders, details, stored_keys(transaction), run.calendar, run.rates)
+        sales, complete = abridge_orders(sales), partial(complete_orders, rates=run.rates)
         if is_guarded:
             sales = _guarded(transaction, _stored_columns(sales), guard, scratch)
-        return _store(transaction, sales, run, ORDER_DETAILS.key, _ORDER_LINE, verify)
+        return _store(transaction, sales, run, ORDER_DETAILS.key, _ORDER_LINE, verify, complete)
 
 
 def load_web_sales(warehouse: Warehouse, orders: DataFrame, items: DataFrame, run: LoadRun) -> int:
@@ -155,12 +162,14 @@ def _store(
     order: Sequence[str],
     identity: Sequence[str],
     verify: bool = False,
+    complete: Callable[[DataFrame], DataFrame] = lambda lines: lines,
 ) -> int:
     """Key and append the accepted lines and quarantine the others, running the joins once.
 
     The sort that numbers the lines also groups them by month, so the write needs no shuffle.
+    `complete` adds the columns that were kept out of that sort.
     """
-    with Scratch(transaction.spark) as scratch:
+    with Scratch(transaction.spark, dense=True) as scratch:
         keyed = assign_keys(
             _stored_columns(sales, *order),
             "sales_key",
@@ -169,8 +178,8 @@ def _store(
             after=transaction.last_key(FACT_SALES),
             where=F.col("accepted"),
         ).rows.withColumn("load_run", F.lit(run.number))
-        accepted = keyed.where("accepted")
-        rejected = keyed.where("NOT accepted").withColumn("gross_amount", gross_amount())
+        accepted = complete(keyed.where("accepted"))
+        rejected = complete(keyed.where("NOT accepted")).withColumn("gross_amount", gross_amount())
         if verify:
             run_together(
                 transaction.spark,

@@ -1,14 +1,15 @@
 """Two ways to read the star: from a warehouse, or resolved from the extracts on the fly."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import chain
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import ORDER_CALENDAR, TILL_CALENDAR, Period
+from starloom.functions.dates import ORDER_CALENDAR, TILL_CALENDAR, Period, year_month
 from starloom.functions.rules import all_of
-from starloom.model.star import DIM_DATE, FACT_INVENTORY, FACT_SALES, PRODUCT
+from starloom.model.star import DIM_DATE, FACT_INVENTORY, FACT_SALES, PRODUCT, STORE
 from starloom.model.table import Dimension
 from starloom.operators.calendar import calendar_days
 from starloom.operators.joins import lookup
@@ -24,6 +25,9 @@ _CHANNELS = {
     "till": (resolve_till, ("till_sales",), TILL_CALENDAR),
 }
 
+# For each dimension, what a report calls its members: columns over the struct named by its role.
+Labels = Mapping[Dimension, Sequence[Column]]
+
 
 class Star(Protocol):
     """Facts joined to the given dimensions, whose shown attributes come as a struct named by role.
@@ -37,6 +41,9 @@ class Star(Protocol):
     def sales_per(self, dimension: Dimension, *by: Column) -> DataFrame:
         """`line_count` and totals per version, summed before the join so that few rows reach it."""
 
+    def totals_by_label(self, labels: Labels, *periods: str) -> DataFrame:
+        """Sales totals by some calendar columns and by label, so that namesakes merge."""
+
     def stock(self, *dimensions: Dimension) -> DataFrame:
         """Each inventory fact."""
 
@@ -57,6 +64,30 @@ class StoredStar(Star):
         totals = _summed(self.sales(), dimension, *by)
         return _labelled(totals, self._warehouse.read(dimension.table), dimension, hot_keys=False)
 
+    def totals_by_label(self, labels: Labels, *periods: str) -> DataFrame:
+        """Facts are shuffled with a number for each label, and only their totals get its texts."""
+        versions = {
+            each: self._warehouse.read(each.table)
+            .select(each.key, F.struct("*").alias(each.role))
+            .select(each.key, *columns)
+            for each, columns in labels.items()
+        }
+        numbers = {each: f"{each.role}_label" for each in labels}
+        texts = {each: versions[each].columns[1:] for each in labels}
+        sales = dated(self, self.sales(), *periods)
+        for each in _in_join_order(labels):
+            numbered = _first_namesakes(versions[each], numbers[each])
+            sales = lookup(sales, numbered, each.key, "inner")
+        totals = sales.groupBy(*periods, *numbers.values()).agg(*sales_totals())
+        sums = totals.columns[len(periods) + len(numbers) :]
+        for each, number in numbers.items():
+            # Grouped by its key, a table is not joined at all for a reader who wants none of it.
+            named = versions[each].groupBy(F.col(each.key).alias(number))
+            named = named.agg(*(F.first(name).alias(name) for name in texts[each]))
+            # Dealing it anew gives the join a shuffle of its own, in which hot labels are split.
+            totals = lookup(totals, named.repartition(F.hash(number)), number, hot_keys=False)
+        return totals.select(*periods, *chain(*texts.values()), *sums)
+
     def stock(self, *dimensions: Dimension) -> DataFrame:
         return self._joined(self._warehouse.read(FACT_INVENTORY), *dimensions)
 
@@ -64,9 +95,10 @@ class StoredStar(Star):
         return self._warehouse.read(DIM_DATE)
 
     def _joined(self, facts: DataFrame, *dimensions: Dimension) -> DataFrame:
-        for dimension in dimensions:
+        columns = [*facts.columns, *(dimension.role for dimension in dimensions)]
+        for dimension in _in_join_order(dimensions):
             facts = _labelled(facts, self._warehouse.read(dimension.table), dimension)
-        return facts
+        return facts.selectExpr(*columns)
 
 
 class ExtractStar(Star):
@@ -91,6 +123,10 @@ class ExtractStar(Star):
         totals = _summed(_accepted(self._resolved_sales(all_others), dimension), dimension, *by)
         return _labelled(totals, self._members(dimension), dimension, hot_keys=False)
 
+    def totals_by_label(self, labels: Labels, *periods: str) -> DataFrame:
+        sales = dated(self, self.sales(*labels), *periods)
+        return sales.groupBy(*periods, *chain(*labels.values())).agg(*sales_totals())
+
     def stock(self, *dimensions: Dimension) -> DataFrame:
         totals = daily_totals(self._extracts["inventory_transactions"])
         members = self._showing([*dimensions, PRODUCT.showing("unit_price")])
@@ -108,6 +144,28 @@ class ExtractStar(Star):
         return self._resolve(*tables, members, self._period)
 
 
+def dated(star: Star, facts: DataFrame, *columns: str) -> DataFrame:
+    """Add calendar columns. Joining on the month too lets a filter on them skip stored months.
+
+    The calendar has one short row per day, so it is safe to broadcast at any scale.
+    """
+    days = star.calendar().select("date_key", year_month("full_date").alias("year_month"), *columns)
+    return facts.drop(*columns).join(F.broadcast(days), ["date_key", "year_month"])
+
+
+def _in_join_order(dimensions: Iterable[Dimension]) -> list[Dimension]:
+    """Stores, the fewest, come first. Products come last, as their join parts the lines of an
+    order, which compress well while they are shuffled together."""
+    return sorted(dimensions, key=lambda each: (each == PRODUCT, each != STORE))
+
+
+def _first_namesakes(versions: DataFrame, name: str) -> DataFrame:
+    """Each key of the first column, with the least key whose other columns are equal as `name`."""
+    key, *label = versions.columns
+    firsts = versions.groupBy(*label).agg(F.min(key).alias(name))
+    return lookup(versions, firsts, label, "inner", nulls_match=True).select(key, name)
+
+
 def _accepted(resolved: DataFrame, *dimensions: Dimension) -> DataFrame:
     keyed = all_of(F.isnotnull(dimension.key) for dimension in dimensions)
     return resolved.where(F.col("accepted") & keyed)

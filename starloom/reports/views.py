@@ -5,13 +5,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import year_month
 from starloom.functions.text import full_name
 from starloom.model.star import CUSTOMER, PRODUCT, STAR_TABLES, STORE
 from starloom.operators.joins import lookup
 from starloom.operators.merge import roll_up
-from starloom.operators.sales import sales_totals
-from starloom.reports.star import Star, StoredStar
+from starloom.reports.star import Star, StoredStar, dated
 from starloom.sources.warehouse import Warehouse
 
 _PRODUCT_NAME = PRODUCT.showing("product_name")
@@ -25,20 +23,17 @@ def sales_analysis(star: Star) -> DataFrame:
     Groups go by label, so namesakes merge.
     """
     product = PRODUCT.showing("product_name", "category_name")
-    sales = _dated(star, star.sales(product, _CUSTOMER_NAME, _STORE_NAME), "year", "month_name")
-    return sales.groupBy(
-        "year",
-        "month_name",
-        "product.product_name",
-        "product.category_name",
-        _customer_name(),
-        "store.store_name",
-    ).agg(*sales_totals())
+    labels = {
+        product: [F.col("product.product_name"), F.col("product.category_name")],
+        _CUSTOMER_NAME: [_customer_name()],
+        _STORE_NAME: [F.col("store.store_name")],
+    }
+    return star.totals_by_label(labels, "year", "month_name")
 
 
 def daily_sales(star: Star) -> DataFrame:
     """Each sales fact with its day and names. Nothing is summed."""
-    return _dated(star, star.sales(_PRODUCT_NAME, _CUSTOMER_NAME, _STORE_NAME), "full_date").select(
+    return dated(star, star.sales(_PRODUCT_NAME, _CUSTOMER_NAME, _STORE_NAME), "full_date").select(
         "full_date",
         "product.product_name",
         _customer_name(),
@@ -51,7 +46,7 @@ def daily_sales(star: Star) -> DataFrame:
 
 def inventory_status(star: Star) -> DataFrame:
     """Each inventory fact with its day and names, for all days."""
-    return _dated(star, star.stock(_PRODUCT_NAME, _STORE_NAME), "full_date").select(
+    return dated(star, star.stock(_PRODUCT_NAME, _STORE_NAME), "full_date").select(
         "full_date", "product.product_name", "store.store_name", "quantity_on_hand", "stock_value"
     )
 
@@ -135,14 +130,5 @@ def publish_star(warehouse: Warehouse) -> None:
     follow_commits(warehouse)
 
 
-def _dated(star: Star, facts: DataFrame, *columns: str) -> DataFrame:
-    """Add calendar columns. Joining on the month too lets a filter on them skip stored months.
-
-    The calendar has one short row per day, so it is safe to broadcast at any scale.
-    """
-    days = star.calendar().select("date_key", year_month("full_date").alias("year_month"), *columns)
-    return facts.drop(*columns).join(F.broadcast(days), ["date_key", "year_month"])
-
-
 def _customer_name() -> Column:
     return full_name("customer.first_name", "customer.last_name").alias("customer_name")

@@ -12,6 +12,9 @@ from pyspark.sql import SparkSession
 # HDFS refuses to rename onto an existing file. A local disk does not, so threads take turns.
 _RENAMING = Lock()
 
+# Parquet options for long tables of ids and amounts, whose values are too many for a dictionary.
+DENSE = {"compression": "zstd", "parquet.enable.dictionary": "false"}
+
 
 class Folder:
     """A folder that can be listed, read and added to, but not removed."""

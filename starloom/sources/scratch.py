@@ -7,7 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from starloom.sources.files import NewFolder
+from starloom.sources.files import DENSE, NewFolder
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -26,11 +26,12 @@ class Scratch:
     """A private folder for results that are used twice, or whose lineage must be cut.
 
     Saved rows outlive any executor, and give the optimizer their true size. The folder is removed
-    at the end of a `with` block, or else when the application exits.
+    at the end of a `with` block, or else when the application exits. `dense` is as for a `Table`.
     """
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, dense: bool = False):
         self.spark = spark
+        self._options = DENSE if dense else {}
         self._folder = NewFolder(spark, shared_folder(spark), "starloom-")
         self._folder.remove_at_exit()
 
@@ -46,7 +47,7 @@ class Scratch:
     def save(self, rows: DataFrame) -> DataFrame:
         """Write the rows and return them as read back."""
         path = self.new_path()
-        rows.write.parquet(path)
+        rows.write.options(**self._options).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def save_measured(self, rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:

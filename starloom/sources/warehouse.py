@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from starloom.errors import ConcurrentCommitError, ConstraintError
 from starloom.model.table import ARCHIVE_SUFFIX, Field, Table
 from starloom.sources.commits import Commit, StoredTable
-from starloom.sources.files import Folder, NewFolder
+from starloom.sources.files import DENSE, Folder, NewFolder
 from starloom.sources.rows import conform, no_rows
 from starloom.sources.scratch import Scratch
 
@@ -279,6 +279,8 @@ def _write(rows: DataFrame, table: Table, path: str, rows_per_file: int) -> tupl
         *(F.expr(f"count({column}) AS {column}") for column in table.required),
     )
     writer = observed.write.mode("append")
+    if table.dense:
+        writer = writer.options(**DENSE)
     if rows_per_file:
         writer = writer.option("maxRecordsPerFile", rows_per_file)
     writer.parquet(path, partitionBy=table.partition)
