@@ -16,7 +16,7 @@ from starloom.model.derived import OPEN, REJECTED_SALES
 from starloom.model.source import ORDER_DETAILS
 from starloom.model.star import FACT_SALES
 from starloom.operators.constraints import repeated_keys, require_none
-from starloom.operators.joins import found_in, missing_from, within_range_of
+from starloom.operators.joins import found_in, lookup, missing_from, within_range_of
 from starloom.operators.keys import assign_keys
 from starloom.operators.members import stored_keys
 from starloom.operators.sales import (
@@ -130,16 +130,30 @@ def _mark(guard: Guard) -> str:
 def _guarded(warehouse: Warehouse, sales: DataFrame, guard: Guard, scratch: Scratch) -> DataFrame:
     """The rejected order lines, and the accepted ones that the guard takes up.
 
-    An order keeps its date, so only the stored months of accepted lines have to be read.
+    An order keeps its date, so only the stored months of accepted lines have to be read. They are
+    compared by key alone. Whole lines then meet just the saved exceptions, which are usually few.
     """
     accepted_months = F.expr("collect_set(if(accepted, year_month, NULL))")
     sales, measured = scratch.save_measured(sales, months=accepted_months)
     loaded = warehouse.read_with_archive(FACT_SALES, measured["months"]).where("channel = 'order'")
-    taken = sales.where("accepted")
+    taken, line = sales.where("accepted"), ORDER_DETAILS.key
     if guard is Guard.LATE_LINES:
-        taken = found_in(taken, loaded, "order_id")
-    grain = "order_id" if guard is Guard.NEW_ORDERS else ORDER_DETAILS.key
-    return missing_from(taken, loaded, grain).union(sales.where("NOT accepted"))
+        unloaded = lookup(taken.select(*line), loaded, line, "left_anti", hot_keys=False)
+        late = scratch.save(found_in(unloaded, loaded, "order_id"))
+        return found_in(taken, late, line).union(sales.where("NOT accepted"))
+
+    orders = taken.select("order_id", "year_month").distinct()
+    known, measured = scratch.save_measured(
+        found_in(orders, loaded, "order_id"), months=F.collect_set("year_month")
+    )
+    if not measured["months"]:
+        return sales
+    grain = "order_id" if guard is Guard.NEW_ORDERS else line
+    if guard is Guard.NEW_LINES:
+        offered, stored = (found_in(rows, known, "order_id") for rows in (taken, loaded))
+        known = scratch.save(found_in(offered.select(*line), stored, line))
+    in_doubt = F.col("accepted") & F.col("year_month").isin(measured["months"])
+    return missing_from(sales.where(in_doubt), known, grain).union(sales.where(~in_doubt))
 
 
 def _stored_columns(sales: DataFrame, *also: str) -> DataFrame:

@@ -73,23 +73,20 @@ def etl_nightly_delta(spark: SparkSession, source_dir: str) -> DataFrame:
         run_nightly_load(extracts if day == LAST_RUN_DAY else extracts.up_to(day), warehouse, day)
 
     line = ("order_id", "product_id")
-    run_day = F.element_at(F.lit(list(NIGHTLY_RUN_DAYS)), F.col("load_run")).alias("seen_on")
+    run_day = F.element_at(F.lit(list(NIGHTLY_RUN_DAYS)), F.col("load_run"))
     facts = StoredStar(warehouse).sales(PRODUCT.showing("unit_price"))
-    loaded = facts.select(*line, run_day, "product.unit_price", "sales_amount")
-    rejected = warehouse.read(REJECTED_SALES).select(*line, run_day)
-    received_on = F.min("seen_on")
-    loaded_on = F.max(F.when(F.isnotnull("sales_amount"), F.col("seen_on")))
+    loaded = facts.select(*line, run_day.alias("loaded_on"), "product.unit_price", "sales_amount")
+    held = warehouse.read(REJECTED_SALES).groupBy(*line).agg(F.min(run_day).alias("held_on"))
+    received_on, loaded_on = F.least("held_on", "loaded_on"), F.col("loaded_on")
     state = F.when(loaded_on == received_on, "loaded").when(loaded_on > received_on, "resolved")
-    return (
-        loaded.unionByName(rejected, allowMissingColumns=True)
-        .groupBy(*line)
-        .agg(
-            received_on.alias("received_on"),
-            loaded_on.alias("loaded_on"),
-            state.otherwise("held").alias("state"),
-            F.max("unit_price").alias("list_price"),
-            F.max("sales_amount").alias("sales_amount"),
-        )
+    # The load verifies that a line has one fact at most, so the facts need no grouping.
+    return loaded.join(held, list(line), "full").select(
+        *line,
+        received_on.alias("received_on"),
+        loaded_on,
+        state.otherwise("held").alias("state"),
+        F.col("unit_price").alias("list_price"),
+        "sales_amount",
     )
 
 

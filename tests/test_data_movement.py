@@ -5,11 +5,13 @@ import re
 import pytest
 
 from starloom.model.star import FACT_SALES
+from starloom.plans import sales
 from starloom.plans.full_load import run_order_load
+from starloom.plans.sales import Guard
 from starloom.reports.star import StoredStar
 from starloom.reports.views import sales_analysis
 from starloom.sources.warehouse import Warehouse
-from tests.shop import DAY_1, shop, values
+from tests.shop import DAY_1, DAY_2, shop, values
 
 TRADE = {
     "customers": [{}, {"customer_id": 2}],
@@ -52,3 +54,30 @@ def test_amounts_are_not_carried_through_the_sort_for_keys(spark, warehouse, wri
     assert not any("sales_amount" in scan for scan in scans)
     facts = values(warehouse.read(FACT_SALES), "sales_key", "sales_amount", "cost_amount")
     assert facts == [(1, "7.50", "7.00"), (2, "20.00", "14.00")]
+
+
+@pytest.mark.parametrize(
+    ("guard", "added"),
+    [
+        (Guard.NEW_ORDERS, [(3, 3, 1)]),
+        (Guard.NEW_LINES, [(3, 2, 2), (4, 3, 1)]),
+        (Guard.LATE_LINES, [(3, 2, 2)]),
+    ],
+)
+def test_whole_lines_are_not_joined_to_the_stored_fact(spark, warehouse, monkeypatch, guard, added):
+    run_order_load(shop(spark, **TRADE), warehouse, DAY_1)
+    read, assign = [], sales.assign_keys
+
+    def spy(lines, *others, **options):
+        read.extend(lines.inputFiles())
+        return assign(lines, *others, **options)
+
+    monkeypatch.setattr(sales, "assign_keys", spy)
+    more = {
+        "store_orders": [*TRADE["store_orders"], {"order_id": 3}],
+        "order_details": [{"order_id": 2}, {"order_id": 2, "product_id": 2}, {"order_id": 3}],
+    }
+    run_order_load(shop(spark, **TRADE | more), warehouse, DAY_2, guard)
+    facts = warehouse.read(FACT_SALES).where("load_run = 2")
+    assert values(facts, "sales_key", "order_id", "product_id") == added
+    assert read and not any("/fact_sales/" in file for file in read)
