@@ -109,13 +109,19 @@ def _differences(before: DataFrame, after: DataFrame, table: Table) -> DataFrame
     """The partitions whose row count or sum of row hashes is not the same on both sides."""
 
     def signed(rows: DataFrame, sign: int) -> DataFrame:
-        digest = F.xxhash64(*rows.columns).cast("decimal(20,0)") * sign
-        return rows.select(_part(table), F.lit(sign).alias("rows"), digest.alias("digest"))
+        # The halves of the hashes are summed apart, which needs no decimal arithmetic.
+        hashed = rows.select(_part(table), F.xxhash64(*rows.columns).alias("digest"))
+        return hashed.selectExpr(
+            "part",
+            f"{sign} AS rows",
+            f"{sign} * shiftright(digest, 32) AS high",
+            f"{sign} * shiftright(shiftleft(digest, 32), 32) AS low",
+        )
 
     return (
         signed(before, -1)
         .unionByName(signed(after, 1))
         .groupBy("part")
-        .agg(F.sum("rows").alias("rows"), F.sum("digest").alias("digest"))
-        .where("rows <> 0 OR digest <> 0")
+        .agg(*(F.sum(name).alias(name) for name in ("rows", "high", "low")))
+        .where("rows <> 0 OR high <> 0 OR low <> 0")
     )

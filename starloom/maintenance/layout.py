@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.ranks import count_below, z_order
+from starloom.functions.ranks import z_order
 from starloom.model.table import Table
 from starloom.operators.joins import lookup
 from starloom.sources.scratch import Scratch
@@ -20,10 +20,9 @@ def in_z_order(rows: DataFrame, table: Table, ranges: int) -> DataFrame:
 
     The table's key comes last, so that the rows of a hot id can span ranges.
     """
-    bands = {f"{name}_band": band for name, band in _bands(rows, table.looked_up_by).items()}
-    curve = z_order([F.col(name) for name in bands], BAND_BITS)
+    curve = z_order([F.col(f"{name}_band") for name in table.looked_up_by], BAND_BITS)
     order = [*filter(None, [table.partition]), "curve", *table.key]
-    placed = rows.withColumns(bands).select(*table.columns, curve.alias("curve"))
+    placed = _with_bands(rows, table.looked_up_by).select(*table.columns, curve.alias("curve"))
     return placed.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
 
 
@@ -38,23 +37,23 @@ def lookup_costs(
     """
     snapshot = warehouse.snapshot()
     file = F.col("_metadata.file_path") if snapshot.has_rows(fact) else F.lit("")
-    stored = snapshot.read(fact).withColumn("file", file)
-    values = stored.unpivot(["file", quantity], list(columns), "column_name", "id")
-    values = values.dropna(subset="id")
+    stored = snapshot.read(fact)
+    values = stored.unpivot([quantity], list(columns), "column_name", "id").dropna(subset="id")
     ids = values.groupBy("column_name", "id").agg(
         F.count("*").alias("row_count"), F.sum(quantity).alias("total_quantity")
     )
-    edges = F.expr(
-        "array(struct(min(id) AS id, count(*) AS change),"
-        " struct(max(id) AS id, -count(*) AS change))"
+    edges = ", ".join(
+        f"struct('{name}' AS column_name, {end}({name}) AS id, {sign}count({name}) AS change)"
+        for name in columns
+        for end, sign in (("min", ""), ("max", "-"))
     )
-    files = values.groupBy("column_name", "file").agg(edges.alias("edges"))
+    files = stored.withColumn("file", file).groupBy("file").agg(F.expr(f"array({edges}) AS edges"))
     events = scratch.save(
         ids.withColumn("change", F.lit(0)).unionByName(
-            files.select("column_name", F.inline("edges")), allowMissingColumns=True
+            files.select(F.inline("edges")).dropna(subset="id"), allowMissingColumns=True
         )
     )
-    events = events.withColumn("band", _bands(events, ["id"])["id"])
+    events = _with_bands(events, ["id"]).withColumnRenamed("id_band", "band")
 
     total, by_band = F.sum("change"), Window.partitionBy("column_name").orderBy("band")
     starts = events.groupBy("column_name", "band").agg(total.alias("change"))
@@ -68,9 +67,21 @@ def lookup_costs(
     )
 
 
-def _bands(rows: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
-    """For each integer column, the number of the band that a row's value lies in."""
+def _with_bands(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add `<column>_band` for each integer column: the band that the value lies in; 0 for null.
+
+    The binary search is written out, one bit in each step, because Spark compiles plain
+    expressions but interprets a loop over an array.
+    """
     shares = ", ".join(str(n / 2**BAND_BITS) for n in range(1, 2**BAND_BITS))
     cuts = rows.selectExpr(*(f"percentile_approx({c}, array({shares}))" for c in columns)).first()
-    arrays = [F.expr(f"array({', '.join(f'{cut}L' for cut in own or [0])})") for own in cuts]
-    return {name: count_below(array, F.col(name)) for name, array in zip(columns, arrays)}
+    rows = rows.withColumns({f"{name}_band": F.lit(0) for name in columns})
+    for bit in reversed(range(BAND_BITS)):
+        halved = {}
+        for name, own in zip(columns, cuts, strict=True):
+            if own:
+                band = f"{name}_band"
+                middles = ", ".join(f"{cut}L" for cut in own[2**bit - 1 :: 2 ** (bit + 1)])
+                halved[band] = F.expr(f"2 * {band} + if(array({middles})[{band}] < {name}, 1, 0)")
+        rows = rows.withColumns(halved)
+    return rows

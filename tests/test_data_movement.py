@@ -4,13 +4,16 @@ import re
 
 import pytest
 
+from starloom.maintenance.layout import in_z_order
 from starloom.model.star import FACT_SALES
+from starloom.model.table import Field, Table
 from starloom.plans import sales
 from starloom.plans.full_load import run_order_load
 from starloom.plans.sales import Guard
 from starloom.reports.star import StoredStar
 from starloom.reports.views import sales_analysis
 from starloom.sources.warehouse import Warehouse
+from tests.comparing import physical_plan
 from tests.shop import DAY_1, DAY_2, shop, values
 
 TRADE = {
@@ -81,3 +84,11 @@ def test_whole_lines_are_not_joined_to_the_stored_fact(spark, warehouse, monkeyp
     facts = warehouse.read(FACT_SALES).where("load_run = 2")
     assert values(facts, "sales_key", "order_id", "product_id") == added
     assert read and not any("/fact_sales/" in file for file in read)
+
+
+def test_bands_are_found_without_an_interpreted_loop(spark):
+    fields = (Field("id", "bigint"), Field("absent", "bigint"))
+    table = Table("ids", fields, key=("id",), looked_up_by=("absent", "id"))
+    placed = in_z_order(spark.range(256).selectExpr("id", "bigint(NULL) AS absent"), table, 2)
+    assert "lambdafunction" not in physical_plan(placed)
+    assert values(placed, "id", "curve") == [(n, int(f"{n:b}", 4)) for n in range(256)]
