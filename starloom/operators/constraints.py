@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starloom.errors import ConstraintError
 from starloom.operators.joins import lookup
 from starloom.sources.rows import union_all
+from starloom.sources.scratch import Scratch
 
 EXAMPLES_IN_ERRORS = 3
 
@@ -43,15 +44,20 @@ def missing_parents(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFr
 
 
 def flag_orphans(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """Add `is_orphan`: whether any of a row's references is one of the `missing_parents`."""
+    """Add `is_orphan`: whether any of a row's references is one of the `missing_parents`.
+
+    Those are found first, so the rows are joined only on the columns that have any.
+    """
+    missing, measured = Scratch(rows.sparkSession).save_measured(
+        missing_parents(rows, parents), columns=F.collect_set("column_name")
+    )
     flagged = rows.withColumn("is_orphan", F.lit(False))
-    for column, parent in parents.items():
-        known = parent.select(F.col(parent.columns[0]).alias(column)).distinct()
-        unknown = F.isnotnull(column) & F.isnull("_known")
+    for column in sorted(measured["columns"]):
+        own = missing.where(F.col("column_name") == column)
         flagged = (
-            lookup(flagged, known.withColumn("_known", F.lit(True)), column)
-            .withColumn("is_orphan", F.col("is_orphan") | unknown)
-            .drop("_known")
+            lookup(flagged, own.selectExpr(f"missing_id AS {column}", "true AS _missing"), column)
+            .withColumn("is_orphan", F.col("is_orphan") | F.isnotnull("_missing"))
+            .drop("_missing")
         )
     return flagged
 

@@ -7,6 +7,7 @@ import pytest
 from starloom.maintenance.layout import in_z_order
 from starloom.model.star import FACT_SALES
 from starloom.model.table import Field, Table
+from starloom.operators.constraints import flag_orphans
 from starloom.plans import sales
 from starloom.plans.full_load import run_order_load
 from starloom.plans.sales import Guard
@@ -92,3 +93,10 @@ def test_bands_are_found_without_an_interpreted_loop(spark):
     placed = in_z_order(spark.range(256).selectExpr("id", "bigint(NULL) AS absent"), table, 2)
     assert "lambdafunction" not in physical_plan(placed)
     assert values(placed, "id", "curve") == [(n, int(f"{n:b}", 4)) for n in range(256)]
+
+
+def test_rows_are_joined_only_on_references_that_lead_nowhere(shuffling):
+    rows = shuffling.range(4).selectExpr("id AS sound", "nullif(id, 3) AS broken")
+    flagged = flag_orphans(rows, {"sound": shuffling.range(4), "broken": shuffling.range(2)})
+    assert physical_plan(flagged).count("Join ") == 1
+    assert values(flagged) == [(0, 0, False), (1, 1, False), (2, 2, True), (3, None, False)]
