@@ -220,7 +220,11 @@ def _mark_resolved(
     if not transaction.has_rows(REJECTED_SALES):
         return
     held = transaction.read(REJECTED_SALES, OPEN)
-    resolved = scratch.save(found_in(held, loaded, identity, nulls_match=True))
+    if "order_id" in identity:
+        loaded = within_range_of(loaded, held, "order_id")
+    # Few loaded lines were ever held, and only those have to be made distinct.
+    retried = found_in(loaded.select(*identity), held, identity, nulls_match=True)
+    resolved = scratch.save(found_in(held, retried, identity, nulls_match=True))
     if not resolved.isEmpty():
         closed = resolved.withColumns({"resolved": F.lit(True), "resolved_run": F.lit(run.number)})
         still_open = missing_from(held, resolved, identity, nulls_match=True)

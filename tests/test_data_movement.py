@@ -5,6 +5,7 @@ import re
 import pytest
 
 from starloom.maintenance.layout import in_z_order
+from starloom.model.derived import REJECTED_SALES
 from starloom.model.star import FACT_SALES
 from starloom.model.table import Field, Table
 from starloom.operators.constraints import flag_orphans
@@ -100,3 +101,18 @@ def test_rows_are_joined_only_on_references_that_lead_nowhere(shuffling):
     flagged = flag_orphans(rows, {"sound": shuffling.range(4), "broken": shuffling.range(2)})
     assert physical_plan(flagged).count("Join ") == 1
     assert values(flagged) == [(0, 0, False), (1, 1, False), (2, 2, True), (3, None, False)]
+
+
+def test_only_retried_lines_are_grouped_to_close_rejects(spark, warehouse, monkeypatch):
+    run_order_load(shop(spark, order_details=TRADE["order_details"][:1]), warehouse, DAY_1)
+    grouped, find = [], sales.found_in
+
+    def spy(rows, other, *others, **options):
+        if "resolved" in rows.columns:
+            grouped.extend(values(other, "order_id"))
+        return find(rows, other, *others, **options)
+
+    monkeypatch.setattr(sales, "found_in", spy)
+    run_order_load(shop(spark, **TRADE), warehouse, DAY_2, Guard.NEW_LINES)
+    assert grouped == [(1,)]
+    assert values(warehouse.read(REJECTED_SALES), "order_id", "resolved_run") == [(1, 2)]
