@@ -23,6 +23,7 @@ from starloom.plans.staged_load import run_staged_load
 from starloom.plans.writes import append_checked
 from starloom.queries.schedule import LAST_RUN_CLOCK, LAST_RUN_DAY, NIGHTLY_RUN_DAYS, two_runs
 from starloom.reports.star import StoredStar
+from starloom.reports.views import sales_by_load_run
 from starloom.sources.extracts import Extracts
 from starloom.sources.rows import per_table
 from starloom.sources.warehouse import Warehouse
@@ -53,17 +54,7 @@ def etl_full_next_run(spark: SparkSession, source_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     for extracts, day in two_runs(Extracts(spark, source_dir)):
         run_full_load(extracts, warehouse, day)
-    year = F.year("transaction_time").alias("year")
-    return (
-        StoredStar(warehouse)
-        .sales(PRODUCT, CUSTOMER)
-        .groupBy("load_run", year, "product.category_name", "customer.country")
-        .agg(
-            F.count("*").alias("fact_rows"),
-            F.sum("quantity").alias("total_quantity"),
-            F.sum("sales_amount").alias("total_sales"),
-        )
-    )
+    return sales_by_load_run(StoredStar(warehouse))
 
 
 def etl_nightly_delta(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -62,6 +62,20 @@ def sales_by_category_month(star: Star) -> DataFrame:
     return roll_up(labelled, ["month_name", "category"]).orderBy("month_name", "category")
 
 
+def sales_by_load_run(star: StoredStar) -> DataFrame:
+    """Each load's facts by year, under the category and country that it gave them.
+
+    The year is read from the month, which is far smaller to shuffle than the time of each sale.
+    """
+    sales = star.sales(PRODUCT.showing("category_name"), CUSTOMER.showing("country"))
+    year = F.expr("int(year_month div 100) AS year")
+    return sales.groupBy("load_run", year, "product.category_name", "customer.country").agg(
+        F.count("*").alias("fact_rows"),
+        F.sum("quantity").alias("total_quantity"),
+        F.sum("sales_amount").alias("total_sales"),
+    )
+
+
 def customer_purchases(star: Star) -> DataFrame:
     """Sales facts and spending per customer over all their versions, biggest spender first."""
     per_version = star.sales_per(CUSTOMER.showing("origin")).selectExpr(

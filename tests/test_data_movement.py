@@ -13,7 +13,7 @@ from starloom.plans import sales
 from starloom.plans.full_load import run_order_load
 from starloom.plans.sales import Guard
 from starloom.reports.star import StoredStar
-from starloom.reports.views import sales_analysis
+from starloom.reports.views import sales_analysis, sales_by_load_run
 from starloom.sources.warehouse import Warehouse
 from tests.comparing import physical_plan
 from tests.shop import DAY_1, DAY_2, shop, values
@@ -116,3 +116,12 @@ def test_only_retried_lines_are_grouped_to_close_rejects(spark, warehouse, monke
     run_order_load(shop(spark, **TRADE), warehouse, DAY_2, Guard.NEW_LINES)
     assert grouped == [(1,)]
     assert values(warehouse.read(REJECTED_SALES), "order_id", "resolved_run") == [(1, 2)]
+
+
+def test_totals_by_load_run_shuffle_no_times_of_sale(shuffling, tmp_path, capsys):
+    warehouse = Warehouse(shuffling, tmp_path)
+    run_order_load(shop(shuffling, **TRADE), warehouse, DAY_1)
+    report = sales_by_load_run(StoredStar(warehouse))
+    shuffled = set().union(*shuffled_columns(report, capsys))
+    assert "quantity" in shuffled and "transaction_time" not in shuffled
+    assert values(report) == [(1, 2023, "Gadgets", None, 2, 3, "27.50")]
