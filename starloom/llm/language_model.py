@@ -13,6 +13,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import repeat
 from zlib import crc32
 
 import numpy as np
@@ -23,9 +25,17 @@ from pyspark.sql import functions as F
 
 from starloom.llm.documents import doc_id, whole_text
 from starloom.llm.tasks import Columns, Workspace, keep, map_batches, map_stream
+from starloom.llm.word_blocks import (
+    PAIR_BLOCKS,
+    WORD_BLOCKS,
+    Shards,
+    cell_totals,
+    dealt,
+    merge_pairs,
+)
 from starloom.llm.word_classes import exchange_clustering
-from starloom.llm.word_exchange import PAIR_BLOCKS, WORD_BLOCKS, Shards, exchange_words
-from starloom.llm.words import Words, as_lists, bounds_of
+from starloom.llm.word_exchange import exchange_words
+from starloom.llm.words import Words, as_bytes, as_lists, bounds_of, from_bytes
 from starloom.operators.joins import lookup
 
 # No word is empty, so the empty string can stand for the end of a text.
@@ -72,15 +82,20 @@ class Lexicon:
     def units(self) -> int:
         return 1 + self.word_units + self.ending_units
 
+    @cached_property
+    def _places(self) -> dict[str, int]:
+        return {word: place for place, word in enumerate(self.words.to_numpy(zero_copy_only=False))}
+
     def look_up(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The unit of each word, and its place in the lexicon or -1."""
-        places = pc.index_in(words, self.words).fill_null(-1).to_numpy()
+        places = map(self._places.get, words.to_numpy(zero_copy_only=False), repeat(-1))
+        places = np.fromiter(places, np.int64, len(words))
         has_own = (places >= 0) & (places <= self.word_units)
         return np.where(has_own, places, 1 + self.word_units + self.endings(words)), places
 
-    def keys(self, words: pa.StringArray) -> np.ndarray:
+    def keys(self, words: pa.StringArray, places: np.ndarray) -> np.ndarray:
         """A number for each word: its place in the lexicon, or else a hash above all places."""
-        keys = pc.index_in(words, self.words).fill_null(-1).to_numpy().astype(np.int64)
+        keys = places.copy()
         rare = words.filter(keys < 0)
         hashes = Words(rare, np.arange(len(rare)), bounds_of([len(rare)])).hashes()
         keys[keys < 0] = _LEAST_HASHED_KEY + hashes % _LEAST_HASHED_KEY
@@ -88,7 +103,8 @@ class Lexicon:
 
     def endings(self, words: pa.StringArray) -> np.ndarray:
         encoded = pc.utf8_slice_codeunits(words, -_ENDING_CHARS).dictionary_encode()
-        hashes = [crc32(ending.encode()) for ending in encoded.dictionary.to_pylist()]
+        endings = encoded.dictionary.to_numpy(zero_copy_only=False)
+        hashes = [crc32(ending.encode()) for ending in endings]
         return np.array(hashes, np.int64)[encoded.indices.to_numpy()] % self.ending_units
 
 
@@ -123,12 +139,13 @@ def train_class_model(docs: DataFrame, settings: ClassSettings = ClassSettings()
     with Workspace(docs.sparkSession) as work:
         counts, measured = work.save_measured(_word_counts(texts), tokens=F.sum("n"))
         lexicon = _lexicon(counts, settings)
-        bigrams = _unit_bigrams(texts, lexicon)
+        shards = Shards(1 + (measured["tokens"] or 0) // settings.shard_tokens, len(lexicon.words))
+        pairs = work.save(merge_pairs(_pair_blocks(texts, lexicon, shards)))
+        bigrams = cell_totals(pairs, lexicon.units**2).reshape(lexicon.units, lexicon.units)
         unit_classes = exchange_clustering(bigrams, settings.classes, settings.passes)
 
-        shards = Shards(1 + (measured["tokens"] or 0) // settings.shard_tokens, len(lexicon.words))
         started = work.save(_with_start_classes(counts, lexicon, unit_classes))
-        pairs, words = _pair_blocks(texts, lexicon, shards), _word_blocks(started, shards)
+        words = _word_blocks(started, shards)
         found = exchange_words(pairs, words, shards, settings.classes, settings.passes, work)
         counts = keep(started.join(found.word_classes(), "key").select("word", "n", "class"))
 
@@ -165,7 +182,8 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
         rare = heads.select("row", F.inline(F.arrays_zip("word", "place", "guess")))
         unseen_share = F.lit(unseen.tolist())[F.col("guess")]
         is_moved = F.col("class") != F.col("guess")
-        tails = lookup(rare, model.counts, "word").groupBy("row").agg(
+        # A document's rare words are scattered over the tasks, so summing them there gains little.
+        tails = lookup(rare, model.counts, "word").repartition("row").groupBy("row").agg(
             F.count("n").alias("rare_known"),
             F.sum(F.log10(F.col("n") + 1)).alias("rare_base"),
             F.sum(F.coalesce(F.log10(F.col("n") - model.discount), unseen_share)).alias("rare"),
@@ -225,30 +243,12 @@ def _lexicon(counts: DataFrame, settings: ClassSettings) -> Lexicon:
     )
 
 
-def _unit_bigrams(texts: DataFrame, lexicon: Lexicon) -> np.ndarray:
-    units, shared = lexicon.units, texts.sparkSession.sparkContext.broadcast(lexicon)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        table = np.zeros(units * units, np.int64)
-        for batch in batches:
-            tokens = _tokens(batch["text"])
-            sequence = shared.value.look_up(tokens.vocabulary)[0][tokens.codes]
-            # The end of the previous text, or of the last one, stands for the start of a text.
-            np.add.at(table, np.roll(sequence, 1) * units + sequence, 1)
-        cells = np.flatnonzero(table)
-        yield [cells, table[cells]]
-
-    summed = map_stream(texts, count, "cell int, n long").groupBy("cell").sum("n").toArrow()
-    cells, totals = (column.to_numpy() for column in summed.columns)
-    return np.bincount(cells, totals, units * units).astype(float).reshape(units, units)
-
-
 def _with_start_classes(counts: DataFrame, lexicon: Lexicon, unit_classes: np.ndarray) -> DataFrame:
     shared = counts.sparkSession.sparkContext.broadcast(lexicon)
 
     def start(batch: pa.RecordBatch) -> Columns:
-        classes = unit_classes[shared.value.look_up(batch["word"])[0]]
-        return [*batch.columns, shared.value.keys(batch["word"]), classes]
+        units, places = shared.value.look_up(batch["word"])
+        return [*batch.columns, shared.value.keys(batch["word"], places), unit_classes[units]]
 
     return map_batches(counts, start, "word string, n long, key long, start short")
 
@@ -256,20 +256,28 @@ def _with_start_classes(counts: DataFrame, lexicon: Lexicon, unit_classes: np.nd
 def _word_blocks(started: DataFrame, shards: Shards) -> DataFrame:
     def deal(batch: pa.RecordBatch) -> Columns:
         keys, classes = (column.to_numpy() for column in batch.columns)
-        return shards.blocks(keys, keys, classes, classes)
+        return [*dealt(shards.of(keys), key=keys, start=classes, own=classes).values()]
 
     return map_batches(started.select("key", "start"), deal, WORD_BLOCKS)
 
 
 def _pair_blocks(texts: DataFrame, lexicon: Lexicon, shards: Shards) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(lexicon)
+    """The word pairs and the table of unit bigrams, counted in one reading of the texts."""
+    size, shared = lexicon.units, texts.sparkSession.sparkContext.broadcast(lexicon)
 
-    def count(batch: pa.RecordBatch) -> Columns:
-        tokens = _tokens(batch["text"])
-        sequence = shared.value.keys(tokens.vocabulary)[tokens.codes]
-        return shards.pair_blocks(np.roll(sequence, 1), sequence)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        table = np.zeros(size * size, np.int64)
+        for batch in batches:
+            tokens = _tokens(batch["text"])
+            units, places = shared.value.look_up(tokens.vocabulary)
+            # The end of the previous text, or of the last one, stands for the start of a text.
+            left, right = np.roll(tokens.codes, 1), tokens.codes
+            np.add.at(table, units[left] * size + units[right], 1)
+            keys = shared.value.keys(tokens.vocabulary, places)
+            yield [*shards.pair_blocks(keys, left, right).values()]
+        yield [*shards.cell_blocks(table).values()]
 
-    return map_batches(texts, count, PAIR_BLOCKS)
+    return map_stream(texts, count, PAIR_BLOCKS)
 
 
 def _score_head_words(texts: DataFrame, model: ClassModel, unseen: np.ndarray) -> DataFrame:
@@ -304,14 +312,14 @@ def _score_head_words(texts: DataFrame, model: ClassModel, unseen: np.ndarray) -
             as_lists(tokens.vocabulary.take(tokens.codes[rare]), rare_bounds),
             as_lists(rare - starts, rare_bounds),
             as_lists(sequence[rare], rare_bounds),
-            as_lists(sequence, tokens.bounds),
+            as_bytes(sequence, tokens.bounds, np.int16),
         ]
 
     return map_batches(
         texts,
         score,
         "doc_id long, n_tokens long, n_known long, base double, score double, "
-        "word array<string>, place array<int>, guess array<int>, classes array<short>",
+        "word array<string>, place array<int>, guess array<int>, classes binary",
     )
 
 
@@ -321,8 +329,8 @@ def _add_transitions(scores: DataFrame, model: ClassModel) -> DataFrame:
 
     def add(batch: pa.RecordBatch) -> Columns:
         *known, score, classes, moved = batch.columns
-        bounds = bounds_of(pc.list_value_length(classes).to_numpy())
-        sequence = classes.flatten().to_numpy().copy()
+        sequence, bounds = from_bytes(classes, np.int16)
+        sequence = sequence.copy()
         places, own = (field.to_numpy() for field in moved.flatten().flatten())
         sequence[np.repeat(bounds[:-1], pc.list_value_length(moved).to_numpy()) + places] = own
         terms = steps[np.roll(sequence, 1), sequence]

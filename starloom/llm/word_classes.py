@@ -2,6 +2,10 @@
 
 import numpy as np
 
+# `gain_bounds` covers words that are at most so often in any one context.
+_SMALL_COUNT = 4
+_ROUNDING_MARGIN = 0.1
+
 
 def exchange_clustering(bigrams: np.ndarray, classes: int, passes: int) -> np.ndarray:
     """A class for each unit that makes the class bigram model as likely as single moves can.
@@ -86,6 +90,26 @@ def move_gains(
     return gains
 
 
+def gain_bounds(
+    table: np.ndarray, homes: np.ndarray, word: np.ndarray, cell: np.ndarray, n: np.ndarray
+) -> np.ndarray:
+    """Cheap upper bounds on `move_gains`: close for rare words, and infinite for the others.
+
+    When a count x changes by d, x log x changes by no less than its tangent says, and by at most
+    d * d / x more. No more than three of a word's counts change the same bigram.
+    """
+    classes = len(table)
+    lines = np.maximum(np.vstack([table.T, table, table.diagonal()]), 1)
+    slopes, slack = np.log(lines), 3 * _SMALL_COUNT / lines
+    slopes[classes:] -= 2 * np.log(np.maximum(table.sum(axis=0), 1 / np.e))
+    counts = np.zeros((len(homes), len(lines) + 1), np.float32)
+    counts[word, cell] = n
+    counts[:, -1] = _ROUNDING_MARGIN + np.bincount(word, n * (slack - slopes)[cell, homes[word]])
+    bounds = counts @ np.vstack([slopes + slack, np.ones(classes)], dtype=np.float32)
+    bounds[word[n > _SMALL_COUNT]] = np.inf
+    return bounds
+
+
 def _rise(counts: np.ndarray, change: np.ndarray) -> np.ndarray:
     return _n_log_n(counts + change) - _n_log_n(counts)
 

@@ -5,10 +5,6 @@ against the small table of class bigrams. A word outside the class that it start
 logarithm of the number of classes, which is what it takes to name its class. So it leaves only if
 its contexts say more than chance would. Moves that are made at once can undo each other's gain;
 such a pass is taken back, and later ones let half as many kinds of move happen.
-
-Words are known by keys. A *head* word's key is its place in a bounded list whose classes are
-broadcast. Any other word's key is a larger number, and only its shard knows its class. A word pair
-lies in the shard of its rarer word, so frequent words do not crowd theirs.
 """
 
 from __future__ import annotations
@@ -22,43 +18,26 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.tasks import Columns, Workspace, map_stream
-from starloom.llm.word_classes import log_likelihood, move_gains
-from starloom.llm.words import as_lists, bounds_of, owners
-
-# Tables travel in blocks: rows that hold a `shard` and a short list for each column.
-PAIR_BLOCKS = "shard long, left array<long>, right array<long>, n array<long>"
-WORD_BLOCKS = "shard long, key array<long>, start array<short>, class array<short>"
-_CONTEXT_BLOCKS = "shard long, key array<long>, cell array<short>, n array<long>"
-_PROFILE_BLOCKS = f"{WORD_BLOCKS}, cells array<short>, cell array<short>, n array<long>"
-
-_BLOCK_ROWS, _BLOCK_PROFILES, _BLOCKS_AT_ONCE = 256, 64, 16
+from starloom.llm.tasks import Columns, Workspace, map_batches, map_stream
+from starloom.llm.word_blocks import (
+    WORD_BLOCKS,
+    Shards,
+    dealt,
+    flat,
+    in_portions,
+    key_bounds,
+    packed,
+    summed,
+)
+from starloom.llm.word_classes import gain_bounds, log_likelihood, move_gains
+from starloom.llm.words import as_lists, bounds_of, owners, ranges
 
+_CONTEXT_BLOCKS = "shard long, key binary, cell binary, n binary"
+_PROFILE_BLOCKS = f"{WORD_BLOCKS}, cells binary, cell binary, total binary, tally array<long>"
+_MOVE_BLOCKS = f"{WORD_BLOCKS}, best binary, ticket binary, drawn array<int>"
 
-@dataclass(frozen=True)
-class Shards:
-    """How many shards there are, and how many head words. Key 0 is the boundary between texts."""
-
-    count: int
-    head: int
-
-    def pair_blocks(self, left: np.ndarray, right: np.ndarray) -> Columns:
-        """Count pairs of keys. One without a head word goes to the shards of both its words."""
-        left, right, n = _summed(left, right, np.ones(len(left), np.int64))
-        rarer, other = np.maximum(left, right), np.minimum(left, right)
-        twice = np.flatnonzero((other >= self.head) & ((rarer - other) % self.count > 0))
-        rows = np.append(np.arange(len(n)), twice)
-        return self.blocks(np.append(rarer, other[twice]), left[rows], right[rows], n[rows])
-
-    def blocks(self, keys: np.ndarray, *columns: np.ndarray) -> Columns:
-        """Address each row of the columns to the shard of its key."""
-        shards = (keys % self.count).astype(np.min_scalar_type(self.count))
-        order = np.argsort(shards, kind="stable")
-        shards = shards[order].astype(np.int64)
-        is_first = np.diff(shards, prepend=-1) > 0
-        is_first[::_BLOCK_ROWS] = True
-        bounds = np.append(np.flatnonzero(is_first), len(order))
-        return [shards[is_first], *(as_lists(column[order], bounds) for column in columns)]
+_BLOCK_PROFILES, _BLOCKS_AT_ONCE = 128, 64
+_NO_TICKET = -1
 
 
 @dataclass(frozen=True)
@@ -83,34 +62,26 @@ class Clustering:
 
     def word_classes(self) -> DataFrame:
         """`key` and `class`."""
-        return self.profiles.select(F.inline(F.arrays_zip("key", "class")))
+        return _classes(self.profiles)
 
 
 def exchange_words(
     pairs: DataFrame, words: DataFrame, shards: Shards, classes: int, passes: int, work: Workspace
 ) -> Clustering:
-    """Improve the classes of `WORD_BLOCKS` on `PAIR_BLOCKS`, until no word can gain by a move or
-    the passes are used up. The result's table lasts as long as the workspace."""
-
-    def merge(blocks: pa.Table) -> pa.Table:
-        columns = _summed(*_flat(blocks, "left", "right", "n"))
-        shard = np.full(len(columns[0]), blocks["shard"][0].as_py())
-        return pa.table(shards.blocks(shard, *columns), blocks.column_names)
-
-    pairs = work.save(pairs.groupBy("shard").applyInArrow(merge, PAIR_BLOCKS))
+    """Improve the classes of `WORD_BLOCKS` on a saved result of `merge_pairs`, until no word can
+    gain by a move or the passes are used up. The result's table lasts as long as the workspace."""
+    pairs = pairs.where("shard >= 0")
     best, share = _clustering(pairs, work.save(words), shards, classes, work), 1.0
     for attempt in range(passes):
         moves, drawn = work.save_measured(
             _moves(best, attempt),
-            low=F.min(F.array_min("ticket")),
-            high=F.max(F.array_max("ticket")),
+            low=F.min(F.array_min("drawn")),
+            high=F.max(F.array_max("drawn")),
         )
         if drawn["low"] is None:
             break
         limit = drawn["low"] + int(share * (drawn["high"] - drawn["low"]))
-        chosen = F.expr(f"transform(class, (own, i) -> if(ticket[i] <= {limit}, best[i], own))")
-        words = moves.select("shard", "key", "start", chosen.alias("class"))
-        tried = _clustering(pairs, words, shards, classes, work)
+        tried = _clustering(pairs, _moved(moves, limit), shards, classes, work)
         best, share = (tried, share) if tried.merit > best.merit else (best, share / 2)
     return best
 
@@ -118,29 +89,31 @@ def exchange_words(
 def _clustering(
     pairs: DataFrame, words: DataFrame, shards: Shards, classes: int, work: Workspace
 ) -> Clustering:
-    head = words.select(F.inline(F.arrays_zip("key", "class"))).where(F.col("key") < shards.head)
-    places, assigned = (column.to_numpy() for column in head.toArrow().columns)
+    places, assigned = (c.to_numpy() for c in _classes(words, shards.head).toArrow().columns)
     head_classes = np.zeros(shards.head, np.int16)
     head_classes[places] = assigned
-    profiles = work.save(_profiles(_contexts(pairs, words, head_classes, shards, classes), words))
-    cells = classes * classes
+    contexts = _contexts(pairs, words, head_classes, shards, classes)
+    profiles = work.save(_profiles(contexts, words, classes))
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        totals = np.zeros(cells + classes + 1, np.int64)
-        for part in _few_blocks(batches):
-            start, own, sizes, cell, n = _flat(part, "start", "class", "cells", "cell", "n")
-            first = np.repeat(own.astype(np.int64), sizes)
-            second = np.where(cell == 2 * classes, first, cell)
-            follows = second < classes
-            np.add.at(totals, (first * classes + second)[follows], n[follows])
-            totals[cells:] += [*np.bincount(own, minlength=classes), (own != start).sum()]
-        yield [np.arange(len(totals)), totals]
-
-    partial = map_stream(profiles.drop("key"), tally, "place long, n long")
-    places, sums = (c.to_numpy() for c in partial.groupBy("place").sum("n").toArrow().columns)
+    cells = classes * classes
+    tallies = profiles.select(F.posexplode("tally").alias("place", "n"))
+    places, sums = (c.to_numpy() for c in tallies.groupBy("place").sum("n").toArrow().columns)
     totals = np.bincount(places, sums, cells + classes + 1).astype(float)
     bigrams = totals[:cells].reshape(classes, classes)
-    return Clustering(profiles, head_classes, bigrams, totals[cells:-1], int(totals[-1]))
+    return Clustering(
+        profiles.drop("tally"), head_classes, bigrams, totals[cells:-1], int(totals[-1])
+    )
+
+
+def _classes(words: DataFrame, below: int | None = None) -> DataFrame:
+    """`key` and `class` of all words in some blocks, or of those whose key is below a number."""
+
+    def unpack(batch: pa.RecordBatch) -> Columns:
+        keys, own = flat(batch, "key", "own")
+        wanted = slice(None) if below is None else keys < below
+        return [keys[wanted], own[wanted]]
+
+    return map_batches(words.select("key", "own"), unpack, "key long, class short")
 
 
 def _contexts(
@@ -148,78 +121,119 @@ def _contexts(
 ) -> DataFrame:
     """Tell each word of a pair the class of the other, as a context cell of `move_gains`."""
     shared = pairs.sparkSession.sparkContext.broadcast(head_classes)
+    bits = (2 * classes).bit_length()
 
     def tell(pair_blocks: pa.Table, word_blocks: pa.Table) -> pa.Table:
-        left, right, n = _flat(pair_blocks, "left", "right", "n")
-        keys, own = _flat(word_blocks, "key", "class")
-
-        def class_of(wanted: np.ndarray) -> np.ndarray:
-            """-1 where another shard knows it."""
-            found, rare = shared.value.take(wanted, mode="clip"), wanted >= shards.head
-            places = pc.index_in(wanted[rare], pa.array(keys)).fill_null(-1).to_numpy()
-            found[rare] = np.append(own, -1)[places]
-            return found
-
-        before, after, is_loop = class_of(left), class_of(right), left == right
+        paired, left, right, n = flat(pair_blocks.sort_by("part"), "key", "left", "right", "n")
+        left, right = left.astype(np.int64), right.astype(np.int64)
+        keys, own = flat(word_blocks, "key", "own")
+        # A class is -1 where another shard knows it.
+        known, rare = shared.value.take(paired, mode="clip"), np.flatnonzero(paired >= shards.head)
+        places = pc.index_in(paired[rare], pa.array(keys)).fill_null(-1).to_numpy()
+        known[rare] = np.append(own, -1)[places]
+
+        before, after, is_loop = known[left], known[right], left == right
         after[is_loop], before[is_loop] = 2 * classes, -1
-        to_left, to_right = after >= 0, before >= 0
-        columns = _summed(
-            np.append(left[to_left], right[to_right]),
-            np.append(after[to_left], classes + before[to_right]),
-            np.append(n[to_left], n[to_right]),
-        )
-        return pa.table(shards.blocks(columns[0], *columns), ["shard", "key", "cell", "n"])
+        told = np.flatnonzero(np.append(after, before) >= 0)
+        codes = np.append(left << bits | after, right << bits | classes + before)
+        codes, n = in_portions(*summed(codes[told], np.append(n, n)[told]))
+        word, cell = codes >> bits, codes & ((1 << bits) - 1)
+        return pa.table(dealt(shards.of(paired)[word], key=paired[word], cell=cell, n=n))
 
     return pairs.groupBy("shard").cogroup(_by_shard(words)).applyInArrow(tell, _CONTEXT_BLOCKS)
 
 
-def _profiles(contexts: DataFrame, words: DataFrame) -> DataFrame:
-    """Each word with its summed contexts, of which it has `cells` many."""
+def _profiles(contexts: DataFrame, words: DataFrame, classes: int) -> DataFrame:
+    """Each word with its summed contexts, of which it has `cells` many.
+
+    The `tally` of a shard's first block has its class bigrams, words by class, and moved words.
+    """
+    bits = (2 * classes).bit_length()
 
     def gather(context_blocks: pa.Table, word_blocks: pa.Table) -> pa.Table:
-        keys, start, own = _flat(word_blocks, "key", "start", "class")
+        keys, start, own = flat(word_blocks, "key", "start", "own")
         keys, firsts = np.unique(keys, return_index=True)
-        owner, cell, n = _summed(*_flat(context_blocks, "key", "cell", "n"))
-        owner = pc.index_in(owner, pa.array(keys)).to_numpy()
-        order, sizes = np.argsort(owner), np.bincount(owner, minlength=len(keys)).astype(np.int16)
+        start, own = start[firsts], own[firsts]
+        owner, cell, n = flat(context_blocks, "key", "cell", "n")
+        owner = pc.index_in(owner, pa.array(keys)).to_numpy().astype(np.int64)
+        codes, total = summed(owner << bits | cell, n)
+        owner, cell = codes >> bits, codes & ((1 << bits) - 1)
+        sizes = np.bincount(owner, minlength=len(keys))
+
+        first = own[owner].astype(np.int64)
+        second = np.where(cell == 2 * classes, first, cell)
+        follows, bigrams = np.flatnonzero(second < classes), np.zeros(classes * classes, np.int64)
+        np.add.at(bigrams, (first * classes + second)[follows], total[follows])
+        tally = np.hstack([bigrams, np.bincount(own, minlength=classes), (own != start).sum()])
+
         bounds = np.append(np.arange(0, len(keys), _BLOCK_PROFILES), len(keys))
-        columns = [
-            np.full(len(bounds) - 1, word_blocks["shard"][0].as_py()),
-            *(as_lists(each, bounds) for each in (keys, start[firsts], own[firsts], sizes)),
-            *(as_lists(each[order], bounds_of(sizes)[bounds]) for each in (cell, n)),
-        ]
-        return pa.table(columns, ["shard", "key", "start", "class", "cells", "cell", "n"])
+        return pa.table(
+            {
+                "shard": np.full(len(bounds) - 1, word_blocks["shard"][0].as_py()),
+                **packed(bounds, key=keys, start=start, own=own, cells=sizes),
+                **packed(bounds_of(sizes)[bounds], cell=cell, total=total),
+                "tally": as_lists(tally, np.where(bounds > 0, len(tally), 0)),
+            }
+        )
 
     return contexts.groupBy("shard").cogroup(_by_shard(words)).applyInArrow(gather, _PROFILE_BLOCKS)
 
 
 def _moves(clustering: Clustering, attempt: int) -> DataFrame:
-    """The words with their `best` classes, and a random `ticket` for those that gain by moving.
+    """The words, with the `best` class and a random `ticket` for those that gain by moving.
 
     Words share a ticket if they make the same move and have the same commonest context. Drawing
     some of the tickets thus parts unlike words that are heading for the same class.
     """
     table = clustering.bigrams
     multiplier = np.random.default_rng(attempt).integers(1 << 64, dtype=np.uint64) | 1
+    naming, cells = np.log(len(table)), 2 * len(table) + 1
 
-    def move(part: pa.RecordBatch) -> Columns:
-        keys, start, own, sizes, cell, n = _flat(part, *part.schema.names[1:])
-        rows = np.arange(len(keys))
+    def may_gain(start, own, sizes, cell, n) -> np.ndarray:
+        rows = np.arange(len(own))
+        most = gain_bounds(table, own, owners(sizes), cell, n)
+        most[rows, start] += naming
+        most[rows, own] = most[:, 0] = -np.inf
+        return most[rows, most.argmax(axis=1)] > naming * (own == start)
+
+    def choose(start, own, sizes, cell, n) -> tuple[np.ndarray, np.ndarray]:
+        rows = np.arange(len(own))
         gains = move_gains(table, own, owners(sizes), cell, n)
-        gains[rows, start] += np.log(len(table))
+        gains[rows, start] += naming
         # Rounding keeps the order of summation from deciding between equally good classes.
         gains = gains.round(4)
         best = 1 + gains[:, 1:].argmax(axis=1)
-        gaining = (gains[rows, best] > gains[rows, own]) & (keys > 0)
-        cells = 2 * len(table) + 1
         commonest = np.maximum.reduceat(n * cells + cell, bounds_of(sizes)[:-1]) % cells
         kinds = (best * len(table) + own) * cells + commonest
-        tickets = pa.array(kinds.view(np.uint64) * multiplier >> 33, pa.int32(), mask=~gaining)
-        bounds = bounds_of(pc.list_value_length(part["key"]).to_numpy())
-        return [*part.columns[:4], as_lists(best, bounds), as_lists(tickets, bounds)]
+        tickets = (kinds.view(np.uint64) * multiplier >> 33).astype(np.int32)
+        return best, np.where(gains[rows, best] > gains[rows, own], tickets, _NO_TICKET)
 
-    schema = f"{WORD_BLOCKS}, best array<short>, ticket array<int>"
-    return map_stream(clustering.profiles, lambda batches: map(move, _few_blocks(batches)), schema)
+    def move(part: pa.RecordBatch) -> Columns:
+        columns = flat(part, *part.schema.names[1:])
+        keys, start, own, sizes, cell, n = (column.astype(np.int64) for column in columns)
+        best, tickets = own.copy(), np.full(len(keys), _NO_TICKET, np.int32)
+        rows = np.flatnonzero(may_gain(start, own, sizes, cell, n) & (keys > 0))
+        if len(rows):
+            at = ranges(bounds_of(sizes)[rows], sizes[rows])
+            best[rows], tickets[rows] = choose(start[rows], own[rows], sizes[rows], cell[at], n[at])
+        bounds, gaining = key_bounds(part), np.flatnonzero(tickets != _NO_TICKET)
+        drawn = as_lists(tickets[gaining], np.searchsorted(gaining, bounds))
+        return [*part.columns[:4], *packed(bounds, best=best, ticket=tickets).values(), drawn]
+
+    return map_stream(
+        clustering.profiles, lambda batches: map(move, _few_blocks(batches)), _MOVE_BLOCKS
+    )
+
+
+def _moved(moves: DataFrame, limit: int) -> DataFrame:
+    """The words after the moves whose ticket is at most `limit`."""
+
+    def make(batch: pa.RecordBatch) -> Columns:
+        own, best, ticket = flat(batch, "own", "best", "ticket")
+        own = np.where((ticket != _NO_TICKET) & (ticket <= limit), best, own)
+        return [*batch.columns[:3], *packed(key_bounds(batch), own=own).values()]
+
+    return map_batches(moves.drop("drawn"), make, WORD_BLOCKS)
 
 
 def _by_shard(words: DataFrame):

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import DTypeLike
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -85,3 +86,20 @@ def as_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
 def as_arrays(lists: pa.ListArray) -> list[np.ndarray]:
     lengths = pc.list_value_length(lists).to_numpy()
     return np.split(lists.flatten().to_numpy(), bounds_of(lengths)[1:-1])
+
+
+def as_bytes(values: np.ndarray, bounds: np.ndarray, dtype: DTypeLike) -> pa.BinaryArray:
+    """Like `as_lists`, with each list as the bytes of an array of `dtype`."""
+    values = np.ascontiguousarray(values, dtype)
+    offsets = pa.array(bounds * values.itemsize, pa.int32()).buffers()[1]
+    buffers = [None, offsets, pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def from_bytes(rows: pa.Array | pa.ChunkedArray, dtype: DTypeLike) -> tuple[np.ndarray, np.ndarray]:
+    """The values and bounds that `as_bytes` was given."""
+    bounds = bounds_of(pc.binary_length(rows).to_numpy()) // np.dtype(dtype).itemsize
+    if not bounds[-1]:
+        return np.empty(0, dtype), bounds
+    whole = pa.concat_arrays(rows.chunks if isinstance(rows, pa.ChunkedArray) else [rows])
+    return np.frombuffer(whole.buffers()[2], dtype, bounds[-1]), bounds

@@ -11,7 +11,14 @@ import pytest
 
 from starloom.llm import queries
 from starloom.llm.language_model import END, ClassSettings, score_documents, train_class_model
-from starloom.llm.word_classes import class_bigrams, exchange_clustering, log_likelihood, move_gains
+from starloom.llm.word_blocks import in_portions, summed
+from starloom.llm.word_classes import (
+    class_bigrams,
+    exchange_clustering,
+    gain_bounds,
+    log_likelihood,
+    move_gains,
+)
 from tests.llm.corpus import ODD_ROWS, documents, lower, prose, words
 
 SMALL = ClassSettings(classes=6, word_units=20, ending_units=8, head_words=200)
@@ -106,6 +113,26 @@ def test_gains_are_those_of_making_each_move():
         assert gains[word, to] == pytest.approx(log_likelihood(moved) - log_likelihood(table))
 
 
+@pytest.mark.parametrize("length", [5, 60, 2000, 50_000])
+def test_no_gain_is_above_its_bound(length):
+    chance = np.random.default_rng(length)
+    seen, text = np.unique(chance.zipf(1.7, length) % 900, return_inverse=True)
+    homes, bigrams = chance.integers(4, size=len(seen)), np.zeros((len(seen), len(seen)), int)
+    np.add.at(bigrams, (np.roll(text, 1), text), 1)
+    others, members = bigrams - np.diag(bigrams.diagonal()), np.eye(5, dtype=int)[homes]
+    counts = np.column_stack([others @ members, others.T @ members, bigrams.diagonal()])
+    profiles = (class_bigrams(bigrams, homes, 5), homes, *counts.nonzero(), counts[counts > 0])
+    bounds = gain_bounds(*profiles)
+    assert np.isfinite(bounds).any() and (move_gains(*profiles) <= bounds).all()
+
+
+@pytest.mark.parametrize("first", [0, 2**60])
+def test_large_counts_add_up_from_their_portions(first):
+    totals = [1, 65_535, 65_536, 131_070, 5_000_000_000]
+    codes, found = summed(*in_portions(first + np.arange(5), np.array(totals)))
+    assert (codes.tolist(), found.tolist()) == (list(range(first, first + 5)), totals)
+
+
 def test_no_single_exchange_improves_the_classes():
     text = np.random.default_rng(0).zipf(1.5, 2000) % 25
     bigrams = np.zeros((25, 25))
