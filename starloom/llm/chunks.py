@@ -2,6 +2,7 @@
 
 A space that follows a visible character starts a new token, both in byte-level BPE and in
 sentence-piece BPE. A text cut at such spaces has the same tokens as its *chunks* have one by one.
+In byte-level BPE, so does a mark that follows a letter, and a letter after a lone line break.
 """
 
 from collections.abc import Callable
@@ -19,18 +20,24 @@ class ChunkMemo:
     """Applies a function to the chunks of texts, remembering about `memory` bytes of results.
 
     The function takes a list of chunks and returns, for each, the bytes of an array of `dtype`.
+    `marks` are ASCII characters other than letters that are also cut off from words.
     """
 
     def __init__(
-        self, function: Callable[[list[str]], list[bytes]], dtype: str, memory: int = 96 << 20
+        self,
+        function: Callable[[list[str]], list[bytes]],
+        dtype: str,
+        memory: int = 96 << 20,
+        marks: str = "",
     ):
         self._function, self._dtype, self._memory = function, np.dtype(dtype), memory
+        self._marks = marks
         self._known: dict[str, bytes] = {}
         self._used = 0
 
     def __call__(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The results for all texts in one array, and the bounds of each text's part of it."""
-        chunks, bounds = _split(texts)
+        chunks, bounds = _split(texts, self._marks)
         encoded = chunks.dictionary_encode()
         distinct = self._results(encoded.dictionary.to_numpy(zero_copy_only=False).tolist())
         results = pa.array(distinct, pa.large_binary()).take(encoded.indices)
@@ -47,7 +54,7 @@ class ChunkMemo:
         return [self._known[chunk] for chunk in chunks]
 
 
-def _split(texts: pa.StringArray) -> tuple[pa.LargeStringArray, np.ndarray]:
+def _split(texts: pa.StringArray, marks: str) -> tuple[pa.LargeStringArray, np.ndarray]:
     """The chunks of all texts, over the same bytes, and the bounds of each text's chunks."""
     texts = pa.concat_arrays([texts]).cast(pa.large_string())
     offsets = bounds_of(pc.binary_length(texts).to_numpy())
@@ -58,6 +65,21 @@ def _split(texts: pa.StringArray) -> tuple[pa.LargeStringArray, np.ndarray]:
     visible = (last > 0x20) & (last < 0x7F) | (lead >= 0xC3) & (lead <= 0xDF)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[spaces[visible]] = is_cut[offsets] = True
+    if marks:
+        is_cut[_word_edges(data, marks)] = True
     cuts = np.flatnonzero(is_cut)
     chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
     return chunks, np.searchsorted(cuts, offsets)
+
+
+def _word_edges(data: np.ndarray, marks: str) -> np.ndarray:
+    """Where a mark follows an ASCII letter, or such a letter follows a lone line break."""
+
+    def is_letter(codes: np.ndarray) -> np.ndarray:
+        return (codes | 0x20 >= ord("a")) & (codes | 0x20 <= ord("z"))
+
+    is_mark = data[1:].tobytes().translate(bytes(chr(code) in marks for code in range(256)))
+    places = np.flatnonzero(np.frombuffer(is_mark, bool)) + 1
+    before, after = data[places - 1], data.take(places + 1, mode="clip")
+    starts_line = (data[places] == 0x0A) & (before > 0x20) & (before < 0x7F) & is_letter(after)
+    return np.append(places[is_letter(before)], places[starts_line] + 1)

@@ -3,26 +3,36 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import compress
 from pathlib import Path
+from string import punctuation
 from struct import pack
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel, CharDelimiterSplit
 
 from starloom.llm.chunks import ChunkMemo
 from starloom.llm.documents import doc_id, whole_text
 from starloom.llm.tasks import Columns, Workspace, map_batches, map_stream
-from starloom.llm.words import bounds_of, owners, ranges
+from starloom.llm.words import as_bytes, bounds_of, owners, ranges
 
 # Token ids are stored as bytes: unsigned 32-bit integers, little-endian.
 ID_TYPE = "<u4"
 
+# Latin, Greek and Cyrillic letters. A byte-level tokenizer takes a run of them as one word.
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x250), *range(0x386, 0x482)])))
+_WORD = re.compile(f" ?[{_LETTERS}]+")
+_WORDS_PER_CALL = 256
+
 
 def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
     """Encode each row and end it with `end_id`: `doc_id`, `piece`, `start`, `length` and `ids`.
@@ -180,4 +190,58 @@ class _Encoder:
                 )
             ]
 
-        return ChunkMemo(encode_chunks, ID_TYPE)
+        if not _WordEncoder.fits(tokenizer):
+            return ChunkMemo(encode_chunks, ID_TYPE)
+        encode_words = _WordEncoder(tokenizer)
+
+        def encode_by_kind(chunks: list[str]) -> list[bytes]:
+            are_words = [_WORD.fullmatch(chunk) is not None for chunk in chunks]
+            words = iter(encode_words(list(compress(chunks, are_words))))
+            others = iter(encode_chunks([c for c, word in zip(chunks, are_words) if not word]))
+            return [next(words if is_word else others) for is_word in are_words]
+
+        added = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+        marks = "".join(mark for mark in f"{punctuation}\n" if mark not in added)
+        return ChunkMemo(encode_by_kind, ID_TYPE, marks=marks)
+
+
+class _WordEncoder:
+    """Gives many words to a tokenizer's model in one call, and parts the ids by their lengths.
+
+    Setting up the encoding of a text costs several times as much as merging one word's bytes.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = Tokenizer(tokenizer.model)
+        self._tokenizer.pre_tokenizer = CharDelimiterSplit("\n")
+        spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self._spelling = {ord(letter): spell(letter)[0][0] for letter in f" {_LETTERS}"}
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+
+    @staticmethod
+    def fits(tokenizer: Tokenizer) -> bool:
+        """Whether a word's tokens spell exactly its bytes, whatever stands around it."""
+        model, in_words = tokenizer.model, {*_LETTERS, " "}
+        return (
+            isinstance(model, BPE)
+            and not (model.continuing_subword_prefix or model.end_of_word_suffix)
+            and not tokenizer.pre_tokenizer.add_prefix_space
+            and all(model.token_to_id(byte) is not None for byte in ByteLevel.alphabet())
+            and not any(
+                each.lstrip or each.rstrip or each.single_word or {*each.content} <= in_words
+                for each in tokenizer.get_added_tokens_decoder().values()
+            )
+        )
+
+    def __call__(self, words: list[str]) -> np.ndarray:
+        """The bytes of each word's ids."""
+        ids = []
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            lines = "\n".join(words[first : first + _WORDS_PER_CALL]).translate(self._spelling)
+            ids += self._tokenizer.encode_batch_fast([lines], add_special_tokens=False)[0].ids
+        ids = np.array(ids, ID_TYPE)
+        sizes = pc.binary_length(pa.array(words, pa.large_string())).to_numpy()
+        bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds_of(sizes))
+        return as_bytes(ids, bounds, ID_TYPE).to_numpy(zero_copy_only=False)

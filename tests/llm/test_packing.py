@@ -63,6 +63,25 @@ def test_chunks_encode_like_whole_texts(encode, encoder, texts):
         assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == list(map(encode, texts))
 
 
+@settings(max_examples=500)
+@given(text=st.text("aZst'.,|_$1 \n\r\té×яΩ中\u0301", max_size=25))
+def test_marks_and_line_breaks_encode_as_in_the_whole_text(encode, encoder, text):
+    assert encoder.encode(pa.array([text]))[0].tolist() == encode(text)
+
+
+def test_words_are_not_encoded_one_by_one(encode, monkeypatch):
+    text = " ".join(f"word{a}{b}{mark}" for a in "abcdefgh" for b in "ijklmnop" for mark in ".,!")
+    inputs, encode_batch = [], Tokenizer.encode_batch_fast
+
+    def spy(tokenizer, texts, **options):
+        inputs.extend(texts)
+        return encode_batch(tokenizer, texts, **options)
+
+    monkeypatch.setattr(Tokenizer, "encode_batch_fast", spy)
+    ids, _ = _Encoder(queries.tokenizer_file("byte_bpe_50k.json")).encode(pa.array([text]))
+    assert ids.tolist() == encode(text) and len(inputs) == 4
+
+
 @settings(max_examples=200)
 @given(lengths=st.lists(st.integers(1, 12), max_size=60), limit=st.integers(1, 4))
 def test_the_tightest_bin_is_filled_and_the_fullest_closed(lengths, limit):
