@@ -72,12 +72,20 @@ def lines_or_bare_header(lines: DataFrame, headers: DataFrame, key: str) -> Data
     )
 
 
-def within_range_of(rows: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+def span_of(column: str) -> Column:
+    """The aggregate of a column's least and greatest value."""
+    return F.array(F.min(column), F.max(column))
+
+
+def within_range_of(
+    rows: DataFrame, batch: DataFrame, column: str, span: Sequence | None = None
+) -> DataFrame:
     """Narrow a large stored table to the span of a batch's ids, ahead of joining the two.
 
-    No match is lost, and Parquet statistics skip the row groups outside the span.
+    No match is lost, and Parquet statistics skip the row groups outside the span. The batch is
+    scanned for its `span_of` the column, unless that was measured already and is given as `span`.
     """
-    low, high = batch.agg(F.min(column), F.max(column)).first()
+    low, high = span or batch.agg(span_of(column)).first()[0]
     return rows.where(F.col(column).between(F.lit(low), F.lit(high)))
 
 

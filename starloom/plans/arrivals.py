@@ -4,7 +4,11 @@ A mark is the latest `extract_date` taken in. Its own day is offered again, beca
 have been complete; the loads skip what they already hold.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starloom.sources.warehouse import Transaction, Warehouse
@@ -16,9 +20,20 @@ def since_mark(warehouse: Warehouse, mark: str, rows: DataFrame) -> DataFrame:
     return rows.where(f"extract_date >= DATE '{day}'") if day else rows
 
 
-def take_arrivals(transaction: Transaction, mark: str, rows: DataFrame) -> DataFrame:
-    """`since_mark`, also moving the mark up to them in the transaction that is to load them."""
-    arrived = since_mark(transaction, mark, rows)
-    if latest := arrived.agg(F.max("extract_date")).first()[0]:
-        transaction.set_mark(mark, latest.isoformat())
-    return arrived
+@contextmanager
+def take_arrivals(transaction: Transaction, mark: str, rows: DataFrame) -> Iterator[DataFrame]:
+    """`since_mark` for a block that loads them. At its end, the mark moves up to them.
+
+    The new mark is measured by the first job that uses the rows, which spares the source a scan.
+    So the block has to run such a job, and that job has to read them all, as a write does.
+    """
+    arrived, observation = since_mark(transaction, mark, rows), Observation()
+    last_day = F.max("extract_date").cast("string").alias("last_day")
+    yield arrived.observe(observation, last_day)
+    try:
+        latest = observation.get["last_day"]
+    except (KeyError, Py4JJavaError):
+        # Spark drops a branch of a plan that ends up without rows, along with what it measured.
+        latest = arrived.agg(last_day).first()[0]
+    if latest:
+        transaction.set_mark(mark, latest)

@@ -37,9 +37,13 @@ def load_new_movements(
 ) -> int:
     """`load_inventory` for the days on which movements arrived since the last such load, and for
     all rejected totals, however old. `movements` must hold the earlier ones of those days too."""
-    with warehouse.transaction() as transaction, Scratch(transaction.spark) as scratch:
+    with (
+        warehouse.transaction() as transaction,
+        Scratch(transaction.spark) as scratch,
+        take_arrivals(transaction, _MARK, movements) as arrived,
+    ):
         is_first_load = not transaction.mark(_MARK)
-        totals = daily_totals(take_arrivals(transaction, _MARK, movements))
+        totals = daily_totals(arrived)
         if not is_first_load:
             touched, months = _save_with_months(totals.select(*STOCK_GRAIN), scratch)
             in_months = F.col("year_month").isin(months) | F.isnull("year_month")

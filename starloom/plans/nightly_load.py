@@ -16,6 +16,7 @@ from starloom.plans.run import LoadRun
 from starloom.plans.sales import Guard
 from starloom.session import run_together
 from starloom.sources.extracts import Extracts
+from starloom.sources.scratch import Scratch
 from starloom.sources.warehouse import Transaction, Warehouse
 
 
@@ -46,21 +47,25 @@ def run_nightly_load(
 
 
 def _merge_dimensions(transaction: Transaction, extracts: Extracts, run: LoadRun) -> None:
-    def arrivals(dimension: Dimension) -> DataFrame:
+    """Scan each source once. The merge, its quarantine and its audit read the saved arrivals."""
+
+    def arrivals(dimension: Dimension, scratch: Scratch) -> DataFrame:
         mark = f"{dimension.table.name}.{dimension.source}.received"
-        return take_arrivals(transaction, mark, extracts[dimension.source])
+        with take_arrivals(transaction, mark, extracts[dimension.source]) as arrived:
+            return scratch.save(arrived)
 
-    new = {dimension.source: arrivals(dimension) for dimension in ORDER_DIMENSIONS}
-    received = extracts.with_frames(**new)
-    merge = partial(load_dimensions, transaction, received, ORDER_DIMENSIONS, run)
-    run.step("dimensions", merge, *new.values())
+    with Scratch(transaction.spark) as scratch:
+        new = {dimension.source: arrivals(dimension, scratch) for dimension in ORDER_DIMENSIONS}
+        received = extracts.with_frames(**new)
+        merge = partial(load_dimensions, transaction, received, ORDER_DIMENSIONS, run)
+        run.step("dimensions", merge, *new.values())
 
 
 def _receive(transaction: Transaction, table: Table, rows: DataFrame) -> DataFrame:
     """Append the rows that are not stored yet, and return all that were ever received."""
     mark = f"{table.name}.received"
     offered_again = since_mark(transaction, mark, transaction.read(table)).select(*table.key)
-    arrived = take_arrivals(transaction, mark, rows)
-    new = lookup(arrived, offered_again, table.key, "left_anti", hot_keys=False)
-    transaction.append(table, new)
+    with take_arrivals(transaction, mark, rows) as arrived:
+        new = lookup(arrived, offered_again, table.key, "left_anti", hot_keys=False)
+        transaction.append(table, new)
     return transaction.read(table)

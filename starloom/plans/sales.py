@@ -16,7 +16,7 @@ from starloom.model.derived import OPEN, REJECTED_SALES
 from starloom.model.source import ORDER_DETAILS
 from starloom.model.star import FACT_SALES
 from starloom.operators.constraints import repeated_keys, require_none
-from starloom.operators.joins import found_in, lookup, missing_from, within_range_of
+from starloom.operators.joins import found_in, lookup, missing_from, span_of, within_range_of
 from starloom.operators.keys import assign_keys
 from starloom.operators.members import stored_keys
 from starloom.operators.sales import (
@@ -68,14 +68,16 @@ def load_new_order_sales(
     lines that are still open, however old."""
     with warehouse.transaction() as transaction:
         is_first_load = not transaction.has_rows(*_TIERS)
-        lines = take_arrivals(transaction, _mark(guard), details).select(ORDER_DETAILS.columns)
-        if transaction.has_rows(REJECTED_SALES):
-            held = transaction.read(REJECTED_SALES, OPEN).where("channel = 'order'")
-            lines = lines.union(held.select(ORDER_DETAILS.columns))
+        with take_arrivals(transaction, _mark(guard), details) as arrived:
+            lines = arrived.select(ORDER_DETAILS.columns)
+            if transaction.has_rows(REJECTED_SALES):
+                held = transaction.read(REJECTED_SALES, OPEN).where("channel = 'order'")
+                lines = lines.union(held.select(ORDER_DETAILS.columns))
+            written = load_order_sales(transaction, orders, lines, run, guard, verify)
         if is_first_load and (taken := transaction.mark(_mark(guard))):
             # Nothing is skipped in an empty fact, so the backfill need never look further back.
             transaction.set_mark(_mark(Guard.LATE_LINES), taken)
-        return load_order_sales(transaction, orders, lines, run, guard, verify)
+        return written
 
 
 def load_order_sales(
@@ -90,8 +92,9 @@ def load_order_sales(
     with warehouse.transaction() as transaction, Scratch(transaction.spark, dense=True) as scratch:
         is_guarded = transaction.has_rows(*_TIERS) or guard is Guard.LATE_LINES
         if is_guarded:
-            details = scratch.save(details)
-            orders = found_in(within_range_of(orders, details, "order_id"), details, "order_id")
+            details, measured = scratch.save_measured(details, span=span_of("order_id"))
+            near = within_range_of(orders, details, "order_id", measured["span"])
+            orders = found_in(near, details, "order_id")
         sales = resolve_orders(orders, details, stored_keys(transaction), run.calendar, run.rates)
         sales, complete = abridge_orders(sales), partial(complete_orders, rates=run.rates)
         if is_guarded:
@@ -141,6 +144,10 @@ def _guarded(warehouse: Warehouse, sales: DataFrame, guard: Guard, scratch: Scra
         unloaded = lookup(taken.select(*line), loaded, line, "left_anti", hot_keys=False)
         late = scratch.save(found_in(unloaded, loaded, "order_id"))
         return found_in(taken, late, line).union(sales.where("NOT accepted"))
+    if guard is Guard.NEW_LINES:
+        # With the batch on the right, Spark can broadcast a small one and shuffle no stored key.
+        stored = lookup(loaded.select(*line), taken, line, "left_semi", hot_keys=False)
+        return lookup(sales, scratch.save(stored), line, "left_anti", where=F.col("accepted"))
 
     orders = taken.select("order_id", "year_month").distinct()
     known, measured = scratch.save_measured(
@@ -148,12 +155,8 @@ def _guarded(warehouse: Warehouse, sales: DataFrame, guard: Guard, scratch: Scra
     )
     if not measured["months"]:
         return sales
-    grain = "order_id" if guard is Guard.NEW_ORDERS else line
-    if guard is Guard.NEW_LINES:
-        offered, stored = (found_in(rows, known, "order_id") for rows in (taken, loaded))
-        known = scratch.save(found_in(offered.select(*line), stored, line))
     in_doubt = F.col("accepted") & F.col("year_month").isin(measured["months"])
-    return missing_from(sales.where(in_doubt), known, grain).union(sales.where(~in_doubt))
+    return missing_from(sales.where(in_doubt), known, "order_id").union(sales.where(~in_doubt))
 
 
 def _stored_columns(sales: DataFrame, *also: str) -> DataFrame:
