etl_full_restart: finish a stopped load without repeated passes

Symptom: A restart copied the whole source, then saved and rescanned every resolved line to skip loaded orders; the drill also reran a join for a count that nobody read, and looked up the references of the sales twice.
Evidence: With 2.9 million order lines it read 59,157,466 rows in 129 scans and 185 stages; 13.9 million of them were rereads of the resolved lines, 3.4 million the unused count and 2.8 million the second reference pass.
Fix: A restart flags loaded orders before they meet their lines, rejects are rewritten from the saved retried keys, a run can turn count_reads off, and the closing reference check takes only the flagged sales.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3174 -> 1752 s, shuffle 6.69 -> 6.37 GB, spill 0.00 -> 0.00 GB, read 4.12 -> 2.26 GB, longest task 20 -> 8 s, peak JVM execution memory of a task 445 -> 445 MB; at 6 GB of input CPU 13008 -> 9731 s, shuffle 46.38 -> 42.88 GB, spill 9.33 -> 5.76 GB, read 23.79 -> 13.34 GB, longest task 88 -> 67 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 2571 -> 1786 s, shuffle 6.57 -> 6.26 GB, spill 0.00 -> 0.00 GB, read 4.10 -> 2.23 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 445 -> 445 MB.

@@ -41,7 +41,7 @@ def run_full_load(
         commit_before: for a long backfill, days before which the sales are committed separately,
             so that a failure costs only the part in progress.
         on_order: also fill `quantity_on_order`, which takes a pass over all movements.
-        settings: `calendar`, `rates` and `on_step` of the `LoadRun`.
+        settings: `calendar`, `rates`, `on_step` and `count_reads` of the `LoadRun`.
     """
     with warehouse.transaction() as transaction:
         run = LoadRun.start(transaction, run_day, **settings)

@@ -23,18 +23,18 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Step:
-    """A finished step of a load."""
+    """A finished step of a load. `rows_read` is None in a run that does not count its reads."""
 
     load_run: int
     run_day: date
     step: str
-    rows_read: int
+    rows_read: int | None
     rows_written: int
     seconds: float
 
     @property
-    def rows_dropped(self) -> int:
-        return self.rows_read - self.rows_written
+    def rows_dropped(self) -> int | None:
+        return None if self.rows_read is None else self.rows_read - self.rows_written
 
 
 # Called after each step. It can stop the load by raising.
@@ -43,13 +43,18 @@ StepListener = Callable[[Step], None]
 
 @dataclass(frozen=True)
 class LoadRun:
-    """One load. Its `day` dates new dimension versions, and its `number` marks new facts."""
+    """One load. Its `day` dates new dimension versions, and its `number` marks new facts.
+
+    Telling `on_step` how many rows a step read takes another pass over them. An `Audit` needs that
+    figure; turn `count_reads` off for a listener that does not.
+    """
 
     number: int
     day: date
     calendar: Period = ORDER_CALENDAR
     rates: Rates = STANDARD_RATES
     on_step: StepListener | None = None
+    count_reads: bool = True
 
     @classmethod
     def start(cls, warehouse: Warehouse, day: date, **settings) -> LoadRun:
@@ -71,7 +76,7 @@ class LoadRun:
         seconds = time.perf_counter() - started
         log.info("run %d: %s wrote %d rows in %.1f s", self.number, name, written, seconds)
         if self.on_step:
-            read = sum(rows.count() for rows in reads)
+            read = sum(rows.count() for rows in reads) if self.count_reads else None
             self.on_step(Step(self.number, self.day, name, read, written, seconds))
         return written
 

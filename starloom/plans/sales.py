@@ -68,12 +68,13 @@ def load_new_order_sales(
     lines that are still open, however old."""
     with warehouse.transaction() as transaction:
         is_first_load = not transaction.has_rows(*_TIERS)
+        from_start = not transaction.mark(_mark(guard))
         with take_arrivals(transaction, _mark(guard), details) as arrived:
             lines = arrived.select(ORDER_DETAILS.columns)
             if transaction.has_rows(REJECTED_SALES):
                 held = transaction.read(REJECTED_SALES, OPEN).where("channel = 'order'")
                 lines = lines.union(held.select(ORDER_DETAILS.columns))
-            written = load_order_sales(transaction, orders, lines, run, guard, verify)
+            written = load_order_sales(transaction, orders, lines, run, guard, verify, from_start)
         if is_first_load and (taken := transaction.mark(_mark(guard))):
             # Nothing is skipped in an empty fact, so the backfill need never look further back.
             transaction.set_mark(_mark(Guard.LATE_LINES), taken)
@@ -87,18 +88,24 @@ def load_order_sales(
     run: LoadRun,
     guard: Guard = Guard.NEW_ORDERS,
     verify: bool = False,
+    from_start: bool = False,
 ) -> int:
-    """Append order lines. With `verify`, their keys and references are checked beforehand."""
+    """Append order lines. With `verify`, their keys and references are checked beforehand.
+
+    `from_start` tells that the lines are the whole source and not a batch of it, as in a restart.
+    Copying them would spare no reading, so the orders that have a fact are flagged up front.
+    """
     with warehouse.transaction() as transaction, Scratch(transaction.spark, dense=True) as scratch:
         is_guarded = transaction.has_rows(*_TIERS) or guard is Guard.LATE_LINES
-        if is_guarded:
-            details, measured = scratch.save_measured(details, span=span_of("order_id"))
-            near = within_range_of(orders, details, "order_id", measured["span"])
-            orders = found_in(near, details, "order_id")
+        if is_guarded and from_start and guard is Guard.NEW_ORDERS:
+            _, orders = _save_with_orders(details.select("order_id").distinct(), orders, scratch)
+            orders = _flag_loaded(transaction, orders)
+        elif is_guarded:
+            details, orders = _save_with_orders(details, orders, scratch)
         sales = resolve_orders(orders, details, stored_keys(transaction), run.calendar, run.rates)
         sales, complete = abridge_orders(sales), partial(complete_orders, rates=run.rates)
         if is_guarded:
-            sales = _guarded(transaction, _stored_columns(sales), guard, scratch)
+            sales = _guarded(transaction, _stored_columns(sales, "has_fact"), guard, scratch)
         return _store(transaction, sales, run, ORDER_DETAILS.key, _ORDER_LINE, verify, complete)
 
 
@@ -130,12 +137,31 @@ def _mark(guard: Guard) -> str:
     return f"{FACT_SALES.name}.{ORDER_DETAILS.name}.{guard.name.lower()}"
 
 
+def _save_with_orders(
+    lines: DataFrame, orders: DataFrame, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """The lines as saved, and the orders that they refer to."""
+    saved, measured = scratch.save_measured(lines, span=span_of("order_id"))
+    near = within_range_of(orders, saved, "order_id", measured["span"])
+    return saved, found_in(near, saved, "order_id")
+
+
+def _flag_loaded(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
+    """Add `has_fact`: true for an order with a stored fact, else null."""
+    loaded = stored_sales(warehouse, "order").select("order_id").distinct()
+    return lookup(orders, loaded.withColumn("has_fact", F.lit(True)), "order_id", hot_keys=False)
+
+
 def _guarded(warehouse: Warehouse, sales: DataFrame, guard: Guard, scratch: Scratch) -> DataFrame:
     """The rejected order lines, and the accepted ones that the guard takes up.
 
     An order keeps its date, so only the stored months of accepted lines have to be read. They are
     compared by key alone. Whole lines then meet just the saved exceptions, which are usually few.
+    Lines that carry their order's `has_fact` need no comparison.
     """
+    if "has_fact" in sales.columns:
+        return sales.where("has_fact IS NULL OR NOT accepted")
+
     accepted_months = F.expr("collect_set(if(accepted, year_month, NULL))")
     sales, measured = scratch.save_measured(sales, months=accepted_months)
     loaded = warehouse.read_with_archive(FACT_SALES, measured["months"]).where("channel = 'order'")
@@ -227,8 +253,9 @@ def _mark_resolved(
         loaded = within_range_of(loaded, held, "order_id")
     # Few loaded lines were ever held, and only those have to be made distinct.
     retried = found_in(loaded.select(*identity), held, identity, nulls_match=True)
-    resolved = scratch.save(found_in(held, retried, identity, nulls_match=True))
-    if not resolved.isEmpty():
+    retried, measured = scratch.save_measured(retried, lines=F.count("*"))
+    if measured["lines"]:
+        resolved = found_in(held, retried, identity, nulls_match=True)
         closed = resolved.withColumns({"resolved": F.lit(True), "resolved_run": F.lit(run.number)})
-        still_open = missing_from(held, resolved, identity, nulls_match=True)
+        still_open = missing_from(held, retried, identity, nulls_match=True)
         transaction.overwrite(REJECTED_SALES, still_open.union(closed), OPEN)

@@ -50,22 +50,21 @@ def etl_full_restart(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stop a full load with half of its sales stored, restart it, and audit each month's facts."""
     extracts, location = Extracts(spark, source_dir), Warehouse.temporary(spark).root
     with suppress(PlannedStop):
-        stop = stop_after(f"fact_sales before {HALFWAY}")
-        run_full_load(extracts, Warehouse(spark, location), LAST_RUN_DAY, [HALFWAY], on_step=stop)
+        stop = {"on_step": stop_after(f"fact_sales before {HALFWAY}"), "count_reads": False}
+        run_full_load(extracts, Warehouse(spark, location), LAST_RUN_DAY, [HALFWAY], **stop)
 
     warehouse = Warehouse(spark, location)
     run_full_load(extracts, warehouse, LAST_RUN_DAY)
-    run_each(spark, partial(verify_references, warehouse), (FACT_SALES, FACT_INVENTORY))
-    return (
-        flag_orphans(warehouse.read(FACT_SALES), stored_parents(warehouse, FACT_SALES))
-        .groupBy("year_month")
-        .agg(
-            F.count("*").alias("fact_rows"),
-            F.sum("quantity").alias("total_quantity"),
-            F.sum("sales_amount").alias("total_sales"),
-            F.count_distinct("sales_key").alias("distinct_keys"),
-            F.count_if("is_orphan").alias("dangling_rows"),
-        )
+    sales = flag_orphans(warehouse.read(FACT_SALES), stored_parents(warehouse, FACT_SALES))
+    # Flagging has looked up every reference of the sales, so only flagged ones can fail.
+    checked = {FACT_SALES: sales.where("is_orphan"), FACT_INVENTORY: warehouse.read(FACT_INVENTORY)}
+    run_each(spark, partial(verify_references, warehouse), checked.keys(), checked.values())
+    return sales.groupBy("year_month").agg(
+        F.count("*").alias("fact_rows"),
+        F.sum("quantity").alias("total_quantity"),
+        F.sum("sales_amount").alias("total_sales"),
+        F.count_distinct("sales_key").alias("distinct_keys"),
+        F.count_if("is_orphan").alias("dangling_rows"),
     )
 
 

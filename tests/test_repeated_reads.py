@@ -1,15 +1,22 @@
 """Jobs learn what they need about rows in the passes that they make over them anyway."""
 
+from datetime import date
+
 import pytest
 from pyspark import Accumulator
 from pyspark.sql import DataFrame
 
+from starloom.errors import ConstraintError
+from starloom.maintenance.archive import archive_facts
 from starloom.model.derived import RECEIVED_ORDERS, REJECTED_INVENTORY, REJECTED_SALES
-from starloom.model.star import FACT_INVENTORY, FACT_SALES
+from starloom.model.star import DIM_CUSTOMER, FACT_INVENTORY, FACT_SALES
+from starloom.plans import integrity
 from starloom.plans.arrivals import take_arrivals
-from starloom.plans.full_load import ORDER_DIMENSIONS, run_order_load
+from starloom.plans.full_load import ORDER_DIMENSIONS, run_full_load, run_order_load
 from starloom.plans.nightly_load import run_nightly_load
+from starloom.plans.run import LoadRun
 from starloom.plans.sales import Guard
+from starloom.queries import recovery
 from starloom.sources.scratch import Scratch
 from tests.comparing import physical_plan
 from tests.shop import DAY_1, DAY_2, DAY_3, MASTER_DATA, shop, source_rows, values
@@ -116,3 +123,58 @@ def test_nights_with_copies_null_ids_and_nothing_new(spark, warehouse):
         (1, 1, "discount"),
     ]
     assert values(warehouse.read(REJECTED_INVENTORY), "store_id", "reasons") == [(None, "store")]
+
+
+def test_a_restart_saves_whole_lines_only_to_number_them(spark, warehouse, saved):
+    stop = recovery.stop_after("fact_sales before 2023-01-01")
+    with pytest.raises(recovery.PlannedStop):
+        run_full_load(shop(spark, **TRADE), warehouse, DAY_1, [date(2023, 1, 1)], on_step=stop)
+    archive_facts(warehouse, FACT_SALES, date(2023, 1, 1))
+
+    odd = [{}, {"order_id": 2}, {"product_id": 2}, {"product_id": None}, {"order_id": None}]
+    more = {
+        "store_orders": [*TRADE["store_orders"], TRADE["store_orders"][0], {"order_id": None}],
+        "order_details": [*TRADE["order_details"], *odd],
+    }
+    saved.clear()
+    run_full_load(shop(spark, **TRADE | more), warehouse, DAY_1)
+    facts = warehouse.read_with_archive(FACT_SALES)
+    assert values(facts, "sales_key", "order_id", "product_id") == [(1, 1, 1), (2, 2, 1)]
+    rejected = values(warehouse.read(REJECTED_SALES), "order_id", "reasons")
+    assert rejected == [(None, "order"), (1, "product"), (1, "product")]
+    assert sum("discount" in rows.columns for rows in saved) == 1
+
+
+@pytest.mark.parametrize(("count_reads", "told"), [(True, (2, 1)), (False, (None, None))])
+def test_the_inputs_of_a_step_are_counted_only_on_request(spark, count_reads, told):
+    (rows, scans), steps = counting(spark.range(2)), []
+    LoadRun(1, DAY_1, on_step=steps.append, count_reads=count_reads).step("any", lambda: 1, rows)
+    assert [(step.rows_read, step.rows_dropped) for step in steps] == [told]
+    assert scans.value == int(count_reads)
+
+
+@pytest.mark.parametrize("damaged", [False, True])
+def test_the_restart_drill_rereads_only_sales_that_have_orphans(spark, monkeypatch, damaged):
+    checks, require_none = [], integrity.require_none
+
+    def load(extracts, warehouse, *others, **settings):
+        run_full_load(extracts, warehouse, *others, **settings)
+        if damaged:
+            with warehouse.transaction() as transaction:
+                transaction.truncate(DIM_CUSTOMER)
+        checks.clear()
+
+    def check(violations, problem):
+        checks.append(violations)
+        require_none(violations, problem)
+
+    monkeypatch.setattr(recovery, "Extracts", lambda *_: shop(spark, **TRADE))
+    monkeypatch.setattr(recovery, "run_full_load", load)
+    monkeypatch.setattr(integrity, "require_none", check)
+    if damaged:
+        with pytest.raises(ConstraintError, match="fact_sales has keys that are in no dimension"):
+            recovery.etl_full_restart(spark, "")
+    else:
+        report = recovery.etl_full_restart(spark, "")
+        assert values(report, "fact_rows", "dangling_rows") == [(1, 0), (1, 0)]
+    assert len(checks) == 2 and any(map(reads_sales, checks)) == damaged
