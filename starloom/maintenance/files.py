@@ -1,17 +1,18 @@
 """Measuring a table's files, and compacting many small ones into few."""
 
+from collections.abc import Collection
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.text import size_text
-from starloom.maintenance.layout import in_z_order
+from starloom.maintenance.layout import band_cuts, in_z_order
 from starloom.model.table import Table
 from starloom.operators.constraints import require_none
 from starloom.operators.joins import lookup
 from starloom.sources.scratch import Scratch
-from starloom.sources.warehouse import Warehouse
+from starloom.sources.warehouse import Partition, Warehouse
 
 ROWS_PER_FILE = 1_000_000
 
@@ -43,31 +44,37 @@ def compact(warehouse: Warehouse, table: Table, rows_per_file: int = ROWS_PER_FI
     """
     mark = f"{table.name}.compacted"
     with warehouse.transaction() as transaction, Scratch(transaction.spark) as scratch:
-        files = scratch.save(_data_files(transaction, table))
+        written_since = transaction.partitions(table, written_after=transaction.mark(mark, 0))
+        unsorted = written_since if table.looked_up_by else set()
+        # Unsorted partitions are due whatever their files, so only the others have to be sized.
+        others = transaction.partitions(table) - unsorted
+        files = scratch.save(_data_files(transaction, table, others))
         sizes = files.groupBy("part").agg(F.sum("file_rows"), F.max("file_rows"), F.count("*"))
-        unsorted = transaction.partitions(table, written_after=transaction.mark(mark, 0))
-        due = {
+        badly_sized = {
             part: rows
             for part, rows, largest, count in sizes.collect()
             if largest > rows_per_file
-            or (part in unsorted if table.looked_up_by else count > ceil(rows / rows_per_file))
+            or (not table.looked_up_by and count > ceil(rows / rows_per_file))
         }
+        due = unsorted | badly_sized.keys()
         if not due:
             return 0
 
-        before = transaction.read(table, due)
+        before, fingerprint = transaction.read(table, due), None
         if table.looked_up_by:
-            ranges = ceil(sum(due.values()) / rows_per_file / _RANGE_FILL)
-            packed = in_z_order(before, table, ranges)
+            fingerprint, cuts = _fingerprint(before, band_cuts(table.looked_up_by))
+            ranges = ceil(fingerprint["rows"] / rows_per_file / _RANGE_FILL)
+            packed = in_z_order(before, table, ranges, cuts)
             transaction.set_mark(mark, transaction.commit.number)
         else:
-            new_files = sum(ceil(rows / rows_per_file) for rows in due.values())
+            new_files = sum(ceil(rows / rows_per_file) for rows in badly_sized.values())
             packed = _end_to_end(before, table, files, rows_per_file, new_files)
         written = transaction.overwrite(
             table, packed, due, arranged=True, rows_per_file=rows_per_file
         )
         after = transaction.read(table, due)
-        require_none(_differences(before, after, table), f"compaction altered {table.name}")
+        altered = _differences(before, after, table, fingerprint)
+        require_none(altered, f"compaction altered {table.name}")
         return written
 
 
@@ -96,32 +103,50 @@ def _part(table: Table) -> Column:
     return F.expr(f"{table.partition or 'int(NULL)'} AS part")
 
 
-def _data_files(warehouse: Warehouse, table: Table) -> DataFrame:
+def _data_files(
+    warehouse: Warehouse, table: Table, partitions: Collection[Partition] | None = None
+) -> DataFrame:
     """One row per file: its partition as `part`, `file_path`, `file_size` and `file_rows`."""
     snapshot = warehouse.snapshot()
+    partitions = snapshot.partitions(table) if partitions is None else partitions
     no_file = ("'' AS file_path", "0L AS file_size")
-    file = ("_metadata.file_path", "_metadata.file_size") if snapshot.has_rows(table) else no_file
-    rows = snapshot.read(table).select(_part(table), *map(F.expr, file))
+    file = ("_metadata.file_path", "_metadata.file_size") if partitions else no_file
+    rows = snapshot.read(table, partitions).select(_part(table), *map(F.expr, file))
     return rows.groupBy(rows.columns).agg(F.count("*").alias("file_rows"))
 
 
-def _differences(before: DataFrame, after: DataFrame, table: Table) -> DataFrame:
-    """The partitions whose row count or sum of row hashes is not the same on both sides."""
+def _hashed(rows: DataFrame) -> DataFrame:
+    """Add the halves of each row's hash. Summing them apart needs no decimal arithmetic."""
+    return rows.withColumn("_digest", F.xxhash64(*rows.columns)).selectExpr(
+        "*", "shiftright(_digest, 32) AS _high", "shiftright(shiftleft(_digest, 32), 32) AS _low"
+    )
+
+
+def _fingerprint(rows: DataFrame, *also: Column) -> Row:
+    """The row count and sum of row hashes, followed by other aggregates from the same pass."""
+    totals = F.expr("struct(count(*) AS rows, sum(_high) AS high, sum(_low) AS low)")
+    return _hashed(rows).agg(totals, *also).first()
+
+
+def _differences(
+    before: DataFrame, after: DataFrame, table: Table, fingerprint: Row | None = None
+) -> DataFrame:
+    """The partitions whose row count or sum of row hashes is not the same on both sides.
+
+    Given the `fingerprint` of `before`, those rows are read again only if `after` has another one.
+    A row's hash covers its partition, so a row that moved shows in the fingerprint too.
+    """
 
     def signed(rows: DataFrame, sign: int) -> DataFrame:
-        # The halves of the hashes are summed apart, which needs no decimal arithmetic.
-        hashed = rows.select(_part(table), F.xxhash64(*rows.columns).alias("digest"))
-        return hashed.selectExpr(
-            "part",
-            f"{sign} AS rows",
-            f"{sign} * shiftright(digest, 32) AS high",
-            f"{sign} * shiftright(shiftleft(digest, 32), 32) AS low",
-        )
+        terms = (f"{sign} AS rows", f"{sign} * _high AS high", f"{sign} * _low AS low")
+        return _hashed(rows).select(_part(table), *map(F.expr, terms))
 
-    return (
+    unchanged = fingerprint is not None and _fingerprint(after)[0] == fingerprint
+    differences = (
         signed(before, -1)
         .unionByName(signed(after, 1))
         .groupBy("part")
         .agg(*(F.sum(name).alias(name) for name in ("rows", "high", "low")))
         .where("rows <> 0 OR high <> 0 OR low <> 0")
     )
+    return differences.limit(0) if unchanged else differences

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.ranks import z_order
@@ -14,15 +14,26 @@ from starloom.sources.warehouse import Warehouse
 # The values of a column are cut into 2 ** BAND_BITS bands of about equally many rows.
 BAND_BITS = 8
 
+# For each of some columns, the values between its bands; None if it has no values.
+Cuts = Sequence[Sequence[int] | None]
 
-def in_z_order(rows: DataFrame, table: Table, ranges: int) -> DataFrame:
+
+def band_cuts(columns: Sequence[str]) -> Column:
+    """The aggregate that finds the `Cuts` of integer columns."""
+    shares = ", ".join(str(n / 2**BAND_BITS) for n in range(1, 2**BAND_BITS))
+    return F.array([F.expr(f"percentile_approx({name}, array({shares}))") for name in columns])
+
+
+def in_z_order(rows: DataFrame, table: Table, ranges: int, cuts: Cuts | None = None) -> DataFrame:
     """Sort rows by partition and then along a curve through the table's `looked_up_by` columns.
 
-    The table's key comes last, so that the rows of a hot id can span ranges.
+    The table's key comes last, so that the rows of a hot id can span ranges. The rows are scanned
+    for the `band_cuts` of those columns, unless these were measured already and given as `cuts`.
     """
     curve = z_order([F.col(f"{name}_band") for name in table.looked_up_by], BAND_BITS)
     order = [*filter(None, [table.partition]), "curve", *table.key]
-    placed = _with_bands(rows, table.looked_up_by).select(*table.columns, curve.alias("curve"))
+    banded = _with_bands(rows, table.looked_up_by, cuts)
+    placed = banded.select(*table.columns, curve.alias("curve"))
     return placed.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
 
 
@@ -67,14 +78,13 @@ def lookup_costs(
     )
 
 
-def _with_bands(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _with_bands(rows: DataFrame, columns: Sequence[str], cuts: Cuts | None = None) -> DataFrame:
     """Add `<column>_band` for each integer column: the band that the value lies in; 0 for null.
 
     The binary search is written out, one bit in each step, because Spark compiles plain
     expressions but interprets a loop over an array.
     """
-    shares = ", ".join(str(n / 2**BAND_BITS) for n in range(1, 2**BAND_BITS))
-    cuts = rows.selectExpr(*(f"percentile_approx({c}, array({shares}))" for c in columns)).first()
+    cuts = cuts or rows.agg(band_cuts(columns)).first()[0]
     rows = rows.withColumns({f"{name}_band": F.lit(0) for name in columns})
     for bit in reversed(range(BAND_BITS)):
         halved = {}

@@ -166,6 +166,54 @@ def test_a_compacted_fact_is_skipped_by_each_id_as_its_statistics_say(spark, war
         assert cost.row_count <= cost.rows_to_read == needed < 0.7 * 20_000
 
 
+def test_a_fact_is_measured_in_one_pass_before_it_is_sorted(spark, warehouse, monkeypatch):
+    odd = {"sales_key": "id div 2", "store_id": "nullif(id div 2 % 3, 0)", "product_id": "7"}
+    replace_table(warehouse, FACT_SALES, made_up_sales(spark, 12, **odd))
+    rows, old_files = bag(warehouse.read(FACT_SALES)), set(warehouse.read(FACT_SALES).inputFiles())
+    passes, frame = [], type(spark.range(0))
+    collect, save = frame.collect, files.Scratch.save
+
+    def noted(read):
+        passes.append(not old_files.isdisjoint(read.inputFiles()))
+        return read
+
+    monkeypatch.setattr(frame, "collect", lambda read: collect(noted(read)))
+    monkeypatch.setattr(files.Scratch, "save", lambda scratch, read: save(scratch, noted(read)))
+    assert files.compact(warehouse, FACT_SALES) == 12
+    assert bag(warehouse.read(FACT_SALES)) == rows
+    assert sum(passes) == 1
+
+
+def test_sorting_takes_up_new_months_and_oversized_files_only(spark, warehouse):
+    def append(count: int, day: date) -> None:
+        with warehouse.transaction() as transaction:
+            sales = made_up_sales(spark, count, transaction_time=f"DATE '{day}'")
+            transaction.append(FACT_SALES, sales)
+
+    assert files.compact(warehouse, FACT_SALES) == 0
+    append(9, date(2023, 1, 1))
+    append(2, DAY_1)
+    assert files.compact(warehouse, FACT_SALES) == 11
+    append(1, DAY_2)
+    assert files.compact(warehouse, FACT_SALES, rows_per_file=5) == 10
+
+
+@pytest.mark.parametrize("column", ["quantity", "year_month"])
+def test_a_sort_that_alters_or_moves_rows_is_not_committed(spark, warehouse, monkeypatch, column):
+    replace_table(warehouse, FACT_SALES, made_up_sales(spark, 2, year_month="202301 + id"))
+    before, in_z_order = warehouse.commit, files.in_z_order
+
+    def faulty(*arguments):
+        rows = in_z_order(*arguments)
+        # Corrupted on purpose: the two rows swap their months, or get another quantity.
+        return rows.withColumn(column, 202302 - rows.sales_key)
+
+    monkeypatch.setattr(files, "in_z_order", faulty)
+    with pytest.raises(ConstraintError, match="compaction altered"):
+        files.compact(warehouse, FACT_SALES)
+    assert warehouse.commit == before
+
+
 def test_a_table_without_partitions_compacts(spark, warehouse):
     with warehouse.transaction() as transaction:
         for _ in range(3):
